@@ -29,6 +29,8 @@ def nearest_neighbours(
 
     Distances are rounded to metres, and ties go to the lower id.
     """
+    # No split separates points at one spot, so the members alone must be able to fill an answer.
+    box_size = max(box_size, count + 1)
     points = materialize(points.select("id", "at", F.lit(0).alias("slot")))
     side = chord(max_metres + 1)
     searches = points.select(

@@ -9,7 +9,7 @@ from skyledger.functions.naming import archive_date
 from skyledger.schemas import PAYLOAD_FILES
 from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.files import Folder
-from skyledger.sources.tables import empty_table
+from skyledger.sources.tables import ANY_AGE, empty_table
 
 
 def dated_files(files: DataFrame) -> DataFrame:
@@ -66,7 +66,20 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFram
     """One row per matching file directly in the folder: ``file_name, saved_at, body``."""
     if not Folder(spark, folder).has_match(pattern):
         return empty_table(spark, PAYLOAD_FILES)
-    return spark.read.text(f"{folder}/{pattern}", wholetext=True).select(
+    return _as_payload_files(spark.read.text(f"{folder}/{pattern}", wholetext=True))
+
+
+def follow_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the JSON files that appear anywhere below a folder, one row each.
+
+    A path is read once, so a second fetch of the same city and day needs its own subfolder.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.json", **ANY_AGE)
+    return _as_payload_files(reader.text(folder, wholetext=True))
+
+
+def _as_payload_files(texts: DataFrame) -> DataFrame:
+    return texts.select(
         F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("saved_at"),
         F.col("value").alias("body"),

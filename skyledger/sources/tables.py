@@ -6,6 +6,9 @@ from skyledger.schemas import INPUT_TABLES, LOCATIONS
 from skyledger.session import spread
 from skyledger.settings import DEFAULT_LOCATIONS
 
+# By default a file stream passes over files a week older than the newest one it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 _BYTES_PER_BATCH = 256 * 2**30
 
 # Columns that share out each table of unparsed text evenly and keep repeated rows together.
@@ -29,7 +32,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table where it lies, a bounded amount per batch, in no particular order."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**ANY_AGE)
     # The file source takes a single file only through a glob, hence the braces.
     pattern = f"{data_dir}/{{{name}}}.parquet"
     return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(pattern)

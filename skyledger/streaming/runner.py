@@ -8,8 +8,10 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from skyledger.settings import REFRESH_INTERVAL
+from skyledger.sources.tables import ANY_AGE
 
 _ROWS_PER_SLICE = 10_000_000_000
 
@@ -35,10 +37,10 @@ class Schedule:
 
 
 def read_landing(
-    spark: SparkSession, folder: str, schema: str, file_format: str = "parquet"
+    spark: SparkSession, folder: str, schema: str | StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Follow a folder into which files of rows are moved, each under a new name."""
-    return spark.readStream.format(file_format).schema(schema).load(folder)
+    return spark.readStream.format(file_format).schema(schema).options(**ANY_AGE).load(folder)
 
 
 def backfill(
@@ -61,4 +63,4 @@ def backfill(
     cuts = sorted(set(rows.select(position.alias("at")).approxQuantile("at", fractions, 0.1 / slices)))
     for low, high in pairwise([float("-inf"), *cuts, float("inf")]):
         rows.where((position > low) & (position <= high)).write.mode("append").parquet(landing)
-        start(spark.readStream.schema(rows.schema).parquet(landing)).awaitTermination()
+        start(read_landing(spark, landing, rows.schema)).awaitTermination()

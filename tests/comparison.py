@@ -3,7 +3,6 @@
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from skyledger.schemas import INPUT_TABLES
 
@@ -16,9 +15,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: pa.Table, expected: pa.Table) -> None:
     """Require equal columns, types and rows in any order; doubles may differ by 1e-9."""
-    actual, expected = _canonical(result.toArrow()), _canonical(expected)
+    actual, expected = _canonical(result), _canonical(expected)
     assert list(zip(actual.column_names, actual.schema.types)) == list(
         zip(expected.column_names, expected.schema.types)
     )
