@@ -16,7 +16,14 @@ from skyledger.plans.transform import MalformedInput
 from skyledger.queries.catalogue import all_queries
 from skyledger.schemas import LOCATIONS
 from skyledger.session import build_session
-from skyledger.settings import DEFAULT_ENDPOINT, REFRESH_INTERVAL, Bounds, Settings, Workspace
+from skyledger.settings import (
+    DEFAULT_ENDPOINT,
+    REFRESH_INTERVAL,
+    WIDE_RANGE_C,
+    Bounds,
+    Settings,
+    Workspace,
+)
 from skyledger.sources.archive import Archive, follow_whole_files
 from skyledger.sources.exports import FORMATS, read_csv, write_export
 from skyledger.sources.history import HistoryTable
@@ -46,7 +53,8 @@ def run(spark: SparkSession, args: Namespace) -> int:
 def analyse(spark: SparkSession, args: Namespace) -> int:
     """export the analyses of the history as it stands"""
     history = HistoryTable(spark, args.workspace.history).read()
-    return _exit_code(export_analyses(history, args.workspace.exports, _settings(args)))
+    settings = Settings(wide_range_c=args.wide_range, export_formats=tuple(args.formats))
+    return _exit_code(export_analyses(history, args.workspace.exports, settings))
 
 
 def follow(spark: SparkSession, args: Namespace) -> int:
@@ -62,7 +70,8 @@ def follow(spark: SparkSession, args: Namespace) -> int:
 def rebuild(spark: SparkSession, args: Namespace) -> int:
     """restore the history from every archived day"""
     payloads = Archive(spark, args.workspace.archive).payloads()
-    recovery.rebuild_history(payloads, args.workspace, _settings(args))
+    settings = Settings(bounds=Bounds(*args.bounds), strict=args.strict)
+    recovery.rebuild_history(payloads, args.workspace, settings)
     return 0
 
 
@@ -80,6 +89,13 @@ def reflag(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def compact(spark: SparkSession, args: Namespace) -> int:
+    """merge the small files that many loads have left in the history"""
+    days = args.days and [day.isoformat() for day in args.days]
+    HistoryTable(spark, args.workspace.history).compact(days)
+    return 0
+
+
 def query(spark: SparkSession, args: Namespace) -> int:
     """run a named query on a folder of input tables"""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -92,36 +108,45 @@ def query(spark: SparkSession, args: Namespace) -> int:
 
 def build_parser() -> ArgumentParser:
     """The commands and their options."""
-    parser, defaults = ArgumentParser(prog="skyledger", description=__doc__), Settings()
+    place, bounds, cleaning, exports, switch = (ArgumentParser(add_help=False) for _ in range(5))
+    place.add_argument("workspace", type=Workspace.under, help="folder of the installation")
+    bounds.add_argument(
+        "--bounds", type=float, nargs=2, default=(Bounds.low, Bounds.high), help="plausible °C"
+    )
+    cleaning.add_argument("--strict", action="store_true", help="stop at malformed input")
+    exports.add_argument("--wide-range", type=float, default=WIDE_RANGE_C, help="°C within a day")
+    exports.add_argument("--formats", nargs="+", choices=FORMATS, default=Settings.export_formats)
+    switch.add_argument("--no-analyse", "--no-analyze", dest="analyse", action="store_false")
+
+    parser = ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(action: Callable) -> Callable:
-        sub = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+    def command(action: Callable, *shared_options: ArgumentParser) -> Callable:
+        name, purpose = action.__name__, action.__doc__
+        sub = commands.add_parser(name, parents=shared_options, help=purpose, description=purpose)
         sub.set_defaults(action=action)
         return sub.add_argument
 
-    options = {job: command(job) for job in (run, analyse, follow, rebuild, resume, reflag)}
-    for add in options.values():
-        add("workspace", type=Workspace.under, help="folder of the archive, history and exports")
-        add("--bounds", type=float, nargs=2, default=(Bounds.low, Bounds.high), help="plausible °C")
-        add("--wide-range", type=float, default=defaults.wide_range_c, help="°C within one day")
-        add("--formats", nargs="+", choices=FORMATS, default=defaults.export_formats)
-        add("--strict", action="store_true", help="stop at a malformed payload or time")
-    for job in (run, follow):
-        options[job]("--no-analyse", "--no-analyze", dest="analyse", action="store_false")
-
-    add = options[run]
+    add = command(run, place, bounds, cleaning, exports, switch)
     add("--no-fetch", "--no-extract", dest="fetch", action="store_false", help="replay the archive")
     add("--day", type=date.fromisoformat, help="the archived day to replay; by default today")
     add("--locations", help="CSV with the header location_id,name,latitude,longitude")
     add("--endpoint", default=DEFAULT_ENDPOINT)
-    add("--connections", type=int, default=HttpService.connections)
+    add("--connections", type=int, default=HttpService.connections, help="requests at a time")
 
-    add = options[follow]
+    add = command(follow, place, bounds, cleaning, exports, switch)
     add("landing", help="folder into which <slug>_<yyyyMMdd>.json files are moved")
-    add("--every", default=REFRESH_INTERVAL)
+    add("--every", default=REFRESH_INTERVAL, help="the interval; by default %(default)s")
     add("--once", action="store_true", help="stop after the files that are waiting")
 
+    command(analyse, place, exports)
+    command(rebuild, place, bounds, cleaning)
+    command(resume, place)
+    command(reflag, place, bounds)
+
+    add = command(compact, place)
+    add("--days", type=date.fromisoformat, nargs="+", help="by default all")
+
     add = command(query)
     add("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     add("data_dir", help="folder of the input tables")

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PLAIN_NUMBER = r"\A[-.0-9]{1,20}+\z"
 _ANY_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -17,7 +16,7 @@ def parse_number(text: str) -> Column:
     """
     number = f"try_cast({text} AS double)"
     return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {number}
+        CASE WHEN octet_length({text}) < 20 AND rtrim('0.123456789-', {text}) = '' THEN {number}
              WHEN {text} RLIKE r'{_ANY_NUMBER}' AND abs({number}) < double('inf') THEN {number}
         END""")
 
@@ -30,11 +29,12 @@ def parse_code(text: str) -> Column:
 def parse_instant(text: str, separator: str = "T") -> Column:
     """``yyyy-MM-ddTHH:mm``, then optional ``:ss``, then optional ``Z`` or ``±HH:mm``; else UTC.
 
-    Once the pattern has matched, every part is at a known position. Reading them from there is
-    faster than a formatter and cannot trip over the session's zone or legacy parser policy.
+    Every part is read from its known position, which is several times faster than a formatter
+    and cannot trip over the session's zone. Bare whole hours, the service's own form, are looked
+    up without a regular expression.
     """
     pattern = (
-        rf"\A(?!0000)\d{{4}}-\d\d-\d\d{separator}{_HOURS_MINUTES}"
+        rf"\A\d{{4}}-\d\d-\d\d{separator}{_HOURS_MINUTES}"
         rf"(?::[0-5]\d)?(?:Z|[+-]{_HOURS_MINUTES})?\z"
     )
 
@@ -42,14 +42,14 @@ def parse_instant(text: str, separator: str = "T") -> Column:
         hours, minutes = (f"int(substr({text}, {at}, 2))" for at in (position, position + 3))
         return f"({hours} * 3600 + {minutes} * 60)"
 
-    midnight = f"unix_date(try_cast(left({text}, 10) AS date)) * 86400L"
+    whole_hours = ", ".join(f"'{separator}{hour:02d}:00', {hour * 3600}" for hour in range(24))
     seconds = f"if(substr({text}, 17, 1) = ':', int(substr({text}, 18, 2)), 0)"
-    offset = f"""
-        CASE substr({text}, -6, 1) WHEN '+' THEN {clock(-5)} WHEN '-' THEN -{clock(-5)} ELSE 0 END"""
-    rest = f"if(octet_length({text}) = 16, 0, {seconds} - {offset})"
+    offset = f"decode(substr({text}, -6, 1), '+', {clock(-5)}, '-', -{clock(-5)}, 0)"
     return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{pattern}'
-             THEN timestamp_seconds({midnight} + {clock(12)} + {rest})
+        CASE WHEN {text} >= '0001' AND substr({text}, 5, 1) = '-' THEN timestamp_seconds(
+            unix_date(try_cast({text} AS date)) * 86400L + coalesce(
+                map({whole_hours})[substr({text}, 11)],
+                CASE WHEN {text} RLIKE r'{pattern}' THEN {clock(12)} + {seconds} - {offset} END))
         END""")
 
 

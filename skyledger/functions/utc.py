@@ -31,6 +31,11 @@ def utc_date(instant: str = "timestamp") -> Column:
     return F.expr(f"date_from_unix_date(int({_periods(instant, DAY)}))")
 
 
+def day_start(date: str) -> Column:
+    """The instant at which a date begins."""
+    return F.expr(f"timestamp_seconds(unix_date({date}) * {DAY}L)")
+
+
 def utc_hour(instant: str = "timestamp") -> Column:
     """The hour of the day, 0 to 23."""
     return F.expr(f"int(pmod({_periods(instant, HOUR)}, 24))")

@@ -19,7 +19,10 @@ _AddSums = Callable[[DataFrame, dict[str, str]], DataFrame]
 
 
 def clipped_baseline(
-    history: DataFrame, deviations: float = 3.0, max_passes: int = 10, group_limit: int = GROUP_LIMIT
+    history: DataFrame,
+    deviations: float = 3.0,
+    max_passes: int = 10,
+    group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
     """Each city's mean and spread after repeatedly removing values far from the mean.
 
@@ -78,10 +81,8 @@ def _window_sums(values: DataFrame, terms: dict[str, str]) -> DataFrame:
 
 
 def _joined_sums(values: DataFrame, terms: dict[str, str]) -> DataFrame:
-    sums = values.groupBy("city").agg(
-        F.count("*").alias("entries"), *(F.expr(f"sum({t}) AS {name}") for name, t in terms.items())
-    )
-    return salted_join(values, sums, ["city"], "entries", "value").drop("entries")
+    sums = values.groupBy("city").agg(*(F.expr(f"sum({t}) AS {name}") for name, t in terms.items()))
+    return salted_join(values, sums, ["city"], "value")
 
 
 def trend_fit(history: DataFrame) -> DataFrame:
@@ -92,57 +93,67 @@ def trend_fit(history: DataFrame) -> DataFrame:
     turns the wave's phase but not its amplitude, and the level is moved to the first reading.
     """
     readings = valid_readings(history)
+    moments = _moments(readings).join(_cities_with_every_hour_twice(readings), "city", "left_semi")
+    # Cramer's rule gives the three slopes; the level follows from the means.
+    regressors = ["x", "sin", "cos"]
+    slopes = {
+        f"per_{regressor}": _determinant(regressors, replaced=regressor) / _determinant(regressors)
+        for regressor in regressors
+    }
+    results = {
+        "level_c": "mean_y - per_x * (mean_x - origin) - per_sin * mean_sin - per_cos * mean_cos",
+        "trend_c_per_day": f"per_x * {DAY * MICROS}",
+        "daily_amplitude_c": "hypot(per_sin, per_cos)",
+        "rmse_c": "sqrt(greatest(y_y - per_x * x_y - per_sin * sin_y - per_cos * cos_y, 0))",
+    }
+    figures = (_unless_negligible(value).alias(name) for name, value in results.items())
+    return moments.withColumns(slopes).select("city", "readings", *figures)
+
+
+def _cities_with_every_hour_twice(readings: DataFrame) -> DataFrame:
     day = period_index("timestamp", DAY)
-    covered = (
+    return (
         readings.groupBy("city", utc_hour())
         .agg((F.min(day) < F.max(day)).alias("repeated"))
         .groupBy("city")
         .agg(F.count_if("repeated").alias("hours"))
         .where("hours = 24")
     )
+
+
+def _moments(readings: DataFrame) -> DataFrame:
+    """Per city, the means and covariances of time ``x``, the daily wave and temperature ``y``."""
     angle = f"2 * pi() * pmod(unix_micros(timestamp), {DAY * MICROS}) / {DAY * MICROS}"
-    terms = {"x": "double(unix_micros(timestamp))", "s": f"sin({angle})", "c": f"cos({angle})"}
-    terms["y"] = "temperature_c"
-    moments = (
-        readings.selectExpr("city", *(f"{term} AS {name}" for name, term in terms.items()))
+    variables = {
+        "x": F.expr("double(unix_micros(timestamp))"),
+        "sin": F.expr(f"sin({angle})"),
+        "cos": F.expr(f"cos({angle})"),
+        "y": F.col("temperature_c"),
+    }
+    pairs = combinations_with_replacement(variables, 2)
+    return (
+        readings.withColumns(variables)
         .groupBy("city")
         .agg(
-            F.expr("count(*) AS readings"),
-            F.expr("min(x) AS origin"),
-            *(F.expr(f"avg({name}) AS mean_{name}") for name in terms),
-            *(
-                F.expr(f"covar_pop({a}, {b}) AS {_pair(a, b)}")
-                for a, b in combinations_with_replacement(terms, 2)
-            ),
+            F.count("*").alias("readings"),
+            F.min("x").alias("origin"),
+            *(F.avg(name).alias(f"mean_{name}") for name in variables),
+            *(F.covar_pop(a, b).alias(_covariance(a, b)) for a, b in pairs),
         )
     )
-    # Cramer's rule for the three slopes; the level follows from the means.
-    slopes = (f"{_determinant('xsc'.replace(v, 'y'))} / {_determinant('xsc')} AS per_{v}" for v in "xsc")
-    results = {
-        "level_c": "mean_y - per_x * (mean_x - origin) - per_s * mean_s - per_c * mean_c",
-        "trend_c_per_day": f"per_x * {DAY * MICROS}",
-        "daily_amplitude_c": "hypot(per_s, per_c)",
-        "rmse_c": "sqrt(greatest(yy - per_x * xy - per_s * sy - per_c * cy, 0))",
-    }
-    return (
-        moments.join(covered, "city", "left_semi")
-        .selectExpr("*", *slopes)
-        .select("city", "readings", *(_unless_negligible(r).alias(n) for n, r in results.items()))
-    )
 
 
-def _pair(a: str, b: str) -> str:
-    return "".join(sorted(a + b))
+def _covariance(a: str, b: str) -> str:
+    return "_".join(sorted([a, b]))
 
 
-def _determinant(columns: str) -> str:
-    """SQL for the determinant of the covariances of ``x, s, c`` with three variables."""
-    diagonals = (
-        " * ".join(_pair(row, columns[(start + step * i) % 3]) for i, row in enumerate("xsc"))
-        for step in (1, -1)
-        for start in range(3)
-    )
-    return "({} + {} + {} - {} - {} - {})".format(*diagonals)
+def _determinant(regressors: list[str], replaced: str | None = None) -> Column:
+    """The determinant of three regressors' covariances, with ``y`` in one column if asked."""
+    columns = ["y" if name == replaced else name for name in regressors]
+    a, b, c, d, e, f, g, h, i = (_covariance(row, col) for row in regressors for col in columns)
+    return F.expr(f"""{a} * ({e} * {i} - {f} * {h})
+                    - {b} * ({d} * {i} - {f} * {g})
+                    + {c} * ({d} * {h} - {e} * {g})""")
 
 
 def _unless_negligible(value: str) -> Column:

@@ -70,8 +70,9 @@ def _standardised(cities: DataFrame) -> Column:
 
 def _fit(points: DataFrame, count: int, seed: int) -> KMeansModel:
     """Run k-means, starting afresh in the rare case that a cluster ends up empty."""
+    k_means = KMeans(k=count, weightCol="count", initSteps=4, maxIter=100)
     for start in range(_MAX_STARTS):
-        model = KMeans(k=count, weightCol="count", initSteps=4, maxIter=100, seed=seed + start).fit(points)
+        model = k_means.setSeed(seed + start).fit(points)
         if np.count_nonzero(model.summary.clusterSizes) == count:
             return model
     raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")

@@ -1,178 +1,99 @@
-"""Models that predict or correct readings, each tested on the most recent days."""
+"""Forecasting tomorrow's mean temperature, and correcting the service's own forecasts."""
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.utc import HOUR, HOUR_MICROS, utc_date
-from skyledger.models.training import Backtest, backtest, fit_linear, holdout_start
+from skyledger.functions.utc import day_start, utc_date
+from skyledger.models.training import (
+    PRIOR_WEIGHT,
+    Backtest,
+    backtest,
+    clipped,
+    fit_linear,
+    holdout_start,
+)
 from skyledger.operators.analyses import valid_readings
 from skyledger.operators.revisions import settled_forecasts
-from skyledger.operators.skew import in_blocks, salted_join
+from skyledger.operators.skew import salted_join
 from skyledger.schemas import KEY
 from skyledger.settings import Bounds
 from skyledger.sources.scratch import materialize
 
-# Ranges of WMO condition codes: four degrees of cloud, then the kinds of weather.
-_CONDITIONS = {
-    "clear": (0, 0),
-    "mainly_clear": (1, 1),
-    "partly_cloudy": (2, 2),
-    "overcast": (3, 3),
-    "haze_or_fog": (4, 49),
-    "drizzle": (50, 59),
-    "rain": (60, 69),
-    "snow": (70, 79),
-    "showers_or_thunder": (80, 99),
+# Means over the days before a date: the column averaged, and the number of days.
+_LOOKS_BACK = {
+    "previous_c": ("actual_c", 1),
+    "two_days": ("actual_c", 2),
+    "week": ("actual_c", 7),
+    "month": ("actual_c", 28),
+    "last_closing": ("closing", 1),
+    "usual_closing": ("closing", 14),
 }
-
-# An estimate for a small group is pulled towards the wider one as if by this many examples.
-_PRIOR_WEIGHT = 10
-
-
-def _clipped(value: str, limit: float) -> str:
-    """SQL that limits a value's size, so that one faulty reading cannot steer a fit."""
-    return f"greatest(least({value}, {limit}), -{limit})"
+_FEATURES = {
+    "to_two_days": "two_days - previous_c",
+    "to_week": "week - previous_c",
+    "to_month": "month - previous_c",
+    "odd_closing": "last_closing - usual_closing",
+}
+_MAX_DAILY_CHANGE_C = 8
+_MAX_FORECAST_ERROR_C = 4
+_MAX_LEAD_HOURS = 48
 
 
 def next_day_temperature(history: DataFrame, test_days: int = 7) -> Backtest:
-    """Forecast each city's daily mean from its earlier days.
+    """Forecast each city's daily mean from its earlier days; the naive guess is yesterday's.
 
     One linear model for all cities predicts the change from yesterday. It sees how yesterday
     stood against the day before and the last weeks, and how unusual its last reading was.
     """
-    start = holdout_start(history, "timestamp", test_days)
-    days = (
+    held_out = day_start("date") >= holdout_start(history, "timestamp", test_days)
+    examples = materialize(_daily_examples(history))
+    change = clipped("actual_c - previous_c", _MAX_DAILY_CHANGE_C)
+    model = fit_linear(examples.where(~held_out).withColumn("change", change), _FEATURES, "change")
+    predicted = F.col("previous_c") + model.prediction()
+    predictions = examples.where(held_out).withColumn("predicted_c", predicted).drop(*_FEATURES)
+    return backtest(predictions, "rmse", "actual_c", "predicted_c", "previous_c")
+
+
+def _daily_examples(history: DataFrame) -> DataFrame:
+    """The city-days that follow another, with features drawn from earlier days only."""
+    calendar = Window.partitionBy("city").orderBy(F.unix_date("date"))
+    earlier = {
+        name: F.avg(column).over(calendar.rangeBetween(-days, -1))
+        for name, (column, days) in _LOOKS_BACK.items()
+    }
+    features = (clipped(value, _MAX_DAILY_CHANGE_C).alias(n) for n, value in _FEATURES.items())
+    return (
         valid_readings(history)
         .groupBy("city", utc_date().alias("date"))
         .agg(
-            F.avg("temperature_c").alias("actual_c"),
+            F.expr("avg(temperature_c) AS actual_c"),
             F.expr("max_by(temperature_c, timestamp) - avg(temperature_c) AS closing"),
-            (F.max("timestamp") >= start).alias("held_out"),
         )
-    )
-    calendar = Window.partitionBy("city").orderBy(F.unix_date("date"))
-    looks_back = {
-        "previous_c": ("actual_c", 1),
-        "two_days": ("actual_c", 2),
-        "week": ("actual_c", 7),
-        "month": ("actual_c", 28),
-        "last_closing": ("closing", 1),
-        "usual_closing": ("closing", 14),
-    }
-    earlier = {
-        name: F.avg(column).over(calendar.rangeBetween(-span, -1))
-        for name, (column, span) in looks_back.items()
-    }
-    features = {
-        "to_two_days": "two_days - previous_c",
-        "to_week": "week - previous_c",
-        "to_month": "month - previous_c",
-        "odd_closing": "last_closing - usual_closing",
-    }
-    differences = {**features, "change": "actual_c - previous_c"}
-    known = ["city", "date", "actual_c", "previous_c"]
-    examples = materialize(
-        days.withColumns(earlier)
+        .withColumns(earlier)
         .where("previous_c IS NOT NULL")
-        .selectExpr(*known, "held_out", *(f"{_clipped(d, 8)} AS {n}" for n, d in differences.items()))
-    )
-    model = fit_linear(examples.where("NOT held_out"), list(features), "change")
-    predicted = (F.col("previous_c") + model.prediction()).alias("predicted_c")
-    predictions = examples.where("held_out").select(*known, predicted)
-    return backtest(predictions, "rmse", "actual_c", "predicted_c", "previous_c")
-
-
-def rain_next_hour(history: DataFrame, test_days: int = 7) -> Backtest:
-    """Estimate the chance of precipitation from the reading one hour earlier.
-
-    That reading falls in one of 144 states by its rain, condition and humidity. The model is the
-    share of wet hours that followed each state, with rare states leaning on coarser ones.
-    """
-    start = holdout_start(history, "timestamp", test_days)
-    shape = (4, 3, 12)
-    rain = """CASE WHEN precipitation_mm > 1 THEN 3 WHEN precipitation_mm > 0 THEN 2
-                   WHEN precipitation_mm = 0 THEN 1 ELSE 0 END"""
-    condition = "if(weather_code BETWEEN 0 AND 99, weather_code div 50 + 1, 0)"
-    humidity = "if(humidity_pct BETWEEN 0 AND 100, floor(humidity_pct / 10) + 1, 0)"
-    state = f"int((({rain}) * {shape[1]} + {condition}) * {shape[2]} + {humidity}) AS state"
-    readings = in_blocks(history.selectExpr(*KEY, "precipitation_mm > 0 AS wet", state), HOUR)
-    along_block = Window.partitionBy("city", "block").orderBy("micros")
-    earlier = F.max("state").over(along_block.rangeBetween(-HOUR_MICROS, -HOUR_MICROS))
-    examples = (
-        readings.withColumn("earlier", earlier)
-        .where("own AND wet IS NOT NULL AND earlier IS NOT NULL")
-    )
-
-    counts = np.zeros((2, *shape))
-    training = examples.where(F.col("timestamp") < start).groupBy("earlier")
-    for index, wet, total in training.agg(F.count_if("wet"), F.count("*")).collect():
-        counts[:, *np.unravel_index(index, shape)] = wet, total
-    wet_share = chance = float(counts[0].sum() / max(counts[1].sum(), 1))
-    for unseen_axes in [(2, 3), (3,), ()]:
-        wet, total = counts.sum(axis=unseen_axes, keepdims=True)
-        chance = (wet + _PRIOR_WEIGHT * chance) / (total + _PRIOR_WEIGHT)
-
-    table = ", ".join(f"{value!r}D" for value in chance.ravel().tolist())
-    predictions = examples.where(F.col("timestamp") >= start).selectExpr(
-        *KEY, "wet", f"array({table})[earlier] AS probability"
-    )
-    return backtest(predictions, "mse", "int(wet)", "probability", f"{wet_share!r}D")
-
-
-def impute_humidity(history: DataFrame, test_days: int = 7) -> Backtest:
-    """Estimate humidity where it is missing or impossible, and for all of the test period.
-
-    A linear model sees the condition code, whether it rains, and how far the temperature is from
-    the city's mean of that day. No humidity is among its inputs.
-    """
-    held_out = F.col("timestamp") >= holdout_start(history, "timestamp", test_days)
-    known = "if(humidity_pct BETWEEN 0 AND 100, humidity_pct, NULL)"
-    marks = {
-        **{name: f"weather_code BETWEEN {a} AND {b}" for name, (a, b) in _CONDITIONS.items()},
-        "wet": "precipitation_mm > 0",
-        "wet_without_code": "precipitation_mm > 0 AND weather_code IS NULL",
-    }
-    features = {name: f"if({mark}, 1D, 0D)" for name, mark in marks.items()}
-    features["warmth"] = _clipped("temperature_c - day_mean", 10)
-    day_mean = F.avg("temperature_c").over(Window.partitionBy("city", utc_date()))
-    inputs = [*KEY, "humidity_pct", "temperature_c", "precipitation_mm", "weather_code"]
-    readings = materialize(valid_readings(history).select(*inputs, day_mean.alias("day_mean")))
-    examples = readings.selectExpr(
-        "*", f"{known} AS known", *(f"{value} AS {name}" for name, value in features.items())
+        .select("city", "date", "actual_c", "previous_c", *features)
     )
 
-    training = examples.where(~held_out & F.col("known").isNotNull())
-    mean = training.selectExpr("coalesce(avg(known), 50D)").first()[0]
-    model = fit_linear(training, list(features), "known", fallback=mean)
-    estimate = F.greatest(F.least(model.prediction(), F.lit(100.0)), F.lit(0.0))
-    predictions = examples.where(held_out | F.col("known").isNull()).select(
-        *KEY, "humidity_pct", estimate.alias("estimated_pct")
-    )
-    return backtest(predictions, "mae", known, "estimated_pct", f"{mean!r}D")
-
 
 def correct_forecasts(feed: DataFrame, test_days: int = 4, bounds: Bounds = Bounds()) -> Backtest:
-    """Take the service's usual error off its forecast temperatures.
+    """Take the service's usual error off its forecasts; the naive guess is to leave them.
 
     The error is modelled as a line in the hours of lead plus an offset per city. Both are learned
     from revisions that had arrived before the test period began.
     """
     start = holdout_start(feed, "fetched_at", test_days)
-    forecasts = materialize(settled_forecasts(feed, bounds, known_before=start)).selectExpr(
-        "*", "double(least(lead_hours, 48)) AS lead"
-    )
+    forecasts = materialize(settled_forecasts(feed, bounds, known_before=start))
+    forecasts = forecasts.withColumn("lead", clipped("lead_hours", _MAX_LEAD_HOURS))
     training = forecasts.where("known_c IS NOT NULL").withColumn(
-        "error", F.expr(_clipped("forecast_c - known_c", 4))
-    )
-    common = fit_linear(training, ["lead"], "error").prediction()
-    cities = training.groupBy("city").agg(
-        F.count("*").alias("examples"),
-        (F.sum(F.col("error") - common) / (F.count("*") + _PRIOR_WEIGHT)).alias("offset"),
+        "error", clipped("forecast_c - known_c", _MAX_FORECAST_ERROR_C)
     )
+    by_lead = fit_linear(training, ["lead"], "error").prediction()
+    offset = F.sum(F.col("error") - by_lead) / (F.count("*") + PRIOR_WEIGHT)
+    cities = training.groupBy("city").agg(offset.alias("offset"))
+
     held_out = forecasts.where(F.col("fetched_at") >= start)
-    corrected = F.col("forecast_c") - common - F.coalesce("offset", F.lit(0.0))
-    predictions = salted_join(held_out, cities, ["city"], "examples", "reading_id", "left").select(
+    corrected = F.col("forecast_c") - by_lead - F.coalesce("offset", F.lit(0.0))
+    predictions = salted_join(held_out, cities, ["city"], "reading_id", "left").select(
         "reading_id", *KEY, "forecast_c", "settled_c", corrected.alias("corrected_c")
     )
     return backtest(predictions, "mae", "settled_c", "corrected_c", "forecast_c")

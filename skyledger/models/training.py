@@ -1,7 +1,7 @@
 """What the learned models share: the test period, linear fits and scoring against a baseline."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -14,6 +14,9 @@ from skyledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# An estimate for a small group is pulled towards the wider one as if by this many examples.
+PRIOR_WEIGHT = 10
+
 _ERRORS = {
     "mae": "avg(abs({0}))",
     "mse": "avg(pow({0}, 2))",
@@ -50,8 +53,17 @@ def holdout_start(rows: DataFrame, instant: str, days: int) -> Column:
     return F.expr(f"timestamp_seconds({(last_day - days + 1) * DAY}L)")
 
 
+def clipped(value: str, limit: float) -> Column:
+    """A value held within ±limit, so that one faulty reading cannot steer a fit."""
+    return F.expr(f"double(greatest(least({value}, {limit}), -{limit}))")
+
+
 def fit_linear(
-    examples: DataFrame, features: Sequence[str], label: str, fallback: float = 0.0
+    examples: DataFrame,
+    features: Collection[str],
+    label: str,
+    weight: str | None = None,
+    fallback: float = 0.0,
 ) -> LinearModel:
     """Least squares from the normal equations; the constant ``fallback`` without examples.
 
@@ -60,8 +72,10 @@ def fit_linear(
     if examples.isEmpty():
         return LinearModel(fallback, {})
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    fitted = LinearRegression(labelCol=label, solver="normal", regParam=1e-3).fit(vectors)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    regression = LinearRegression(labelCol=label, solver="normal", regParam=1e-3)
+    fitted = (regression.setWeightCol(weight) if weight else regression).fit(vectors)
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))
 
 
 def backtest(

@@ -11,6 +11,7 @@ from skyledger.functions.utc import HOUR, period_start
 from skyledger.operators.skew import salted_join
 from skyledger.schemas import KEY, READING_COLUMNS
 from skyledger.settings import Bounds
+from skyledger.sources.scratch import materialize
 
 # Why a typed record cannot be used: the first reason that applies, or null.
 FAULT = """
@@ -102,10 +103,10 @@ def rejected_records(feed: DataFrame) -> DataFrame:
 
     For a duplicate, ``kept_reading_id`` is the record that won.
     """
-    winners = (
+    winners = materialize(
         usable_records(feed)
         .groupBy(KEY)
-        .agg(F.min("reading_id").alias("kept_reading_id"), F.count("*").alias("contenders"))
+        .agg(F.min("reading_id").alias("kept_reading_id"), F.count("*").alias("count"))
     )
     records = (
         type_records(keep_first(feed, ["fetch_id"], ["reading_id"]))
@@ -113,41 +114,44 @@ def rejected_records(feed: DataFrame) -> DataFrame:
         .withColumn("timestamp", F.expr("if(fault IS NULL, timestamp, NULL)"))
     )
     return (
-        salted_join(records, winners, KEY, "contenders", "reading_id", "left")
+        salted_join(records, winners, KEY, "reading_id", "left", sizes=winners)
         .where("NOT reading_id <=> kept_reading_id")
         .selectExpr(*feed.columns, "coalesce(fault, 'duplicate') AS reason", "kept_reading_id")
     )
 
 
-def cleaning_counts(
-    typed: DataFrame, order: Sequence[str], per: Sequence[str], bounds: Bounds = Bounds()
-) -> DataFrame:
-    """Account for every record of each batch as :func:`clean` treats it, in one pass.
-
-    ``raw_rows = missing_measure + missing_key + duplicates + kept``; ``flagged`` and ``cities``
-    describe the rows kept.
-    """
-    arrival = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    first_temperature = f"min_by(temperature_c, if({_HAS_MEASURES} AND {_HAS_KEY}, {arrival}, NULL))"
-    keys = typed.groupBy(*per, *KEY).agg(
+def record_counts() -> list[Column]:
+    """Aggregates over typed records: all of them, and those that cleaning drops as incomplete."""
+    return [
         F.expr("count(*) AS raw_rows"),
         F.expr(f"count_if(NOT ({_HAS_MEASURES})) AS missing_measure"),
         F.expr(f"count_if({_HAS_MEASURES} AND NOT ({_HAS_KEY})) AS missing_key"),
-        F.expr(f"{first_temperature} AS temperature_c"),
-    )
-    batches = keys.groupBy(*per).agg(
-        *(F.sum(name).alias(name) for name in ("raw_rows", "missing_measure", "missing_key")),
+    ]
+
+
+def reading_counts(bounds: Bounds = Bounds()) -> list[Column]:
+    """Aggregates over clean readings: how many are kept and flagged, and of how many cities."""
+    return [
         F.count("temperature_c").alias("kept"),
         F.count_if(is_implausible(bounds)).alias("flagged"),
         F.expr("count(DISTINCT if(temperature_c IS NULL, NULL, city)) AS cities"),
-    )
-    duplicates = "raw_rows - missing_measure - missing_key - kept AS duplicates"
-    return batches.selectExpr(
-        *per, "raw_rows", "missing_measure", "missing_key", duplicates, "kept", "flagged", "cities"
-    )
+    ]
 
 
 def cleaning_report(feed: DataFrame, batch_hours: int = 6, bounds: Bounds = Bounds()) -> DataFrame:
-    """The cleaning counts of the feed, taking each slot of fetch time as a batch."""
-    slotted = feed.withColumn("batch_start", period_start("fetched_at", batch_hours * HOUR))
-    return cleaning_counts(type_records(slotted), ["reading_id"], ["batch_start"], bounds)
+    """Account for every record of the feed, cleaning each slot of fetch time as a batch.
+
+    ``raw_rows = missing_measure + missing_key + duplicates + kept``. It takes one pass: each key
+    yields the counts of its records together with the temperature of its winner, if it has one.
+    """
+    winner = f"min_by(temperature_c, if({_HAS_MEASURES} AND {_HAS_KEY}, reading_id, NULL))"
+    counted = ("raw_rows", "missing_measure", "missing_key")
+    duplicates = "raw_rows - missing_measure - missing_key - kept AS duplicates"
+    return (
+        type_records(feed)
+        .groupBy(period_start("fetched_at", batch_hours * HOUR).alias("batch_start"), *KEY)
+        .agg(*record_counts(), F.expr(f"{winner} AS temperature_c"))
+        .groupBy("batch_start")
+        .agg(*(F.sum(name).alias(name) for name in counted), *reading_counts(bounds))
+        .selectExpr("batch_start", *counted, duplicates, "kept", "flagged", "cities")
+    )

@@ -111,7 +111,8 @@ def record_days(history: DataFrame) -> DataFrame:
 def warm_spells(history: DataFrame, percentile: int = 80, min_days: int = 3) -> DataFrame:
     """Unbroken runs of days whose high is above the given percentile of the city's highs."""
     city = Window.partitionBy("city")
-    reaches = F.row_number().over(city.orderBy("high")) * 100 >= F.count("*").over(city) * percentile
+    place = F.row_number().over(city.orderBy("high"))
+    reaches = place * 100 >= F.count("*").over(city) * percentile
     warm = (
         daily_temperatures(history)
         .withColumn("upper", F.when(reaches, F.col("high")))

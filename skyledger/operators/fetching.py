@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.parsing import is_json_object, with_parsed
@@ -13,7 +13,9 @@ from skyledger.settings import RequestSettings, RetryPolicy
 REQUEST_KEY = ["run_at", "location_id"]
 
 
-def build_requests(locations: DataFrame, settings: RequestSettings = RequestSettings()) -> DataFrame:
+def build_requests(
+    locations: DataFrame, settings: RequestSettings = RequestSettings()
+) -> DataFrame:
     """One request per listed location, whatever its name or coordinates."""
     return locations.select(
         "location_id",
@@ -47,47 +49,67 @@ def settle_requests(
     payload in ``body`` gains a ``_city`` field and is otherwise the service's own text.
     """
     allowed = answers.where(F.col("attempt").between(1, policy.attempts))
-    decisive = keep_first(
-        with_parsed(allowed, success=is_success()),
-        [F.desc("success"), F.expr("if(success, attempt, -attempt)")],
-        REQUEST_KEY,
-    )
-    waited = accumulate(policy.wait_before(n) for n in range(1, policy.attempts + 1))
-    attempts = F.expr(f"if(success, attempt, {policy.attempts})")
+    first_success_or_last_failure = [F.desc("success"), F.expr("if(success, attempt, -attempt)")]
     error = f"""
-        CASE WHEN success THEN NULL
-             WHEN NOT attempt <=> {policy.attempts} THEN 'no answer'
+        CASE WHEN success OR attempt < {policy.attempts} THEN NULL
              WHEN http_status = 200 THEN 'the body is not a JSON object'
              ELSE concat_ws(': ', coalesce('status ' || http_status, 'no answer'), body)
         END AS error"""
-    return requests.join(decisive, REQUEST_KEY, "left").select(
+    judged = with_parsed(allowed, success=is_success())
+    decisive = keep_first(judged, first_success_or_last_failure, REQUEST_KEY).select(
+        *REQUEST_KEY,
+        "success",
+        "attempt",
+        F.when(F.col("success"), record_count()).alias("hourly_records"),
+        F.expr(error),
+        F.when(F.col("success"), _left_open("body")).alias("opened"),
+    )
+    tag = "substr(to_json(named_struct('_city', city), map('ignoreNullFields', 'false')), 2)"
+    waited = accumulate(policy.wait_before(n) for n in range(1, policy.attempts + 1))
+    attempts = F.expr(f"if(success, attempt, {policy.attempts})")
+    # Bodies compress so well that Spark's size estimate would have it broadcast them.
+    return requests.join(decisive.hint("merge"), REQUEST_KEY, "left").select(
         *REQUEST_KEY,
         "city",
         F.expr("coalesce(success, false) AS fetched"),
         attempts.alias("attempts"),
         F.element_at(F.lit([round(s) for s in waited]), attempts).alias("backoff_seconds"),
-        F.when(F.col("success"), record_count()).alias("hourly_records"),
-        F.expr(error),
-        F.when(F.col("success"), _tagged_body()).alias("body"),
+        "hourly_records",
+        F.expr("if(success, NULL, coalesce(error, 'no answer')) AS error"),
+        F.expr(f"opened || {tag} AS body"),
     )
 
 
-def _tagged_body() -> Column:
-    """The JSON object in ``body`` with ``_city`` as its last field."""
-    blank = r"' \t\r\n'"
-    trimmed = f"btrim(body, {blank})"
-    fields = f"btrim(substr({trimmed}, 2, length({trimmed}) - 2), {blank})"
-    tag = "substr(to_json(named_struct('_city', city), map('ignoreNullFields', 'false')), 2)"
-    return F.expr(f"concat('{{', concat_ws(',', nullif({fields}, ''), {tag}))")
+def _left_open(body: str) -> Column:
+    """A JSON object without its closing brace, ready to take one more field."""
+    unclosed = rf"regexp_extract({body}, r'(?s)\{{.*(?=\}})', 0)"
+    has_fields = f"""contains({body}, '"')"""
+    return F.expr(f"{unclosed} || if({has_fields}, ',', '')")
 
 
-def ingest_counts(outcomes: DataFrame) -> DataFrame:
-    """Per run: locations requested, fetched and skipped, and the hourly records that came."""
-    return outcomes.groupBy("run_at").agg(
+def request_counts() -> list[Column]:
+    """Aggregates over outcomes: locations requested, fetched and skipped, and records received."""
+    return [
         F.expr("count(*) AS requested"),
         F.expr("count_if(fetched) AS fetched"),
         F.expr("count_if(NOT fetched) AS skipped"),
         F.expr("coalesce(sum(hourly_records), 0) AS hourly_records"),
+    ]
+
+
+def failing_locations(outcomes: DataFrame) -> DataFrame:
+    """The locations whose latest request failed: for how many runs in a row, since when and why."""
+    # A location has one outcome per run, however many locations there are.
+    last_fetched = F.expr("max(if(fetched, run_at, NULL))").over(Window.partitionBy("location_id"))
+    return (
+        outcomes.withColumn("last_fetched_at", last_fetched)
+        .where("last_fetched_at IS NULL OR run_at > last_fetched_at")
+        .groupBy("location_id", "city", "last_fetched_at")
+        .agg(
+            F.count("*").alias("failed_runs"),
+            F.min("run_at").alias("failing_since"),
+            F.max_by("error", "run_at").alias("last_error"),
+        )
     )
 
 

@@ -121,7 +121,7 @@ def location_groups(locations: DataFrame, max_metres: int = 20_000) -> DataFrame
     groups = members.groupBy("component").agg(
         F.min("id").alias("group_id"), F.count("*").alias("group_size")
     )
-    grouped = salted_join(members, groups, ["component"], "group_size", "id")
+    grouped = salted_join(members, groups, ["component"], "id")
     return grouped.selectExpr("id AS location_id", "name", "group_id", "group_size")
 
 

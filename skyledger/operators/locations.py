@@ -12,22 +12,20 @@ ON_THE_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
 def validate_locations(locations: DataFrame) -> DataFrame:
     """Flag missing names, impossible coordinates, repeats and names that share an archive slug."""
-    names = (
-        locations.where("name IS NOT NULL")
-        .groupBy("name")
-        .agg(F.min("location_id").alias("first_id"), F.count("*").alias("listings"))
-        .withColumn("slug", slug("name"))
-    )
-    slugs = names.groupBy("slug").agg(F.count("*").alias("spellings"))
-    names = salted_join(names, slugs, ["slug"], "spellings", "name")
-    return salted_join(locations, names, ["name"], "listings", "location_id", "left").selectExpr(
+    listings = locations.withColumn("slug", slug("name"))
+    facts = {"name": "min(location_id) AS first_id", "slug": "min(name) < max(name) AS clash"}
+    checked = listings
+    for key, fact in facts.items():
+        groups = listings.groupBy(key).agg(F.expr(fact), F.count("*").alias("count"))
+        checked = salted_join(checked, groups.drop("count"), [key], "location_id", "left", groups)
+    return checked.selectExpr(
         "location_id",
         "name",
         "slug",
         "coalesce(trim(name) = '', true) AS missing_name",
         f"NOT coalesce({ON_THE_GLOBE}, false) AS bad_coordinates",
         "coalesce(first_id < location_id, false) AS repeated_name",
-        "coalesce(spellings > 1, false) AS slug_clash",
+        "coalesce(clash, false) AS slug_clash",
     )
 
 

@@ -1,6 +1,6 @@
 """JSON payloads: judging them, unpacking their parallel arrays and watching their shape."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.naming import archive_date
@@ -85,6 +85,14 @@ def hourly_records(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("pos IS NOT NULL").drop("reason", "content")
 
 
+def payload_counts() -> list[Column]:
+    """Aggregates over the rows of :func:`unpack_payloads`: all payloads, and the malformed ones."""
+    return [
+        F.expr("count_if(coalesce(pos, 0) = 0) AS payloads"),
+        F.expr("count_if(pos IS NULL AND reason IS NOT NULL) AS malformed_payloads"),
+    ]
+
+
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per ``archive_date`` and hourly array: how many files have it, how full, in which units."""
     schema = "hourly map<string, variant>, hourly_units map<string, variant>"

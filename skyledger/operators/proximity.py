@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.sphere import AXES, box_distance_sql, chord, distance_sql
 from skyledger.operators.cleaning import keep_first
 from skyledger.operators.components import connected_components
+from skyledger.operators.skew import GROUP_LIMIT, salted_join
 from skyledger.sources.scratch import materialize
 
 MEMBERS_PER_BOX = 32
@@ -44,7 +45,7 @@ def nearest_neighbours(
     while True:
         boxes = _boxes(points, side, box_size)
         met = (
-            searches.join(boxes, "parent")
+            salted_join(searches, boxes, ["parent"], "id", limit=GROUP_LIMIT // box_size)
             .withColumn("gap", F.expr(box_distance_sql("at", "at", "low", "high")))
             .where("gap <= reach")
         )
@@ -111,7 +112,7 @@ def linked_groups(
     labels = cells.join(components, "node", "left").selectExpr(
         "cell", "coalesce(component, node) AS component"
     )
-    return points.withColumn("cell", _cell(side)).join(labels, "cell").drop("cell")
+    return salted_join(points.withColumn("cell", _cell(side)), labels, ["cell"], "id").drop("cell")
 
 
 def _confirm_edges(
@@ -121,13 +122,11 @@ def _confirm_edges(
     in_reach = f"{box_distance_sql('a.low', 'a.high', 'b.low', 'b.high')} <= {max_metres}"
     close = f"{distance_sql('p.at', 'q.at')} <= {max_metres}"
     linked = f"exists(a.members, p -> exists(b.members, q -> {close})) AS linked"
+    identity = ("edge", "a.cell AS a_cell", "b.cell AS b_cell")
+    has_more = "a.crowded OR b.crowded AS more"
     confirmed = []
     while True:
-        tried = materialize(
-            pairs.where(in_reach).selectExpr(
-                "edge", "a.cell AS a_cell", "b.cell AS b_cell", "a.crowded OR b.crowded AS more", linked
-            )
-        )
+        tried = materialize(pairs.where(in_reach).selectExpr(*identity, has_more, linked))
         confirmed.append(tried.where("linked").select("edge"))
         undecided = tried.where("more AND NOT linked").join(confirmed[-1], "edge", "left_anti")
         if undecided.isEmpty():
@@ -148,16 +147,20 @@ def _cell(side: float) -> Column:
 def _parents_near(low: str, high: str, side: float, reach: float, later_slots: int) -> Column:
     """One row for each parent cell within reach of a box: at most eight per slot."""
     width = f"{side * _SPLIT!r}D"
-    keys = "array(named_struct('slot', s, 'x', x, 'y', y, 'z', z))"
+    spans = {"s": f"slot, slot + {later_slots}"}
     for axis in AXES:
-        first = f"floor(({low}.{axis} - {reach!r}D) / {width})"
-        last = f"floor(({high}.{axis} + {reach!r}D) / {width})"
-        keys = f"flatten(transform(sequence({first}, {last}), {axis} -> {keys}))"
-    return F.expr(f"explode(flatten(transform(sequence(slot, slot + {later_slots}), s -> {keys})))")
+        ends = (f"{low}.{axis} - {reach!r}D", f"{high}.{axis} + {reach!r}D")
+        spans[axis] = ", ".join(f"floor(({end}) / {width})" for end in ends)
+    # Four nested loops, written from the inside out.
+    keys = "array(named_struct('slot', s, 'x', x, 'y', y, 'z', z))"
+    for index, span in spans.items():
+        keys = f"flatten(transform(sequence({span}), {index} -> {keys}))"
+    return F.expr(f"explode({keys})")
 
 
 def _boxes(points: DataFrame, side: float, box_size: int) -> DataFrame:
-    placed = points.select("id", "at", _cell(side).alias("cell"), _cell(side * _SPLIT).alias("parent"))
+    """One row per cell: its bounds, lowest id as ``node``, members, and whether it has more."""
+    placed = points.withColumns({"cell": _cell(side), "parent": _cell(side * _SPLIT)})
     bounds = placed.groupBy("cell", "parent").agg(
         F.min("id").alias("node"),
         (F.count("*") > box_size).alias("crowded"),
@@ -167,6 +170,6 @@ def _boxes(points: DataFrame, side: float, box_size: int) -> DataFrame:
     members = (
         keep_first(placed, ["id"], ["cell", "parent"], box_size)
         .groupBy("cell", "parent")
-        .agg(F.collect_list(F.struct("id", "at")).alias("members"), F.max("id").alias("last_member"))
+        .agg(F.expr("collect_list(struct(id, at)) AS members"), F.max("id").alias("last_member"))
     )
     return materialize(bounds.join(members, ["cell", "parent"]))

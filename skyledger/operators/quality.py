@@ -9,6 +9,7 @@ from skyledger.functions.utc import month_label, utc_month
 from skyledger.operators.skew import salted_join
 from skyledger.schemas import KEY
 from skyledger.settings import Bounds
+from skyledger.sources.scratch import materialize
 
 POSSIBLE_VALUES = {
     "temperature_c": Bounds(),
@@ -46,10 +47,10 @@ def history_profile(history: DataFrame) -> DataFrame:
 
 def wind_anomalies(history: DataFrame, min_z_score: float = 4.0) -> DataFrame:
     """The readings whose wind lies more than ``min_z_score`` deviations above the city's mean."""
-    usual = (
+    usual = materialize(
         history.groupBy("city")
         .agg(
-            F.count("*").alias("readings"),
+            F.count("*").alias("count"),
             F.avg("wind_speed_kmh").alias("mean_kmh"),
             F.stddev_samp("wind_speed_kmh").alias("stddev_kmh"),
             F.expr("min(wind_speed_kmh) < max(wind_speed_kmh) AS varies"),
@@ -59,7 +60,7 @@ def wind_anomalies(history: DataFrame, min_z_score: float = 4.0) -> DataFrame:
     winds = history.select(*KEY, "wind_speed_kmh")
     z_score = F.expr("try_divide(wind_speed_kmh - mean_kmh, stddev_kmh) AS z_score")
     return (
-        salted_join(winds, usual, ["city"], "readings", "timestamp")
+        salted_join(winds, usual, ["city"], "timestamp", sizes=usual)
         .select(*winds.columns, "mean_kmh", "stddev_kmh", z_score)
         .where(F.col("z_score") > min_z_score)
     )

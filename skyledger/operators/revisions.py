@@ -13,6 +13,7 @@ from skyledger.operators.cleaning import (
 from skyledger.operators.skew import GROUP_LIMIT, by_city_size, salted_join
 from skyledger.schemas import KEY
 from skyledger.settings import Bounds
+from skyledger.sources.scratch import materialize
 
 _VALUES = ["temperature_c", "wind_speed_kmh"]
 _VERSION_COLUMNS = [*KEY, "version", *_VALUES, "valid_from", "valid_to", "fetches"]
@@ -117,30 +118,27 @@ def settled_forecasts(
 ) -> DataFrame:
     """Each forecast beside ``settled_c``, the latest value fetched once its hour had come.
 
-    With ``known_before``, ``known_c`` is the settled value as it stood before that time.
+    ``known_c`` is the settled value as it stood before ``known_before``; null without that time.
     """
-    records = usable_records(feed).where(~is_implausible(bounds))
     # The bitwise complement puts the lowest id last and, unlike negation, cannot overflow.
-    latest = F.expr("struct(fetched_at, ~reading_id, temperature_c)")
-    observed = F.expr("fetched_at >= timestamp")
-    views = {"settled_c": observed}
-    if known_before is not None:
-        views["known_c"] = observed & (F.col("fetched_at") < known_before)
-    settled = (
-        records.groupBy(KEY)
-        .agg(
-            F.count_if(~observed).alias("forecasts"),
-            *(F.max(F.when(seen, latest)).temperature_c.alias(n) for n, seen in views.items()),
-        )
-        .where("forecasts > 0 AND settled_c IS NOT NULL")
+    recency = F.expr("struct(fetched_at, ~reading_id, temperature_c)")
+    known = F.max(F.when(F.col("fetched_at") < known_before, recency)).temperature_c
+    # One pass leaves a row per forecast, and one with a null id for the observations of each key.
+    reduced = materialize(
+        usable_records(feed)
+        .where(~is_implausible(bounds))
+        .groupBy(*KEY, F.expr("if(timestamp > fetched_at, reading_id, NULL) AS forecast_id"))
+        .agg(F.max(recency).alias("latest"), known.alias("known_c"))
+        .select(*KEY, "forecast_id", "latest.fetched_at", "latest.temperature_c", "known_c")
+    )
+    settled = reduced.where("forecast_id IS NULL").selectExpr(
+        *KEY, "temperature_c AS settled_c", "known_c"
     )
     lead = f"ceil((unix_micros(timestamp) - unix_micros(fetched_at)) / {HOUR_MICROS}) AS lead_hours"
-    forecasts = (
-        records.where(~observed)
-        .selectExpr("reading_id", *KEY, "fetched_at", "temperature_c AS forecast_c", lead)
-        .distinct()
+    forecasts = reduced.where("forecast_id IS NOT NULL").selectExpr(
+        "forecast_id AS reading_id", *KEY, "fetched_at", "temperature_c AS forecast_c", lead
     )
-    return salted_join(forecasts, settled, KEY, "forecasts", "reading_id").drop("forecasts")
+    return salted_join(forecasts, settled, KEY, "reading_id")
 
 
 def forecast_error_by_lead(feed: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:

@@ -1,36 +1,46 @@
-"""Estimates from mergeable sketches. Each task sends a small summary instead of its rows."""
+"""Estimates from mergeable sketches. Each task sends a small summary instead of its rows.
+
+A scan of a million tasks yields too many summaries for one task to merge, so they are merged in
+two steps: first those of a thousand tasks each, then the results.
+"""
 
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.parsing import parse_instant, with_parsed
 from skyledger.functions.utc import month_label, utc_date, utc_month
+from skyledger.schemas import KEY
 
 _QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
+_TASKS_PER_MERGE = 1_000
+
+
+def _task_group() -> Column:
+    return F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE}")
+
 
+def monthly_percentiles(history: DataFrame, sketch_size: int = 8_192) -> DataFrame:
+    """Quantiles of valid temperatures and of all winds per month.
 
-def monthly_percentiles(history: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Quantiles of valid temperatures and of all winds per month, within 1/accuracy in rank."""
+    KLL sketches of the default size are off by less than 0.04 percent in rank, 99 times in 100.
+    """
     values = history.select(
         utc_month().alias("first_day"),
         F.expr("if(anomaly_flag = 0, temperature_c, NULL) AS temperature_c"),
         "wind_speed_kmh",
     ).unpivot("first_day", None, "measure", "value")
-    sketched = (
+    shares = ", ".join(f"{share}D" for share in _QUANTILES.values())
+    quantiles = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch), array({shares}))"
+    return (
         values.where("value IS NOT NULL")
-        .groupBy("first_day", "measure")
-        .agg(
-            F.count("*").alias("readings"),
-            F.percentile_approx("value", list(_QUANTILES.values()), accuracy).alias("quantiles"),
-        )
-    )
-    return sketched.select(
-        month_label("first_day").alias("month"),
-        "measure",
-        "readings",
-        *(F.expr(f"quantiles[{index}] AS {name}") for index, name in enumerate(_QUANTILES)),
+        .groupBy("first_day", "measure", _task_group())
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("value", sketch_size).alias("sketch"))
+        .groupBy(month_label("first_day").alias("month"), "measure")
+        .agg(F.sum("n").alias("readings"), F.expr(quantiles).alias("quantiles"))
+        .selectExpr("*", *(f"quantiles[{at}] AS {name}" for at, name in enumerate(_QUANTILES)))
+        .drop("quantiles")
     )
 
 
@@ -39,10 +49,13 @@ def fetch_overlap(feed: DataFrame, precision: int = 15) -> DataFrame:
 
     HyperLogLog sketches with 2**15 registers have a standard error near 0.6 percent.
     """
-    keyed = with_parsed(feed, timestamp=parse_instant("time")).dropna(subset=["city", "timestamp"])
-    days = keyed.groupBy(utc_date("fetched_at").alias("fetch_date")).agg(
-        F.count("*").alias("row_count"),
-        F.hll_sketch_agg(F.xxhash64("city", "timestamp"), precision).alias("keys"),
+    days = (
+        with_parsed(feed, timestamp=parse_instant("time"))
+        .dropna(subset=KEY)
+        .groupBy(utc_date("fetched_at").alias("fetch_date"), _task_group())
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64(*KEY), precision).alias("keys"))
+        .groupBy("fetch_date")
+        .agg(F.sum("n").alias("row_count"), F.hll_union_agg("keys").alias("keys"))
     )
     # One sketch per calendar date enters this window.
     so_far = F.hll_union_agg("keys").over(Window.orderBy("fetch_date"))
@@ -60,10 +73,15 @@ def most_fetched_cities(feed: DataFrame, share: float = 0.01) -> DataFrame:
     A frequent-items sketch with 32/share counters errs by less than a quarter of ``share`` in any
     row order, so the line is drawn at three quarters.
     """
-    top = f"approx_top_k(city, {ceil(2 / share)}, {ceil(32 / share)})"
+    counters, most = ceil(32 / share), ceil(2 / share)
     return (
         feed.where("city IS NOT NULL")
-        .selectExpr(f"{top} AS top", "count(*) AS total_rows")
-        .selectExpr("inline(top) AS (city, estimated_rows)", "total_rows")
+        .groupBy(_task_group())
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(city, {counters}) AS part"))
+        # Without a grouping key, this merge fails in any task that has no sketch to merge.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(part, {counters}) AS sketch"), F.sum("n").alias("n"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "n")
+        .toDF("city", "estimated_rows", "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
     )

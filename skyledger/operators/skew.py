@@ -43,32 +43,36 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: Sequence[str],
-    size: str,
     spread_by: str,
     how: str = "inner",
+    sizes: DataFrame | None = None,
     limit: int = GROUP_LIMIT,
 ) -> DataFrame:
-    """Join rows to a lookup with one row per key, splitting the keys that many rows have.
+    """Join rows to a lookup with few rows per key, splitting the keys that many rows have.
 
-    The lookup's column ``size`` tells about how many rows have each key. A lookup row is copied
-    once per ``limit`` of them, and the rows pick a copy by the hash of ``spread_by``. Only the
-    share counts of the largest keys are broadcast; rows of any other key take the first copy.
-    Adaptive execution cannot do this, as it leaves joins with a fresh aggregate unsplit.
+    A key's lookup rows are copied once per ``limit`` of its rows, which pick a copy by the hash of
+    ``spread_by``. Rows with a null key are scattered. ``sizes`` gives the ``count`` of rows per
+    key where that is at hand, and saves a pass over them. Only the share counts of the 10,000
+    largest keys are broadcast; any other key has under 0.01 percent of the rows.
+
+    Adaptive execution is no substitute, as it does not split a join with a fresh aggregate.
     """
     key = list(key)
-    shared = lookup.withColumn(
-        "_shares", F.expr(f"least(greatest(ceil({size} / {limit}), 1), {_MAX_SHARES})")
+    largest = F.broadcast(
+        (rows.groupBy(key).count() if sizes is None else sizes)
+        .where(F.col("count") > limit)
+        .selectExpr(*key, f"least(ceil(count / {limit}), {_MAX_SHARES}) AS _shares")
+        .orderBy(F.desc("_shares"), *key)
+        .limit(_MAX_SALTED_KEYS)
     )
-    largest = shared.where("_shares > 1").select(*key, "_shares").orderBy(F.desc("_shares"))
     keyless = " OR ".join(f"{column} IS NULL" for column in key)
-    shares = f"if({keyless}, {_MAX_SHARES}, coalesce(_shares, 1))"
-    salted = (
-        rows.join(F.broadcast(largest.limit(_MAX_SALTED_KEYS)), key, "left")
-        .withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {shares})"))
-        .drop("_shares")
+    share = f"pmod(xxhash64({spread_by}), if({keyless}, {_MAX_SHARES}, coalesce(_shares, 1)))"
+    every_share = "explode(sequence(0L, coalesce(_shares, 1) - 1))"
+    salted, copies = (
+        side.join(largest, key, "left").withColumn("_salt", F.expr(salt)).drop("_shares")
+        for side, salt in ((rows, share), (lookup, every_share))
     )
-    copies = shared.withColumn("_salt", F.expr("explode(sequence(0L, _shares - 1))"))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt", "_shares")
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def rank_descending(
@@ -80,20 +84,20 @@ def rank_descending(
     the bands, of which a group has at most 2,001.
     """
     band = F.expr(f"floor(greatest(least({value}, 1000), -1000))")
-    counts = rows.groupBy(*within, value).agg(F.count("*").alias("_ties")).withColumn("_band", band)
+    counts = rows.groupBy(*within, value).count().withColumn("_band", band)
     bands = (
         counts.groupBy(*within, "_band")
-        .agg(F.sum("_ties").alias("_ties"))
+        .agg(F.sum("count").alias("count"))
         .select(*within, "_band", _rows_above("_band", within).alias("_in_higher_bands"))
     )
     rank = _rows_above(value, [*within, "_band"]) + F.col("_in_higher_bands") + 1
-    ranks = counts.join(bands, [*within, "_band"]).select(*within, value, "_ties", rank.alias(name))
-    return salted_join(rows, ranks, [*within, value], "_ties", spread_by).drop("_ties")
+    ranks = counts.join(bands, [*within, "_band"]).select(*within, value, rank.alias(name))
+    return salted_join(rows, ranks, [*within, value], spread_by, sizes=counts)
 
 
 def _rows_above(value: str, within: Sequence[str]) -> Column:
     downwards = Window.partitionBy(*within).orderBy(F.desc(value))
-    return F.sum("_ties").over(downwards) - F.col("_ties")
+    return F.sum("count").over(downwards) - F.col("count")
 
 
 def in_blocks(readings: DataFrame, look_back: int = 0, look_ahead: int = 0) -> DataFrame:

@@ -26,7 +26,9 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     Spark's CSV reader takes one header for all files and cannot tell a cut-off last line from a
     whole one, so files are read as text. ``reason`` says why a line cannot be used, or is null.
     """
-    positions = ", ".join(f"nullif(int(array_position(header, '{c}')), 0) AS {c}" for c in READING_COLUMNS)
+    positions = ", ".join(
+        f"nullif(int(array_position(header, '{name}')), 0) AS {name}" for name in READING_COLUMNS
+    )
     lines = (
         with_parsed(files, lines=F.regexp_extract_all("body", F.lit(_LINE), 0))
         .transform(with_parsed, header=F.expr(_fields("get(lines, 0)")))

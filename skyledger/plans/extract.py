@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.naming import archive_file_name
 from skyledger.functions.parsing import parse_object, variant_string, with_parsed
 from skyledger.functions.utc import to_micros
-from skyledger.operators.fetching import build_requests, ingest_counts, settle_requests
+from skyledger.operators.fetching import build_requests, request_counts, settle_requests
 from skyledger.plans.reports import RunCounts, counts_by_run
 from skyledger.session import concurrently
 from skyledger.settings import Settings, Workspace
@@ -58,12 +58,12 @@ def extract(
     failed = outcomes.where("NOT fetched").select("run_at", "location_id", "city", "error")
     runs, *_ = concurrently(
         spark,
-        lambda: counts_by_run(ingest_counts(outcomes)),
+        lambda: counts_by_run(outcomes, request_counts()),
         lambda: Archive(spark, workspace.archive).store(files, "location_id"),
         lambda: set_aside(failed, workspace.quarantine, "requests"),
     )
     for run_at, counts in runs.items():
-        log.info("Run %s fetched %d of %d locations", run_at, counts["fetched"], counts["requested"])
+        log.info("Run %s fetched %d of %d", run_at, counts["fetched"], counts["requested"])
     return outcomes, runs
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.utc import utc_date
+from skyledger.functions.utc import day_start, utc_date
 from skyledger.operators.analyses import daily_summary
 from skyledger.operators.cleaning import is_implausible
+from skyledger.session import cached
 from skyledger.settings import Bounds
-from skyledger.sources.dated_table import DatedTable, Days, Layout
+from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.history import HistoryTable
 from skyledger.sources.scratch import materialize
 
@@ -66,25 +67,28 @@ class DailySummaryTable(DatedTable):
         """Summarise a whole history."""
         self.merge(daily_summary(history).select(self.schema.names))
 
-    def update(self, history: HistoryTable, days: Days) -> DataFrame:
-        """Catch up with a load that touched the given days, and return the changed city-days.
+    def update(self, history: HistoryTable, batch: DataFrame) -> DataFrame:
+        """Catch up after a batch was loaded into the history, and return the changed city-days.
 
-        Those days are summarised afresh and compared with what is stored. Since nothing is
-        added to a running total, repeating a load or an update cannot count a reading twice.
+        The batch's city-days are summarised afresh and compared with what is stored. Nothing is
+        added to a running total, so repeating a load or an update cannot count a reading twice.
         """
-        figures = ", ".join(name for name in self.schema.names if name not in self.key)
-        stored = self.read(days).selectExpr(*self.key, f"struct({figures}) AS stored")
-        changes = materialize(
-            daily_summary(history.read(days))
-            .where(F.col("date").cast("string").isin(list(days)))
-            .join(stored, self.key, "left")
-            .where(f"NOT stored <=> struct({figures})")
-            .selectExpr(
-                *self.key,
-                "readings - coalesce(stored.readings, 0) AS added",
-                *figures.split(", "),
-                "if(stored IS NULL, 'inserted', 'updated') AS action",
+        figures = ["readings", "avg_temp_c", "min_temp_c", "max_temp_c"]
+        with cached(batch.select("city", utc_date().alias("date")).distinct()) as touched:
+            days = self.days_of(touched)
+            at_midnight = touched.withColumn("timestamp", day_start("date"))
+            stored = self.read(days).select(*self.key, F.struct(figures).alias("stored"))
+            changes = materialize(
+                daily_summary(history.read_around(at_midnight, days, ["city"]))
+                .join(touched, self.key, "left_semi")
+                .join(stored, self.key, "left")
+                .where(~F.struct(figures).eqNullSafe(F.col("stored")))
+                .selectExpr(
+                    *self.key,
+                    "readings - coalesce(stored.readings, 0) AS added",
+                    *figures,
+                    "if(stored IS NULL, 'inserted', 'updated') AS action",
+                )
             )
-        )
         self.merge(changes.select(self.schema.names))
         return changes

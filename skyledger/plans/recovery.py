@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import clean, keep_first
-from skyledger.operators.payloads import IS_MALFORMED, classify_files, unpack_payloads
+from skyledger.operators.payloads import (
+    IS_MALFORMED,
+    classify_files,
+    payload_counts,
+    unpack_payloads,
+)
 from skyledger.operators.snapshot_lines import parse_snapshots
 from skyledger.plans.transform import FILE_ORDER, quarantine_payloads
 from skyledger.schemas import KEY, READING_COLUMNS
@@ -50,10 +55,8 @@ def rebuild_history(
 
 
 def _daily_shares(unpacked: DataFrame, per_day: DataFrame, oldest: DataFrame) -> DataFrame:
-    days = unpacked.groupBy("archive_date").agg(
-        F.expr("count_if(coalesce(pos, 0) = 0) AS files"),
-        F.expr("count_if(pos IS NULL AND reason IS NOT NULL) AS skipped_files"),
-    )
+    days = unpacked.groupBy("archive_date").agg(*payload_counts())
+    days = days.toDF("archive_date", "files", "skipped_files")
     for name, rows in {"clean_rows": per_day, "inserted_rows": oldest}.items():
         counts = rows.groupBy("archive_date").agg(F.count("*").alias(name))
         days = days.join(counts, "archive_date", "left")

@@ -1,15 +1,26 @@
 """What the jobs tell their callers."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.utc import from_micros
+from skyledger.sources.tables import empty_table
 
 RunCounts = dict[datetime, dict[str, int]]
 
+RUN_COLUMNS = (
+    "run_at timestamp, status string, requested bigint, fetched bigint, malformed_payloads bigint, "
+    "raw_rows bigint, missing_measure bigint, missing_key bigint, duplicates bigint, kept bigint, "
+    "flagged bigint, cities bigint, inserted bigint"
+)
+EXPORT_COLUMNS = "analysis string, format string, status string, row_count bigint"
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -25,12 +36,15 @@ class RunReport:
     raw_rows: int = 0
     missing_measure: int = 0
     missing_key: int = 0
-    duplicates: int = 0
     kept: int = 0
     flagged: int = 0
     cities: int = 0
     inserted: int = 0
 
+    @property
+    def duplicates(self) -> int:
+        return self.raw_rows - self.missing_measure - self.missing_key - self.kept
+
     @property
     def status(self) -> str:
         """'loaded', or why the run was aborted: 'no_payloads' or 'no_clean_rows'."""
@@ -38,6 +52,13 @@ class RunReport:
             return "loaded"
         return "no_clean_rows" if self.payloads else "no_payloads"
 
+    def cleaning_summary(self) -> str:
+        return (
+            f"run {self.run_at}: {self.missing_measure + self.missing_key} rows dropped, "
+            f"{self.duplicates} duplicates, {self.kept} kept for {self.cities} cities, "
+            f"{self.flagged} flagged"
+        )
+
 
 @dataclass(frozen=True)
 class ExportReport:
@@ -61,8 +82,27 @@ class JobReport:
     exports: list[ExportReport]
 
 
-def counts_by_run(counts: DataFrame) -> RunCounts:
-    """Collect a table with one row per ``run_at``, oldest first."""
-    names = [column for column in counts.columns if column != "run_at"]
-    rows = counts.select(F.unix_micros("run_at"), *names).collect()
-    return {from_micros(micros): dict(zip(names, values)) for micros, *values in sorted(rows)}
+def report_table(
+    spark: SparkSession, reports: Sequence[RunReport | ExportReport], columns: str
+) -> DataFrame:
+    """Reports as rows, with ``RUN_COLUMNS`` or ``EXPORT_COLUMNS``."""
+    if not reports:
+        return empty_table(spark, columns)
+    schema = StructType.fromDDL(columns)
+    values = {name: [getattr(report, name) for report in reports] for name in schema.names}
+    return spark.createDataFrame(pa.table(values), schema)
+
+
+def counts_by_run(rows: DataFrame, aggregates: list[Column]) -> RunCounts:
+    """Aggregate rows per ``run_at`` and collect the result, a single row for each run."""
+    counts = rows.groupBy(F.unix_micros("run_at")).agg(*aggregates)
+    names = counts.columns[1:]
+    return {from_micros(micros): dict(zip(names, values)) for micros, *values in counts.collect()}
+
+
+def combine_counts(*steps: RunCounts) -> RunCounts:
+    """The counts of several steps together, oldest run first."""
+    return {
+        run_at: {name: n for step in steps for name, n in step.get(run_at, {}).items()}
+        for run_at in sorted(set().union(*steps))
+    }

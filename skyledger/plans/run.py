@@ -12,7 +12,7 @@ from skyledger.operators.analyses import Analysis
 from skyledger.operators.cleaning import keep_first
 from skyledger.plans.analyse import export_analyses
 from skyledger.plans.extract import extract
-from skyledger.plans.reports import JobReport, RunCounts, RunReport
+from skyledger.plans.reports import JobReport, RunCounts, RunReport, combine_counts
 from skyledger.plans.transform import FILE_ORDER, CleanBatch, transformed
 from skyledger.session import spread
 from skyledger.settings import Settings, Workspace
@@ -72,11 +72,8 @@ def run_job(
     history = HistoryTable(spark, workspace.history)
     payloads = spread(payloads.select("run_at", *order, "body"), *order)
     with transformed(payloads, order, workspace, settings) as batch:
-        steps = (fetches, batch.counts, _load_runs(batch, history))
-    runs = [
-        RunReport(at, **{name: n for step in steps for name, n in step.get(at, {}).items()})
-        for at in run_times
-    ]
+        counts = combine_counts(fetches, batch.counts, _load_runs(batch, history))
+    runs = [RunReport(run_at, **counts.get(run_at, {})) for run_at in run_times]
     for run in runs:
         log.info("Run %s ended as %s with %d new rows", run.run_at, run.status, run.inserted)
     if not any(run.kept for run in runs):
@@ -88,7 +85,7 @@ def run_job(
 
 def _load_runs(batch: CleanBatch, history: HistoryTable) -> RunCounts:
     """Load all runs at once, and credit each new reading to the oldest run that brought it."""
-    runs = [run_at for run_at, counts in batch.counts.items() if counts["kept"]]
+    runs = [run_at for run_at, counts in batch.counts.items() if counts.get("kept")]
     if not runs:
         return {}
     readings = keep_first(batch.readings, ["run_at"]) if len(runs) > 1 else batch.readings

@@ -6,11 +6,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.operators.cleaning import clean, cleaning_counts
-from skyledger.operators.payloads import hourly_records, unpack_payloads
-from skyledger.plans.reports import RunCounts, counts_by_run
+from skyledger.operators.cleaning import clean, reading_counts, record_counts
+from skyledger.operators.payloads import hourly_records, payload_counts, unpack_payloads
+from skyledger.plans.reports import RunCounts, RunReport, combine_counts, counts_by_run
 from skyledger.schemas import READING_COLUMNS
 from skyledger.session import cached, concurrently
 from skyledger.settings import Settings, Workspace
@@ -57,22 +56,19 @@ def transformed(
     The JSON is parsed once. On entry, what is malformed is in quarantine and each run's clean
     rows are in a snapshot; the readings stay cached until the block ends.
     """
-    order = [*order, "pos"]
     with cached(unpack_payloads(payloads)) as unpacked:
         quarantine_payloads(unpacked, workspace.quarantine, settings.strict)
         records = hourly_records(unpacked)
-        readings = clean(records, order, settings.bounds, ["run_at"])
-        of_records = cleaning_counts(records, order, ["run_at"], settings.bounds)
-        of_payloads = unpacked.groupBy("run_at").agg(
-            F.expr("count_if(coalesce(pos, 0) = 0) AS payloads"),
-            F.expr("count_if(pos IS NULL AND reason IS NOT NULL) AS malformed_payloads"),
-        )
-        with cached(readings.select("run_at", *READING_COLUMNS)) as readings:
-            counts, _ = concurrently(
+        first = clean(records, [*order, "pos"], settings.bounds, ["run_at"])
+        with cached(first.select("run_at", *READING_COLUMNS)) as readings:
+            _, *parts = concurrently(
                 payloads.sparkSession,
-                lambda: counts_by_run(of_payloads.join(of_records, "run_at", "left").fillna(0)),
                 lambda: write_snapshots(readings, workspace.snapshots),
+                lambda: counts_by_run(unpacked, payload_counts()),
+                lambda: counts_by_run(records, record_counts()),
+                lambda: counts_by_run(readings, reading_counts(settings.bounds)),
             )
+            counts = combine_counts(*parts)
             for run_at, run_counts in counts.items():
-                log.info("Run %s cleaned its batch: %s", run_at, run_counts)
+                log.info("Cleaned %s", RunReport(run_at, **run_counts).cleaning_summary())
             yield CleanBatch(readings, counts)

@@ -1,11 +1,11 @@
 """The six standard analyses, and the ways to export them."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.utc import utc_text
 from skyledger.operators import analyses
 from skyledger.plans.analyse import export_analyses
+from skyledger.plans.reports import EXPORT_COLUMNS, report_table
 from skyledger.queries import common
 from skyledger.schemas import MEASURES
 from skyledger.settings import Settings
@@ -21,10 +21,8 @@ WITH days AS (
 ),
 ranges AS (
     SELECT city,
-           coalesce(
-               double(round(try_cast(high AS decimal(37, 18)) - try_cast(low AS decimal(37, 18)), 2)),
-               high - low
-           ) AS range_c
+           try_cast(high AS decimal(37, 18)) - try_cast(low AS decimal(37, 18)) AS exact_range,
+           coalesce(double(round(exact_range, 2)), high - low) AS range_c
     FROM days
 )
 SELECT double(:threshold_c) AS threshold_c,
@@ -71,9 +69,7 @@ def analyse_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six analyses as CSV and Parquet; return the status and rows of each export."""
     root = common.new_workspace(spark).exports
     reports = export_analyses(common.history(spark, data_dir), root, read_back=True)
-    names = ("analysis", "format", "status", "row_count")
-    table = pa.table({name: [getattr(report, name) for report in reports] for name in names})
-    return spark.createDataFrame(table, "analysis string, format string, status string, row_count bigint")
+    return report_table(spark, reports, EXPORT_COLUMNS)
 
 
 def parameterised_analysis(

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.models import baselines, clusters, forecasts
+from skyledger.models import baselines, clusters, forecasts, humidity, rain
 from skyledger.operators import sketches
 from skyledger.queries import common
+from skyledger.sources.tables import read_table
 
 
 def approx_monthly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def approx_fetch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_most_fetched_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that hold a percent or more of the feed, with their estimated rows."""
-    return sketches.most_fetched_cities(common.feed(spark, data_dir))
+    return sketches.most_fetched_cities(read_table(spark, data_dir, "raw_readings"))
 
 
 def clipped_temp_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +45,12 @@ def next_day_temp_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_next_hour_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a wet hour throughout the last week, learned from the time before."""
-    return forecasts.rain_next_hour(common.history(spark, data_dir)).predictions
+    return rain.rain_next_hour(common.history(spark, data_dir)).predictions
 
 
 def humidity_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated humidity for the last week and for every reading that lacks a usable one."""
-    return forecasts.impute_humidity(common.history(spark, data_dir)).predictions
+    return humidity.impute_humidity(common.history(spark, data_dir)).predictions
 
 
 def forecast_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:

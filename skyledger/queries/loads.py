@@ -6,7 +6,7 @@ from skyledger.operators.cleaning import clean_feed, latest_readings
 from skyledger.plans import maintenance, recovery
 from skyledger.queries import common
 from skyledger.schemas import READING_COLUMNS
-from skyledger.session import concurrently
+from skyledger.session import cached, concurrently
 from skyledger.settings import Bounds
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.tables import read_for_parsing
@@ -47,8 +47,9 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: common.workspace_with_history(spark, data_dir),
         lambda: summary.build(common.history(spark, data_dir)),
     )
-    load = table.load(clean_feed(common.feed(spark, data_dir)))
-    return summary.update(table, load.days)
+    with cached(clean_feed(common.feed(spark, data_dir))) as batch:
+        table.load(batch)
+        return summary.update(table, batch)
 
 
 def reflag_history(spark: SparkSession, data_dir: str, bounds: Bounds = Bounds()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import fetching
 from skyledger.plans.extract import extract, fetch, list_archive
-from skyledger.plans.reports import JobReport
+from skyledger.plans.reports import RUN_COLUMNS, JobReport, report_table
 from skyledger.plans.run import RunAborted, run_job
 from skyledger.plans.transform import FILE_ORDER, transformed
 from skyledger.queries import common
@@ -50,6 +50,16 @@ def replay_run(spark: SparkSession, data_dir: str, day: date | None = None) -> D
     return common.exported(spark, workspace, "high_variance_days")
 
 
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every recorded run to a copy of the history; return its counts from start to end."""
+    workspace, _ = common.workspace_with_history(spark, data_dir)
+    try:
+        runs = _apply_recorded_runs(spark, data_dir, workspace, analyse=False).runs
+    except RunAborted as aborted:
+        runs = aborted.runs
+    return report_table(spark, runs, RUN_COLUMNS)
+
+
 def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request that a run sends for each listed location."""
     return fetching.build_requests(common.locations(spark, data_dir))
@@ -57,7 +67,8 @@ def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch and archive every recorded run; return how each request went."""
-    return _extract_recorded_runs(spark, data_dir, common.new_workspace(spark)).drop("error", "body")
+    outcomes = _extract_recorded_runs(spark, data_dir, common.new_workspace(spark))
+    return outcomes.drop("error", "body")
 
 
 def raw_archive_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +80,12 @@ def raw_archive_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recorded run: locations requested, fetched and skipped, and hourly records received."""
-    service = common.recorded_service(spark, data_dir)
-    outcomes = fetch(common.locations(spark, data_dir), service, service.run_times())
-    return fetching.ingest_counts(outcomes)
+    return _fetch_recorded_runs(spark, data_dir).groupBy("run_at").agg(*fetching.request_counts())
+
+
+def failing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations that the latest recorded runs failed to fetch, each with its last error."""
+    return fetching.failing_locations(_fetch_recorded_runs(spark, data_dir))
 
 
 def transform_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +97,11 @@ def transform_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_snapshots(spark, workspace.snapshots)
 
 
+def _fetch_recorded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    service = common.recorded_service(spark, data_dir)
+    return fetch(common.locations(spark, data_dir), service, service.run_times())
+
+
 def _extract_recorded_runs(spark: SparkSession, data_dir: str, workspace: Workspace) -> DataFrame:
     service = common.recorded_service(spark, data_dir)
     return extract(common.locations(spark, data_dir), service, service.run_times(), workspace)[0]

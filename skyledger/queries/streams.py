@@ -5,6 +5,7 @@ their input table where it lies.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.operators.analyses import standard_analyses
 from skyledger.queries import common
 from skyledger.schemas import READING_COLUMNS
+from skyledger.settings import Workspace
 from skyledger.sources.dated_table import DatedTable
 from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.tables import stream_table
+from skyledger.sources.tables import read_table, stream_table
 from skyledger.streaming import ingest, live_tables
 from skyledger.streaming.runner import Schedule, backfill
 
@@ -24,7 +26,7 @@ def scheduled_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, table = common.workspace_with_history(spark, data_dir)
     stored_up_to, schedule = table.last_id(), _until_caught_up(spark)
     backfill(
-        common.payload_files(spark, data_dir),
+        read_table(spark, data_dir, "raw_files"),
         "unix_micros(saved_at)",
         scratch_folder(spark, "landing"),
         lambda files: ingest.ingest_payload_files(files, workspace, schedule),
@@ -33,28 +35,32 @@ def scheduled_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_result_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a copy of the history, exporting after each load; return the extremes."""
+    """Stream the feed into a copy of the history and its exports; return the exported extremes."""
     workspace, _ = common.workspace_with_history(spark, data_dir)
-    schedule = _until_caught_up(spark)
-    _backfill_feed(
-        spark, data_dir, lambda feed: ingest.ingest_feed(feed, workspace, schedule, standard_analyses())
-    )
+    refresh = partial(ingest.ingest_feed, analyses=standard_analyses())
+    _backfill_feed(spark, data_dir, refresh, workspace)
     return common.exported(spark, workspace, "hottest_coldest_hours")
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live daily temperature summary of the feed, with wide ranges marked."""
-    return _keep_from_feed(spark, data_dir, live_tables.summary_table, live_tables.follow_daily_summary)
+    table = live_tables.summary_table(spark, scratch_folder(spark, "table"))
+    _backfill_feed(spark, data_dir, live_tables.follow_daily_summary, table)
+    return table.read()
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each city and instant with an implausible temperature in the feed."""
-    return _keep_from_feed(spark, data_dir, live_tables.alert_table, live_tables.raise_anomaly_alerts)
+    table = live_tables.alert_table(spark, scratch_folder(spark, "table"))
+    _backfill_feed(spark, data_dir, live_tables.raise_anomaly_alerts, table)
+    return table.read()
 
 
 def stream_windiest_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live board of each date's windiest cities in the feed."""
-    return _keep_from_feed(spark, data_dir, live_tables.leader_table, live_tables.follow_windiest_cities)
+    table = live_tables.leader_table(spark, scratch_folder(spark, "table"))
+    _backfill_feed(spark, data_dir, live_tables.follow_windiest_cities, table)
+    return table.read()
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,17 +91,11 @@ def _until_caught_up(spark: SparkSession) -> Schedule:
 
 
 def _backfill_feed(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame], StreamingQuery]
-) -> None:
-    backfill(common.feed(spark, data_dir), "reading_id", scratch_folder(spark, "landing"), start)
-
-
-def _keep_from_feed(
     spark: SparkSession,
     data_dir: str,
-    open_table: Callable[[SparkSession, str], DatedTable],
-    follow: Callable[[DataFrame, DatedTable, Schedule], StreamingQuery],
-) -> DataFrame:
-    table, schedule = open_table(spark, scratch_folder(spark, "table")), _until_caught_up(spark)
-    _backfill_feed(spark, data_dir, lambda feed: follow(feed, table, schedule))
-    return table.read()
+    start: Callable[..., StreamingQuery],
+    target: DatedTable | Workspace,
+) -> None:
+    feed, schedule = read_table(spark, data_dir, "raw_readings"), _until_caught_up(spark)
+    landing = scratch_folder(spark, "landing")
+    backfill(feed, "reading_id", landing, lambda stream: start(stream, target, schedule))

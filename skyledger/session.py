@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Results do not depend on these settings, so the library also runs in a session made elsewhere.
 SESSION_DEFAULTS = {
@@ -14,6 +15,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,6 +24,9 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTING_LOCK = Lock()
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -39,12 +44,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    _persist_coalesced(rows)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
+def _persist_coalesced(rows: DataFrame) -> None:
+    """Let a cache's partitions follow its size, so a small result is not written as many files.
+
+    Spark reads this setting when rows are marked for caching, so it is restored at once.
+    """
+    conf = rows.sparkSession.conf
+    with _SETTING_LOCK:
+        before = conf.get(_COALESCE_CACHES)
+        conf.set(_COALESCE_CACHES, "true")
+        try:
+            rows.persist()
+        finally:
+            conf.set(_COALESCE_CACHES, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent actions side by side, so one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -52,7 +73,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
         return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
+def spread(scan: DataFrame, *by: str | Column) -> DataFrame:
     """Share a scan of few files among all cores before costly parsing. Large scans pass as is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan

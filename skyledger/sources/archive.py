@@ -58,7 +58,8 @@ class Archive(DatedTable):
         filled by a single-machine collector can be replayed as it is.
         """
         entries = self.read([day.isoformat()] if day else None)
-        loose = read_whole_files(self.spark, self.path, f"*_{day:%Y%m%d}.json" if day else "*_*.json")
+        pattern = f"*_{day:%Y%m%d}.json" if day else "*_*.json"
+        loose = read_whole_files(self.spark, self.path, pattern)
         return entries.drop("writes").unionByName(dated_files(loose))
 
 

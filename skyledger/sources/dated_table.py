@@ -1,7 +1,9 @@
 """A folder of files partitioned by time, changed only in the partitions that a batch touches."""
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from enum import Enum
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ Days = Mapping[str, int]
 # A table whose days are smaller than this would be a heap of tiny files if laid out by day.
 ROWS_WORTH_A_FOLDER = 1_000_000
 
+_BROADCAST_ROWS = 100_000
+
 
 class Layout(Enum):
     """The span of a partition; the value is the name of the partition column."""
@@ -84,12 +88,25 @@ class DatedTable:
         """All rows, or the whole partitions that hold the given days. Others are not listed."""
         return self._reader().load(self._paths(days))
 
+    def read_around(self, rows: DataFrame, days: Days, on: Sequence[str]) -> DataFrame:
+        """At least the stored rows that share a partition and the columns ``on`` with a given row.
+
+        A few late rows can touch most partitions of a table. For the partitions where the batch
+        has fewest rows, a bounded number in all, these are broadcast to sift the stored ones
+        during the scan, so that what is shuffled follows the batch and not the table.
+        """
+        thin = self._thinnest_days(days)
+        stragglers = rows.where(self._date.cast("string").isin(list(thin))).select(*on)
+        sifted = self.read(thin).join(F.broadcast(stragglers), list(on), "left_semi")
+        return self.read(days.keys() - thin).unionByName(sifted)
+
     def unseen(self, rows: DataFrame, days: Days, key: Sequence[str] | None = None) -> DataFrame:
         """The rows whose key is not stored."""
         key = list(key or self.key)
         if not self._paths(days):
             return rows
-        return rows.join(self.read(days).select(key), key, "left_anti")
+        stored = self.read_around(rows, days, key).select(key)
+        return rows.join(stored.hint("merge"), key, "left_anti")
 
     def insert_unseen(self, rows: DataFrame) -> Days:
         """Append the rows whose key is not stored, and return the days of all rows offered."""
@@ -111,6 +128,12 @@ class DatedTable:
         """Replace the partitions of the given days with rows that may derive from them."""
         self._rewrite(self._arrange(rows, self.layout(days)), days)
 
+    def compact(self, days: Iterable[str] | None = None) -> None:
+        """Merge the small files that many appends leave, for the given days or for all."""
+        self.create()
+        rows = self.read(days)
+        self.rewrite(rows, self.days_of(rows))
+
     def overwrite(self, rows: DataFrame, layout: Layout) -> None:
         """Replace the partitions that the rows fall in, with no copy kept in case of a stop.
 
@@ -119,6 +142,15 @@ class DatedTable:
         self.create()
         self._writer(self._arrange(rows, layout), "overwrite").save(self.path)
 
+    def _thinnest_days(self, days: Days) -> set[str]:
+        """The days of the least touched partitions, up to ``_BROADCAST_ROWS`` rows together."""
+        layout, sizes = self.layout(), Counter()
+        for day, count in days.items():
+            sizes[layout.folder_of(day)] += count
+        rising = sorted(sizes, key=sizes.get)
+        totals = dict(zip(rising, accumulate(map(sizes.get, rising))))
+        return {day for day in days if totals[layout.folder_of(day)] <= _BROADCAST_ROWS}
+
     def _arrange(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Bring rows into sorted files of even size; rebalancing splits a crowded partition."""
         placed = rows.withColumn(layout.value, layout.partition_of(self._date))

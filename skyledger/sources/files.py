@@ -10,6 +10,8 @@ class Folder:
     """A folder that may not exist yet. Meant for listings and small notes, never for data."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if set(path) & set("*?[]{}"):
+            raise ValueError(f"Spark would read {path} as a glob; choose a plain name.")
         self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)

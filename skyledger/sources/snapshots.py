@@ -37,4 +37,4 @@ def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
         return empty_table(spark, SNAPSHOT_FILES)
     texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     name = F.regexp_extract("_metadata.file_path", r"(cleaned=[^/]*/)?[^/]*$", 0)
-    return texts.select(F.translate(name, "=", "_").alias("file_name"), F.col("value").alias("body"))
+    return texts.select(F.translate(name, "=", "_"), "value").toDF("file_name", "body")

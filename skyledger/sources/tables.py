@@ -15,7 +15,7 @@ _BYTES_PER_BATCH = 256 * 2**30
 _SPREAD_BY = {
     "api_responses": ("run_at", "location_id"),
     "raw_files": ("file_name",),
-    "raw_readings": ("reading_id",),
+    "raw_readings": ("time",),
     "snapshot_files": ("file_name",),
 }
 

@@ -53,7 +53,9 @@ def leader_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, schema, ["date", "city"], "date")
 
 
-def follow_windiest_cities(feed: DataFrame, table: DatedTable, schedule: Schedule) -> StreamingQuery:
+def follow_windiest_cities(
+    feed: DataFrame, table: DatedTable, schedule: Schedule
+) -> StreamingQuery:
     """Keep each date's windiest cities; a leader that a late reading overtakes disappears."""
     readings = usable_records(feed).select(*KEY, "reading_id", "wind_speed_kmh")
     handle = _through_ledger(KEY, "reading_id", "timestamp", windiest_city_per_day, table)
@@ -150,9 +152,11 @@ def follow_current_conditions(
         .agg(F.expr(newest))
         .select("city", *(f"newest.{name}" for name in ["timestamp", *MEASURES, "fetched_at"]))
     )
-    return schedule.start(
-        cities, lambda current, _: current.write.mode("overwrite").parquet(_current(path)), "complete"
-    )
+
+    def handle(current: DataFrame, _: int) -> None:
+        current.hint("rebalance").write.mode("overwrite").parquet(_current(path))
+
+    return schedule.start(cities, handle, "complete")
 
 
 def read_current_conditions(spark: SparkSession, path: str) -> DataFrame:
@@ -176,7 +180,8 @@ def _through_ledger(
     """A batch handler for a result in which each day depends only on that day's first arrivals."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        ledger = DatedTable(batch.sparkSession, f"{table.path}/_ledger/rows", batch.schema, key, dated_by)
+        path = f"{table.path}/_ledger/rows"
+        ledger = DatedTable(batch.sparkSession, path, batch.schema, key, dated_by)
         days = ledger.insert_unseen(keep_first(batch, [arrival], key))
         table.overwrite(derive(ledger.read(days)), ledger.layout())
 

@@ -3,13 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from skyledger.session import spread
 from skyledger.settings import REFRESH_INTERVAL
 from skyledger.sources.tables import ANY_AGE
 
@@ -60,7 +61,8 @@ def backfill(
     slices = max(min_slices, ceil(rows.count() / _ROWS_PER_SLICE))
     fractions = [index / slices for index in range(1, slices)]
     position = F.expr(f"double({arrival})")
-    cuts = sorted(set(rows.select(position.alias("at")).approxQuantile("at", fractions, 0.1 / slices)))
-    for low, high in pairwise([float("-inf"), *cuts, float("inf")]):
-        rows.where((position > low) & (position <= high)).write.mode("append").parquet(landing)
+    cuts = rows.select(position.alias("at")).approxQuantile("at", fractions, 0.1 / slices)
+    for low, high in pairwise(sorted({-inf, *cuts, inf})):
+        arrived = rows.where((position > low) & (position <= high))
+        spread(arrived, position).write.mode("append").parquet(landing)
         start(read_landing(spark, landing, rows.schema)).awaitTermination()

@@ -5,6 +5,7 @@ import io
 import json
 import math
 import random
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -37,7 +38,7 @@ ODD_NAMES = [
     "null",
     "Мыс \U0001f30a",
 ]
-BAD_NUMBERS = [None, "", "n/a", "NaN", "3,5", "3.5d", "1e999", "-Infinity", "0x1p3", "--", ".", "\t3"]
+BAD_NUMBERS = [None, "", "n/a", "NaN", "3,5", "3.5d", "1e999", "-inf", "0x1p3", "--", ".", "\t3"]
 ODD_NUMBERS = [" 3.5 ", "+3.5", "35e-1", "5.", ".5", "-0.0", "60", "60.1", "-90", "-999", "3e9"]
 BAD_TIMES = [None, "", "2024-02-30T05:00", "2024-02-28T24:00", "2024-02-28 05:00", "2024-02-28"]
 BAD_BODIES = ["", "null", "[{}]", '"text"', "{} {}", '{"_city": "a"} x', "{'_city': 'a'}", "<html>"]
@@ -45,6 +46,12 @@ END = datetime(2024, 3, 2, tzinfo=UTC)
 HOUR = timedelta(hours=1)
 
 
+class Dice(random.Random):
+    def mostly(self, usual: object, *odd: object, odds: float = 0.1) -> object:
+        """The usual value or, now and then, one of the odd ones."""
+        return self.choice(odd) if self.random() < odds else usual
+
+
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     """Rows under a flat Spark schema, as an Arrow table."""
     fields = [(name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
@@ -61,7 +68,7 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every input table, in no useful order."""
-    rng = random.Random(seed)
+    rng = Dice(seed)
     locations = _locations(rng)
     tables = {
         "locations": locations,
@@ -74,128 +81,138 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
-def _locations(rng: random.Random) -> list[tuple]:
-    def at_date_line() -> tuple[float, float]:
-        return rng.uniform(-0.3, 0.3), rng.choice([-1, 1]) * rng.uniform(179.7, 180)
-
-    def at_pole() -> tuple[float, float]:
-        return rng.uniform(89.7, 90), rng.uniform(-180, 180)
+def _locations(rng: Dice) -> list[tuple]:
+    def place() -> tuple[float, float]:
+        at_date_line = rng.uniform(-0.3, 0.3), rng.choice([-1, 1]) * rng.uniform(179.7, 180)
+        at_pole = rng.uniform(89.7, 90), rng.uniform(-180, 180)
+        return rng.mostly(at_date_line, at_pole, odds=0.3)
 
-    unusable = [(None, 5.0), (91.0, 0.0), (0.0, -180.5)]
-    edges = [(90.0, 0.0), (90.0, 77.0), (0.0, 180.0), (0.0, -180.0), (-90.0, -7.5)]
-    listed = [(name, *place) for name, place in zip(ODD_NAMES, unusable)]
-    listed += [(name, *rng.choice([at_date_line, at_date_line, at_pole])()) for name in ODD_NAMES[:-1]]
-    listed += [(name, *place) for name, place in zip([None, "Pole", "Busy Port", "Line", None], edges)]
+    listed = list(zip(ODD_NAMES, [None, 91.0, 0.0], [5.0, 0.0, -180.5]))
+    listed += [(name, *place()) for name in ODD_NAMES[:-1]]
+    listed += [(None, 90.0, 0.0), ("Pole", 90.0, 77.0), (None, -90.0, -7.5)]
+    listed += [("Busy Port", 0.0, 180.0), ("Line", 0.0, -180.0)]
     return [(7 * number - 20, *row) for number, row in enumerate(listed)]
 
 
-def _history(rng: random.Random) -> list[tuple]:
-    rows = []
-    for city, hours in zip(ODD_NAMES, [1700, 700, 1, 30, *[260] * 9]):
-        moment, temperature, rain, stuck = END - hours * HOUR, 0.0, 0.0, 0
-        while moment < END:
-            stuck = max(stuck - 1, 0) or rng.choices([0, 5, 6, 30, 400], [700, 8, 8, 4, 0.3])[0]
-            if not stuck and city != "null":
-                wave = 6 * math.sin(moment.hour / 3.8) + 12 * math.sin(moment.toordinal() / 5)
-                temperature = round(8 + wave + rng.gauss(0, 1), rng.choice([0, 1, 1, 3, 7]))
-            spike = 0 if stuck or city == "null" else rng.choices([0, 12, -12, 900], [97, 1, 1, 1])[0]
-            reading = round(temperature + spike, 7)
-            rain = rng.choice([0.0, 0.1, 2.005, 9.5]) if rain or rng.random() < 0.1 else 0.0
-            rows.append(
-                (
-                    3 * len(rows) - 500,
-                    city,
-                    moment,
-                    reading,
-                    rng.choice([None, -1.0, 255.0, 40.5, 71.0, 88.125]) if city != " " else None,
-                    5.1 if city == "null" else rng.choices([3.0, 8.005, -1.0, 40.0, 95.0], [60, 60, 3, 2, 1])[0],
-                    rng.choices([rain, None, -0.1], [30, 2, 1])[0] if city != " " else None,
-                    rng.choice([None, 0, 3, 61, 255]) if city != " " else None,
-                    int(reading > 60 or city == "" or rng.random() < 0.01),
-                    moment + rng.choice([-20, 3, 90]) * HOUR,
-                )
-            )
-            steps = [HOUR, HOUR / 2 + timedelta(microseconds=7), 3 * HOUR, 6 * HOUR, 7 * HOUR, 200 * HOUR]
-            step = rng.choices(steps, [500, 8, 8, 4, 4, 0.4])[0]
-            moment = moment.replace(minute=0, microsecond=0) + (max(step, HOUR) if moment.minute else step)
+def _moments(rng: Dice, hours: int) -> Iterator[datetime]:
+    """Mostly successive whole hours, with gaps and with readings off the hour."""
+    hour = END - hours * HOUR
+    while hour < END:
+        late = hour + timedelta(minutes=30, microseconds=7)
+        yield from rng.mostly([hour], [hour, late], [late], odds=0.03)
+        hour += rng.mostly(1, *[3, 6, 7] * 12, 200, odds=0.03) * HOUR
+
+
+def _measures(rng: Dice, hours: int) -> Iterator[tuple]:
+    """A series with a daily cycle, stuck stretches, spikes and sentinels."""
+    level, rain, stuck = 0.0, 0.0, 0
+    for moment in _moments(rng, hours):
+        stuck = max(stuck - 1, 0) or rng.mostly(0, *[4, 5, 30] * 20, 400, odds=0.03)
+        if not stuck:
+            wave = 6 * math.sin(moment.hour / 3.8) + 12 * math.sin(moment.toordinal() / 5)
+            level = round(8 + wave + rng.gauss(0, 1), rng.choice([0, 1, 1, 3, 7]))
+        spike = 0 if stuck else rng.mostly(0, 12, -12, 900, odds=0.03)
+        rain = rng.choice([0.0, 0.1, 2.005, 9.5]) if rain or rng.random() < 0.1 else 0.0
+        yield (
+            moment,
+            round(level + spike, 7),
+            rng.choice([None, -1.0, 255.0, 40.5, 71.0, 88.125]),
+            rng.mostly(rng.choice([3.0, 8.005]), -1.0, 40.0, 95.0, odds=0.04),
+            rng.mostly(rain, None, -0.1),
+            rng.choice([None, 0, 3, 61, 255]),
+        )
+
+
+def _history(rng: Dice) -> list[tuple]:
+    lengths = [1700, 700, 1, 30, *[260] * 9]
+    readings = [(city, *row) for city, n in zip(ODD_NAMES, lengths) for row in _measures(rng, n)]
+    readings += [("Constant", moment, 5.1, None, 5.1, None, None) for moment in _moments(rng, 99)]
     long_ago = [datetime(1969, 12, 31, 21, 30, tzinfo=UTC), datetime(1970, 1, 1, 2, tzinfo=UTC)]
-    return rows + [(10**12 + at.hour, "Old", at, 1.5, None, 2.0, 30.0, 1, 0, END) for at in long_ago]
+    readings += [("Old", moment, 1.5, None, 2.0, 30.0, 1) for moment in long_ago]
+    rows = []
+    for number, (city, moment, temperature, *others) in enumerate(readings):
+        flag = int(temperature > 60 or city == "" or rng.random() < 0.01)
+        loaded_at = moment + rng.choice([-20, 3, 90]) * HOUR
+        rows.append((3 * number - 500, city, moment, temperature, *others, flag, loaded_at))
+    return rows
 
 
-def _record(rng: random.Random, moment: datetime) -> list:
-    zone = timezone(timedelta(minutes=rng.choice([330, -300, -30])))
-    forms = [f"{moment:%Y-%m-%dT%H:%M}", f"{moment:%Y-%m-%dT%H:%M}Z", f"{moment:%Y-%m-%dT%H:%M}:30"]
-    forms += [moment.astimezone(zone).isoformat(timespec=spec) for spec in ("minutes", "seconds")]
-    time = rng.choices([*forms, rng.choice(BAD_TIMES)], [20, 2, 1, 2, 2, 1])[0]
-    plain = [rng.choice([1.5, 1.5, 14.205]), 70, rng.choice([4.0, 4.0, 4.0, 9.995]), 0.2, 61]
-    odd = [rng.choice(BAD_NUMBERS + ODD_NUMBERS) for _ in plain]
-    return [time, *(rng.choices(pair, [8, 1])[0] for pair in zip(plain, odd))]
+def _record(rng: Dice, moment: datetime) -> list:
+    """A time and five measures as the service might send them."""
+    plain = f"{moment:%Y-%m-%dT%H:%M}"
+    local = moment.astimezone(timezone(timedelta(minutes=rng.choice([330, -300, -30]))))
+    forms = [f"{plain}Z", f"{plain}:30", local.isoformat(), local.isoformat(timespec="minutes")]
+    usual = [rng.mostly(1.5, 14.205, odds=0.3), 70, rng.mostly(4.0, 9.995, odds=0.3), 0.2, 61]
+    measures = [rng.mostly(value, *BAD_NUMBERS, *ODD_NUMBERS) for value in usual]
+    return [rng.mostly(plain, *forms, rng.choice(BAD_TIMES), odds=0.3), *measures]
 
 
-def _records(rng: random.Random, fetched_at: datetime) -> list[list]:
-    start = fetched_at.replace(minute=0, second=0) - 14 * HOUR
-    return [_record(rng, start + rng.choices([hour, 0], [12, 1])[0] * HOUR) for hour in range(22)]
+def _records(rng: Dice, fetched_at: datetime) -> list[list]:
+    start = fetched_at.replace(minute=0) - 14 * HOUR
+    return [_record(rng, start + rng.mostly(hour, 0) * HOUR) for hour in range(22)]
 
 
-def _feed(rng: random.Random) -> list[tuple]:
+def _feed(rng: Dice) -> list[tuple]:
     rows = []
     for fetch in range(120):
-        fetched_at = END + rng.choice([*range(-60, 40, 4), -9000]) * HOUR + rng.choice([0, 0.3]) * HOUR
-        city = rng.choice([*ODD_NAMES, None, "New", *["Busy Port"] * 10])
+        hour = rng.choice([*range(-60, 40, 4), -9000]) + rng.choice([0, 0.25])
+        fetched_at = END + hour * HOUR
+        city = rng.mostly("Busy Port", *ODD_NAMES, None, "New", odds=0.6)
         for record in _records(rng, fetched_at):
             texts = [None if value is None else str(value) for value in record]
-            rows += [(2 * len(rows) - 99, fetch, fetched_at, city, *texts)] * rng.choice([1, 1, 1, 3])
+            rows += [(2 * len(rows) - 99, fetch, fetched_at, city, *texts)] * rng.mostly(1, 2, 5)
     return rows
 
 
-def _body(rng: random.Random, fetched_at: datetime, **tag: object) -> str:
-    hourly = dict(zip(HOURLY_FIELDS, map(list, zip(*_records(rng, fetched_at)))))
-    field = rng.choice(HOURLY_FIELDS)
-    changes = [{field: None}, {field: "text"}, {field: {"a": [1]}}, {field: [1]}, {"Cloud.cover": [None, "null"]}]
-    hourly |= rng.choice([*changes, dict.fromkeys(hourly, []), {"weathercode": [[1]] * 22}, *[{}] * 14])
-    units = rng.choice([{"temperature_2m": "°C"}, {"temperature_2m": "°F", "time": 7}, None, "none"])
-    payload = {"hourly_units": units, "hourly": rng.choices([hourly, None, [hourly], {}], [20, 1, 1, 1])[0]}
+def _body(rng: Dice, fetched_at: datetime, **tag: object) -> str:
+    hourly = dict(zip(HOURLY_FIELDS, zip(*_records(rng, fetched_at))))
+    flaws = [{rng.choice(HOURLY_FIELDS): odd} for odd in (None, "x", {"a": [1]}, [1], [[1]] * 22)]
+    flaws += [{"Cloud.cover": [None, "null"]}, dict.fromkeys(hourly, [])]
+    hourly |= rng.mostly({}, *flaws, odds=0.35)
+    units = [{"temperature_2m": "°C"}, {"temperature_2m": "°F", "time": 7}, None, "none"]
+    payload = {"hourly_units": rng.choice(units), "hourly": rng.mostly(hourly, None, [hourly], {})}
     text = json.dumps(payload | tag, indent=rng.choice([None, 2]))
-    return rng.choices([text, f"\n {text} \n", text[:-9], rng.choice(BAD_BODIES), "{ }"], [20, 2, 1, 3, 1])[0]
+    return rng.mostly(rng.mostly(text, f"\n {text} \n"), text[:-9], "{ }", *BAD_BODIES, odds=0.2)
 
 
-def _files(rng: random.Random) -> list[tuple]:
-    rows = []
+def _files(rng: Dice) -> list[tuple]:
+    rows = [("nothing_20200101.json", END, "")]
+    strays = ["_20240230.json", "_20240301.JSON", "_20240301.json\n", "20240301.json"]
     for number in range(90):
         saved_at = END + rng.choice([-9000, -30, -24, -6, 0, 6, 12]) * HOUR
-        strays = ["_20240230.json", "_20240301.JSON", "_20240301.json\n", "20240301.json"]
-        ending = rng.choices([f"_{saved_at:%Y%m%d}.json", rng.choice(strays)], [10, 1])[0]
+        ending = rng.mostly(f"_{saved_at:%Y%m%d}.json", *strays)
         body = _body(rng, saved_at, _city=rng.choice([*ODD_NAMES, None, 7]))
         rows.append((f"{rng.choice('aZé')}{number}{ending}", saved_at, body))
-    return [*rows, ("nothing_20200101.json", END, "")]
+    return rows
 
 
-def _responses(rng: random.Random, location_ids: list[int]) -> list[tuple]:
-    rows = [(0, END + 48 * HOUR, location_ids[0], 1, END + 48 * HOUR, None, None, None)]
+def _responses(rng: Dice, location_ids: list[int]) -> list[tuple]:
+    outage = END + 48 * HOUR
+    rows = [(0, outage, location_ids[0], 3, outage, 503, None, "down")]
     for run_at in (END - 6 * HOUR, END, END + 6 * HOUR):
         for location_id in [*location_ids, 9999]:
             for attempt in rng.choice([[1], [1, 2], [1, 2, 3, 4], [2, 3], [4], []]):
-                status = rng.choice([200, 200, 200, 200, None, 400, 429, 503])
                 received_at = run_at + timedelta(seconds=rng.choice([0, 299, 300, 1000]))
-                body = rng.choices([_body(rng, run_at), None], [12, 1])[0]
-                answer = (run_at, location_id, attempt, received_at, status, rng.choice([None, 5, 900]), body)
-                rows += [(len(rows), *answer)] * rng.choice([1, 1, 2])
+                status = rng.mostly(200, None, 400, 429, 503, odds=0.5)
+                answer = (status, rng.choice([None, 5, 900]), rng.mostly(_body(rng, run_at), None))
+                row = (len(rows), run_at, location_id, attempt, received_at, *answer)
+                rows += [row] * rng.mostly(1, 2, odds=0.3)
     return rows
 
 
-def _snapshots(rng: random.Random) -> list[tuple]:
+def _snapshots(rng: Dice) -> list[tuple]:
     rows = [("cleaned_20240101_000000.csv", ""), ("cleaned_20240101_000001.csv", "city,timest")]
     for number in range(25):
         header = rng.sample([*READING_COLUMNS, "note"], rng.choice([9, 9, 8]))
-        text = io.StringIO()
-        writer = csv.writer(text, lineterminator="\n")
-        writer.writerow(header)
+        lines = [header]
         for hour in range(-8, 12):
-            time = rng.choices([str(END + hour * HOUR), "", "soon"], [20, 1, 1])[0]
-            flag = rng.choices(["False", "True", "true", ""], [20, 3, 1, 1])[0]
-            line = dict(zip(READING_COLUMNS, [rng.choice(ODD_NAMES), time, *_record(rng, END)[1:], flag]))
-            fields = [line.get(name) for name in header]
-            writer.writerow(rng.choices([fields, fields[1:], [*fields, "x"], []], [20, 1, 1, 1])[0])
-        body = text.getvalue()
-        rows.append((f"cleaned_20240302_0000{number:02d}.csv", body[: len(body) - rng.choice([0, 0, 1, 30])]))
+            time = rng.mostly(str(END + hour * HOUR), "", "soon")
+            flag = rng.mostly("False", "True", "True", "true", "", odds=0.2)
+            values = [rng.choice(ODD_NAMES), time, *_record(rng, END)[1:], flag]
+            fields = [dict(zip(READING_COLUMNS, values)).get(name) for name in header]
+            lines.append(rng.mostly(fields, fields[1:], [*fields, "x"], []))
+        text = io.StringIO()
+        csv.writer(text, lineterminator="\n").writerows(lines)
+        body = text.getvalue()[: rng.choice([None, None, -1, -30])]
+        rows.append((f"cleaned_20240302_0000{number:02d}.csv", body))
     return rows

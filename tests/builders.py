@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.settings import Workspace
 from tests.awkward_data import arrow_table
 
 # A Thursday, so blocks of a week begin at hours 0, 168, 336 and so on.
@@ -63,6 +64,10 @@ def payload(city: str | None, temperatures: dict[float, object], **more: object)
     return json.dumps({"hourly": hourly, **more, **({} if city is None else {"_city": city})})
 
 
+def quarantined(spark: SparkSession, workspace: Workspace, kind: str) -> DataFrame:
+    return spark.read.parquet(f"{workspace.quarantine}/{kind}")
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in their order, with instants in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyledger.operators import analyses, cleaning, payloads
+from skyledger.plans.reports import RunReport
 from tests.builders import at, bag, batch, feed, frame, history, payload, rows
 
 JAN, MAR = date(2024, 1, 31), date(2024, 3, 1)
@@ -54,16 +55,12 @@ def stored(spark, records):
     return spark.createDataFrame(clean.toArrow())
 
 
-def test_counts_account_for_every_record(records):
-    assert cleaning.cleaning_counts(records, ["pos"], []).first().asDict() == {
-        "raw_rows": 11,
-        "missing_measure": 3,
-        "missing_key": 0,
-        "duplicates": 1,
-        "kept": 7,
-        "flagged": 2,
-        "cities": 2,
-    }
+def test_counts_account_for_every_record(records, stored):
+    before = records.agg(*cleaning.record_counts()).first().asDict()
+    after = stored.agg(*cleaning.reading_counts()).first().asDict()
+    assert before == {"raw_rows": 11, "missing_measure": 3, "missing_key": 0}
+    assert after == {"kept": 7, "flagged": 2, "cities": 2}
+    assert RunReport(at(0), **before, **after).duplicates == 1
 
 
 EXPECTED = {
@@ -144,14 +141,16 @@ def test_payload_statuses(spark):
         '{"hourly": [], "_city": "A"}': ("empty", 0),
     }
     inspected = payloads.inspect_payloads(frame(spark, [(body,) for body in bodies], "body string"))
-    assert {body: tuple(rest) for body, *rest in rows(inspected, "body", "status", "records")} == bodies
+    assert {row[0]: row[1:] for row in rows(inspected, "body", "status", "records")} == bodies
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(
         st.tuples(
-            st.sampled_from(["A", "a", None]), st.integers(0, 2), st.sampled_from([1.5, 61.0, "n/a"])
+            st.sampled_from(["A", "a", None]),
+            st.integers(0, 2),
+            st.sampled_from([1.5, 61.0, "n/a"]),
         ),
         min_size=8,
         max_size=30,
@@ -166,5 +165,5 @@ def test_each_record_is_either_kept_or_rejected(spark, values):
     delivered_twice = feed(spark, numbered[::-1] + numbered).repartition(3)
     kept = bag(cleaning.clean_feed(delivered_twice), "city", "timestamp", "temperature_c")
     assert kept == Counter((*key, temperature) for key, (_, temperature) in winners.items())
-    rejected = [number for (number,) in rows(cleaning.rejected_records(delivered_twice), "reading_id")]
+    rejected = [row[0] for row in rows(cleaning.rejected_records(delivered_twice), "reading_id")]
     assert sorted(rejected + [number for number, _ in winners.values()]) == list(range(len(values)))

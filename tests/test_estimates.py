@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.models import baselines, forecasts
+from skyledger.models import baselines, forecasts, humidity, rain
 from skyledger.models.clusters import climate_clusters
 from skyledger.operators import sketches
 from skyledger.operators.cleaning import type_records
@@ -42,13 +42,20 @@ def is_weather(data_dir) -> bool:
     return data_dir.endswith("sf0.01")
 
 
+@pytest.fixture
+def two_step_merges(monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 2)
+
+
 def keys(readings: pd.DataFrame) -> list[tuple]:
     return sorted(zip(readings.city, readings.timestamp))
 
 
-def test_percentiles_are_within_their_rank_error(stored, table):
+def test_percentiles_are_within_their_rank_error(stored, table, two_step_merges):
     months = table.timestamp.dt.strftime("%Y-%m")
-    for month, measure, readings, *estimates in rows(sketches.monthly_percentiles(stored)):
+    result = rows(sketches.monthly_percentiles(stored.repartition(5, "city")))
+    assert len(result) == 2 * months.nunique()
+    for month, measure, readings, *estimates in result:
         counted = (table.anomaly_flag == 0) | (measure == "wind_speed_kmh")
         values = table[measure][(months == month) & counted]
         assert readings == len(values) and estimates == sorted(estimates)
@@ -57,7 +64,7 @@ def test_percentiles_are_within_their_rank_error(stored, table):
             assert (values <= estimate).sum() >= (share - 0.002) * readings - 1
 
 
-def test_distinct_keys_are_within_five_percent(spark, data_dir):
+def test_distinct_keys_are_within_five_percent(spark, data_dir, two_step_merges):
     records = common.feed(spark, data_dir)
     typed = rows(type_records(records).select("fetched_at", "city", "timestamp").dropna())
     result, seen = sorted(rows(sketches.fetch_overlap(records))), set()
@@ -66,10 +73,11 @@ def test_distinct_keys_are_within_five_percent(spark, data_dir):
         today = [row[1:] for row in typed if row[0].date() == day]
         seen |= set(today)
         assert row_count == len(today)
-        assert (day_keys, keys_so_far) == pytest.approx((len(set(today)), len(seen)), rel=0.05, abs=2)
+        assert day_keys == pytest.approx(len(set(today)), rel=0.05, abs=2)
+        assert keys_so_far == pytest.approx(len(seen), rel=0.05, abs=2)
 
 
-def test_frequent_cities_stand_out_among_more_cities_than_counters(spark):
+def test_frequent_cities_stand_out_among_more_cities_than_counters(spark, two_step_merges):
     city = """CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN 'rare'
                    WHEN id > 140000 THEN 'flood' ELSE string(id) END AS city"""
     records = spark.range(200_000, numPartitions=5).selectExpr(city)
@@ -102,7 +110,10 @@ def test_a_perfect_wave_leaves_no_residual(spark):
 
 @pytest.mark.parametrize("group_limit", [5, 1000])
 def test_clipping_equals_the_plain_loop(spark, group_limit):
-    cities = {"endless": [1.0, 2.0] * 20 + [9.0**n for n in range(1, 9)], "flat": [5.1] * 30 + [1e30]}
+    cities = {
+        "endless": [1.0, 2.0] * 20 + [9.0**n for n in range(1, 9)],
+        "flat": [5.1] * 30 + [1e30],
+    }
     expected = {}
     for city, values in cities.items():
         kept, passes = np.array(values), 0
@@ -111,7 +122,8 @@ def test_clipping_equals_the_plain_loop(spark, group_limit):
         figures = [len(values), len(kept), passes, kept.mean(), kept.std(), kept.min(), kept.max()]
         expected[city] = pytest.approx(figures)
     readings = [(city, hour, t) for city, values in cities.items() for hour, t in enumerate(values)]
-    result = baselines.clipped_baseline(history(spark, readings), max_passes=3, group_limit=group_limit)
+    stored = history(spark, readings)
+    result = baselines.clipped_baseline(stored, max_passes=3, group_limit=group_limit)
     assert {city: figures for city, *figures in rows(result)} == expected
 
 
@@ -149,24 +161,26 @@ def test_next_day_forecasts_beat_repeating_yesterday(stored, table, is_weather):
     assert {row[:2]: list(row[2:4]) for row in rows(test.predictions)} == expected
     result = test.predictions.toPandas()
     assert np.isfinite(result.predicted_c).all()
-    assert test.error == pytest.approx(np.sqrt(((result.predicted_c - result.actual_c) ** 2).mean()))
+    assert test.error**2 == pytest.approx(((result.predicted_c - result.actual_c) ** 2).mean())
     assert not is_weather or test.error < 0.95 * test.baseline_error
 
 
 def test_rain_chances_beat_a_constant(stored, table, is_weather):
-    test = forecasts.rain_next_hour(stored)
+    test = rain.rain_next_hour(stored)
     following = table[["city"]].assign(timestamp=table.timestamp + timedelta(hours=1))
     examples = table.merge(following).dropna(subset="precipitation_mm")
     assert sorted(rows(test.predictions, "city", "timestamp")) == keys(examples[examples.held_out])
     result, wet = test.predictions.toPandas(), examples.precipitation_mm > 0
-    assert result.probability.between(0, 1).all() and result.wet.sum() == wet[examples.held_out].sum()
+    assert result.probability.between(0, 1).all()
+    assert result.wet.sum() == wet[examples.held_out].sum()
     assert test.error == pytest.approx(((result.probability - result.wet) ** 2).mean())
-    assert test.baseline_error == pytest.approx(((wet[~examples.held_out].mean() - result.wet) ** 2).mean())
+    constant = wet[~examples.held_out].mean()
+    assert test.baseline_error == pytest.approx(((constant - result.wet) ** 2).mean())
     assert not is_weather or test.error <= 0.5 * test.baseline_error
 
 
 def test_humidity_estimates_beat_a_constant(stored, table, is_weather):
-    test, valid = forecasts.impute_humidity(stored), table[table.anomaly_flag == 0]
+    test, valid = humidity.impute_humidity(stored), table[table.anomaly_flag == 0]
     wanted = valid.held_out | ~valid.humidity_pct.between(0, 100)
     assert sorted(rows(test.predictions, "city", "timestamp")) == keys(valid[wanted])
     result = test.predictions.toPandas()
@@ -190,8 +204,8 @@ def test_corrected_forecasts_beat_the_raw_ones(spark, test_data):
     "model, changed, output",
     [
         (forecasts.next_day_temperature, "temperature_c", "predicted_c"),
-        (forecasts.rain_next_hour, "precipitation_mm", "probability"),
-        (forecasts.impute_humidity, "humidity_pct", "estimated_pct"),
+        (rain.rain_next_hour, "precipitation_mm", "probability"),
+        (humidity.impute_humidity, "humidity_pct", "estimated_pct"),
     ],
 )
 def test_a_prediction_does_not_see_its_own_answer(spark, model, changed, output):
@@ -199,19 +213,19 @@ def test_a_prediction_does_not_see_its_own_answer(spark, model, changed, output)
     readings = [("A", hour, rng.uniform(0, 9), 5.0, rng.choice([0.0, 2.0])) for hour in range(479)]
     original = history(spark, [*readings, ("A", 479, 1.0)])
     altered = original.withColumn(changed, F.expr(f"{changed} + if(id = 480, 7, 0)"))
-    before, after = (sorted(rows(model(table).predictions, output)) for table in (original, altered))
+    before, after = (sorted(rows(model(t).predictions, output)) for t in (original, altered))
     np.testing.assert_allclose(before, after, atol=1e-9)
 
 
 def test_corrections_learn_only_from_revisions_before_the_test_period(spark):
     early = [(1, "A", 5, 3.0, 5, 0), (2, "A", 5, 2.0, 5, 6)]
-    in_test_period = [(3, "A", 5, 50.0, 5, 200), (4, "A", 205, 7.0, 5, 200), (5, "A", 205, 9.0, 5, 210)]
-    test = forecasts.correct_forecasts(feed(spark, early + in_test_period * 2))
+    late = [(3, "A", 5, 50.0, 5, 200), (4, "A", 205, 7.0, 5, 200), (5, "A", 205, 9.0, 5, 210)]
+    test = forecasts.correct_forecasts(feed(spark, early + late * 2))
     assert rows(test.predictions, "reading_id", "settled_c", "corrected_c") == [(4, 9.0, 6.0)]
 
 
 @pytest.mark.parametrize(
-    "model", [forecasts.next_day_temperature, forecasts.rain_next_hour, forecasts.impute_humidity]
+    "model", [forecasts.next_day_temperature, rain.rain_next_hour, humidity.impute_humidity]
 )
 @pytest.mark.parametrize("days", [2, 9])
 def test_models_answer_with_nothing_to_learn_from(spark, model, days):

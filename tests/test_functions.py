@@ -37,11 +37,12 @@ def test_codes_are_truncated_and_fit_32_bits(spark):
 
 
 def test_instants_follow_one_pattern(spark):
-    same = ["2024-02-29T05:00", "2024-02-29T05:00:00", "2024-02-29T05:00Z", "2024-02-29T10:30+05:30"]
-    same += ["2024-02-28T23:00:00-06:00", "2024-02-29T04:30-00:30"]
-    bad = [None, "", "n/a", "2023-02-29T05:00", "2024-13-01T07:00", "2024-02-29T24:00", "2024-02-29"]
+    same = ["2024-02-29T05:00", "2024-02-29T05:00:00", "2024-02-29T05:00Z"]
+    same += ["2024-02-29T10:30+05:30", "2024-02-28T23:00:00-06:00", "2024-02-29T04:30-00:30"]
+    bad = [None, "", "n/a", "2023-02-29T05:00", "2024-13-01T07:00", "2024-02-29T24:00"]
+    bad += ["2024-02-29", "0000-01-01T00:00", "12024-2-29T05:00", "2024-2-9T05:00"]
     bad += ["2024-02-29T05:60", "2024-02-29T05:00:60", "2024-02-29 05:00", " 2024-02-29T05:00"]
-    bad += ["2024-02-29T05:00\n", "2024-02-29T05:00:00.5", "2024-02-29T05:00+05", "0000-01-01T00:00"]
+    bad += ["2024-02-29T05:00\n", "2024-02-29T05:00:00.5", "2024-02-29T05:00+05"]
     cases = dict.fromkeys(same, datetime(2024, 2, 29, 5, tzinfo=UTC)) | dict.fromkeys(bad)
     cases["1969-12-31T23:59:58Z"] = datetime(1969, 12, 31, 23, 59, 58, tzinfo=UTC)
     # This clock time does not exist in the session's zone.
@@ -52,8 +53,8 @@ def test_instants_follow_one_pattern(spark):
 def test_only_one_complete_object_is_a_json_object(spark):
     good = ["{}", ' \n{"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
     # Corrupted texts, made up for this test.
-    bad = [None, "", "null", "5", '"x"', "[{}]", "{} x", "{}{}", "{},{}", "{}]", '{"a": [1', "{'a': 1}"]
-    bad += ['{"a": NaN}', '{"a": [1,,2]}', '{"a": 1,}', '{"a": "b', '{"a": 01}']
+    bad = [None, "", "null", "5", '"x"', "[{}]", "{} x", "{}{}", "{},{}", "{}]", '{"a": [1']
+    bad += ["{'a': 1}", '{"a": NaN}', '{"a": [1,,2]}', '{"a": 1,}', '{"a": "b', '{"a": 01}']
     cases = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
     assert_maps(spark, parsing.is_json_object("x"), cases)
 
@@ -109,7 +110,7 @@ def test_sums_and_means_equal_rational_arithmetic(spark, partitions):
 
 def test_fill_values_too_large_for_decimals_do_not_fail(spark):
     values = frame(spark, [(9.96921e36,), (1.5,), (None,)], "x double")
-    totals = values.agg(exact.exact_sum("x").alias("t"), F.max("x").alias("hi"), F.min("x").alias("lo"))
+    totals = values.agg(exact.exact_sum("x"), F.max("x"), F.min("x")).toDF("t", "hi", "lo")
     result = totals.withColumn("f", exact.exact_formula("{0} + {1}", "hi", "lo")).select(
         exact.rounded_mean("t", "2"), exact.rounded_difference("hi", "lo"), exact.rounded_total("f")
     )

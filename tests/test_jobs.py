@@ -24,7 +24,9 @@ from skyledger.sources.history import HistoryTable
 from skyledger.sources.service import HttpService, RecordedService, http_get
 from skyledger.sources.snapshots import read_snapshot_files
 from skyledger.sources.tables import default_locations
-from tests.builders import at, bag, frame, payload, rows
+from tests.builders import at, bag, frame, payload, quarantined, rows
+
+ONE_BAD_TIME = payload(None, {0: 1.0, 1: 1.0}).replace("T01", "x")
 
 
 @dataclass
@@ -115,30 +117,33 @@ def test_a_same_day_rerun_replaces_only_what_it_fetched_again(spark, workspace):
         ("other_20240201.json", "Other", at(0), 1, 1),
         ("other_20240202.json", "Other", at(24), 2, 1),
     ]
-    assert bag(spark.read.parquet(f"{workspace.quarantine}/requests"), "error") == {("no answer",): 4}
+    assert bag(quarantined(spark, workspace, "requests"), "error") == {("no answer",): 4}
 
 
 def test_a_run_leaves_everything_in_its_place_and_can_be_repeated(spark, workspace, tmp_path):
     bad_time = payload(None, {0: 9.0, 2: 70.0, 3: None, 4: 1.0}).replace("T04:00", "T25:00")
     uneven = '{"hourly": {"time": [1], "weathercode": []}}'
-    bodies = {(0, 1): payload(None, {0: 1.0, 1: 2.0}), (0, 2): uneven, (6, 1): bad_time, (12, 1): "{}"}
+    sound = payload(None, {0: 1.0, 1: 2.0})
+    bodies = {(0, 1): sound, (0, 2): uneven, (6, 1): bad_time, (12, 1): "{}"}
     job = {"locations": places(spark, " A, a ", "B"), "service": recorded(spark, bodies)}
     run_times = [at(hour) for hour in (0, 6, 12, 18)]
 
     report = run_job(spark, workspace, run_times=run_times, **job)
-    assert [(r.status, r.fetched, r.malformed_payloads, r.kept, r.inserted) for r in report.runs] == [
+    counts = [(r.status, r.fetched, r.malformed_payloads, r.kept, r.inserted) for r in report.runs]
+    assert counts == [
         ("loaded", 2, 1, 2, 2),
         ("loaded", 1, 0, 2, 1),
         ("no_clean_rows", 1, 0, 0, 0),
         ("no_payloads", 0, 0, 0, 0),
     ]
     second = report.runs[1]
-    assert (second.raw_rows, second.missing_measure, second.missing_key, second.flagged) == (4, 1, 1, 1)
+    assert (second.raw_rows, second.missing_measure, second.missing_key) == (4, 1, 1)
+    assert second.flagged == 1
     assert Counter(export.status for export in report.exports) == {"ok": 12}
     exports = {path.name for path in Path(workspace.exports).iterdir()}
-    assert exports == {f"{name}.{kind}" for name in standard_analyses() for kind in ("csv", "parquet")}
-    quarantined = dict(rows(spark.read.parquet(f"{workspace.quarantine}/payloads"), "reason", "content"))
-    assert json.loads(quarantined["uneven"])["_city"] == "B" and "T25:00" in quarantined["bad_time"]
+    assert exports == {f"{name}.{f}" for name in standard_analyses() for f in ("csv", "parquet")}
+    kept = dict(rows(quarantined(spark, workspace, "payloads"), "reason", "content"))
+    assert json.loads(kept["uneven"])["_city"] == "B" and "T25:00" in kept["bad_time"]
     parts = Path(workspace.snapshots).glob("cleaned=20240201_060000/*.csv")
     assert {line for part in parts for line in part.read_text().splitlines()} == {
         ",".join(schemas.READING_COLUMNS),
@@ -164,7 +169,7 @@ def test_a_run_leaves_everything_in_its_place_and_can_be_repeated(spark, workspa
     [
         ("<html>", Settings(), RunAborted, "no_payloads"),
         (payload(None, {0: None}), Settings(), RunAborted, "no_clean_rows"),
-        (payload(None, {0: 1, 1: 1}).replace("T01", "x"), Settings(strict=True), MalformedInput, "1"),
+        (ONE_BAD_TIME, Settings(strict=True), MalformedInput, "1 malformed"),
     ],
     ids=["no payloads", "no clean rows", "strict"],
 )
@@ -195,8 +200,8 @@ def test_a_rebuild_resumes_and_reports_the_same(spark, workspace):
 def test_broken_files_and_lines_are_quarantined_whole(spark, workspace):
     entries = [("a_20240201.json", at(0), '{"cut'), ("a_20240201.json.bak", at(0), '{"cut')]
     validate_files(frame(spark, entries, schemas.PAYLOAD_FILES), workspace)
-    quarantined = spark.read.parquet(f"{workspace.quarantine}/files")
-    assert rows(quarantined, "status", "body") == [("unreadable", '{"cut')]
+    kept = quarantined(spark, workspace, "files")
+    assert rows(kept, "status", "body") == [("unreadable", '{"cut')]
 
     values = "2024-02-01 00:00:00+00:00,1,2"
     lines = {
@@ -210,7 +215,7 @@ def test_broken_files_and_lines_are_quarantined_whole(spark, workspace):
     files = frame(spark, [("cleaned_20240201_000000.csv", body)], schemas.SNAPSHOT_FILES)
     inserted = rows(resume_from_snapshots(files, workspace), "city", "anomaly_flag")
     assert sorted(inserted) == [('5" Gauge', 0), ('A\n"B",', 1)]
-    skipped = rows(spark.read.parquet(f"{workspace.quarantine}/snapshot_lines"), "line", "reason")
+    skipped = rows(quarantined(spark, workspace, "snapshot_lines"), "line", "reason")
     assert dict(skipped) == {line: reason for line, reason in lines.items() if reason}
     assert resume_from_snapshots(files, workspace).isEmpty()
 

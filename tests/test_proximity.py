@@ -15,7 +15,8 @@ from tests.builders import frame, rows
 
 def metres(a: tuple, b: tuple) -> int:
     (north_a, east_a), (north_b, east_b) = (map(radians, point[1:3]) for point in (a, b))
-    turn = sin((north_b - north_a) / 2) ** 2 + cos(north_a) * cos(north_b) * sin((east_b - east_a) / 2) ** 2
+    turn = sin((north_b - north_a) / 2) ** 2
+    turn += cos(north_a) * cos(north_b) * sin((east_b - east_a) / 2) ** 2
     return round(2 * 6_371_000 * asin(min(1, sqrt(turn))))
 
 
@@ -36,9 +37,9 @@ def connect(nodes: list[int], edges: list[tuple]) -> set[frozenset]:
 @pytest.fixture(scope="module")
 def places() -> list[tuple]:
     rng = random.Random(3)
-    spots = [(rng.uniform(-0.9, 0.9), rng.choice([-1, 1]) * rng.uniform(179.2, 180)) for _ in range(150)]
+    spots = [(rng.uniform(-0.9, 0.9), side * rng.uniform(179.2, 180)) for side in [-1, 1] * 75]
     spots += [(rng.uniform(89.3, 90), rng.uniform(-180, 180)) for _ in range(60)]
-    spots += [(rng.gauss(lat, 0.02), rng.gauss(10, 0.02)) for lat in (45, 45.24, 45.6) for _ in range(40)]
+    spots += [(rng.gauss(lat, 0.02), rng.gauss(10, 0.02)) for lat in [45, 45.24, 45.6] * 40]
     spots += [(45.0, 10.0)] * 20 + [(90.0, float(lon)) for lon in range(10)] + [(-60.0, 0.0)]
     ids = rng.sample(range(-500, 500), len(spots))
     return [(number, *spot, rng.choice([0, 0, 1, 3])) for number, spot in zip(ids, spots)]

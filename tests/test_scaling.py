@@ -61,7 +61,7 @@ def test_a_salted_join_shares_out_hot_and_null_keys(spark):
     key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 500 END AS key"
     many = session.range(30_000).selectExpr("id", key)
     sizes = many.dropna().groupBy("key").count()
-    joined = skew.salted_join(many, sizes, ["key"], "count", "id", "left", limit=50)
+    joined = skew.salted_join(many, sizes, ["key"], "id", "left", limit=50)
     assert bag(joined) == bag(many.join(sizes, "key", "left"))
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 30_000 / 5
 

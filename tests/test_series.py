@@ -20,7 +20,8 @@ def test_the_builders_start_on_a_block_border():
 
 def test_gaps_span_any_number_of_blocks(spark):
     hours = [-1, 0, 1.5, 2.25, 5, 3 * BORDER + 1, 5 * BORDER, 5 * BORDER + 1]
-    gaps = series.history_gaps(history(spark, [("A", hour, 1.0) for hour in hours] + [("B", 9, 1.0)]))
+    readings = [("A", hour, 1.0) for hour in hours] + [("B", 9, 1.0)]
+    gaps = series.history_gaps(history(spark, readings))
     assert sorted(rows(gaps, "last_before", "first_after", "missing_hours")) == [
         (at(0), at(1.5), 1),
         (at(2.25), at(5), 2),
@@ -33,7 +34,8 @@ def test_short_gaps_are_filled_across_a_border(spark):
     readings = [("A", -0.5, 0.0), ("A", 2, 99.0), ("A", 5.5, 12.0), ("A", 12, 1.0)]
     filled = series.fill_short_gaps(history(spark, readings))
     expected = [(at(hour), pytest.approx(2 * hour + 1), True) for hour in range(6)]
-    assert sorted(rows(filled, "timestamp", "temperature_c", "filled")) == [*expected, (at(12), 1.0, False)]
+    expected.append((at(12), 1.0, False))
+    assert sorted(rows(filled, "timestamp", "temperature_c", "filled")) == expected
 
 
 def test_an_event_may_outlast_several_blocks(spark):
@@ -48,7 +50,11 @@ def test_an_event_may_outlast_several_blocks(spark):
 
 
 def test_stuck_chains_and_spikes_cross_borders(spark):
-    chains = {1.0: range(-3, 3), 2.0: range(3, 3 * BORDER + 1), 3.0: range(4 * BORDER - 4, 4 * BORDER + 1)}
+    chains = {
+        1.0: range(-3, 3),
+        2.0: range(3, 3 * BORDER + 1),
+        3.0: range(4 * BORDER - 4, 4 * BORDER + 1),
+    }
     readings = [("A", hour, value) for value, hours in chains.items() for hour in hours]
     readings += [("B", hour - 1, t) for hour, t in enumerate([0.1, 8.105, 0.1, 0.2, 8.204, 0.2])]
     suspects = series.suspect_temperatures(history(spark, readings))
@@ -63,9 +69,8 @@ def test_stuck_chains_and_spikes_cross_borders(spark):
 def test_versions_are_the_same_when_fetches_are_split(spark, group_limit):
     rng = random.Random(4)
     records = [
-        (number, rng.choice("AAAB"), rng.randrange(2), rng.choice([0.0, -0.0, 0.0, 1.0]), 5.0, fetched)
-        for number in range(400)
-        for fetched in [rng.randrange(160) / 8]
+        (number, rng.choice("AAAB"), rng.randrange(2), temperature, 5.0, rng.randrange(160) / 8)
+        for number, temperature in enumerate(rng.choices([0.0, -0.0, 0.0, 1.0], k=400))
     ]
     kept = {(city, hour, fetched): t for _, city, hour, t, _, fetched in reversed(records)}
     expected = Counter()

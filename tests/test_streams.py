@@ -16,7 +16,7 @@ from skyledger.queries.common import exported
 from skyledger.sources.history import HistoryTable
 from skyledger.streaming import ingest, live_tables
 from skyledger.streaming.runner import Schedule, backfill, read_landing
-from tests.builders import at, bag, feed, frame, history, payload, rows
+from tests.builders import at, bag, feed, frame, history, payload, quarantined, rows
 
 
 class StopsBeforeCommit(Schedule):
@@ -46,25 +46,29 @@ class Arrivals:
         self.start(stream, Schedule(checkpoint, None)).awaitTermination()
 
 
-def keeping(spark, tmp_path, open_table, follow):
-    table = open_table(spark, str(tmp_path / "table"))
-    return table, Arrivals(tmp_path, lambda stream, schedule: follow(stream, table, schedule))
+@pytest.fixture
+def keeping(spark, tmp_path):
+    def table_and_arrivals(open_table, follow):
+        table = open_table(spark, str(tmp_path / "table"))
+        return table, Arrivals(tmp_path, lambda stream, schedule: follow(stream, table, schedule))
+
+    return table_and_arrivals
 
 
 def test_payload_ingest_survives_junk_and_restarts(spark, workspace, tmp_path):
     arrivals = Arrivals(tmp_path, lambda files, s: ingest.ingest_payload_files(files, workspace, s))
     # A cut-off file, made up for this test.
     junk = [("a_20240201.json", at(0), '{"cut')]
-    first = [(f"{name}_20240201.json", at(1), payload("A", {0: t})) for name, t in [("c", 9), ("b", 1)]]
+    first = [(f"{t}_20240201.json", at(1), payload("A", {0: t})) for t in (9, 1)]
     late = [("a_20240202.json", at(30), payload("A", {0: 9, -9000: 2}))]
     for files in (junk, first, late):
         arrivals.deliver(frame(spark, files, schemas.PAYLOAD_FILES), interrupted=files is not late)
     stored = HistoryTable(spark, workspace.history).read()
     assert bag(stored, "timestamp", "temperature_c") == {(at(0), 1.0): 1, (at(-9000), 2.0): 1}
-    assert rows(spark.read.parquet(f"{workspace.quarantine}/payloads"), "reason") == [("unreadable",)]
+    assert rows(quarantined(spark, workspace, "payloads"), "reason") == [("unreadable",)]
 
 
-def test_a_stop_between_load_and_export_leaves_no_stale_export(spark, workspace, tmp_path, monkeypatch):
+def test_a_stop_after_the_load_leaves_no_stale_export(spark, workspace, tmp_path, monkeypatch):
     analyses = {"hottest_coldest_hours": hottest_coldest_hours, "broken": lambda _: 1 / 0}
     arrivals = Arrivals(tmp_path, lambda rows, s: ingest.ingest_feed(rows, workspace, s, analyses))
     arrivals.deliver(feed(spark, [(1, "A", 0, 1.0)]))
@@ -118,10 +122,11 @@ def test_backfill_delivers_every_row_once_and_in_order(spark, tmp_path):
     assert [n for batch in batches for (n,) in batch] == sorted(numbers)
 
 
-def test_the_daily_summary_counts_first_arrivals_once(spark, tmp_path):
-    table, arrivals = keeping(spark, tmp_path, live_tables.summary_table, live_tables.follow_daily_summary)
-    arrivals.deliver(feed(spark, [(1, "A", 0, 6.1), (2, "A", 1, 99), (3, "A", 30, 1), (4, "A", 900, 1)]))
-    later = [(1, "A", 0, 6.1), (5, "A", 0, 50), (6, "A", 1, 5), (7, "A", 2, 16.11), (8, "A", -9000, 2)]
+def test_the_daily_summary_counts_first_arrivals_once(spark, keeping):
+    table, arrivals = keeping(live_tables.summary_table, live_tables.follow_daily_summary)
+    first = [(1, "A", 0, 6.1), (2, "A", 1, 99), (3, "A", 30, 1), (4, "A", 900, 1)]
+    arrivals.deliver(feed(spark, first))
+    later = [first[0], (5, "A", 0, 50), (6, "A", 1, 5), (7, "A", 2, 16.11), (8, "A", -9000, 2)]
     arrivals.deliver(feed(spark, later), interrupted=True)
     assert rows(table.read().orderBy("date"), "readings", "avg_temp_c", "wide_range") == [
         (1, 2.0, False),
@@ -131,44 +136,46 @@ def test_the_daily_summary_counts_first_arrivals_once(spark, tmp_path):
     ]
 
 
-def test_an_overtaken_leader_leaves_the_board(spark, tmp_path):
-    table, arrivals = keeping(spark, tmp_path, live_tables.leader_table, live_tables.follow_windiest_cities)
+def test_an_overtaken_leader_leaves_the_board(spark, keeping):
+    table, arrivals = keeping(live_tables.leader_table, live_tables.follow_windiest_cities)
     arrivals.deliver(feed(spark, [(1, "A", 0, 1, 10), (2, "A", 24, 1, 3)]))
     later = [(3, "A", 0, 1, 90), (4, "B", 0, 99, 20.004), (5, "C", 1, 1, 19.995)]
     arrivals.deliver(feed(spark, later), interrupted=True)
-    assert sorted(rows(table.read(), "city", "max_wind_kmh")) == [("A", 3.0), ("B", 20.0), ("C", 20.0)]
+    leaders = sorted(rows(table.read(), "city", "max_wind_kmh"))
+    assert leaders == [("A", 3.0), ("B", 20.0), ("C", 20.0)]
 
 
-def test_an_alert_is_raised_once(spark, tmp_path):
-    table, arrivals = keeping(spark, tmp_path, live_tables.alert_table, live_tables.raise_anomaly_alerts)
+def test_an_alert_is_raised_once(spark, keeping):
+    table, arrivals = keeping(live_tables.alert_table, live_tables.raise_anomaly_alerts)
     arrivals.deliver(feed(spark, [(1, "A", 0, 60), (2, "A", 1, -90.1)]))
     later = [(4, "A", 0, 999), (3, "A", 0, 60.1), (5, "A", 1, 70), (6, "A", 1, 5)]
     arrivals.deliver(feed(spark, later), interrupted=True)
     assert sorted(rows(table.read(), "reading_id", "kind")) == [(2, "too_cold"), (3, "too_hot")]
 
 
-def test_heavy_rain_adds_up_across_batches(spark, tmp_path):
-    table, arrivals = keeping(spark, tmp_path, live_tables.heavy_rain_table, live_tables.follow_heavy_rain)
+def test_heavy_rain_adds_up_across_batches(spark, keeping):
+    table, arrivals = keeping(live_tables.heavy_rain_table, live_tables.follow_heavy_rain)
     arrivals.deliver(history(spark, [("A", 23, 1.0, 5.0, 19.99), ("B", 9000, 1.0, 5.0, 20.0)]))
     later = [("A", 0, 1.0, 5.0, 0.005), ("B", 9001, 1.0, 5.0, 1.0), ("B", 9002, 1.0, 5.0, -5.0)]
     arrivals.deliver(history(spark, later), interrupted=True)
-    assert bag(table.read(), "city", "wet_hours", "total_mm") == {("A", 2, 20.0): 1, ("B", 2, 21.0): 4}
+    periods = bag(table.read(), "city", "wet_hours", "total_mm")
+    assert periods == {("A", 2, 20.0): 1, ("B", 2, 21.0): 4}
 
 
-def test_fetch_health_counts_an_attempt_once(spark, tmp_path):
-    table, arrivals = keeping(spark, tmp_path, live_tables.health_table, live_tables.follow_fetch_health)
-    answers = [(None, None), (429, "{}"), (200, "{"), (200, "{}")]
-    log = [(n, at(0), 1, n, at(0.01), status, n, body) for n, (status, body) in enumerate(answers, 1)]
+def test_fetch_health_counts_an_attempt_once(spark, keeping):
+    table, arrivals = keeping(live_tables.health_table, live_tables.follow_fetch_health)
+    answers = [(1, None, None), (2, 429, "{}"), (3, 200, "{"), (4, 200, "{}")]
+    log = [(n, at(0), 1, n, at(0.01), status, n, body) for n, status, body in answers]
     arrivals.deliver(frame(spark, log[1:] * 2, schemas.RESPONSES))
     arrivals.deliver(frame(spark, log[:2], schemas.RESPONSES), interrupted=True)
     assert rows(table.read()) == [(at(0), 4, 1, 1, 1, 1, 3, 4)]
 
 
-def test_a_late_arrival_does_not_displace_a_newer_reading(spark, tmp_path):
-    path, arrivals = keeping(spark, tmp_path, lambda _, path: path, live_tables.follow_current_conditions)
+def test_a_late_arrival_does_not_displace_a_newer_reading(spark, keeping):
+    path, arrivals = keeping(lambda _, path: path, live_tables.follow_current_conditions)
     arrivals.deliver(feed(spark, [(5, "A", 9, 1.0), (6, "B", 9, 1.0), (7, "C", 9, 1.0)]))
-    older_forecast_or_implausible = [(8, "A", 8, 2.0, 5, 20), (9, "A", 12, 2.0, 5, 11), (10, "A", 13, 99)]
-    later = [*older_forecast_or_implausible, (11, "B", 9, 2.0, 5, 10), (1, "C", 9, 3.0)]
+    older, forecast, too_hot = (8, "A", 8, 2.0, 5, 20), (9, "A", 12, 2.0, 5, 11), (10, "A", 13, 99)
+    later = [older, forecast, too_hot, (11, "B", 9, 2.0, 5, 10), (1, "C", 9, 3.0)]
     arrivals.deliver(feed(spark, later), interrupted=True)
     current = live_tables.read_current_conditions(spark, path)
     assert sorted(rows(current, "city", "temperature_c")) == [("A", 1.0), ("B", 2.0), ("C", 3.0)]

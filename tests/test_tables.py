@@ -74,6 +74,16 @@ def test_a_load_reads_only_the_partitions_of_its_batch(spark, table):
     assert len(table.unseen(readings, table.days_of(readings)).inputFiles()) == 1
 
 
+def test_thin_and_busy_partitions_give_the_same_unseen_rows(spark, table, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.dated_table._BROADCAST_ROWS", 2)
+    table.adopt(history(spark, [("A", hour, 1.0) for hour in (-9000, -8999, 0, 1)]))
+    readings = batch(spark, [("A", hour, 2.0) for hour in (-8999, -8998, 1, 2, 3)])
+    days = table.days_of(readings)
+    assert table._thinnest_days(days) == {f"{at(-8999):%Y-%m-%d}"}
+    unseen = sorted(rows(table.unseen(readings, days), "timestamp"))
+    assert unseen == [(at(h),) for h in (-8998, 2, 3)]
+
+
 def test_the_size_of_the_first_write_decides_the_layout(spark, workspace):
     table, large = HistoryTable(spark, workspace.history), {"2024-02-01": ROWS_WORTH_A_FOLDER}
     assert table.layout(large) is Layout.DAILY
@@ -121,6 +131,20 @@ def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, table, monkeyp
     assert spark.read.parquet(table.path).count() == 3
 
 
+def test_compaction_keeps_every_row_in_fewer_files(spark, table):
+    for hour in range(2):
+        table.load(batch(spark, [("A", hour, 1.0)]))
+    before = bag(table.read())
+    assert len(data_files(table.path)) == 2
+    table.compact()
+    assert (bag(table.read()), len(data_files(table.path))) == (before, 1)
+
+
+def test_a_path_that_reads_as_a_glob_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="as a glob"):
+        HistoryTable(spark, f"{tmp_path}/[a]")
+
+
 def test_reflagging_changes_flags_and_nothing_else(spark, table):
     stored = history(spark, [("A", 0, -50.0), ("A", 1, 65.0), ("A", 2, 70.0), ("A", 5000, -40.0)])
     table.adopt(stored)
@@ -135,7 +159,8 @@ def test_reflagging_changes_flags_and_nothing_else(spark, table):
 def test_partitioning_resumes_and_checks_its_copy(spark, workspace):
     stored = history(spark, [("A", hour, 1.0) for hour in (0, 1, 24, 49)])
     partition_by_date(stored.where("id = 2"), workspace.history)
-    assert sorted(rows(partition_by_date(stored, workspace.history), "row_count")) == [(1,), (1,), (2,)]
+    manifest = partition_by_date(stored, workspace.history)
+    assert sorted(rows(manifest, "row_count")) == [(1,), (1,), (2,)]
     assert bag(HistoryTable(spark, workspace.history).read()) == bag(stored)
     folders = {file.parent.name for file in data_files(workspace.history)}
     assert folders == {f"utc_date=2024-02-0{day}" for day in (1, 2, 3)}
@@ -149,12 +174,14 @@ def test_the_updated_summary_equals_a_fresh_one(spark, table, tmp_path):
     summary.build(table.read())
     readings = batch(spark, [("A", 1, 5.0), ("A", 2, 2.01), ("A", 24, 3.0), ("B", 1, 99.0)])
 
-    changes = summary.update(table, table.load(readings).days)
+    table.load(readings)
+    changes = summary.update(table, readings)
     assert sorted(rows(changes, "added", "readings", "avg_temp_c", "action")) == [
         (1, 1, 3.0, "inserted"),
         (1, 2, 1.51, "updated"),
     ]
-    assert summary.update(table, table.load(readings).days).isEmpty()
+    table.load(readings)
+    assert summary.update(table, readings).isEmpty()
     fresh.build(table.read())
     assert bag(summary.read()) == bag(fresh.read())
 
