@@ -15,8 +15,9 @@ def parse_number(text: str) -> Column:
     is a cheaper test for the short numbers that make up nearly all input.
     """
     number = f"try_cast({text} AS double)"
+    plain = f"octet_length({text}) < 20 AND trim(TRAILING '0.123456789-' FROM {text}) = ''"
     return F.expr(f"""
-        CASE WHEN octet_length({text}) < 20 AND rtrim('0.123456789-', {text}) = '' THEN {number}
+        CASE WHEN {plain} THEN {number}
              WHEN {text} RLIKE r'{_ANY_NUMBER}' AND abs({number}) < double('inf') THEN {number}
         END""")
 
@@ -44,7 +45,8 @@ def parse_instant(text: str, separator: str = "T") -> Column:
 
     whole_hours = ", ".join(f"'{separator}{hour:02d}:00', {hour * 3600}" for hour in range(24))
     seconds = f"if(substr({text}, 17, 1) = ':', int(substr({text}, 18, 2)), 0)"
-    offset = f"decode(substr({text}, -6, 1), '+', {clock(-5)}, '-', -{clock(-5)}, 0)"
+    sign = f"substr({text}, -6, 1)"
+    offset = f"CASE {sign} WHEN '+' THEN {clock(-5)} WHEN '-' THEN -{clock(-5)} ELSE 0 END"
     return F.expr(f"""
         CASE WHEN {text} >= '0001' AND substr({text}, 5, 1) = '-' THEN timestamp_seconds(
             unix_date(try_cast({text} AS date)) * 86400L + coalesce(

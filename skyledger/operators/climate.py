@@ -37,9 +37,10 @@ def daily_conditions(history: DataFrame) -> DataFrame:
         *(exact_sum(column).alias(name) for name, column in totals.items()),
         F.max("wind_speed_kmh").alias("gust"),
     )
-    prevailing = "max(struct(readings, weather_code)) FILTER (WHERE weather_code IS NOT NULL)"
+    # One number orders by frequency and then by code; a struct would force a sorting aggregate.
+    prevailing = f"max_by(weather_code, readings * {2**32}BD + weather_code)"
     days = codes.groupBy("city", "date").agg(
-        F.expr(prevailing).alias("prevailing"),
+        F.expr(prevailing).alias("prevailing_code"),
         *(F.sum(name).alias(name) for name in counts),
         *(add_totals(name).alias(name) for name in totals),
         F.max("gust").alias("gust"),
@@ -53,7 +54,7 @@ def daily_conditions(history: DataFrame) -> DataFrame:
         rounded_mean("wind", "readings").alias("avg_wind_kmh"),
         rounded("gust").alias("max_wind_kmh"),
         F.when(F.col("rain_count") > 0, rounded_total("rain")).alias("total_precipitation_mm"),
-        F.col("prevailing.weather_code").alias("prevailing_code"),
+        "prevailing_code",
     )
 
 

@@ -1,6 +1,6 @@
 """Reports that need to know where cities lie. Readings are aggregated before places are joined."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import add_totals, exact_sum, rounded_mean
@@ -11,6 +11,9 @@ from skyledger.operators.locations import ON_THE_GLOBE, city_places
 from skyledger.operators.proximity import linked_groups, nearest_neighbours
 from skyledger.operators.skew import rank_descending, salted_join
 
+# Many cities at one spot all follow the same few neighbours, each with a row for every day.
+_FOLLOWERS_PER_TASK = 1_000
+
 
 def _local_hours(history: DataFrame, locations: DataFrame) -> DataFrame:
     """Temperature totals per city and local hour, one hour east for each 15 degrees."""
@@ -99,17 +102,21 @@ def neighbour_check(
     places = city_places(locations).select(
         "city", F.col("location_id").alias("id"), position().alias("at")
     )
-    nearest = nearest_neighbours(places, neighbours, max_metres)
+    seat = F.row_number().over(Window.partitionBy("id").orderBy("neighbour_id")) - 1
+    nearest = nearest_neighbours(places, neighbours, max_metres).withColumn("seat", seat)
     days = _daily_means(history).join(places, "city").select("id", "city", "date", "avg_temp_c")
+    # A column for each of the few neighbours aggregates far faster than the built-in median.
+    seats = ", ".join(f"max(if(seat = {n}, avg_temp_c, NULL))" for n in range(neighbours))
+    theirs = days.selectExpr("id AS neighbour_id", "date", "avg_temp_c")
     around = (
-        nearest.join(days.selectExpr("id AS neighbour_id", "date", "avg_temp_c"), "neighbour_id")
+        salted_join(nearest, theirs, ["neighbour_id"], "id", limit=_FOLLOWERS_PER_TASK)
         .groupBy("id", "date")
-        .agg(F.expr("int(count(*)) AS neighbours"), F.median("avg_temp_c").alias("median"))
-        .where(F.col("neighbours") >= min_reporting)
-    )
-    return days.join(around, ["id", "date"]).selectExpr(
-        "city", "date", "avg_temp_c", "neighbours", "median AS neighbour_median_c"
+        .agg(F.expr("int(count(*)) AS n"), F.expr(f"sort_array(array({seats}), false) AS means"))
+        .where(F.col("n") >= min_reporting)
     )
+    median = "(means[int((n - 1) / 2)] + means[int(n / 2)]) / 2 AS neighbour_median_c"
+    compared = days.join(around, ["id", "date"])
+    return compared.selectExpr("city", "date", "avg_temp_c", "n AS neighbours", median)
 
 
 def location_groups(locations: DataFrame, max_metres: int = 20_000) -> DataFrame:

@@ -10,8 +10,9 @@ from skyledger.functions.utc import DAY, period_index
 # A group with more rows than this is shared among several tasks.
 GROUP_LIMIT = 200_000
 
-# Windows along a city's readings see one block of time at once.
-BLOCK_SECONDS = 7 * DAY
+# Windows along a city's readings see one block of time at once. Shorter blocks split a crowded
+# city more finely, and longer ones have fewer rows at their edges.
+BLOCK_SECONDS = 2 * DAY
 
 _MAX_NAMED_CITIES = 1_000
 _MAX_SALTED_KEYS = 10_000

@@ -47,7 +47,7 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
         wind_speed_kmh=parse_number("wind_speed_kmh_text"),
         precipitation_mm=parse_number("precipitation_mm_text"),
         weather_code=parse_code("weather_code_text"),
-        anomaly_flag=F.expr("decode(anomaly_flag_text, 'True', true, 'False', false)"),
+        anomaly_flag=F.expr("map('True', true, 'False', false)[anomaly_flag_text]"),
     )
     reason = rf"""
         CASE WHEN NOT endswith(line, '\n') THEN 'cut_off'

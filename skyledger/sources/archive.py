@@ -64,10 +64,14 @@ class Archive(DatedTable):
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row per matching file directly in the folder: ``file_name, saved_at, body``."""
+    """One row per matching file in a folder: ``file_name, saved_at, body``.
+
+    Like every Spark source, this passes over files whose names begin with ``_`` or ``.``.
+    """
     if not Folder(spark, folder).has_match(pattern):
         return empty_table(spark, PAYLOAD_FILES)
-    return _as_payload_files(spark.read.text(f"{folder}/{pattern}", wholetext=True))
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return _as_payload_files(reader.text(folder, wholetext=True))
 
 
 def follow_whole_files(spark: SparkSession, folder: str) -> DataFrame:

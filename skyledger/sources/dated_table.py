@@ -1,5 +1,6 @@
 """A folder of files partitioned by time, changed only in the partitions that a batch touches."""
 
+import secrets
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from enum import Enum
@@ -12,6 +13,7 @@ from pyspark.sql.types import DateType, StructType
 from skyledger.functions.utc import utc_date
 from skyledger.session import cached
 from skyledger.sources.files import Folder, OwnFolder
+from skyledger.sources.tables import empty_table
 
 # The number of rows a batch has on each UTC day, by ISO date.
 Days = Mapping[str, int]
@@ -86,7 +88,8 @@ class DatedTable:
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """All rows, or the whole partitions that hold the given days. Others are not listed."""
-        return self._reader().load(self._paths(days))
+        paths = self._paths(days)
+        return self._reader().load(paths) if paths else empty_table(self.spark, self.schema)
 
     def read_around(self, rows: DataFrame, days: Days, on: Sequence[str]) -> DataFrame:
         """At least the stored rows that share a partition and the columns ``on`` with a given row.
@@ -152,9 +155,10 @@ class DatedTable:
         return {day for day in days if totals[layout.folder_of(day)] <= _BROADCAST_ROWS}
 
     def _arrange(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        """Bring rows into sorted files of even size; rebalancing splits a crowded partition."""
+        """Cut rows into even ranges of keys, so that a crowded partition is shared among tasks."""
         placed = rows.withColumn(layout.value, layout.partition_of(self._date))
-        return placed.hint("rebalance", layout.value).sortWithinPartitions(layout.value, *self.key)
+        order = [layout.value, *self.key]
+        return placed.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def _append(self, arranged: DataFrame, days: Days) -> None:
         if days:
@@ -205,6 +209,8 @@ class DatedTable:
             arranged.select(*self.schema.names, partition)
             .write.format(self.file_format)
             .options(partitionOverwriteMode="dynamic", **self.file_options)
+            # With a shared attempt id, a commit also publishes what a killed job's tasks left.
+            .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
             .partitionBy(partition)
             .mode(mode)
         )

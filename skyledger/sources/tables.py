@@ -1,6 +1,8 @@
 """The input tables of a data folder, each a Parquet file or dataset named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.schemas import INPUT_TABLES, LOCATIONS
 from skyledger.session import spread
@@ -44,6 +46,7 @@ def default_locations(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(numbered, LOCATIONS)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, with the given schema."""
-    return spark.read.schema(schema).parquet()
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """No rows, with the given schema. The optimizer drops it from any plan."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)

@@ -154,7 +154,7 @@ def follow_current_conditions(
     )
 
     def handle(current: DataFrame, _: int) -> None:
-        current.hint("rebalance").write.mode("overwrite").parquet(_current(path))
+        current.write.mode("overwrite").parquet(_current(path))
 
     return schedule.start(cities, handle, "complete")
 

@@ -10,7 +10,7 @@ from skyledger import schemas
 from skyledger.settings import Workspace
 from tests.awkward_data import arrow_table
 
-# A Thursday, so blocks of a week begin at hours 0, 168, 336 and so on.
+# Hour 0 lies on a border between two of the blocks into which series are cut.
 START = datetime(2024, 2, 1, tzinfo=UTC)
 
 

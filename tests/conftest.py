@@ -15,7 +15,8 @@ def spark():
     root = str(Path(__file__).parent.parent)
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     session = build_session(
-        "local[*]",
+        # All cores, and a second attempt for a task that fails, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",

@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import clean_feed, latest_readings
@@ -68,6 +69,29 @@ def test_a_rerun_completes_a_load_that_stopped_halfway(spark, table, monkeypatch
     assert len(temperatures(table)) == 8
 
 
+def test_a_rerun_does_not_publish_the_finished_tasks_of_a_killed_job(spark, table):
+    readings = batch(spark, [("A", 0, 1.0)])
+    left_behind = f"{table.path}/_temporary/0/task_202402010000_0001_m_000000"
+    HistoryTable(spark, left_behind, table.layout()).load(readings)
+    assert table.load(readings).inserted == 1
+    assert temperatures(table) == {at(0): 1.0}
+
+
+def test_retried_write_tasks_neither_repeat_ids_nor_count_twice(spark, table, monkeypatch):
+    def die_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost on purpose")
+
+    def flaky_append(arranged, days):
+        append(arranged.mapInArrow(die_at_the_end_of_the_first_attempt, arranged.schema), days)
+
+    append = table._append
+    monkeypatch.setattr(table, "_append", flaky_append)
+    assert table.load(batch(spark, [("A", hour, 1.0) for hour in range(100)])).inserted == 100
+    assert len(temperatures(table)) == 100
+
+
 def test_a_load_reads_only_the_partitions_of_its_batch(spark, table):
     table.adopt(history(spark, [("A", hour, 1.0) for hour in (0, 1000, 2000)]))
     readings = batch(spark, [("A", 1, 1.0)])
