@@ -89,13 +89,6 @@ def reflag(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
-def compact(spark: SparkSession, args: Namespace) -> int:
-    """merge the small files that many loads have left in the history"""
-    days = args.days and [day.isoformat() for day in args.days]
-    HistoryTable(spark, args.workspace.history).compact(days)
-    return 0
-
-
 def query(spark: SparkSession, args: Namespace) -> int:
     """run a named query on a folder of input tables"""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -144,9 +137,6 @@ def build_parser() -> ArgumentParser:
     command(resume, place)
     command(reflag, place, bounds)
 
-    add = command(compact, place)
-    add("--days", type=date.fromisoformat, nargs="+", help="by default all")
-
     add = command(query)
     add("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     add("data_dir", help="folder of the input tables")

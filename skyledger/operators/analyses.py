@@ -124,6 +124,7 @@ def monthly_temp_trend(history: DataFrame) -> DataFrame:
     change = rounded_mean_change("total", "readings", "earlier.total", "earlier.readings")
     return (
         monthly_temperatures(history)
+        .repartitionByRange("city")
         .withColumn("earlier", earlier)
         .select(
             "city",
@@ -137,16 +138,19 @@ def monthly_temp_trend(history: DataFrame) -> DataFrame:
 
 def hourly_temp_rank(history: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Every valid reading ranked within its city, hottest first; ties share a rank."""
+    readings = valid_readings(history).select("city", "timestamp", "temperature_c")
     name = "temp_rank_in_city"
-    rank = F.rank().over(Window.partitionBy("city").orderBy(F.desc("temperature_c")))
-    ranked = by_city_size(
-        valid_readings(history).select("city", "timestamp", "temperature_c"),
-        ordinary=lambda rows: rows.withColumn(name, rank.cast("bigint")),
-        crowded=lambda rows: rank_descending(rows, "temperature_c", name, "timestamp", ["city"]),
-        limit=group_limit,
-    )
-    columns = ranked.select("city", "timestamp", "temperature_c", name)
-    return columns.orderBy("city", name, "timestamp")
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy("city").orderBy(F.desc("temperature_c")))
+        # One shuffle into ranges of cities serves both the window and the final order.
+        return rows.repartitionByRange("city").withColumn(name, rank.cast("bigint"))
+
+    def from_counts(rows: DataFrame) -> DataFrame:
+        return rank_descending(rows, "temperature_c", name, "timestamp", within=["city"])
+
+    ranked = by_city_size(readings, in_windows, from_counts, group_limit)
+    return ranked.select(*readings.columns, name).orderBy("city", name, "timestamp")
 
 
 def high_variance_days(history: DataFrame, threshold_c: float = WIDE_RANGE_C) -> DataFrame:

@@ -18,6 +18,7 @@ from skyledger.operators.analyses import (
     monthly_temperatures,
     temperature_statistics,
 )
+from skyledger.operators.cleaning import keep_first
 
 
 def daily_conditions(history: DataFrame) -> DataFrame:
@@ -25,34 +26,31 @@ def daily_conditions(history: DataFrame) -> DataFrame:
 
     All readings count as stored, flagged or not.
     """
-    totals = {"humidity": "humidity_pct", "wind": "wind_speed_kmh", "rain": "precipitation_mm"}
-    counts = {
-        "readings": F.count("*"),
-        "wet_hours": F.expr("count_if(precipitation_mm > 0)"),
-        "humidity_count": F.count("humidity_pct"),
-        "rain_count": F.count("precipitation_mm"),
-    }
-    codes = history.groupBy("city", utc_date().alias("date"), "weather_code").agg(
-        *(count.alias(name) for name, count in counts.items()),
-        *(exact_sum(column).alias(name) for name, column in totals.items()),
-        F.max("wind_speed_kmh").alias("gust"),
+    readings = history.withColumn("date", utc_date())
+    prevailing = (
+        readings.where("weather_code IS NOT NULL")
+        .groupBy("city", "date", F.col("weather_code").alias("prevailing_code"))
+        .count()
+        .transform(keep_first, [F.desc("count"), F.desc("prevailing_code")], ["city", "date"])
     )
-    # One number orders by frequency and then by code; a struct would force a sorting aggregate.
-    prevailing = f"max_by(weather_code, readings * {2**32}BD + weather_code)"
-    days = codes.groupBy("city", "date").agg(
-        F.expr(prevailing).alias("prevailing_code"),
-        *(F.sum(name).alias(name) for name in counts),
-        *(add_totals(name).alias(name) for name in totals),
-        F.max("gust").alias("gust"),
+    days = readings.groupBy("city", "date").agg(
+        F.count("*").alias("readings"),
+        F.expr("count_if(precipitation_mm > 0) AS wet_hours"),
+        exact_sum("humidity_pct").alias("humidity"),
+        F.count("humidity_pct").alias("humidity_count"),
+        exact_sum("wind_speed_kmh").alias("wind"),
+        F.max("wind_speed_kmh").alias("peak_wind"),
+        exact_sum("precipitation_mm").alias("rain"),
+        F.count("precipitation_mm").alias("rain_count"),
     )
-    return days.select(
+    return days.join(prevailing, ["city", "date"], "left").select(
         "city",
         "date",
         "readings",
         "wet_hours",
         rounded_mean("humidity", "humidity_count").alias("avg_humidity_pct"),
         rounded_mean("wind", "readings").alias("avg_wind_kmh"),
-        rounded("gust").alias("max_wind_kmh"),
+        rounded("peak_wind").alias("max_wind_kmh"),
         F.when(F.col("rain_count") > 0, rounded_total("rain")).alias("total_precipitation_mm"),
         "prevailing_code",
     )

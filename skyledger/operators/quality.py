@@ -57,7 +57,10 @@ def wind_anomalies(history: DataFrame, min_z_score: float = 4.0) -> DataFrame:
         )
         .where("varies")
     )
-    winds = history.select(*KEY, "wind_speed_kmh")
+    # Most readings are below every city's limit, and are left out before the join.
+    limit = F.col("mean_kmh") + min_z_score * F.col("stddev_kmh")
+    lowest_limit = usual.agg(F.min(limit)).first()[0]
+    winds = history.select(*KEY, "wind_speed_kmh").where(F.col("wind_speed_kmh") >= lowest_limit)
     z_score = F.expr("try_divide(wind_speed_kmh - mean_kmh, stddev_kmh) AS z_score")
     return (
         salted_join(winds, usual, ["city"], "timestamp", sizes=usual)

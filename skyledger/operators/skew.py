@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.utc import DAY, period_index
 
-# A group with more rows than this is shared among several tasks.
-GROUP_LIMIT = 200_000
+# A group with more rows than this, about eleven years of hours, is shared among several tasks.
+GROUP_LIMIT = 100_000
 
 # Windows along a city's readings see one block of time at once. Shorter blocks split a crowded
 # city more finely, and longer ones have fewer rows at their edges.
@@ -37,7 +37,8 @@ def by_city_size(
     if len(names) > _MAX_NAMED_CITIES:
         return crowded(rows)
     named = F.col("city").isin(names)
-    return ordinary(rows.where(~named)).unionByName(crowded(rows.where(named)))
+    others = rows.where(~named | F.col("city").isNull())
+    return ordinary(others).unionByName(crowded(rows.where(named)))
 
 
 def salted_join(

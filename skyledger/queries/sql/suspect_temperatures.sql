@@ -10,7 +10,7 @@ WITH steps AS (
 ),
 chains AS (
     SELECT *,
-           count(*) FILTER (over_before IS DISTINCT FROM 0) OVER (PARTITION BY city ORDER BY timestamp) AS chain,
+           sum(if(over_before = 0, 0, 1)) OVER (PARTITION BY city ORDER BY timestamp) AS chain,
            (round(over_before, 2) > 8 AND round(over_after, 2) > 8)
                OR (round(over_before, 2) < -8 AND round(over_after, 2) < -8) AS spike
     FROM steps

@@ -131,12 +131,6 @@ class DatedTable:
         """Replace the partitions of the given days with rows that may derive from them."""
         self._rewrite(self._arrange(rows, self.layout(days)), days)
 
-    def compact(self, days: Iterable[str] | None = None) -> None:
-        """Merge the small files that many appends leave, for the given days or for all."""
-        self.create()
-        rows = self.read(days)
-        self.rewrite(rows, self.days_of(rows))
-
     def overwrite(self, rows: DataFrame, layout: Layout) -> None:
         """Replace the partitions that the rows fall in, with no copy kept in case of a stop.
 

@@ -48,6 +48,10 @@ def test_one_pruned_scan_and_nothing_in_python_or_a_single_task(plan_of, query):
     assert "anomaly_flag" not in columns or "EqualTo(anomaly_flag,0)" in plan
 
 
+def test_ranking_ordinary_cities_takes_one_shuffle(plan_of):
+    assert plan_of(analyses.hourly_temp_rank).count("Exchange") == 1
+
+
 def test_cleaning_parses_once_and_drops_repeats_before_the_shuffle(plan_of):
     plan = plan_of(intake.clean_readings)
     assert plan.count("RLIKE(time#") == 1

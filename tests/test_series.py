@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 
@@ -30,6 +30,17 @@ def test_gaps_span_any_number_of_blocks(spark):
     ]
 
 
+def test_gaps_equal_the_plain_scan_with_many_readings_off_the_hour(spark):
+    rng = random.Random(6)
+    hours = sorted({rng.randrange(400) + rng.choice([0, 0, 0, 0.25, 0.75]) for _ in range(700)})
+    gaps = series.history_gaps(history(spark, [("A", hour, 1.0) for hour in hours]).repartition(3))
+    assert sorted(rows(gaps)) == [
+        ("A", at(a), at(b), sum(a < whole < b for whole in range(400)))
+        for a, b in pairwise(hours)
+        if b - a > 1
+    ]
+
+
 def test_short_gaps_are_filled_across_a_border(spark):
     readings = [("A", -0.5, 0.0), ("A", 2, 99.0), ("A", 5.5, 12.0), ("A", 12, 1.0)]
     filled = series.fill_short_gaps(history(spark, readings))

@@ -155,15 +155,6 @@ def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, table, monkeyp
     assert spark.read.parquet(table.path).count() == 3
 
 
-def test_compaction_keeps_every_row_in_fewer_files(spark, table):
-    for hour in range(2):
-        table.load(batch(spark, [("A", hour, 1.0)]))
-    before = bag(table.read())
-    assert len(data_files(table.path)) == 2
-    table.compact()
-    assert (bag(table.read()), len(data_files(table.path))) == (before, 1)
-
-
 def test_a_path_that_reads_as_a_glob_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="as a glob"):
         HistoryTable(spark, f"{tmp_path}/[a]")
