@@ -13,22 +13,27 @@ from skyledger.sources.tables import empty_table, read_for_parsing, read_table
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings."""
     return read_table(spark, data_dir, "weather_history")
 
 
 def locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list of places to fetch."""
     return read_table(spark, data_dir, "locations")
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat, uncleaned records of overlapping fetches."""
     return read_for_parsing(spark, data_dir, "raw_readings")
 
 
 def payload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An archive folder as a table, with one row per file."""
     return read_for_parsing(spark, data_dir, "raw_files")
 
 
 def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
+    """The service as it answered in the logged runs."""
     return RecordedService(read_for_parsing(spark, data_dir, "api_responses"))
 
 

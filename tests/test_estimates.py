@@ -13,8 +13,10 @@ from skyledger.models.clusters import climate_clusters
 from skyledger.operators import sketches
 from skyledger.operators.cleaning import type_records
 from skyledger.queries import common
+from skyledger.queries.definitions import sql_definition
 from tests.awkward_data import awkward_tables, write_tables
 from tests.builders import feed, history, rows
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -192,12 +194,15 @@ def test_humidity_estimates_beat_a_constant(stored, table, is_weather):
     assert not is_weather or test.error <= 0.5 * test.baseline_error
 
 
-def test_corrected_forecasts_beat_the_raw_ones(spark, test_data):
-    test = forecasts.correct_forecasts(common.feed(spark, str(test_data / "sf0.01")))
+def test_corrected_forecasts_beat_the_raw_ones(spark, data_dir, is_weather):
+    test = forecasts.correct_forecasts(common.feed(spark, data_dir))
+    expected = run_sql(sql_definition("held_out_forecasts"), data_dir)
+    assert_same_rows(test.predictions.drop("corrected_c").toArrow(), expected)
     result = test.predictions.toPandas()
     assert result.reading_id.is_unique and np.isfinite(result.corrected_c).all()
     assert test.error == pytest.approx((result.corrected_c - result.settled_c).abs().mean())
-    assert test.error <= 0.9 * (result.forecast_c - result.settled_c).abs().mean()
+    assert test.baseline_error == pytest.approx((result.forecast_c - result.settled_c).abs().mean())
+    assert not is_weather or test.error <= 0.9 * test.baseline_error
 
 
 @pytest.mark.parametrize(

@@ -20,6 +20,20 @@ def metres(a: tuple, b: tuple) -> int:
     return round(2 * 6_371_000 * asin(min(1, sqrt(turn))))
 
 
+def five_nearest(places: list[tuple], reach: int) -> list[tuple]:
+    return sorted(
+        (a[0], number, distance)
+        for a in places
+        for distance, number in sorted((metres(a, b), b[0]) for b in places if b is not a)[:5]
+        if distance <= reach
+    )
+
+
+def as_points(spark, places: list[tuple]):
+    schema = "id bigint, latitude double, longitude double, slot int"
+    return frame(spark, places, schema).withColumn("at", position())
+
+
 def groups_of(labels: list[tuple]) -> set[frozenset]:
     members = defaultdict(set)
     for node, label in labels:
@@ -47,19 +61,20 @@ def places() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def points(spark, places):
-    schema = "id bigint, latitude double, longitude double, slot int"
-    return frame(spark, places, schema).withColumn("at", position())
+    return as_points(spark, places)
 
 
 @pytest.mark.parametrize("box_size", [4, 1000])
 def test_nearest_neighbours(points, places, box_size):
-    expected = [
-        (a[0], number, distance)
-        for a in places
-        for distance, number in sorted((metres(a, b), b[0]) for b in places if b is not a)[:5]
-        if distance <= 30_000
-    ]
-    assert sorted(rows(nearest_neighbours(points, 5, 30_000, box_size))) == sorted(expected)
+    found = nearest_neighbours(points, 5, 30_000, box_size)
+    assert sorted(rows(found)) == five_nearest(places, 30_000)
+
+
+def test_ties_in_whole_metres_go_to_the_lower_id(spark):
+    rng = random.Random(7)
+    huddle = [(number, rng.uniform(0, 4e-5), rng.uniform(0, 4e-5), 0) for number in range(80)]
+    found = nearest_neighbours(as_points(spark, huddle), 5, 20, box_size=6)
+    assert sorted(rows(found)) == five_nearest(huddle, 20)
 
 
 @pytest.mark.parametrize("box_size, max_slots", [(1, 1), (1000, 0)])
