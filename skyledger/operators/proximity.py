@@ -4,7 +4,8 @@ Points have a unique ``id`` and a position ``at``. They are grouped into cubic c
 sums up a cell: its number of points, their bounds and the few ``members`` with the lowest ids.
 Searches compare with members only. Where a box holds more, and its bounds say that they could
 still matter, the search goes on in cells a quarter as wide. A cell's ``parent`` is the cell four
-times as wide, so every join is on equal keys and meets at most 64 boxes.
+times as wide, so every join is on equal keys and meets at most 64 boxes. A cell also belongs to
+one ``slot``, a step in time, which is 0 for searches in space alone.
 """
 
 from functools import reduce

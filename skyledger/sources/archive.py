@@ -1,5 +1,6 @@
 """The archive of raw payloads, from which any day can be replayed."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from skyledger.sources.dated_table import DatedTable, Layout
 from skyledger.sources.files import Folder
 from skyledger.sources.tables import ANY_AGE, empty_table
 
+log = logging.getLogger(__name__)
+
 
 def dated_files(files: DataFrame) -> DataFrame:
     """Add the ``archive_date`` from each file's name, and leave out strays that have none."""
@@ -66,9 +69,12 @@ class Archive(DatedTable):
 def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """One row per matching file in a folder: ``file_name, saved_at, body``.
 
-    Like every Spark source, this passes over files whose names begin with ``_`` or ``.``.
+    Spark cannot list files whose names begin with ``_`` or ``.``, so these draw a warning.
     """
-    if not Folder(spark, folder).has_match(pattern):
+    files = Folder(spark, folder)
+    if hidden := files.names(f"[_.]{pattern}"):
+        log.warning("Not reading %d hidden files in %s, such as %s", len(hidden), folder, hidden[0])
+    if not files.has_match(pattern):
         return empty_table(spark, PAYLOAD_FILES)
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     return _as_payload_files(reader.text(folder, wholetext=True))

@@ -63,13 +63,16 @@ class HistoryTable(DatedTable):
         """Insert the readings of a clean batch that are not stored yet, however old they are.
 
         Stored rows win, so overlapping batches are harmless and a rerun completes a stopped
-        load. ``tallies`` names conditions on the batch for which inserted rows are counted.
+        load. The key holds for any batch: a row without one is ignored, and of rows that share one
+        an arbitrary one is stored. ``tallies`` names conditions on the batch for which inserted
+        rows are counted.
         """
         self.create()
         loaded_at = loaded_at or datetime.now(UTC)
         with cached(batch):
-            days = self.days_of(batch)
-            fresh = self.unseen(batch, days).withColumns(_as_stored(loaded_at))
+            keyed = batch.dropna(subset=KEY)
+            days = self.days_of(keyed)
+            fresh = self.unseen(keyed, days).dropDuplicates(KEY).withColumns(_as_stored(loaded_at))
             return self._store(fresh, days, loaded_at, self._append, tallies or {})
 
     def upsert(self, batch: DataFrame, loaded_at: datetime | None = None) -> Load:

@@ -239,6 +239,12 @@ def test_the_command_line_replays_a_folder_of_loose_files(spark, workspace, tmp_
     assert len(list(Path(workspace.exports).glob("*.json"))) == 6
 
 
+def test_a_loose_file_that_spark_cannot_list_draws_a_warning(spark, tmp_path, caplog):
+    (tmp_path / "_a_20240201.json").write_text(payload(" A", {0: 1.0}))
+    assert Archive(spark, str(tmp_path)).payloads().isEmpty()
+    assert "such as _a_20240201.json" in caplog.text
+
+
 def test_the_command_line_exports_a_named_query(spark, test_data, tmp_path):
     data_dir = str(test_data / "sf0.001")
     assert cli.main(["query", "request_parameters", data_dir, "--output", str(tmp_path)]) == 0

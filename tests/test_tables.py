@@ -53,6 +53,13 @@ def test_overlapping_loads_keep_the_first_write(spark, table):
     assert bag(added, "anomaly_flag", "loaded_at") == {(1, at(10)): 1, (0, at(10)): 1}
 
 
+def test_the_key_holds_for_a_batch_that_was_not_cleaned(spark, table):
+    readings = batch(spark, [("A", 0, 1.0), ("A", 0, 1.0), (None, 1, 2.0), ("A", 2, 3.0)])
+    untimed = readings.withColumn("timestamp", F.expr("if(temperature_c = 3, NULL, timestamp)"))
+    assert table.load(untimed).inserted == 1
+    assert temperatures(table) == {at(0): 1.0}
+
+
 def test_a_rerun_completes_a_load_that_stopped_halfway(spark, table, monkeypatch):
     table.load(batch(spark, [("A", 0, 0.0)]))
     readings = batch(spark, [("A", hour, 1.0) for hour in range(0, 96, 12)])
