@@ -7,33 +7,45 @@ paths within each Arrow batch of edges makes it shrink much faster in practice.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import materialize
+from skyledger.operators.skew import GROUP_LIMIT, salted_join
+from skyledger.sources.scratch import Steps, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` on an edge ``a, b`` to its ``component``, named by one of its nodes."""
-    merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_nodes(edges, seed=len(merges))))
-        for end in ("a", "b"):
-            merged = merges[-1].withColumnRenamed("node", end)
-            edges = edges.join(merged, end).drop(end).withColumnRenamed("component", end)
-        crossing = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialize(crossing.distinct())
-    return reduce(_follow, reversed(merges))
+def connected_components(edges: DataFrame, limit: int = GROUP_LIMIT) -> DataFrame:
+    """Map each ``node`` on an edge ``a, b`` to its ``component``, named by one of its nodes.
 
+    Joins on a node or component with more than ``limit`` rows are salted.
+    """
+    with Steps() as steps:
+        merges = []
+        while not merges or not edges.isEmpty():
+            merges.append(steps.keep(_merge_nodes(edges, seed=len(merges))))
+            superseded, edges = edges, steps.keep(_contract(edges, merges[-1], limit))
+            steps.release(superseded)
+        return materialize(reduce(partial(_follow, limit=limit), reversed(merges)))
 
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+
+def _contract(edges: DataFrame, merged: DataFrame, limit: int) -> DataFrame:
+    """The distinct edges that remain between the merged nodes."""
+    degrees = edges.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
+    for end, other in ("ab", "ba"):
+        ends = edges.withColumnRenamed(end, "node")
+        joined = salted_join(ends, merged, ["node"], other, sizes=degrees, limit=limit)
+        edges = joined.selectExpr(other, f"component AS {end}")
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _follow(later: DataFrame, earlier: DataFrame, limit: int) -> DataFrame:
     """Carry the nodes of one pass on to where the later passes took them."""
     onward = later.selectExpr("node AS component", "component AS final")
-    joined = earlier.join(onward, "component", "left")
+    joined = salted_join(earlier, onward, ["component"], "node", "left", limit=limit)
     return joined.selectExpr("node", "coalesce(final, component) AS component")
 
 

@@ -1,8 +1,8 @@
-"""Starting Spark, and three habits of execution that the jobs share."""
+"""Starting Spark, and the habits of execution that the jobs share."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 from typing import Any
 
@@ -26,6 +26,7 @@ SESSION_DEFAULTS = {
 
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTING_LOCK = Lock()
+_HELD_SETTINGS: dict[tuple[SparkSession, str], list[str]] = {}
 
 
 def build_session(
@@ -38,34 +39,42 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a session setting for a block. Of overlapping blocks, the last to end restores it."""
+    with _SETTING_LOCK:
+        earlier = _HELD_SETTINGS.setdefault((spark, key), [])
+        earlier.append(spark.conf.get(key))
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _SETTING_LOCK:
+            spark.conf.set(key, earlier.pop())
+            if not earlier:
+                del _HELD_SETTINGS[spark, key]
+
+
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the writes in a block free their shuffle files at once, not at some later clean-up."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Their lineage stays, so a lost executor costs only time."""
     if rows.is_cached:
         yield rows
         return
-    _persist_coalesced(rows)
+    # The cache's partitions follow its size, so that a small result is not written as many files.
+    with setting(rows.sparkSession, _COALESCE_CACHES, "true"):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-def _persist_coalesced(rows: DataFrame) -> None:
-    """Let a cache's partitions follow its size, so a small result is not written as many files.
-
-    Spark reads this setting when rows are marked for caching, so it is restored at once.
-    """
-    conf = rows.sparkSession.conf
-    with _SETTING_LOCK:
-        before = conf.get(_COALESCE_CACHES)
-        conf.set(_COALESCE_CACHES, "true")
-        try:
-            rows.persist()
-        finally:
-            conf.set(_COALESCE_CACHES, before)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent actions side by side, so one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -1,9 +1,11 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import dropping_shuffles
 from skyledger.sources.files import OwnFolder
 
 
@@ -21,18 +23,50 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new shared folder that lasts until the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), f"skyledger-{label}")
-    folder.remove_at_exit()
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage.
+    """Compute rows once and cut their lineage. They last until the application ends.
 
     A written table survives the loss of any executor and, unlike ``checkpoint()``, gives later
     steps column pruning and a true size to choose joins by.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Steps().keep(rows)
+
+
+class Steps:
+    """The intermediate tables of one computation, removed when its ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, OwnFolder]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write rows and read them back. The shuffle files behind them are no longer needed."""
+        spark = rows.sparkSession
+        folder = _new_folder(spark, "step")
+        with dropping_shuffles(spark):
+            rows.write.parquet(f"{folder.path}/rows")
+        table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove superseded tables at once. Those that ``keep`` did not write are left alone."""
+        done = {id(table) for table in tables}
+        for table, folder in self._tables:
+            if id(table) in done:
+                folder.remove()
+        self._tables = [entry for entry in self._tables if id(entry[0]) not in done]
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), f"skyledger-{label}")
+    folder.remove_at_exit()
+    return folder
