@@ -1,9 +1,9 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-Each language has a Bloom filter of the n-grams that are typical of it. All filters use the same
-hash functions and are stored side by side, one bit per language in every slot, so the AND of an
-n-gram's slots is the set of all languages that contain it. A text's hits are counted per language
-and corrected for that filter's false positives; the largest count decides.
+Each language has a Bloom filter of the 2-grams and 4-grams that are typical of it. All filters use
+the same hash functions and are stored side by side, one bit per language in every slot, so the AND
+of an n-gram's slots is the set of all languages that contain it. A text's hits are counted per
+language and corrected for that filter's false positives; the largest count decides.
 """
 
 import sys
@@ -16,17 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import GOLDEN, offsets_of, run_starts, scramble, text_slices
+from skyledger.llm.arrays import GOLDEN, offsets_of, text_slices
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 SAMPLE_BYTES = 8 << 20
 
-_LONGEST_GRAM = 4
 _HASHES, _SLOT_BITS = 3, 21
-_SLICE_CHARS = 1 << 16
 _SPACE = ord(" ")
-_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
+
+# Hits are counted in 16-bit lanes, one for each bit of a mask, which a slice cannot overflow.
+_SLICE_CHARS = (1 << 15) - 1
+_LANES = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.uint16).view(np.uint64).T.copy()
 
 
 class LanguageFilters(NamedTuple):
@@ -103,8 +104,12 @@ def _filter_words(sample: DataFrame, rarer_by: float) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = _letter_folding()
-        for batch in text_slices(batches, 8 * _SLICE_CHARS):
-            rows, grams = map(np.concatenate, zip(*_grams(batch["text"], folding)))
+        for batch in text_slices(batches, 32 * _SLICE_CHARS):
+            pieces = [
+                (np.repeat(rows, sizes)[wanted], grams[wanted])
+                for rows, sizes, grams, wanted in _grams(batch["text"], folding)
+            ]
+            rows, grams = map(np.concatenate, zip(*pieces))
             table = pa.table({"language": batch["language"].take(rows), "gram": grams.view("i8")})
             counts = table.group_by(["language", "gram"], use_threads=False)
             yield from counts.aggregate([([], "count_all")]).to_batches()
@@ -154,17 +159,14 @@ def _count_hits(
     """Each text's number of n-grams, and how many of them each language's filter claims."""
     totals = np.zeros(len(texts), np.int64)
     hits = np.zeros((len(texts), len(slots), 8), np.int64)
-    for rows, grams in _grams(texts, folding):
-        if not len(rows):
-            continue
-        present, dense = rows[run_starts(rows)], np.cumsum(run_starts(rows)) - 1
-        totals[present] += np.bincount(dense)
-        signed = grams.view(np.int64)
+    for rows, sizes, grams, wanted in _grams(texts, folding):
+        starts, signed = offsets_of(sizes)[:-1], grams.view(np.int64)
+        totals[rows] += np.add.reduceat(wanted, starts, dtype=np.uint16)
         places = [(signed >> _SLOT_BITS * turn) & (1 << _SLOT_BITS) - 1 for turn in range(_HASHES)]
         for plane, eight_languages in enumerate(slots):
-            masks = np.bitwise_and.reduce([eight_languages[place] for place in places])
-            histogram = np.bincount(dense * 256 + masks, minlength=len(present) * 256)
-            hits[present, plane] += histogram.reshape(-1, 256) @ _BITS_OF_BYTE
+            masks = np.bitwise_and.reduce([eight_languages.take(at) for at in places]) * wanted
+            counts = [np.add.reduceat(lanes.take(masks), starts) for lanes in _LANES]
+            hits[rows, plane] += np.column_stack(counts).view(np.uint16)
     return totals, hits.reshape(len(texts), 8 * len(slots))
 
 
@@ -177,24 +179,25 @@ def _letter_folding() -> np.ndarray:
     return folding
 
 
-def _grams(texts: pa.Array, folding: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield row numbers and hashes of the n-grams of words, which may include the word's edges."""
+def _grams(texts: pa.Array, folding: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Hash the n-gram at every position, in pieces of bounded size.
+
+    Yields a piece's rows, how many positions each has, the hashes, and which of them are wanted:
+    those within one word, whose edges they may include.
+    """
     first_row = 0
     for batch in text_slices([pa.record_batch({"text": texts.fill_null("")})], _SLICE_CHARS):
-        joined = " ".join(["", *batch["text"].to_pylist(), " " * _LONGEST_GRAM])
+        joined = " ".join(["", *batch["text"].to_pylist(), "   "])
         offsets = offsets_of(pc.utf8_length(batch["text"]).to_numpy() + 1)
         for start in range(0, offsets[-1], _SLICE_CHARS):
-            size = min(_SLICE_CHARS, offsets[-1] - start)
-            piece = joined[start : start + size + _LONGEST_GRAM].encode("utf-32-le")
-            chars = folding[np.frombuffer(piece, np.uint32)]
+            stop = min(start + _SLICE_CHARS, offsets[-1])
+            sizes = np.diff(offsets.clip(start, stop))
+            rows, sizes = first_row + np.flatnonzero(sizes), sizes[sizes > 0]
+            chars = folding.take(np.frombuffer(joined[start : stop + 3].encode("utf-32-le"), "<u4"))
             letter = chars != _SPACE
-            spans = np.diff(offsets.clip(start, start + size))
-            rows = np.repeat(np.arange(first_row, first_row + len(batch)), spans)
-            state, inside = np.zeros(size, np.uint64), np.ones(size, bool)
-            for last in range(_LONGEST_GRAM):
-                state = (state + chars[last : last + size]) * GOLDEN
-                if last > 1:
-                    inside &= letter[last - 1 : last - 1 + size]
-                wanted = inside if last > 1 else letter[:size] | letter[last : last + size]
-                yield rows[wanted], scramble(state[wanted])
+            pairs = (chars[:-1].astype(np.uint64) << 21 | chars[1:]) * GOLDEN
+            pairs ^= pairs >> 32
+            fours = (pairs[:-2] * GOLDEN + pairs[2:]) * GOLDEN
+            yield rows, sizes, pairs[:-2], letter[:-3] | letter[1:-2]
+            yield rows, sizes, fours, letter[1:-2] & letter[2:-1]
         first_row += len(batch)
