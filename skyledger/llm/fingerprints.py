@@ -9,6 +9,7 @@ leaves hold every byte of the text. Digests are 128-bit BLAKE2b, personalised by
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from hashlib import blake2b
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -97,13 +98,17 @@ def compare_texts(rows: DataFrame, others: Sequence[str]) -> DataFrame:
     empty = {name: F.lit(None).cast(from_arrow_type(kind)) for name, kind in types.items()}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Successive rows often share a text, as the versions of one document do.
+        tree_of = lru_cache(2 * len(types))(merkle_tree)
+
+        def compare_row(texts: dict[str, str | None]) -> tuple:
+            own, *compared = map(tree_of, texts.values())
+            return _root(own), *(_difference(own, other) for other in compared)
+
         for batch in text_slices(batches, _SLICE_BYTES):
-            trees = [merkle_tree(text) for text in batch["text"].to_pylist()]
-            columns = dict(zip(batch.column_names, batch.columns), text=list(map(_root, trees)))
-            for name in others:
-                other_trees = (merkle_tree(text.as_py()) for text in batch[name])
-                columns[name] = pa.array(map(_difference, trees, other_trees), _DIFFERENCE)
-            yield pa.record_batch(columns)
+            results = map(compare_row, batch.select(list(types)).to_pylist())
+            replaced = dict(zip(types, pa.array(results, pa.struct(types)).flatten()))
+            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | replaced)
 
     return rows.mapInArrow(compare, rows.withColumns(empty).schema)
 
