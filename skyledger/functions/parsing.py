@@ -1,5 +1,7 @@
 """Strict readers of text. Whatever they do not recognise becomes null; none of them raises."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ _ANY_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# A field name that no input can know.
+_END_MARKER = f"end_{secrets.token_hex(16)}"
+
 
 def parse_number(text: str) -> Column:
     """A finite decimal number, with optional sign, exponent and outer spaces.
@@ -47,9 +52,13 @@ def parse_instant(text: str, separator: str = "T") -> Column:
     seconds = f"if(substr({text}, 17, 1) = ':', int(substr({text}, 18, 2)), 0)"
     sign = f"substr({text}, -6, 1)"
     offset = f"CASE {sign} WHEN '+' THEN {clock(-5)} WHEN '-' THEN -{clock(-5)} ELSE 0 END"
+    # The cast alone is lenient: it takes one-digit months and days, and ignores what follows them.
+    day = f"substr({text}, 1, 10)"
+    dashes = f"substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'"
+    only_digits = f"trim(TRAILING '0-213456789' FROM {day}) = ''"
     return F.expr(f"""
-        CASE WHEN {text} >= '0001' AND substr({text}, 5, 1) = '-' THEN timestamp_seconds(
-            unix_date(try_cast({text} AS date)) * 86400L + coalesce(
+        CASE WHEN {text} >= '0001' AND {dashes} AND {only_digits} THEN timestamp_seconds(
+            unix_date(try_cast({day} AS date)) * 86400L + coalesce(
                 map({whole_hours})[substr({text}, 11)],
                 CASE WHEN {text} RLIKE r'{pattern}' THEN {clock(12)} + {seconds} - {offset} END))
         END""")
@@ -61,9 +70,9 @@ def is_json_object(text: str) -> Column:
     Spark's parser stops after the first value and ignores what follows. Placing the text in an
     array before an end marker makes it read to the end.
     """
-    wrapped = f"""concat('[', {text}, ',{{"_end_of_text":true}}]')"""
-    values = f"from_json({wrapped}, 'array<struct<_end_of_text:boolean>>', {_STRICT_JSON})"
-    complete = "size(v) = 2 AND get(v, 0) IS NOT NULL AND get(v, 1)._end_of_text"
+    wrapped = f"""concat('[', {text}, ',{{"{_END_MARKER}":true}}]')"""
+    values = f"from_json({wrapped}, 'array<struct<{_END_MARKER}:boolean>>', {_STRICT_JSON})"
+    complete = f"size(v) = 2 AND get(v, 0) IS NOT NULL AND get(v, 1).{_END_MARKER}"
     return F.expr(f"coalesce(exists(array({values}), v -> {complete}), false)")
 
 

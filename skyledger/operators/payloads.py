@@ -7,6 +7,7 @@ from skyledger.functions.naming import archive_date
 from skyledger.functions.parsing import parse_object, variant_string, with_parsed
 from skyledger.operators.cleaning import type_records
 from skyledger.schemas import HOURLY_FIELDS, PAYLOAD
+from skyledger.session import setting
 from skyledger.sources.scratch import materialize
 
 IS_MALFORMED = "status IN ('unreadable', 'no_city', 'uneven')"
@@ -95,11 +96,13 @@ def payload_counts() -> list[Column]:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per ``archive_date`` and hourly array: how many files have it, how full, in which units."""
-    schema = "hourly map<string, variant>, hourly_units map<string, variant>"
+    payload = parse_object("body", "hourly variant, hourly_units variant").try_cast(
+        "struct<hourly: map<string, variant>, hourly_units: map<string, variant>>"
+    )
     # Each file also yields a row without a field, by which the files of its date are counted.
-    names = "explode(array_append(array_distinct(map_keys(payload.hourly)), NULL)) AS field"
+    names = "explode(array_append(map_keys(payload.hourly), NULL)) AS field"
     arrays = (
-        with_parsed(files, payload=parse_object("body", schema))
+        with_parsed(files, payload=payload)
         .where("payload.hourly IS NOT NULL")
         .selectExpr("archive_date", "payload", names)
         .transform(
@@ -116,14 +119,15 @@ def schema_drift(files: DataFrame) -> DataFrame:
             "array_size(filter(elements, e -> e IS NULL OR is_variant_null(e))) AS nulls",
         )
     )
-    counts = materialize(
-        arrays.groupBy("archive_date", "field").agg(
-            F.count("*").alias("files_with"),
-            F.sum("length").alias("elements"),
-            F.sum("nulls").alias("null_elements"),
-            F.count_distinct("unit").alias("units"),
-        )
+    counts = arrays.groupBy("archive_date", "field").agg(
+        F.count("*").alias("files_with"),
+        F.sum("length").alias("elements"),
+        F.sum("nulls").alias("null_elements"),
+        F.count_distinct("unit").alias("units"),
     )
+    # Otherwise one repeated key, at any depth, would make the whole file unreadable.
+    with setting(files.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        counts = materialize(counts)
     dates = counts.where("field IS NULL").selectExpr("archive_date", "files_with AS files")
     return (
         counts.where("field IS NOT NULL")

@@ -1,6 +1,7 @@
 """Parsing, exact arithmetic, names and UTC calendar parts."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import UTC, date, datetime
 from fractions import Fraction
@@ -43,6 +44,7 @@ def test_instants_follow_one_pattern(spark):
     bad += ["2024-02-29", "0000-01-01T00:00", "12024-2-29T05:00", "2024-2-9T05:00"]
     bad += ["2024-02-29T05:60", "2024-02-29T05:00:60", "2024-02-29 05:00", " 2024-02-29T05:00"]
     bad += ["2024-02-29T05:00\n", "2024-02-29T05:00:00.5", "2024-02-29T05:00+05"]
+    bad += ["2024-1-01 T05:00", "2024-1-1 xT05:00", "2024-01-1TT05:00", "2024-01-1 T05:00"]
     cases = dict.fromkeys(same, datetime(2024, 2, 29, 5, tzinfo=UTC)) | dict.fromkeys(bad)
     cases["1969-12-31T23:59:58Z"] = datetime(1969, 12, 31, 23, 59, 58, tzinfo=UTC)
     # This clock time does not exist in the session's zone.
@@ -50,11 +52,33 @@ def test_instants_follow_one_pattern(spark):
     assert_maps(spark, parsing.parse_instant("x"), cases)
 
 
+def test_mutated_instants_are_read_as_plain_python_reads_them(spark):
+    clock = r"([01]\d|2[0-3]):[0-5]\d"
+    form = re.compile(rf"\d{{4}}-\d\d-\d\dT{clock}(:[0-5]\d)?(Z|[+-]{clock})?", re.ASCII)
+
+    def seconds(text: str) -> int | None:
+        try:
+            moment = datetime.fromisoformat(text if form.fullmatch(text) else "")
+        except ValueError:
+            return None
+        return utc.to_micros(moment) // utc.MICROS
+
+    rng, texts = random.Random(3), set()
+    while len(texts) < 30_000:
+        text = list("2024-01-01T05:00" + rng.choice(["", "", "", ":30", "Z", ":00-03:30"]))
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(text))
+            text[place : place + rng.choice([0, 1, 1])] = rng.choice([*"0129-+:TZ x\t٣", ""])
+        texts.add("".join(text))
+    assert_maps(spark, F.unix_seconds(parsing.parse_instant("x")), {t: seconds(t) for t in texts})
+
+
 def test_only_one_complete_object_is_a_json_object(spark):
     good = ["{}", ' \n{"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
     # Corrupted texts, made up for this test.
     bad = [None, "", "null", "5", '"x"', "[{}]", "{} x", "{}{}", "{},{}", "{}]", '{"a": [1']
     bad += ["{'a': 1}", '{"a": NaN}', '{"a": [1,,2]}', '{"a": 1,}', '{"a": "b', '{"a": 01}']
+    bad += ['{"_city":"A"},{"_end_of_text":true}] junk']
     cases = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
     assert_maps(spark, parsing.is_json_object("x"), cases)
 
