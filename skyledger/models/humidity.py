@@ -1,13 +1,14 @@
 """Estimating humidity from the other measures."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.utc import utc_date
 from skyledger.models.training import Backtest, backtest, clipped, fit_linear, holdout_start
 from skyledger.operators.analyses import valid_readings
+from skyledger.operators.skew import salted_join
 from skyledger.schemas import KEY
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import Steps
 
 _KNOWN = "if(humidity_pct BETWEEN 0 AND 100, humidity_pct, NULL)"
 
@@ -36,25 +37,32 @@ def impute_humidity(history: DataFrame, test_days: int = 7) -> Backtest:
     thousand combinations, so the fit runs on their weighted means. The naive guess is the mean.
     """
     held_out = F.col("timestamp") >= holdout_start(history, "timestamp", test_days)
-    combinations = materialize(
-        _with_features(history.where(~held_out))
-        .where("known IS NOT NULL")
-        .groupBy(_FEATURES)
-        .agg(F.avg("known").alias("known"), F.count("*").alias("n"))
-    )
-    mean = combinations.selectExpr("coalesce(sum(known * n) / sum(n), 50D)").first()[0]
-    model = fit_linear(combinations, _FEATURES, "known", weight="n", fallback=mean)
-    estimate = F.greatest(F.least(model.prediction(), F.lit(100.0)), F.lit(0.0))
-    wanted = _with_features(history).where(held_out | F.col("known").isNull())
-    predictions = wanted.select(*KEY, "humidity_pct", estimate.alias("estimated_pct"))
-    return backtest(predictions, "mae", _KNOWN, "estimated_pct", f"{mean!r}D")
-
-
-def _with_features(history: DataFrame) -> DataFrame:
-    """Valid readings with their features; ``warmth`` is in whole tenths of a degree."""
-    day_mean = F.avg("temperature_c").over(Window.partitionBy("city", utc_date()))
+    readings = valid_readings(history).withColumns({"date": utc_date(), "known": F.expr(_KNOWN)})
+    wanted = held_out | F.col("known").isNull()
+    with Steps() as steps:
+        days = steps.keep(
+            readings.groupBy("city", "date").agg(
+                F.avg("temperature_c").alias("day_mean"), F.count("*").alias("count")
+            )
+        )
+        combinations = steps.keep(
+            _with_features(readings.where(~wanted), days)
+            .groupBy(_FEATURES)
+            .agg(F.avg("known").alias("known"), F.count("*").alias("n"))
+        )
+        mean = combinations.selectExpr("coalesce(sum(known * n) / sum(n), 50D)").first()[0]
+        model = fit_linear(combinations, _FEATURES, "known", weight="n", fallback=mean)
+        estimate = F.greatest(F.least(model.prediction(), F.lit(100.0)), F.lit(0.0))
+        predictions = _with_features(readings.where(wanted), days).select(
+            *KEY, "humidity_pct", estimate.alias("estimated_pct")
+        )
+        return backtest(predictions, "mae", _KNOWN, "estimated_pct", f"{mean!r}D")
+
+
+def _with_features(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """Readings with their features; ``warmth`` is in whole tenths of a degree."""
     # The nudge keeps a value halfway between two tenths from depending on the order of the sum.
     warmth = clipped("rint((temperature_c - day_mean) * 10 + 1e-6)", 100)
     conditions = {name: F.expr(f"if({holds}, 1, 0)") for name, holds in _CONDITIONS.items()}
-    readings = valid_readings(history).withColumn("day_mean", day_mean)
-    return readings.withColumns({**conditions, "warmth": warmth, "known": F.expr(_KNOWN)})
+    joined = salted_join(readings, days, ["city", "date"], "timestamp", sizes=days)
+    return joined.withColumns({**conditions, "warmth": warmth})

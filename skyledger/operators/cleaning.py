@@ -1,7 +1,6 @@
 """From text records to clean readings: type, drop, deduplicate, flag, in that order."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +23,6 @@ _HAS_MEASURES = "temperature_c IS NOT NULL AND wind_speed_kmh IS NOT NULL"
 _HAS_KEY = "city IS NOT NULL AND timestamp IS NOT NULL"
 
 
-def combine(*batches: DataFrame) -> DataFrame:
-    """Stack batches by column name, repeats included. A column that a batch lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
-
-
 def type_records(records: DataFrame) -> DataFrame:
     """Add the typed columns for the service's text fields. Unreadable values become null."""
     required = with_parsed(

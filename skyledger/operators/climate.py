@@ -18,7 +18,6 @@ from skyledger.operators.analyses import (
     monthly_temperatures,
     temperature_statistics,
 )
-from skyledger.operators.cleaning import keep_first
 
 
 def daily_conditions(history: DataFrame) -> DataFrame:
@@ -26,14 +25,7 @@ def daily_conditions(history: DataFrame) -> DataFrame:
 
     All readings count as stored, flagged or not.
     """
-    readings = history.withColumn("date", utc_date())
-    prevailing = (
-        readings.where("weather_code IS NOT NULL")
-        .groupBy("city", "date", F.col("weather_code").alias("prevailing_code"))
-        .count()
-        .transform(keep_first, [F.desc("count"), F.desc("prevailing_code")], ["city", "date"])
-    )
-    days = readings.groupBy("city", "date").agg(
+    by_code = history.groupBy("city", utc_date().alias("date"), "weather_code").agg(
         F.count("*").alias("readings"),
         F.expr("count_if(precipitation_mm > 0) AS wet_hours"),
         exact_sum("humidity_pct").alias("humidity"),
@@ -43,7 +35,15 @@ def daily_conditions(history: DataFrame) -> DataFrame:
         exact_sum("precipitation_mm").alias("rain"),
         F.count("precipitation_mm").alias("rain_count"),
     )
-    return days.join(prevailing, ["city", "date"], "left").select(
+    counted = ("readings", "wet_hours", "humidity_count", "rain_count")
+    most_frequent = "max(if(weather_code IS NULL, NULL, struct(readings, weather_code)))"
+    days = by_code.groupBy("city", "date").agg(
+        F.expr(f"{most_frequent}.weather_code AS prevailing_code"),
+        *(F.sum(name).alias(name) for name in counted),
+        *(add_totals(name).alias(name) for name in ("humidity", "wind", "rain")),
+        F.max("peak_wind").alias("peak_wind"),
+    )
+    return days.select(
         "city",
         "date",
         "readings",

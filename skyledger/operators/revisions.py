@@ -10,13 +10,15 @@ from skyledger.operators.cleaning import (
     latest_readings,
     usable_records,
 )
-from skyledger.operators.skew import GROUP_LIMIT, by_city_size, salted_join
+from skyledger.operators.skew import GROUP_LIMIT, salted_join
 from skyledger.schemas import KEY
 from skyledger.settings import Bounds
 from skyledger.sources.scratch import materialize
 
 _VALUES = ["temperature_c", "wind_speed_kmh"]
 _VERSION_COLUMNS = [*KEY, "version", *_VALUES, "valid_from", "valid_to", "fetches"]
+_SAMPLED_PER_HOT_KEY = 100
+_MAX_HOT_KEYS = 10_000
 
 
 def reconcile(feed: DataFrame, history: DataFrame) -> DataFrame:
@@ -45,15 +47,26 @@ def reconcile(feed: DataFrame, history: DataFrame) -> DataFrame:
 def reading_versions(feed: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """The successive values of each reading, with the span of fetch time in which each held.
 
-    For a city that floods the feed, versions are found per hour of fetch time and then joined.
+    Rows are shuffled once, on city and instant. Only for a reading fetched some ``group_limit``
+    times are versions found per hour of fetch time and then joined, with the same result.
     """
-    hourly = period_index("fetched_at", HOUR)
-    return by_city_size(
-        feed,
-        ordinary=lambda rows: _versions(rows, F.lit(0)).select(_VERSION_COLUMNS),
-        crowded=lambda rows: _join_blocks(_versions(rows, hourly)).select(_VERSION_COLUMNS),
-        limit=group_limit,
-    )
+    records, hot = usable_records(feed), _much_fetched(feed, group_limit)
+    if hot.isEmpty():
+        return _versions(records).select(_VERSION_COLUMNS)
+    ordinary, crowded = (records.join(F.broadcast(hot), KEY, how) for how in ("anti", "semi"))
+    # Dropping repeats first keeps even a flood within one fetch from reaching one task.
+    crowded = keep_first(crowded, ["reading_id"], [*KEY, "fetched_at"])
+    in_blocks = _versions(crowded.withColumn("block", period_index("fetched_at", HOUR)), "block")
+    joined = _join_blocks(in_blocks).select(_VERSION_COLUMNS)
+    return _versions(ordinary).select(_VERSION_COLUMNS).union(joined)
+
+
+def _much_fetched(feed: DataFrame, limit: int) -> DataFrame:
+    """The keys that a sample shows to have over half of ``limit`` rows; the largest, if many."""
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / max(limit, 1))
+    sizes = usable_records(feed.sample(fraction, seed=0)).groupBy(KEY).count()
+    largest = sizes.where(F.col("count") > limit * fraction / 2).orderBy(F.desc("count"))
+    return materialize(largest.limit(_MAX_HOT_KEYS).select(KEY))
 
 
 def _is_revised(in_order: WindowSpec) -> Column:
@@ -61,12 +74,16 @@ def _is_revised(in_order: WindowSpec) -> Column:
     return ~(temperature & wind)
 
 
-def _versions(feed: DataFrame, block: Column) -> DataFrame:
+def _versions(records: DataFrame, *block: str) -> DataFrame:
     """Versions as they would be if each block of fetches stood alone."""
-    fetches = keep_first(usable_records(feed), ["reading_id"], [*KEY, "fetched_at"]).select(
-        *KEY, *_VALUES, F.col("fetched_at").alias("valid_from"), block.alias("block")
+    group = Window.partitionBy(*KEY, *block)
+    earlier = F.lag("fetched_at").over(group.orderBy("fetched_at", "reading_id"))
+    fetches = (
+        records.withColumn("repeat", F.col("fetched_at").eqNullSafe(earlier))
+        .where("NOT repeat")
+        .select(*KEY, *block, *_VALUES, F.col("fetched_at").alias("valid_from"))
     )
-    in_order = Window.partitionBy(*KEY, "block").orderBy("valid_from")
+    in_order = group.orderBy("valid_from")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     openings = fetches.withColumns(
         {
