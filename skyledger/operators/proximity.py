@@ -18,7 +18,7 @@ from skyledger.functions.sphere import AXES, box_distance_sql, chord, distance_s
 from skyledger.operators.cleaning import keep_first
 from skyledger.operators.components import connected_components
 from skyledger.operators.skew import GROUP_LIMIT, salted_join
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import Steps, materialize
 
 MEMBERS_PER_BOX = 32
 _SPLIT = 4
@@ -33,7 +33,14 @@ def nearest_neighbours(
     """
     # No split separates points at one spot, so the members alone must be able to fill an answer.
     box_size = max(box_size, count + 1)
-    points = materialize(points.select("id", "at", F.lit(0).alias("slot")))
+    with Steps() as steps:
+        return steps.retain(_search_nearest(points, count, max_metres, box_size, steps))
+
+
+def _search_nearest(
+    points: DataFrame, count: int, max_metres: int, box_size: int, steps: Steps
+) -> DataFrame:
+    points = steps.keep(points.select("id", "at", F.lit(0).alias("slot")))
     side = chord(max_metres + 1)
     searches = points.select(
         "id",
@@ -44,7 +51,7 @@ def nearest_neighbours(
     )
     nearest = None
     while True:
-        boxes = _boxes(points, side, box_size)
+        boxes = steps.keep(_boxes(points, side, box_size))
         met = (
             salted_join(searches, boxes, ["parent"], "id", limit=GROUP_LIMIT // box_size)
             .withColumn("gap", F.expr(box_distance_sql("at", "at", "low", "high")))
@@ -58,10 +65,12 @@ def nearest_neighbours(
             .selectExpr("id", "other.id AS neighbour_id", "metres")
         )
         candidates = found if nearest is None else found.union(nearest)
-        nearest = materialize(keep_first(candidates, ["metres", "neighbour_id"], ["id"], count))
+        superseded = nearest, searches, boxes
+        nearest = steps.keep(keep_first(candidates, ["metres", "neighbour_id"], ["id"], count))
         if boxes.where("crowded").isEmpty():
             return nearest
-        searches = materialize(_open_searches(met, nearest, count))
+        searches = steps.keep(_open_searches(met, nearest, count))
+        steps.release(*superseded)
         if searches.isEmpty():
             return nearest
         side /= _SPLIT
@@ -100,7 +109,7 @@ def linked_groups(
     """
     points = materialize(points)
     side = chord(max_metres + 0.25) / sqrt(3)
-    cells = _boxes(points, side, box_size)
+    cells = materialize(_boxes(points, side, box_size))
     near = _parents_near("a.low", "a.high", side, chord(max_metres + 1), max_slots)
     pairs = (
         cells.selectExpr("struct(*) AS a", "cell.slot")
@@ -109,7 +118,9 @@ def linked_groups(
         .where("a.cell.slot < b.cell.slot OR a.node < b.node")
         .selectExpr("struct(a.node AS a, b.node AS b) AS edge", "a", "b")
     )
-    components = connected_components(_confirm_edges(pairs, points, side, max_metres, box_size))
+    with Steps() as steps:
+        edges = _confirm_edges(pairs, points, side, max_metres, box_size, steps)
+        components = connected_components(edges)
     labels = cells.join(components, "node", "left").selectExpr(
         "cell", "coalesce(component, node) AS component"
     )
@@ -117,7 +128,7 @@ def linked_groups(
 
 
 def _confirm_edges(
-    pairs: DataFrame, points: DataFrame, side: float, max_metres: int, box_size: int
+    pairs: DataFrame, points: DataFrame, side: float, max_metres: int, box_size: int, steps: Steps
 ) -> DataFrame:
     """The edges for which some point of box ``a`` is within reach of some point of box ``b``."""
     in_reach = f"{box_distance_sql('a.low', 'a.high', 'b.low', 'b.high')} <= {max_metres}"
@@ -127,13 +138,13 @@ def _confirm_edges(
     has_more = "a.crowded OR b.crowded AS more"
     confirmed = []
     while True:
-        tried = materialize(pairs.where(in_reach).selectExpr(*identity, has_more, linked))
+        tried = steps.keep(pairs.where(in_reach).selectExpr(*identity, has_more, linked))
         confirmed.append(tried.where("linked").select("edge"))
         undecided = tried.where("more AND NOT linked").join(confirmed[-1], "edge", "left_anti")
         if undecided.isEmpty():
             return reduce(DataFrame.union, confirmed).select("edge.*")
         side /= _SPLIT
-        boxes = _boxes(points, side, box_size)
+        boxes = steps.keep(_boxes(points, side, box_size))
         pairs = undecided
         for end in ("a", "b"):
             children = boxes.selectExpr(f"parent AS {end}_cell", f"struct(*) AS {end}")
@@ -173,4 +184,4 @@ def _boxes(points: DataFrame, side: float, box_size: int) -> DataFrame:
         .groupBy("cell", "parent")
         .agg(F.expr("collect_list(struct(id, at)) AS members"), F.max("id").alias("last_member"))
     )
-    return materialize(bounds.join(members, ["cell", "parent"]))
+    return bounds.join(members, ["cell", "parent"])

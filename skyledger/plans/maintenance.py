@@ -5,18 +5,20 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.utc import day_start, utc_date
 from skyledger.operators.analyses import daily_summary
-from skyledger.operators.cleaning import is_implausible
+from skyledger.operators.cleaning import is_implausible, keep_first
 from skyledger.session import cached
 from skyledger.settings import Bounds
-from skyledger.sources.dated_table import DatedTable, Layout
+from skyledger.sources.dated_table import DatedTable
 from skyledger.sources.history import HistoryTable
 from skyledger.sources.scratch import materialize
 
+TARGET_FILE_BYTES = 128 * 2**20
+
 
 def reflag(history: HistoryTable, bounds: Bounds = Bounds()) -> DataFrame:
     """Apply the given bounds to all stored readings, and return those whose flag changed.
 
-    Only partitions with such a reading are rewritten.
+    Only days with such a reading are rewritten.
     """
     history.create()
     flag = is_implausible(bounds).cast("int")
@@ -28,12 +30,38 @@ def reflag(history: HistoryTable, bounds: Bounds = Bounds()) -> DataFrame:
     return changes
 
 
+def compact(table: DatedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the small files that loads leave, and return ``date, files_before, files_after``.
+
+    A date is rewritten if two of its files together are under half the target; the others keep
+    their files. Merged files can shrink more than expected, so their dates are looked at again.
+    """
+    table.create()
+
+    def counts(name: str) -> DataFrame:
+        return materialize(table.files().groupBy("date").agg(F.count("*").alias(name)))
+
+    before = counts("files_before")
+    while fragmented := _fragmented_days(table.files(), target_bytes):
+        table.repack(fragmented)
+    return before.join(counts("files_after"), "date")
+
+
+def _fragmented_days(files: DataFrame, target_bytes: int) -> dict[str, int]:
+    """The number of files that each fragmented day should have: always fewer than it has."""
+    smallest = keep_first(files, ["bytes"], ["date"], count=2).groupBy("date")
+    fragmented = smallest.agg(F.expr(f"count(*) = 2 AND 2 * sum(bytes) < {target_bytes} AS small"))
+    wanted = F.expr(f"least(ceil(sum(bytes) / {target_bytes}), count(*) - 1) AS files")
+    days = files.groupBy("date").agg(wanted).join(fragmented.where("small"), "date", "left_semi")
+    return dict(days.selectExpr("string(date)", "files").collect())
+
+
 def partition_by_date(history: DataFrame, path: str) -> DataFrame:
     """Copy a history into a table with a partition per date, check it and return its manifest.
 
     After a stop, running again copies only the rows that are missing.
     """
-    table = HistoryTable(history.sparkSession, path, Layout.DAILY)
+    table = HistoryTable(history.sparkSession, path)
     expected = table.adopt(history)
     manifest = materialize(
         table.read()

@@ -1,6 +1,5 @@
 """The archive of raw payloads, from which any day can be replayed."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.naming import archive_date
 from skyledger.schemas import PAYLOAD_FILES
-from skyledger.sources.dated_table import DatedTable, Layout
-from skyledger.sources.files import Folder
-from skyledger.sources.tables import ANY_AGE, empty_table
-
-log = logging.getLogger(__name__)
+from skyledger.sources.dated_table import DatedTable
+from skyledger.sources.loose_files import LooseFiles
 
 
 def dated_files(files: DataFrame) -> DataFrame:
@@ -32,7 +28,7 @@ class Archive(DatedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{PAYLOAD_FILES}, archive_date date, writes bigint"
-        super().__init__(spark, path, schema, ["file_name"], "archive_date", Layout.DAILY)
+        super().__init__(spark, path, schema, ["file_name"], "archive_date")
 
     def store(self, files: DataFrame, *tie_break: str) -> None:
         """Write payload files over the entries of the same name; other entries stay.
@@ -62,36 +58,5 @@ class Archive(DatedTable):
         """
         entries = self.read([day.isoformat()] if day else None)
         pattern = f"*_{day:%Y%m%d}.json" if day else "*_*.json"
-        loose = read_whole_files(self.spark, self.path, pattern)
+        loose = LooseFiles(self.spark, self.path, pattern).read()
         return entries.drop("writes").unionByName(dated_files(loose))
-
-
-def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row per matching file in a folder: ``file_name, saved_at, body``.
-
-    Spark cannot list files whose names begin with ``_`` or ``.``, so these draw a warning.
-    """
-    files = Folder(spark, folder)
-    if hidden := files.names(f"[_.]{pattern}"):
-        log.warning("Not reading %d hidden files in %s, such as %s", len(hidden), folder, hidden[0])
-    if not files.has_match(pattern):
-        return empty_table(spark, PAYLOAD_FILES)
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return _as_payload_files(reader.text(folder, wholetext=True))
-
-
-def follow_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the JSON files that appear anywhere below a folder, one row each.
-
-    A path is read once, so a second fetch of the same city and day needs its own subfolder.
-    """
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.json", **ANY_AGE)
-    return _as_payload_files(reader.text(folder, wholetext=True))
-
-
-def _as_payload_files(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("saved_at"),
-        F.col("value").alias("body"),
-    )

@@ -1,47 +1,33 @@
-"""A folder of files partitioned by time, changed only in the partitions that a batch touches."""
+"""A folder of files partitioned by UTC date, read and changed only on the days a batch touches."""
 
+import json
 import secrets
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from enum import Enum
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from skyledger.functions.utc import utc_date
+from skyledger.functions.utc import EPOCH, utc_date
 from skyledger.session import cached
-from skyledger.sources.files import Folder, OwnFolder
+from skyledger.sources.files import Folder
+from skyledger.sources.partitions import Partitions
 from skyledger.sources.tables import empty_table
 
 # The number of rows a batch has on each UTC day, by ISO date.
 Days = Mapping[str, int]
 
-# A table whose days are smaller than this would be a heap of tiny files if laid out by day.
-ROWS_WORTH_A_FOLDER = 1_000_000
+PARTITION = "utc_date"
 
 _BROADCAST_ROWS = 100_000
 
 
-class Layout(Enum):
-    """The span of a partition; the value is the name of the partition column."""
-
-    DAILY = "utc_date"
-    MONTHLY = "utc_month"
-
-    def partition_of(self, date: Column) -> Column:
-        return date if self is Layout.DAILY else F.trunc(date, "month")
-
-    def folder_of(self, day: str) -> str:
-        return f"{self.value}={day if self is Layout.DAILY else day[:-2] + '01'}"
-
-
 class DatedTable:
-    """Rows that are unique on ``key`` and partitioned by the column ``dated_by``.
+    """Rows that are unique on ``key``, in one partition per date of the column ``dated_by``.
 
-    ``layout`` applies to a new table; without it the size of the first write decides. A table
-    takes one writer at a time. Every change can be repeated after a stop.
+    A table takes one writer at a time. Every change can be repeated after a stop.
     """
 
     file_format = "parquet"
@@ -54,16 +40,17 @@ class DatedTable:
         schema: str | StructType,
         key: Sequence[str],
         dated_by: str,
-        layout: Layout | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self._folder = Folder(spark, path)
-        self._new_layout = layout
         is_date = self.schema[dated_by].dataType == DateType()
-        self._date = F.col(dated_by) if is_date else utc_date(dated_by)
+        self.date = F.col(dated_by) if is_date else utc_date(dated_by)
+        self._folder = Folder(spark, path)
+        self._partitions = Partitions(spark, path, PARTITION)
+        if self._folder.has_match("utc_month=*"):
+            raise ValueError(f"{path} is laid out by month. Copy its rows into a new table.")
 
     def create(self) -> None:
         """Make the table if it is absent, check its schema, and finish an interrupted rewrite."""
@@ -72,41 +59,48 @@ class DatedTable:
             self._folder.write_note("_schema", declared)
         elif stored != declared:
             raise ValueError(f"{self.path} holds {stored}, not {declared}")
-        self._finish_rewrite()
-
-    def layout(self, days: Days | None = None) -> Layout:
-        """The table's layout or, while it is empty, the one it would take for these days."""
-        for name in self._partitions():
-            return Layout(name.partition("=")[0])
-        large = max((days or {}).values(), default=0) >= ROWS_WORTH_A_FOLDER
-        return self._new_layout or (Layout.DAILY if large else Layout.MONTHLY)
+        self._partitions.finish()
 
     def days_of(self, rows: DataFrame) -> Days:
         """Count rows per day. The calendar bounds the size of the answer."""
-        counts = rows.groupBy(self._date.alias("day")).count()
+        counts = rows.groupBy(self.date.alias("day")).count()
         return dict(counts.selectExpr("string(day)", "count").collect())
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or the whole partitions that hold the given days. Others are not listed."""
-        paths = self._paths(days)
+        """All rows, or those of the given days. The files of other days are not even listed."""
+        paths = self._partitions.paths(days)
         return self._reader().load(paths) if paths else empty_table(self.spark, self.schema)
 
+    def files(self) -> DataFrame:
+        """The ``date`` and ``bytes`` of every data file. None of them is opened."""
+        paths = self._partitions.paths()
+        if not paths:
+            return empty_table(self.spark, "date date, bytes bigint")
+        date = F.regexp_extract("path", f"{PARTITION}=([^/]+)/[^/]+$", 1).cast("date")
+        listed = self.spark.read.format("binaryFile").load(paths)
+        return listed.select(date.alias("date"), F.col("length").alias("bytes"))
+
     def read_around(self, rows: DataFrame, days: Days, on: Sequence[str]) -> DataFrame:
-        """At least the stored rows that share a partition and the columns ``on`` with a given row.
+        """At least the stored rows that share a day and the columns ``on`` with a given row.
 
-        A few late rows can touch most partitions of a table. For the partitions where the batch
-        has fewest rows, a bounded number in all, these are broadcast to sift the stored ones
-        during the scan, so that what is shuffled follows the batch and not the table.
+        A few late rows can touch most days of a table. For the days on which the batch has fewest
+        rows, a bounded number in all, these are broadcast to sift the stored ones during the scan,
+        so that what is shuffled follows the batch and not the table.
         """
-        thin = self._thinnest_days(days)
-        stragglers = rows.where(self._date.cast("string").isin(list(thin))).select(*on)
+        thin = _thinnest_days(days)
+        stragglers = rows.where(self.on_days(thin)).select(*on)
         sifted = self.read(thin).join(F.broadcast(stragglers), list(on), "left_semi")
         return self.read(days.keys() - thin).unionByName(sifted)
 
+    def on_days(self, days: Iterable[str]) -> Column:
+        """Whether a row belongs to one of the days."""
+        numbers = [(date.fromisoformat(day) - EPOCH.date()).days for day in days]
+        return F.unix_date(self.date).isin(numbers)
+
     def unseen(self, rows: DataFrame, days: Days, key: Sequence[str] | None = None) -> DataFrame:
         """The rows whose key is not stored."""
         key = list(key or self.key)
-        if not self._paths(days):
+        if not self._partitions.paths(days):
             return rows
         stored = self.read_around(rows, days, key).select(key)
         return rows.join(stored.hint("merge"), key, "left_anti")
@@ -115,8 +109,8 @@ class DatedTable:
         """Append the rows whose key is not stored, and return the days of all rows offered."""
         self.create()
         with cached(rows):
-            days = self.days_of(rows)
-            self._append(self._arrange(self.unseen(rows, days), self.layout(days)), days)
+            if days := self.days_of(rows):
+                self._append(self._arrange(self.unseen(rows, days)))
         return days
 
     def merge(self, rows: DataFrame) -> None:
@@ -128,83 +122,70 @@ class DatedTable:
             self.rewrite(others.unionByName(rows.select(self.schema.names)), days)
 
     def rewrite(self, rows: DataFrame, days: Days) -> None:
-        """Replace the partitions of the given days with rows that may derive from them."""
-        self._rewrite(self._arrange(rows, self.layout(days)), days)
+        """Replace the given days with rows that may derive from them. A day may end up empty."""
+        if days:
+            self._rewrite(self._arrange(rows), days)
 
-    def overwrite(self, rows: DataFrame, layout: Layout) -> None:
-        """Replace the partitions that the rows fall in, with no copy kept in case of a stop.
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the days that the rows fall on, with no copy kept in case of a stop.
 
-        Meant for results derived from whole partitions of another table, whose layout they share.
+        Meant for results that a repeated batch derives again from whole days of another table.
         """
         self.create()
-        self._writer(self._arrange(rows, layout), "overwrite").save(self.path)
-
-    def _thinnest_days(self, days: Days) -> set[str]:
-        """The days of the least touched partitions, up to ``_BROADCAST_ROWS`` rows together."""
-        layout, sizes = self.layout(), Counter()
-        for day, count in days.items():
-            sizes[layout.folder_of(day)] += count
-        rising = sorted(sizes, key=sizes.get)
-        totals = dict(zip(rising, accumulate(map(sizes.get, rising))))
-        return {day for day in days if totals[layout.folder_of(day)] <= _BROADCAST_ROWS}
-
-    def _arrange(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        """Cut rows into even ranges of keys, so that a crowded partition is shared among tasks."""
-        placed = rows.withColumn(layout.value, layout.partition_of(self._date))
-        order = [layout.value, *self.key]
-        return placed.repartitionByRange(*order).sortWithinPartitions(*order)
-
-    def _append(self, arranged: DataFrame, days: Days) -> None:
-        if days:
-            self._writer(arranged, "append").save(self.path)
-
-    def _rewrite(self, arranged: DataFrame, days: Days) -> None:
-        """Spark drops a partition before it moves the new one in, so a full copy is kept first."""
-        if not self._paths(days):
-            self._append(arranged, days)
-            return
-        staged = OwnFolder(self.spark, f"{self.path}/_staged", "rewrite")
-        self._writer(arranged, "append").save(staged.path)
-        self._folder.write_note("_pending", staged.name)
-        self._finish_rewrite()
-        staged.remove()
-
-    def _finish_rewrite(self) -> None:
-        if staged := self._pending():
-            self._writer(self._reader().load(staged.path), "overwrite").save(self.path)
-            self._folder.write_note("_pending", "")
-
-    def _pending(self) -> Folder | None:
-        name = self._folder.read_note("_pending")
-        return Folder(self.spark, f"{self.path}/_staged/{name}") if name else None
-
-    def _partitions(self) -> dict[str, str]:
-        """Paths by partition. Until a rewrite is finished, its staged copy is what counts."""
-        return {
-            name: f"{folder.path}/{name}"
-            for folder in filter(None, (self._folder, self._pending()))
-            for name in folder.names("utc_*=*")
-        }
-
-    def _paths(self, days: Iterable[str] | None) -> list[str]:
-        partitions = self._partitions()
-        if days is None:
-            return sorted(partitions.values())
-        wanted = {layout.folder_of(day) for day in days for layout in Layout}
-        return sorted(path for name, path in partitions.items() if name in wanted)
+        self._writer(self._arrange(rows), "overwrite").save(self.path)
+
+    def repack(self, files_by_day: Mapping[str, int]) -> None:
+        """Rewrite days as the given numbers of even files, once their row counts are checked."""
+        self.create()
+        rows = self.read(files_by_day)
+        expected = self.days_of(rows)
+        starts = accumulate(files_by_day.values(), initial=0)
+        slots = {day: [start, files] for (day, files), start in zip(files_by_day.items(), starts)}
+        slot = F.from_json(F.lit(json.dumps(slots)), "map<string, array<int>>")[
+            self.date.cast("string")
+        ]
+        # A task writes one file for each day it is given, so days can share a few tasks.
+        tasks = max(self.spark.sparkContext.defaultParallelism, *files_by_day.values())
+        task = (slot[0] + F.pmod(F.hash(*self.key), slot[1])) % tasks
+        placed = rows.withColumn(PARTITION, self.date).repartitionById(tasks, task)
+
+        def write(path: str) -> None:
+            self._writer(placed.sortWithinPartitions(PARTITION, *self.key), "append").save(path)
+            if self.days_of(self._reader().load(path)) != expected:
+                raise RuntimeError(f"The new files of {self.path} do not hold all of its rows.")
+
+        self._partitions.publish(write, files_by_day)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring each day's rows together. Adaptive execution shares a crowded day among tasks."""
+        placed = rows.withColumn(PARTITION, self.date).hint("rebalance", PARTITION)
+        return placed.sortWithinPartitions(PARTITION, *self.key)
+
+    def _append(self, arranged: DataFrame) -> None:
+        self._writer(arranged, "append").save(self.path)
+
+    def _rewrite(self, arranged: DataFrame, days: Iterable[str]) -> None:
+        """Replace the given days. Rows of other days are added to what is stored."""
+        self._partitions.publish(self._writer(arranged, "append").save, days)
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format(self.file_format)
         return reader.options(**self.file_options).schema(self.schema)
 
     def _writer(self, arranged: DataFrame, mode: str) -> DataFrameWriter:
-        partition = next(layout.value for layout in Layout if layout.value in arranged.columns)
         return (
-            arranged.select(*self.schema.names, partition)
+            arranged.select(*self.schema.names, PARTITION)
             .write.format(self.file_format)
             .options(partitionOverwriteMode="dynamic", **self.file_options)
             # With a shared attempt id, a commit also publishes what a killed job's tasks left.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-            .partitionBy(partition)
+            .partitionBy(PARTITION)
             .mode(mode)
         )
+
+
+def _thinnest_days(days: Days) -> set[str]:
+    """The least touched days, up to ``_BROADCAST_ROWS`` rows together."""
+    rising = sorted(days, key=days.get)
+    totals = accumulate(days[day] for day in rising)
+    return {day for day, total in zip(rising, totals) if total <= _BROADCAST_ROWS}

@@ -7,32 +7,41 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that may not exist yet. Meant for listings and small notes, never for data."""
+    """A folder that may not exist yet. Meant for listings, renames and small files."""
 
     def __init__(self, spark: SparkSession, path: str):
         if set(path) & set("*?[]{}"):
             raise ValueError(f"Spark would read {path} as a glob; choose a plain name.")
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._root)
+    def exists(self, name: str = ".") -> bool:
+        return self._fs.exists(self._entry(name))
+
+    def make(self) -> None:
+        self._fs.mkdirs(self._root)
 
     def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        """The paths, relative to this folder, of the entries that match a glob."""
+        depth = pattern.count("/") + 1
+        paths = self._hadoop.FileUtil.stat2Paths(self._fs.globStatus(self._entry(pattern))) or []
+        return ["/".join(path.toString().split("/")[-depth:]) for path in paths]
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob, by name."""
+        return {status.getPath().getName(): status.getLen() for status in self._matches(pattern)}
 
     def has_match(self, pattern: str) -> bool:
         return len(self._matches(pattern)) > 0
 
     def read_note(self, name: str) -> str:
         """The text of a note; empty if it is absent or its writer stopped halfway."""
-        note = self._hadoop_path(self._root, name)
-        if not self._fs.exists(note):
+        if not self.exists(name):
             return ""
-        stream = self._fs.open(note)
+        stream = self._fs.open(self._entry(name))
         try:
             text = bytes(stream.readAllBytes()).decode()
         finally:
@@ -41,14 +50,29 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Store one line of text, creating the folder if need be."""
-        stream = self._fs.create(self._hadoop_path(self._root, name), True)
+        stream = self._fs.create(self._entry(name), True)
         try:
             stream.write(f"{text}\n".encode())
         finally:
             stream.close()
 
+    def move(self, name: str, target: "Folder", new_name: str | None = None) -> None:
+        """Move an entry to a name that is free, in a folder that exists."""
+        if not self._fs.rename(self._entry(name), target._entry(new_name or name)):
+            raise OSError(f"Could not move {name} from {self.path} to {target.path}")
+
+    def copy(self, name: str, target: "Folder", new_name: str) -> None:
+        """Copy a file with its modification time. The copy appears whole or not at all."""
+        source, partial = self._entry(name), target._entry("_copying")
+        self._hadoop.FileUtil.copy(self._fs, source, target._fs, partial, False, self._fs.getConf())
+        target._fs.setTimes(partial, self._fs.getFileStatus(source).getModificationTime(), -1)
+        target.move("_copying", target, new_name)
+
+    def _entry(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
     def _matches(self, pattern: str) -> Sequence:
-        return self._fs.globStatus(self._hadoop_path(self._root, pattern)) or []
+        return self._fs.globStatus(self._entry(pattern)) or []
 
 
 class OwnFolder(Folder):
@@ -57,10 +81,11 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
-        self._fs.mkdirs(self._root)
+        self.make()
 
     def remove(self) -> None:
         self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._root)

@@ -1,16 +1,18 @@
 """The history table: every reading ever loaded, one per city and instant."""
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from contextlib import nullcontext
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schemas import HISTORY, KEY, MEASURES
 from skyledger.session import cached
-from skyledger.sources.dated_table import DatedTable, Days, Layout
+from skyledger.sources.dated_table import DatedTable, Days
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +26,6 @@ class Load:
     days: Days
     inserted: int = 0
     replaced: int = 0
-    tallies: Mapping[str, int] = field(default_factory=dict)
 
     def is_inserted(self) -> Column:
         """Picks out the inserted rows, until the next load."""
@@ -39,8 +40,8 @@ class Load:
 class HistoryTable(DatedTable):
     """Clean readings, each with a unique ``id`` and the time it was stored."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
-        super().__init__(spark, path, HISTORY, KEY, "timestamp", layout)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, HISTORY, KEY, "timestamp")
 
     def adopt(self, history: DataFrame) -> int:
         """Copy another history's rows unchanged, skipping those already copied.
@@ -48,37 +49,44 @@ class HistoryTable(DatedTable):
         Returns the number of rows in the source.
         """
         self.create()
-        days = self.days_of(history)
-        self._folder.write_note("_last_id", "")
-        missing = self.unseen(history, days, ["id"])
-        self._append(self._arrange(missing, self.layout(days)), days)
+        per_day = history.groupBy(self.date.alias("day")).agg(F.count("*"), F.max("id"))
+        per_day = per_day.withColumn("day", F.col("day").cast("string")).collect()
+        days = {day: count for day, count, _ in per_day}
+        last_id = max([self.last_id(), *(highest for *_, highest in per_day)])
+        self._folder.write_note("_last_id", str(last_id))
+        if days:
+            self._append(self._arrange(self.unseen(history, days, ["id"])))
         return sum(days.values())
 
     def load(
         self,
         batch: DataFrame,
         loaded_at: datetime | None = None,
-        tallies: Mapping[str, Column] | None = None,
+        inspect: Callable[[DataFrame], None] | None = None,
     ) -> Load:
         """Insert the readings of a clean batch that are not stored yet, however old they are.
 
-        Stored rows win, so overlapping batches are harmless and a rerun completes a stopped
-        load. The key holds for any batch: a row without one is ignored, and of rows that share one
-        an arbitrary one is stored. ``tallies`` names conditions on the batch for which inserted
-        rows are counted.
+        Stored rows win, so overlapping batches are harmless and a rerun completes a stopped load.
+        The key holds for any batch: a row without one is ignored, and of rows that share one an
+        arbitrary one is stored. ``inspect`` is shown the rows to insert, which are cached for it.
         """
         self.create()
         loaded_at = loaded_at or datetime.now(UTC)
         with cached(batch):
             keyed = batch.dropna(subset=KEY)
             days = self.days_of(keyed)
-            fresh = self.unseen(keyed, days).dropDuplicates(KEY).withColumns(_as_stored(loaded_at))
-            return self._store(fresh, days, loaded_at, self._append, tallies or {})
+            fresh = self.unseen(keyed, days).dropDuplicates(KEY)
+            with cached(fresh) if inspect else nullcontext():
+                if inspect:
+                    inspect(fresh)
+                rows = fresh.withColumns(_as_stored(loaded_at))
+                return self._store(rows, days, loaded_at, self._append)
 
     def upsert(self, batch: DataFrame, loaded_at: datetime | None = None) -> Load:
         """Insert unseen readings, and replace those stored before the batch row's ``fetched_at``.
 
-        A replaced row keeps its id and takes every measure from the batch, nulls included.
+        A replaced row keeps its id and takes every measure from the batch, nulls included. Only
+        days with such a row are rewritten; the others keep their files.
         """
         self.create()
         loaded_at = loaded_at or datetime.now(UTC)
@@ -95,21 +103,19 @@ class HistoryTable(DatedTable):
                 .withColumn("winner", F.expr("if(id IS NULL OR replaced, offered, stored)"))
                 .select("id", *KEY, "winner.*", "replaced")
             )
-            return self._store(merged, days, loaded_at, self._rewrite, {})
+            with cached(merged):
+                changed = self.days_of(merged.where("replaced"))
+                rows = merged.where(F.col("id").isNull() | self.on_days(changed))
+                return self._store(rows, days, loaded_at, partial(self._rewrite, days=changed))
 
     def last_id(self) -> int:
-        """The highest id in use. The table is scanned only if the last write left no note."""
+        """The highest id given out. The table is scanned only if the last write left no note."""
         if noted := self._folder.read_note("_last_id"):
             return int(noted)
-        return (self.read().agg(F.max("id")).first()[0] or 0) if self._partitions() else 0
+        return (self.read().agg(F.max("id")).first()[0] or 0) if self._partitions.paths() else 0
 
     def _store(
-        self,
-        rows: DataFrame,
-        days: Days,
-        loaded_at: datetime,
-        write: Callable[[DataFrame, Days], None],
-        tallies: Mapping[str, Column],
+        self, rows: DataFrame, days: Days, loaded_at: datetime, write: Callable[[DataFrame], None]
     ) -> Load:
         """Give ids to the rows that lack one, write them, and count them on the way.
 
@@ -121,21 +127,19 @@ class HistoryTable(DatedTable):
             return Load(loaded_at, previous_id, days)
         observation = Observation()
         new_id = F.monotonically_increasing_id() + (previous_id + 1)
-        arranged = self._arrange(rows, self.layout(days))
-        counted = arranged.withColumn("id", F.coalesce("id", new_id)).observe(
+        numbered = self._arrange(rows).withColumn("id", F.coalesce("id", new_id))
+        counted = numbered.observe(
             observation,
             F.greatest(F.max("id"), F.lit(previous_id)).alias("last_id"),
             F.count_if(F.col("id") > previous_id).alias("inserted"),
             F.count_if("replaced").alias("replaced"),
-            *(F.count_if(condition).alias(f"tally {name}") for name, condition in tallies.items()),
         )
         self._folder.write_note("_last_id", "")
-        write(counted, days)
+        write(counted)
         counts = observation.get
         self._folder.write_note("_last_id", str(counts["last_id"]))
         log.info("Inserted %d readings and replaced %d", counts["inserted"], counts["replaced"])
-        tallied = {name: counts[f"tally {name}"] for name in tallies}
-        return Load(loaded_at, previous_id, days, counts["inserted"], counts["replaced"], tallied)
+        return Load(loaded_at, previous_id, days, counts["inserted"], counts["replaced"])
 
 
 def _as_stored(loaded_at: datetime) -> dict[str, Column]:

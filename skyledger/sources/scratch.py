@@ -57,6 +57,11 @@ class Steps:
         self._tables.append((table, folder))
         return table
 
+    def retain(self, table: DataFrame) -> DataFrame:
+        """Let one table outlive the block, as its result."""
+        self._tables = [entry for entry in self._tables if entry[0] is not table]
+        return table
+
     def release(self, *tables: DataFrame) -> None:
         """Remove superseded tables at once. Those that ``keep`` did not write are left alone."""
         done = {id(table) for table in tables}

@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import INPUT_TABLES, LOCATIONS
 from skyledger.session import spread
 from skyledger.settings import DEFAULT_LOCATIONS
 
-# By default a file stream passes over files a week older than the newest one it has seen.
-ANY_AGE = {"maxFileAge": "36500d"}
-
-_BYTES_PER_BATCH = 256 * 2**30
+BYTES_PER_BATCH = 64 * 2**30
 
 # Columns that share out each table of unparsed text evenly and keep repeated rows together.
 _SPREAD_BY = {
@@ -32,12 +30,16 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return spread(read_table(spark, data_dir, name), *_SPREAD_BY[name])
 
 
+def file_stream(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader of files in order of their modification time, a bounded amount per batch."""
+    # By default a file stream passes over files a week older than the newest one it has seen.
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=bytes_per_batch)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table where it lies, a bounded amount per batch, in no particular order."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**ANY_AGE)
+    """Follow a table where it lies, with its rows in no particular order."""
     # The file source takes a single file only through a glob, hence the braces.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
-    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(pattern)
+    return file_stream(spark).schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def default_locations(spark: SparkSession) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,5 +81,21 @@ def bag(result: DataFrame, *columns: str) -> Counter:
     return Counter(rows(result, *columns))
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Once the block has ended, the list holds the plan of every query that ran in it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(0, store.executionsCount() - 50), 50)
+        return [latest.apply(index) for index in range(latest.size())]
+
+    plans, earlier = [], {execution.executionId() for execution in executions()}
+    yield plans
+    newest = max(earlier, default=-1)
+    plans += [one.physicalPlanDescription() for one in executions() if one.executionId() > newest]
+
+
 def _values(values: list) -> list:
     return [value.astimezone(UTC) if isinstance(value, datetime) else value for value in values]

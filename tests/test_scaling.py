@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import skew
+from skyledger.operators.revisions import reading_versions
 from skyledger.queries import analyses, climate, intake, quality
 from skyledger.session import cached, spread
-from skyledger.sources.scratch import materialize, shared_folder
+from skyledger.sources.scratch import Steps, materialize, shared_folder
+from skyledger.sources.tables import read_table
 from tests.builders import bag, rows
 
 
@@ -52,6 +54,17 @@ def test_ranking_ordinary_cities_takes_one_shuffle(plan_of):
     assert plan_of(analyses.hourly_temp_rank).count("Exchange") == 1
 
 
+def test_versions_of_ordinary_readings_take_one_shuffle_however_large_their_city(plan_of):
+    def versions(spark, data_dir):
+        return reading_versions(read_table(spark, data_dir, "raw_readings"), group_limit=400)
+
+    assert plan_of(versions).count("Exchange") == 1
+
+
+def test_daily_conditions_take_one_scan(plan_of):
+    assert plan_of(climate.daily_conditions).count("FileScan") == 1
+
+
 def test_cleaning_parses_once_and_drops_repeats_before_the_shuffle(plan_of):
     plan = plan_of(intake.clean_readings)
     assert plan.count("RLIKE(time#") == 1
@@ -104,6 +117,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(Path(file.removeprefix("file:")).is_relative_to(folder) for file in files)
 
 
+def test_only_retained_steps_outlive_their_block(spark):
+    with Steps() as steps:
+        first = steps.keep(spark.range(5))
+        result = steps.retain(steps.keep(first.where("id > 2")))
+    assert not any(Path(file.removeprefix("file:")).exists() for file in first.inputFiles())
+    assert result.count() == 2
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -8,23 +8,25 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import clean_feed, latest_readings
-from skyledger.plans.maintenance import DailySummaryTable, partition_by_date, reflag
+from skyledger.plans.maintenance import DailySummaryTable, compact, partition_by_date, reflag
 from skyledger.queries import common
 from skyledger.queries.loads import load_new_readings
 from skyledger.schemas import KEY, READING_COLUMNS
 from skyledger.settings import Bounds
-from skyledger.sources.dated_table import ROWS_WORTH_A_FOLDER, DatedTable, Layout
+from skyledger.sources import dated_table
+from skyledger.sources.dated_table import DatedTable
+from skyledger.sources.files import Folder
 from skyledger.sources.history import HistoryTable
-from tests.builders import at, bag, batch, feed, history, rows
+from tests.builders import at, bag, batch, executed_plans, feed, history, rows
 
 
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 
 
-@pytest.fixture(params=list(Layout))
-def table(request, spark, workspace) -> HistoryTable:
-    return HistoryTable(spark, workspace.history, request.param)
+@pytest.fixture
+def table(spark, workspace) -> HistoryTable:
+    return HistoryTable(spark, workspace.history)
 
 
 def data_files(path: str) -> set[Path]:
@@ -65,8 +67,8 @@ def test_a_rerun_completes_a_load_that_stopped_halfway(spark, table, monkeypatch
     readings = batch(spark, [("A", hour, 1.0) for hour in range(0, 96, 12)])
     append = table._append
 
-    def append_half(arranged, days):
-        append(arranged.where(F.col("timestamp") < at(48)), days)
+    def append_half(arranged):
+        append(arranged.where(F.col("timestamp") < at(48)))
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -79,7 +81,7 @@ def test_a_rerun_completes_a_load_that_stopped_halfway(spark, table, monkeypatch
 def test_a_rerun_does_not_publish_the_finished_tasks_of_a_killed_job(spark, table):
     readings = batch(spark, [("A", 0, 1.0)])
     left_behind = f"{table.path}/_temporary/0/task_202402010000_0001_m_000000"
-    HistoryTable(spark, left_behind, table.layout()).load(readings)
+    HistoryTable(spark, left_behind).load(readings)
     assert table.load(readings).inserted == 1
     assert temperatures(table) == {at(0): 1.0}
 
@@ -90,8 +92,8 @@ def test_retried_write_tasks_neither_repeat_ids_nor_count_twice(spark, table, mo
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost on purpose")
 
-    def flaky_append(arranged, days):
-        append(arranged.mapInArrow(die_at_the_end_of_the_first_attempt, arranged.schema), days)
+    def flaky_append(arranged):
+        append(arranged.mapInArrow(die_at_the_end_of_the_first_attempt, arranged.schema))
 
     append = table._append
     monkeypatch.setattr(table, "_append", flaky_append)
@@ -100,7 +102,7 @@ def test_retried_write_tasks_neither_repeat_ids_nor_count_twice(spark, table, mo
 
 
 def test_a_load_reads_only_the_partitions_of_its_batch(spark, table):
-    table.adopt(history(spark, [("A", hour, 1.0) for hour in (0, 1000, 2000)]))
+    table.adopt(history(spark, [("A", hour, 1.0) for hour in (0, 24, 2000)]))
     readings = batch(spark, [("A", 1, 1.0)])
     assert len(table.unseen(readings, table.days_of(readings)).inputFiles()) == 1
 
@@ -110,16 +112,52 @@ def test_thin_and_busy_partitions_give_the_same_unseen_rows(spark, table, monkey
     table.adopt(history(spark, [("A", hour, 1.0) for hour in (-9000, -8999, 0, 1)]))
     readings = batch(spark, [("A", hour, 2.0) for hour in (-8999, -8998, 1, 2, 3)])
     days = table.days_of(readings)
-    assert table._thinnest_days(days) == {f"{at(-8999):%Y-%m-%d}"}
+    assert dated_table._thinnest_days(days) == {f"{at(-8999):%Y-%m-%d}"}
     unseen = sorted(rows(table.unseen(readings, days), "timestamp"))
     assert unseen == [(at(h),) for h in (-8998, 2, 3)]
 
 
-def test_the_size_of_the_first_write_decides_the_layout(spark, workspace):
-    table, large = HistoryTable(spark, workspace.history), {"2024-02-01": ROWS_WORTH_A_FOLDER}
-    assert table.layout(large) is Layout.DAILY
-    table.load(batch(spark, [("A", 0, 1.0)]))
-    assert table.layout(large) is Layout.MONTHLY
+def test_an_upsert_rewrites_only_the_day_that_changed(spark, table):
+    table.adopt(history(spark, [("A", hour, 1.0) for hour in (0, 24, 48, 72)]))
+    first, *others = sorted(data_files(table.path))
+    replaced, stale, inserted = (1, "A", 0, 2.0, 5, 3), (2, "A", 24, 2.0, 5, 0), (3, "A", 49, 2.0)
+    with executed_plans(spark) as plans:
+        table.upsert(latest_readings(feed(spark, [replaced, stale, inserted])))
+    assert sum("InsertIntoHadoopFsRelation" in plan for plan in plans) == 1
+    assert not first.exists() and all(file.exists() for file in others)
+    assert len(data_files(table.path)) == len(temperatures(table)) == 5
+    assert not list(Path(table.path, "_staged").iterdir())
+
+
+def test_a_load_joins_and_writes_once(spark, table):
+    table.adopt(history(spark, [("A", 0, 1.0)]))
+    with executed_plans(spark) as plans:
+        table.load(batch(spark, [("A", 0, 2.0), ("A", 1, 2.0)]))
+    (joining,) = (plan for plan in plans if "LeftAnti" in plan)
+    assert "InsertIntoHadoopFsRelation" in joining and "rangepartitioning" not in joining
+    assert not any("Scan parquet" in plan for plan in plans if plan is not joining)
+
+
+def test_a_writer_removes_only_the_files_that_it_published_itself(spark, table):
+    table.adopt(history(spark, [("A", 0, 1.0)]))
+    (earlier,) = data_files(table.path)
+    for high in (0, 60, 0):
+        reflag(table, Bounds(high=high))
+    assert [file.name for file in Path(table.path).glob("_*/**/*.parquet")] == [earlier.name]
+
+
+def test_compaction_merges_only_fragmented_days(spark, table):
+    for hour in (0, 1, 2, 24):
+        table.load(batch(spark, [(f"city {number}", hour, 1.0) for number in range(50)]))
+    before, whole_day = bag(table.read()), max(data_files(table.path))
+    two_files = 2 * whole_day.stat().st_size
+    assert sorted(rows(compact(table, two_files).drop("date"))) == [(1, 1), (3, 3)]
+    assert sorted(rows(compact(table), "files_before", "files_after")) == [(1, 1), (3, 1)]
+    files = data_files(table.path)
+    compact(table)
+    assert (bag(table.read()), data_files(table.path)) == (before, files) and whole_day in files
+    table.repack({"2024-02-01": 4})
+    assert (bag(table.read()), len(data_files(table.path))) == (before, 5)
 
 
 def test_a_table_refuses_another_schema(spark, workspace):
@@ -142,24 +180,26 @@ def test_upsert_replaces_only_what_was_stored_before_the_fetch(spark, table):
     assert (again.inserted, again.replaced, bag(table.read())) == (0, 0, before)
 
 
-def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, table, monkeypatch):
-    table.adopt(history(spark, [("A", 0, 1.0), ("A", 1, 1.0)]))
-    latest = latest_readings(feed(spark, [(1, "A", 0, 2.0, 5, 3), (2, "A", 2, 2.0)]))
+@pytest.mark.parametrize("moves", range(3))
+def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, table, monkeypatch, moves):
+    table.adopt(history(spark, [("A", 0, 1.0), ("A", 1, 1.0), ("A", 24, 1.0)]))
+    records = [(1, "A", 0, 2.0, 5, 3), (2, "A", 2, 2.0), (3, "A", 25, 2.0)]
+    latest, move, allowed = latest_readings(feed(spark, records)), Folder.move, [True] * moves
 
-    def lose_old_partitions():
-        if table._pending():
-            for file in data_files(table.path):
-                file.unlink()
+    def move_or_stop(*arguments):
+        if not allowed:
             raise Stopped
+        allowed.pop()
+        move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(table, "_finish_rewrite", lose_old_partitions)
+        patch.setattr(Folder, "move", move_or_stop)
         table.upsert(latest)
-    merged = {at(0): 2.0, at(1): 1.0, at(2): 2.0}
+    merged = {at(0): 2.0, at(1): 1.0, at(2): 2.0, at(24): 1.0, at(25): 2.0}
     assert temperatures(table) == merged
     table.upsert(latest)
     assert temperatures(table) == merged
-    assert spark.read.parquet(table.path).count() == 3
+    assert spark.read.parquet(table.path).count() == 5
 
 
 def test_a_path_that_reads_as_a_glob_is_refused(spark, tmp_path):
