@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from skyledger.functions.utc import to_micros
 from skyledger.operators.fetching import build_requests, request_counts, settle_requests
 from skyledger.plans.reports import RunCounts, counts_by_run
 from skyledger.session import concurrently
-from skyledger.settings import Settings, Workspace
+from skyledger.settings import MAX_RUNS, Settings, Workspace
 from skyledger.sources.archive import Archive
 from skyledger.sources.quarantine import set_aside
 from skyledger.sources.scratch import materialize
@@ -32,9 +33,11 @@ def fetch(
 
     The result is lazy. Materialize it before using it twice, or a live service is asked twice.
     """
-    micros = ", ".join(f"{to_micros(run_at)}L" for run_at in run_times)
-    runs = f"explode(transform(cast(array({micros}) AS array<bigint>), t -> timestamp_micros(t)))"
-    requests = build_requests(locations, settings.request).withColumn("run_at", F.expr(runs))
+    if len(run_times) > MAX_RUNS:
+        raise ValueError(f"One job takes at most {MAX_RUNS} runs.")
+    starts = pa.array(map(to_micros, run_times), pa.timestamp("us", "UTC"))
+    runs = locations.sparkSession.createDataFrame(pa.table({"run_at": starts}))
+    requests = build_requests(locations, settings.request).crossJoin(F.broadcast(runs))
     return settle_requests(requests, service.answers(requests, settings.retry), settings.retry)
 
 

@@ -1,6 +1,6 @@
 """What the jobs tell their callers."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -74,16 +74,8 @@ class ExportReport:
         return "ok" if self.error is None else "failed"
 
 
-@dataclass(frozen=True)
-class JobReport:
-    """Everything one call of the whole job did."""
-
-    runs: list[RunReport]
-    exports: list[ExportReport]
-
-
 def report_table(
-    spark: SparkSession, reports: Sequence[RunReport | ExportReport], columns: str
+    spark: SparkSession, reports: Collection[RunReport | ExportReport], columns: str
 ) -> DataFrame:
     """Reports as rows, with ``RUN_COLUMNS`` or ``EXPORT_COLUMNS``."""
     if not reports:
@@ -94,7 +86,7 @@ def report_table(
 
 
 def counts_by_run(rows: DataFrame, aggregates: list[Column]) -> RunCounts:
-    """Aggregate rows per ``run_at`` and collect the result, a single row for each run."""
+    """Aggregate rows per ``run_at`` and collect the result: a row for each of a job's runs."""
     counts = rows.groupBy(F.unix_micros("run_at")).agg(*aggregates)
     names = counts.columns[1:]
     return {from_micros(micros): dict(zip(names, values)) for micros, *values in counts.collect()}

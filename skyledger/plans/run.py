@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.utc import from_micros, to_micros
 from skyledger.operators.analyses import Analysis
 from skyledger.operators.cleaning import keep_first
-from skyledger.plans.analyse import export_analyses
+from skyledger.plans.analyse import Results, export_analyses
 from skyledger.plans.extract import extract
-from skyledger.plans.reports import JobReport, RunCounts, RunReport, combine_counts
+from skyledger.plans.reports import RunCounts, RunReport, combine_counts, counts_by_run
 from skyledger.plans.transform import FILE_ORDER, CleanBatch, transformed
 from skyledger.session import spread
 from skyledger.settings import Settings, Workspace
@@ -24,6 +25,14 @@ from skyledger.sources.tables import default_locations
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class JobReport:
+    """Everything one call of the whole job did."""
+
+    runs: list[RunReport]
+    exports: Results
+
+
 class RunAborted(RuntimeError):
     """No run had a payload with a clean row. The history and the exports are untouched."""
 
@@ -79,7 +88,7 @@ def run_job(
     if not any(run.kept for run in runs):
         raise RunAborted(runs)
     if not analyse:
-        return JobReport(runs, [])
+        return JobReport(runs, Results(spark, workspace.exports))
     return JobReport(runs, export_analyses(history.read(), workspace.exports, settings, analyses))
 
 
@@ -89,6 +98,6 @@ def _load_runs(batch: CleanBatch, history: HistoryTable) -> RunCounts:
     if not runs:
         return {}
     readings = keep_first(batch.readings, ["run_at"]) if len(runs) > 1 else batch.readings
-    tallies = {str(run_at): F.col("run_at") == run_at for run_at in runs}
-    inserted = history.load(readings, tallies=tallies).tallies
-    return {run_at: {"inserted": inserted[str(run_at)]} for run_at in runs}
+    inserted, counted = {}, [F.count("*").alias("inserted")]
+    history.load(readings, inspect=lambda fresh: inserted.update(counts_by_run(fresh, counted)))
+    return inserted

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.analyses import standard_analyses
 from skyledger.schemas import HISTORY
 from skyledger.settings import Workspace
-from skyledger.sources.exports import read_export
 from skyledger.sources.history import HistoryTable
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.service import RecordedService
@@ -53,11 +52,3 @@ def workspace_with_history(spark: SparkSession, data_dir: str) -> tuple[Workspac
 def no_result(spark: SparkSession, analysis: str) -> DataFrame:
     """The columns of a standard analysis, without rows."""
     return standard_analyses()[analysis](empty_table(spark, HISTORY))
-
-
-def exported(
-    spark: SparkSession, workspace: Workspace, analysis: str, file_format: str = "parquet"
-) -> DataFrame:
-    """The export of a standard analysis, read back."""
-    schema = no_result(spark, analysis).schema
-    return read_export(spark, workspace.exports, analysis, file_format, schema)

@@ -26,6 +26,9 @@ MEASURE_COLUMNS = {
 WIDE_RANGE_C = 10.0
 REFRESH_INTERVAL = "6 hours"
 
+# One job catches up on this many runs at most, which at four a day are those of 68 years.
+MAX_RUNS = 100_000
+
 
 @dataclass(frozen=True)
 class RequestSettings:

@@ -1,5 +1,6 @@
 """Results as CSV, JSON or Parquet datasets that read back without loss."""
 
+import json
 import re
 import uuid
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType, TimestampType
 
 from skyledger.functions.utc import utc_text
+from skyledger.sources.files import Folder
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -42,13 +44,22 @@ def write_export(rows: DataFrame, root: str, name: str, file_format: str) -> Non
     else:
         writer = rows.write.format("parquet").option("compression", "snappy")
     writer.mode("overwrite").save(path)
+    Folder(rows.sparkSession, path).write_note("_schema", rows.schema.json())
 
 
 def read_export(
-    spark: SparkSession, root: str, name: str, file_format: str, schema: str | StructType
+    spark: SparkSession,
+    root: str,
+    name: str,
+    file_format: str,
+    schema: str | StructType | None = None,
 ) -> DataFrame:
-    """Read an export back with a declared schema."""
+    """Read an export back, by default with the column types that it was written with."""
     path = export_path(root, name, file_format)
+    if schema is None:
+        if not (noted := Folder(spark, path).read_note("_schema")):
+            raise FileNotFoundError(f"There is no complete export in {path}")
+        schema = StructType.fromJson(json.loads(noted))
     if file_format == "csv":
         return read_csv(spark, path, schema)
     return spark.read.format(file_format).schema(schema).load(path)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyledger.functions.utc import from_micros
-from skyledger.settings import DEFAULT_ENDPOINT, RetryPolicy
+from skyledger.settings import DEFAULT_ENDPOINT, MAX_RUNS, RetryPolicy
 
 ANSWERS = "run_at timestamp, location_id bigint, attempt int, http_status int, body string"
 
@@ -39,9 +39,15 @@ class RecordedService:
     def answers(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         return self.responses.select("run_at", "location_id", "attempt", "http_status", "body")
 
+    def during(self, run_at: datetime) -> "RecordedService":
+        """The log of a single run, so that the others are not read."""
+        return RecordedService(self.responses.where(self.responses["run_at"] == run_at))
+
     def run_times(self) -> list[datetime]:
         """When the logged runs started, oldest first: a few values a day."""
-        starts = self.responses.selectExpr("unix_micros(run_at)").distinct().collect()
+        starts = self.responses.selectExpr("unix_micros(run_at)").distinct().take(MAX_RUNS + 1)
+        if len(starts) > MAX_RUNS:
+            raise ValueError(f"The log holds more than {MAX_RUNS} runs; apply it in periods.")
         return sorted(from_micros(micros) for (micros,) in starts)
 
 

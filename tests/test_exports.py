@@ -4,13 +4,14 @@ import csv
 import json
 from collections import Counter
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger.operators.analyses import sql_analysis, standard_analyses
-from skyledger.plans.analyse import export_analyses
+from skyledger.plans.analyse import ExportFailed, export_analyses, read_result
 from skyledger.queries.analyses import export_history_csv
 from skyledger.settings import Settings
 from skyledger.sources.exports import FORMATS, export_path, read_export, write_export
@@ -66,6 +67,14 @@ def test_failures_are_reported_and_stop_nothing_else(spark, workspace):
     }
     assert bag(read_export(spark, workspace.exports, "flaky", "csv", "one int")) == {(1,): 1}
 
+    for read in (reports.read, partial(read_result, spark, workspace.exports)):
+        assert bag(read("sound", "csv")) == {("A", date(2024, 2, 1), 1.5, 1.0, 2.0): 1}
+        for name, cause in {"misspelt": "`nothing`", "flaky": "USER_RAISED"}.items():
+            with pytest.raises(ExportFailed, match=cause):
+                read(name)
+    export_analyses(stored, workspace.exports, analyses={"flaky": sql_analysis("SELECT 2")})
+    assert bag(read_result(spark, workspace.exports, "flaky")) == {(2,): 1}
+
 
 @pytest.mark.parametrize("name, file_format", [("../history", "csv"), ("", "csv"), ("a", "xml")])
 def test_an_export_cannot_aim_at_another_folder(name, file_format):
