@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.analyses import standard_analyses
+from skyledger.plans.analyse import read_result
+from skyledger.plans.transform import FILE_ORDER
 from skyledger.queries import common
 from skyledger.schemas import READING_COLUMNS
 from skyledger.settings import Workspace
@@ -27,7 +29,7 @@ def scheduled_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_up_to, schedule = table.last_id(), _until_caught_up(spark)
     backfill(
         read_table(spark, data_dir, "raw_files"),
-        "unix_micros(saved_at)",
+        FILE_ORDER,
         scratch_folder(spark, "landing"),
         lambda files: ingest.ingest_payload_files(files, workspace, schedule),
     )
@@ -39,7 +41,7 @@ def scheduled_result_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, _ = common.workspace_with_history(spark, data_dir)
     refresh = partial(ingest.ingest_feed, analyses=standard_analyses())
     _backfill_feed(spark, data_dir, refresh, workspace)
-    return common.exported(spark, workspace, "hottest_coldest_hours")
+    return read_result(spark, workspace.exports, "hottest_coldest_hours")
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +100,4 @@ def _backfill_feed(
 ) -> None:
     feed, schedule = read_table(spark, data_dir, "raw_readings"), _until_caught_up(spark)
     landing = scratch_folder(spark, "landing")
-    backfill(feed, "reading_id", landing, lambda stream: start(stream, target, schedule))
+    backfill(feed, ["reading_id"], landing, lambda stream: start(stream, target, schedule))

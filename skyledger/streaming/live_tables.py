@@ -2,27 +2,31 @@
 
 Where the state is a small aggregate, Spark's state store holds it. Where every key ever seen must
 be remembered, a *ledger* does: a dated table of first arrivals, of which a batch reads only the
-days it touches. The result for those days is then derived afresh, which is safe to repeat.
+days it touches. What the batch touched is then derived afresh, which is safe to repeat.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.exact import exact_sum, rounded, rounded_total
+from skyledger.functions.utc import utc_date
 from skyledger.operators.analyses import daily_summary, windiest_city_per_day
 from skyledger.operators.cleaning import is_implausible, keep_first, usable_records
 from skyledger.operators.fetching import REQUEST_KEY, fetch_health, judged_attempts
 from skyledger.schemas import CURRENT_CONDITIONS, KEY, MEASURES
+from skyledger.session import cached
 from skyledger.settings import WIDE_RANGE_C, Bounds
 from skyledger.sources.dated_table import DatedTable
-from skyledger.sources.files import Folder
+from skyledger.sources.partitions import Partitions
+from skyledger.sources.scratch import Steps
 from skyledger.sources.tables import empty_table
 from skyledger.streaming.runner import Schedule
 
+_CITY_BUCKETS = 16
+
 
 def summary_table(spark: SparkSession, path: str) -> DatedTable:
     """The table that :func:`follow_daily_summary` keeps."""
@@ -43,8 +47,16 @@ def follow_daily_summary(
     """Summarise the first arrival of each reading by city and day, if it is plausible."""
     flag = is_implausible(bounds).cast("int").alias("anomaly_flag")
     readings = usable_records(feed).select(*KEY, "reading_id", "temperature_c", flag)
-    derive = partial(daily_summary, threshold_c=threshold_c)
-    return schedule.start(readings, _through_ledger(KEY, "reading_id", "timestamp", derive, table))
+
+    def handle(batch: DataFrame, _: int) -> None:
+        ledger = _ledger(table, batch, KEY, "timestamp")
+        with cached(keep_first(batch, ["reading_id"])) as first:
+            days = ledger.insert_unseen(first)
+            touched = first.select("city", utc_date().alias("date")).distinct()
+            summary = daily_summary(ledger.read_around(first, days, ["city"]), threshold_c)
+            table.merge(summary.join(touched, table.key, "left_semi"))
+
+    return schedule.start(readings, handle)
 
 
 def leader_table(spark: SparkSession, path: str) -> DatedTable:
@@ -142,7 +154,10 @@ def follow_heavy_rain(
 def follow_current_conditions(
     feed: DataFrame, path: str, schedule: Schedule, bounds: Bounds = Bounds()
 ) -> StreamingQuery:
-    """Keep each city's newest plausible reading that is no forecast, in any order of arrival."""
+    """Keep each city's newest plausible reading that is no forecast, in any order of arrival.
+
+    A batch replaces only the buckets of its cities, and only once their new files are complete.
+    """
     # The bitwise complement lets the lowest id win among equals.
     newest = f"max(struct(timestamp, fetched_at, ~reading_id, {', '.join(MEASURES)})) AS newest"
     cities = (
@@ -152,22 +167,39 @@ def follow_current_conditions(
         .agg(F.expr(newest))
         .select("city", *(f"newest.{name}" for name in ["timestamp", *MEASURES, "fetched_at"]))
     )
+    buckets = _city_buckets(feed.sparkSession, path)
+    bucket = F.pmod(F.xxhash64("city"), F.lit(_CITY_BUCKETS)).cast("string").alias("bucket")
 
-    def handle(current: DataFrame, _: int) -> None:
-        current.write.mode("overwrite").parquet(_current(path))
+    def handle(batch: DataFrame, _: int) -> None:
+        buckets.finish()
+        with Steps() as steps:
+            changed = steps.keep(batch)
+            if touched := [row.bucket for row in changed.select(bucket).distinct().collect()]:
+                stored = _read_cities(changed.sparkSession, buckets.paths(touched))
+                merged = stored.join(changed, "city", "left_anti").unionByName(changed)
+                placed = merged.select("*", bucket).hint("rebalance", "bucket")
+                buckets.publish(placed.write.partitionBy("bucket").mode("append").parquet, touched)
 
-    return schedule.start(cities, handle, "complete")
+    return schedule.start(cities, handle, "update")
 
 
 def read_current_conditions(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`follow_current_conditions` keeps; empty before its first batch."""
-    if not Folder(spark, _current(path)).exists():
+    return _read_cities(spark, _city_buckets(spark, path).paths())
+
+
+def _city_buckets(spark: SparkSession, path: str) -> Partitions:
+    return Partitions(spark, path, "bucket")
+
+
+def _read_cities(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
         return empty_table(spark, CURRENT_CONDITIONS)
-    return spark.read.schema(CURRENT_CONDITIONS).parquet(_current(path))
+    return spark.read.schema(CURRENT_CONDITIONS).parquet(*paths)
 
 
-def _current(path: str) -> str:
-    return f"{path}/current_conditions.parquet"
+def _ledger(table: DatedTable, batch: DataFrame, key: Sequence[str], dated_by: str) -> DatedTable:
+    return DatedTable(batch.sparkSession, f"{table.path}/_ledger/rows", batch.schema, key, dated_by)
 
 
 def _through_ledger(
@@ -180,9 +212,8 @@ def _through_ledger(
     """A batch handler for a result in which each day depends only on that day's first arrivals."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        path = f"{table.path}/_ledger/rows"
-        ledger = DatedTable(batch.sparkSession, path, batch.schema, key, dated_by)
+        ledger = _ledger(table, batch, key, dated_by)
         days = ledger.insert_unseen(keep_first(batch, [arrival], key))
-        table.overwrite(derive(ledger.read(days)), ledger.layout())
+        table.overwrite(derive(ledger.read(days)))
 
     return handle

@@ -1,20 +1,18 @@
 """Reading landing folders, starting streams, and feeding them a backlog."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
-from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from skyledger.session import spread
 from skyledger.settings import REFRESH_INTERVAL
-from skyledger.sources.tables import ANY_AGE
+from skyledger.sources.files import Folder, OwnFolder
+from skyledger.sources.tables import BYTES_PER_BATCH, file_stream
 
-_ROWS_PER_SLICE = 10_000_000_000
+_ROWS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -38,31 +36,55 @@ class Schedule:
 
 
 def read_landing(
-    spark: SparkSession, folder: str, schema: str | StructType, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    schema: str | StructType,
+    file_format: str = "parquet",
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Follow a folder into which files of rows are moved, each under a new name."""
-    return spark.readStream.format(file_format).schema(schema).options(**ANY_AGE).load(folder)
+    """Follow a folder into which files of rows are moved as they arrive, each under a new name."""
+    return file_stream(spark, bytes_per_batch).format(file_format).schema(schema).load(folder)
 
 
 def backfill(
     rows: DataFrame,
-    arrival: str,
+    arrival: Sequence[str],
     landing: str,
     start: Callable[[DataFrame], StreamingQuery],
-    min_slices: int = 2,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    rows_per_file: int = _ROWS_PER_FILE,
 ) -> None:
-    """Feed recorded rows to a stream in order of ``arrival``, a SQL expression for a number.
+    """Feed recorded rows to a stream in order of the columns ``arrival``.
 
-    The backlog is cut into slices of bounded size. Each is written to the landing folder and
-    drained before the next, because a file source orders files only by modification time.
+    The backlog is sorted into files once. They are moved to the landing folder one batch at a time,
+    each drained before the next, because a file source knows no order but modification time.
     ``start`` must start a stream that stops once it has caught up.
     """
     spark = rows.sparkSession
-    slices = max(min_slices, ceil(rows.count() / _ROWS_PER_SLICE))
-    fractions = [index / slices for index in range(1, slices)]
-    position = F.expr(f"double({arrival})")
-    cuts = rows.select(position.alias("at")).approxQuantile("at", fractions, 0.1 / slices)
-    for low, high in pairwise(sorted({-inf, *cuts, inf})):
-        arrived = rows.where((position > low) & (position <= high))
-        spread(arrived, position).write.mode("append").parquet(landing)
-        start(read_landing(spark, landing, rows.schema)).awaitTermination()
+    waiting, target = OwnFolder(spark, landing, "_backlog"), Folder(spark, landing)
+    try:
+        writer = rows.orderBy(*arrival).write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(waiting.path, mode="append")
+        stream = read_landing(spark, landing, rows.schema, bytes_per_batch=bytes_per_batch)
+        for names in _batches(waiting.sizes("part-*"), bytes_per_batch):
+            for name in names:
+                waiting.move(name, target)
+            start(stream).awaitTermination()
+    finally:
+        waiting.remove()
+
+
+def _batches(sizes: Mapping[str, int], limit: int) -> Iterator[list[str]]:
+    """Runs of files ``part-<task>-<job>-c<number>`` that fit the limit, or single larger ones."""
+
+    def place(name: str) -> tuple[int, ...]:
+        return tuple(map(int, re.match(r"part-(\d+)-.*-c(\d+)\.", name).groups()))
+
+    batch, total = [], 0
+    for name in sorted(sizes, key=place):
+        if batch and total + sizes[name] > limit:
+            yield batch
+            batch, total = [], 0
+        batch.append(name)
+        total += sizes[name]
+    yield batch

@@ -4,6 +4,7 @@ import os
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from skyledger import cli, schemas
 from skyledger.operators.analyses import hottest_coldest_hours
-from skyledger.queries.common import exported
+from skyledger.plans.analyse import read_result
 from skyledger.sources.history import HistoryTable
+from skyledger.sources.partitions import Partitions
 from skyledger.streaming import ingest, live_tables
 from skyledger.streaming.runner import Schedule, backfill, read_landing
 from tests.builders import at, bag, feed, frame, history, payload, quarantined, rows
@@ -79,7 +81,7 @@ def test_a_stop_after_the_load_leaves_no_stale_export(spark, workspace, tmp_path
 
     monkeypatch.setattr(ingest, "export_analyses", stop_once)
     arrivals.deliver(feed(spark, [(2, "A", 1, 7.0)]), interrupted=True)
-    extremes = exported(spark, workspace, "hottest_coldest_hours", "csv")
+    extremes = read_result(spark, workspace.exports, "hottest_coldest_hours", "csv")
     assert dict(rows(extremes, "label", "temperature_c")) == {"hottest": 7.0, "coldest": 1.0}
 
 
@@ -98,15 +100,15 @@ def test_a_recurring_stream_does_not_wait_for_its_first_interval(spark, workspac
         query.stop()
 
 
-def test_the_command_line_follows_files_of_any_age(spark, workspace, tmp_path):
+def test_the_command_line_follows_files_of_any_age_and_name(spark, workspace, tmp_path):
     landing = tmp_path / "landing"
-    for run, days_old in enumerate([0, 400]):
-        file = landing / str(run) / "a_20240201.json"
+    for run, (slug, days_old) in enumerate([("a", 0), ("a", 400), ("_b", 0)]):
+        file = landing / str(run) / f"{slug}_20240201.json"
         file.parent.mkdir(parents=True)
         file.write_text(payload("A", {run: 1.0}))
         os.utime(file, (time.time() - days_old * 86_400,) * 2)
         assert cli.main(["follow", str(tmp_path), str(landing), "--once", "--no-analyse"]) == 0
-    assert HistoryTable(spark, workspace.history).read().count() == 2
+    assert HistoryTable(spark, workspace.history).read().count() == 3
 
 
 def test_backfill_delivers_every_row_once_and_in_order(spark, tmp_path):
@@ -117,15 +119,26 @@ def test_backfill_delivers_every_row_once_and_in_order(spark, tmp_path):
         return schedule.start(stream, lambda batch, _: batches.append(sorted(rows(batch))))
 
     backlog = frame(spark, [(n,) for n in numbers], "n bigint").repartition(3)
-    backfill(backlog, "n", str(tmp_path / "landing"), start, min_slices=4)
+    backfill(backlog, ["n"], str(tmp_path / "landing"), start, 1_200, rows_per_file=5)
     assert len(batches) > 2
     assert [n for batch in batches for (n,) in batch] == sorted(numbers)
 
 
+def test_the_first_arrival_wins_across_the_batches_of_a_backfill(spark, tmp_path):
+    table = live_tables.summary_table(spark, str(tmp_path / "table"))
+    schedule = Schedule(str(tmp_path / "checkpoint"), None)
+    backlog = feed(spark, [(number, "A", number % 2, number) for number in range(6, 0, -1)])
+    start = partial(live_tables.follow_daily_summary, table=table, schedule=schedule)
+    backfill(backlog, ["reading_id"], str(tmp_path / "landing"), start, 1, rows_per_file=2)
+    assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]"))) == 3
+    assert rows(table.read(), "readings", "min_temp_c", "max_temp_c") == [(2, 1.0, 2.0)]
+
+
 def test_the_daily_summary_counts_first_arrivals_once(spark, keeping):
     table, arrivals = keeping(live_tables.summary_table, live_tables.follow_daily_summary)
     first = [(1, "A", 0, 6.1), (2, "A", 1, 99), (3, "A", 30, 1), (4, "A", 900, 1)]
     arrivals.deliver(feed(spark, first))
+    (untouched,) = Path(table.path).glob("utc_date=2024-02-02/*.parquet")
     later = [first[0], (5, "A", 0, 50), (6, "A", 1, 5), (7, "A", 2, 16.11), (8, "A", -9000, 2)]
     arrivals.deliver(feed(spark, later), interrupted=True)
     assert rows(table.read().orderBy("date"), "readings", "avg_temp_c", "wide_range") == [
@@ -134,6 +147,7 @@ def test_the_daily_summary_counts_first_arrivals_once(spark, keeping):
         (1, 1.0, False),
         (1, 1.0, False),
     ]
+    assert untouched.exists()
 
 
 def test_an_overtaken_leader_leaves_the_board(spark, keeping):
@@ -179,3 +193,26 @@ def test_a_late_arrival_does_not_displace_a_newer_reading(spark, keeping):
     arrivals.deliver(feed(spark, later), interrupted=True)
     current = live_tables.read_current_conditions(spark, path)
     assert sorted(rows(current, "city", "temperature_c")) == [("A", 1.0), ("B", 2.0), ("C", 3.0)]
+
+
+def test_current_conditions_stay_readable_when_a_write_fails(spark, keeping, monkeypatch):
+    path, arrivals = keeping(lambda _, path: path, live_tables.follow_current_conditions)
+    publish = Partitions.publish
+
+    def fail_while_writing(partitions, write, replacing):
+        def write_and_fail(folder):
+            write(folder)
+            raise RuntimeError("stopped on purpose")
+
+        publish(partitions, write_and_fail, replacing)
+
+    def current():
+        return dict(rows(live_tables.read_current_conditions(spark, path), "city", "temperature_c"))
+
+    arrivals.deliver(feed(spark, [(1, "A", 0, 1.0), (2, "B", 0, 1.0)]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Partitions, "publish", fail_while_writing)
+        arrivals.deliver(feed(spark, [(3, "A", 1, 2.0)]))
+    assert current() == {"A": 1.0, "B": 1.0}
+    arrivals.deliver(feed(spark, []))
+    assert current() == {"A": 2.0, "B": 1.0}
