@@ -3,14 +3,15 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.utc import from_micros, to_micros
 from skyledger.operators.analyses import standard_analyses
-from skyledger.plans import maintenance, recovery
-from skyledger.plans.analyse import export_analyses
-from skyledger.plans.reports import ExportReport
+from skyledger.plans import corrections, maintenance, recovery
+from skyledger.plans.analyse import ExportFailed, Results, export_analyses
+from skyledger.plans.gaps import fill_gaps
 from skyledger.plans.run import RunAborted, run_job
 from skyledger.plans.transform import MalformedInput
 from skyledger.queries.catalogue import all_queries
@@ -21,19 +22,24 @@ from skyledger.settings import (
     REFRESH_INTERVAL,
     WIDE_RANGE_C,
     Bounds,
+    RequestSettings,
     Settings,
     Workspace,
 )
-from skyledger.sources.archive import Archive, follow_whole_files
+from skyledger.sources.archive import Archive
 from skyledger.sources.exports import FORMATS, read_csv, write_export
 from skyledger.sources.history import HistoryTable
+from skyledger.sources.loose_files import LooseFiles
 from skyledger.sources.service import HttpService
 from skyledger.sources.snapshots import read_snapshot_files
+from skyledger.sources.tables import default_locations
 from skyledger.streaming.ingest import ingest_payload_files
 from skyledger.streaming.runner import Schedule
 
 log = logging.getLogger(__name__)
 
+_SECONDS_BETWEEN_LISTINGS = 60
+
 
 def run(spark: SparkSession, args: Namespace) -> int:
     """fetch or replay payloads, load their readings and export the analyses"""
@@ -42,7 +48,7 @@ def run(spark: SparkSession, args: Namespace) -> int:
         args.workspace,
         fetch=args.fetch,
         analyse=args.analyse,
-        locations=read_csv(spark, args.locations, LOCATIONS) if args.locations else None,
+        locations=_locations(spark, args),
         service=HttpService(args.endpoint, args.connections),
         replay_day=args.day,
         settings=_settings(args),
@@ -50,11 +56,17 @@ def run(spark: SparkSession, args: Namespace) -> int:
     return _exit_code(report.exports)
 
 
+def backfill(spark: SparkSession, args: Namespace) -> int:
+    """fetch only the locations with missing hours, each as far back as it needs"""
+    service = HttpService(args.endpoint, args.connections)
+    fill_gaps(_locations(spark, args), args.workspace, service, settings=_settings(args)).show()
+    return 0
+
+
 def analyse(spark: SparkSession, args: Namespace) -> int:
     """export the analyses of the history as it stands"""
     history = HistoryTable(spark, args.workspace.history).read()
-    settings = Settings(wide_range_c=args.wide_range, export_formats=tuple(args.formats))
-    return _exit_code(export_analyses(history, args.workspace.exports, settings))
+    return _exit_code(export_analyses(history, args.workspace.exports, _settings(args)))
 
 
 def follow(spark: SparkSession, args: Namespace) -> int:
@@ -62,16 +74,17 @@ def follow(spark: SparkSession, args: Namespace) -> int:
     settings = _settings(args)
     schedule = Schedule(f"{args.workspace.checkpoints}/follow", None if args.once else args.every)
     analyses = standard_analyses(settings.wide_range_c) if args.analyse else None
-    files = follow_whole_files(spark, args.landing)
-    ingest_payload_files(files, args.workspace, schedule, analyses, settings).awaitTermination()
+    files = LooseFiles(spark, args.landing, "*.json", f"{args.workspace.checkpoints}/copies")
+    stream = ingest_payload_files(files.follow(), args.workspace, schedule, analyses, settings)
+    while not stream.awaitTermination(_SECONDS_BETWEEN_LISTINGS):
+        files.copy_hidden()
     return 0
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> int:
     """restore the history from every archived day"""
     payloads = Archive(spark, args.workspace.archive).payloads()
-    settings = Settings(bounds=Bounds(*args.bounds), strict=args.strict)
-    recovery.rebuild_history(payloads, args.workspace, settings)
+    recovery.rebuild_history(payloads, args.workspace, _settings(args))
     return 0
 
 
@@ -89,6 +102,25 @@ def reflag(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def compact(spark: SparkSession, args: Namespace) -> int:
+    """merge the small files of the history"""
+    maintenance.compact(HistoryTable(spark, args.workspace.history), args.megabytes * 2**20)
+    return 0
+
+
+def undo(spark: SparkSession, args: Namespace) -> int:
+    """take the loads of a period out of the history and export again"""
+    history = HistoryTable(spark, args.workspace.history)
+    corrections.undo_loads(history, args.workspace, args.start, args.end, _settings(args)).show()
+    return 0
+
+
+def respell(spark: SparkSession, args: Namespace) -> int:
+    """store each place under a single spelling"""
+    corrections.merge_spellings(HistoryTable(spark, args.workspace.history), args.workspace)
+    return 0
+
+
 def query(spark: SparkSession, args: Namespace) -> int:
     """run a named query on a folder of input tables"""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -101,7 +133,8 @@ def query(spark: SparkSession, args: Namespace) -> int:
 
 def build_parser() -> ArgumentParser:
     """The commands and their options."""
-    place, bounds, cleaning, exports, switch = (ArgumentParser(add_help=False) for _ in range(5))
+    groups = (ArgumentParser(add_help=False) for _ in range(6))
+    place, bounds, cleaning, exports, switch, requests = groups
     place.add_argument("workspace", type=Workspace.under, help="folder of the installation")
     bounds.add_argument(
         "--bounds", type=float, nargs=2, default=(Bounds.low, Bounds.high), help="plausible °C"
@@ -110,6 +143,13 @@ def build_parser() -> ArgumentParser:
     exports.add_argument("--wide-range", type=float, default=WIDE_RANGE_C, help="°C within a day")
     exports.add_argument("--formats", nargs="+", choices=FORMATS, default=Settings.export_formats)
     switch.add_argument("--no-analyse", "--no-analyze", dest="analyse", action="store_false")
+    add = requests.add_argument
+    add("--locations", help="CSV with the header location_id,name,latitude,longitude")
+    add("--endpoint", default=DEFAULT_ENDPOINT)
+    add("--connections", type=int, default=HttpService.connections, help="requests at a time")
+    add("--variables", nargs="+", default=RequestSettings.variables, help="hourly variables")
+    add("--past-days", type=int, default=RequestSettings.past_days)
+    add("--forecast-days", type=int, default=RequestSettings.forecast_days, help="today included")
 
     parser = ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -120,22 +160,28 @@ def build_parser() -> ArgumentParser:
         sub.set_defaults(action=action)
         return sub.add_argument
 
-    add = command(run, place, bounds, cleaning, exports, switch)
+    add = command(run, place, bounds, cleaning, exports, switch, requests)
     add("--no-fetch", "--no-extract", dest="fetch", action="store_false", help="replay the archive")
     add("--day", type=date.fromisoformat, help="the archived day to replay; by default today")
-    add("--locations", help="CSV with the header location_id,name,latitude,longitude")
-    add("--endpoint", default=DEFAULT_ENDPOINT)
-    add("--connections", type=int, default=HttpService.connections, help="requests at a time")
 
     add = command(follow, place, bounds, cleaning, exports, switch)
     add("landing", help="folder into which <slug>_<yyyyMMdd>.json files are moved")
     add("--every", default=REFRESH_INTERVAL, help="the interval; by default %(default)s")
     add("--once", action="store_true", help="stop after the files that are waiting")
 
+    command(backfill, place, bounds, cleaning, requests)
     command(analyse, place, exports)
     command(rebuild, place, bounds, cleaning)
     command(resume, place)
     command(reflag, place, bounds)
+    command(respell, place)
+
+    add = command(compact, place)
+    add("--megabytes", type=int, default=maintenance.TARGET_FILE_BYTES // 2**20, help="per file")
+
+    add = command(undo, place, exports)
+    add("start", type=_instant, help="the first load time to undo, in UTC unless it has an offset")
+    add("end", type=_instant, help="the first load time to keep")
 
     add = command(query)
     add("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
@@ -152,19 +198,33 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (RunAborted, MalformedInput) as stop:
+    except (RunAborted, MalformedInput, ExportFailed) as stop:
         log.error("Stopped: %s", stop)
         return 1
 
 
 def _settings(args: Namespace) -> Settings:
-    return Settings(
-        bounds=Bounds(*args.bounds),
-        wide_range_c=args.wide_range,
-        export_formats=tuple(args.formats),
-        strict=args.strict,
-    )
+    """The defaults, changed by the groups of options that the command has."""
+    chosen = {}
+    if "bounds" in args:
+        chosen.update(bounds=Bounds(*args.bounds), strict=args.strict)
+    if "formats" in args:
+        chosen.update(wide_range_c=args.wide_range, export_formats=tuple(args.formats))
+    if "variables" in args:
+        request = RequestSettings(tuple(args.variables), args.past_days, args.forecast_days)
+        chosen.update(request=request)
+    return Settings(**chosen)
+
+
+def _locations(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.locations:
+        return read_csv(spark, args.locations, LOCATIONS)
+    return default_locations(spark)
+
+
+def _instant(text: str) -> datetime:
+    return from_micros(to_micros(datetime.fromisoformat(text)))
 
 
-def _exit_code(exports: list[ExportReport]) -> int:
+def _exit_code(exports: Results) -> int:
     return int(any(export.status != "ok" for export in exports))

@@ -16,14 +16,20 @@ REQUEST_KEY = ["run_at", "location_id"]
 def build_requests(
     locations: DataFrame, settings: RequestSettings = RequestSettings()
 ) -> DataFrame:
-    """One request per listed location, whatever its name or coordinates."""
+    """One request per listed location, whatever its name or coordinates.
+
+    A location that has a ``past_days`` of its own is asked for that many days.
+    """
+    past_days = F.lit(settings.past_days)
+    if "past_days" in locations.columns:
+        past_days = F.coalesce(F.col("past_days").cast("int"), past_days)
     return locations.select(
         "location_id",
         F.col("name").alias("city"),
         "latitude",
         "longitude",
         F.lit(",".join(settings.variables)).alias("hourly"),
-        F.lit(settings.past_days).alias("past_days"),
+        past_days.alias("past_days"),
         F.lit(settings.forecast_days).alias("forecast_days"),
         F.lit("UTC").alias("timezone"),
     )

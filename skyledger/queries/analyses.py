@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.utc import utc_text
-from skyledger.operators import analyses
+from skyledger.operators import analyses, findings
 from skyledger.plans.analyse import export_analyses
 from skyledger.plans.reports import EXPORT_COLUMNS, report_table
 from skyledger.queries import common
@@ -72,6 +72,12 @@ def analyse_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_table(spark, reports, EXPORT_COLUMNS)
 
 
+def city_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the six analyses, take them back by name, and sum them up in a line per city."""
+    results = export_analyses(common.history(spark, data_dir), common.new_workspace(spark).exports)
+    return findings.city_findings(results.read)
+
+
 def parameterised_analysis(
     spark: SparkSession, data_dir: str, thresholds_c: tuple[float, ...] = (5.0, 10.0, 15.0)
 ) -> DataFrame:
@@ -80,15 +86,14 @@ def parameterised_analysis(
     history = common.history(spark, data_dir)
     parameters = ({"threshold_c": threshold} for threshold in thresholds_c)
     analysis = analyses.sql_analysis(WIDE_DAYS_PER_CITY, *parameters)
-    export_analyses(history, root, analyses={name: analysis})
-    return read_export(spark, root, name, "parquet", analysis(history).schema)
+    return export_analyses(history, root, analyses={name: analysis}).read(name)
 
 
 def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six analyses as JSON Lines; return the monthly trend, read back."""
     workspace, as_json = common.new_workspace(spark), Settings(export_formats=("json",))
-    export_analyses(common.history(spark, data_dir), workspace.exports, as_json)
-    return common.exported(spark, workspace, "monthly_temp_trend", "json")
+    results = export_analyses(common.history(spark, data_dir), workspace.exports, as_json)
+    return results.read("monthly_temp_trend", "json")
 
 
 def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +108,4 @@ def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         utc_text("loaded_at", suffix="", fraction=False).alias("loaded_at_text"),
     )
     write_export(dump, root, "weather_history", "csv")
-    return read_export(spark, root, "weather_history", "csv", dump.schema)
+    return read_export(spark, root, "weather_history", "csv")

@@ -1,9 +1,13 @@
 """Loading, correcting, rebuilding and re-arranging the history table."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.utc import DAY, EPOCH, period_index
 from skyledger.operators.cleaning import clean_feed, latest_readings
-from skyledger.plans import maintenance, recovery
+from skyledger.plans import corrections, maintenance, recovery
 from skyledger.queries import common
 from skyledger.schemas import READING_COLUMNS
 from skyledger.session import cached, concurrently
@@ -62,3 +66,17 @@ def partition_history_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the history into one partition per date; return the checked table's manifest."""
     path = common.new_workspace(spark).history
     return maintenance.partition_by_date(common.history(spark, data_dir), path)
+
+
+def undo_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the latest day's loads out of a copy of the history; return what each month lost."""
+    workspace, table = common.workspace_with_history(spark, data_dir)
+    last_day = common.history(spark, data_dir).agg(F.max(period_index("loaded_at", DAY))).first()[0]
+    start = EPOCH + timedelta(last_day or 0)
+    return corrections.undo_loads(table, workspace, start, start + timedelta(1))
+
+
+def merge_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reunite each place's spellings in a copy of the history; return it with the old ones."""
+    workspace, table = common.workspace_with_history(spark, data_dir)
+    return corrections.merge_spellings(table, workspace)

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import fetching
 from skyledger.plans.extract import extract, fetch, list_archive
-from skyledger.plans.reports import RUN_COLUMNS, JobReport, report_table
-from skyledger.plans.run import RunAborted, run_job
+from skyledger.plans.gaps import GAP_REPORT, fill_gaps
+from skyledger.plans.reports import RUN_COLUMNS, report_table
+from skyledger.plans.run import JobReport, RunAborted, run_job
 from skyledger.plans.transform import FILE_ORDER, transformed
 from skyledger.queries import common
 from skyledger.schemas import READING_COLUMNS
 from skyledger.settings import Workspace
 from skyledger.sources.archive import Archive, dated_files
 from skyledger.sources.history import HistoryTable
+from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.snapshots import read_snapshots
 
 
@@ -23,10 +25,10 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every recorded run to a copy of the history; return the exported daily means."""
     workspace, _ = common.workspace_with_history(spark, data_dir)
     try:
-        _apply_recorded_runs(spark, data_dir, workspace, analyse=True)
+        report = _apply_recorded_runs(spark, data_dir, workspace, analyse=True)
     except RunAborted:
         return common.no_result(spark, "avg_daily_temp")
-    return common.exported(spark, workspace, "avg_daily_temp")
+    return report.exports.read("avg_daily_temp")
 
 
 def ingest_only_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +46,22 @@ def replay_run(spark: SparkSession, data_dir: str, day: date | None = None) -> D
     day = day or files.agg(F.max("archive_date")).first()[0]
     Archive(spark, workspace.archive).store(files.where(F.col("archive_date") == day))
     try:
-        run_job(spark, workspace, fetch=False, replay_day=day)
+        report = run_job(spark, workspace, fetch=False, replay_day=day)
     except RunAborted:
         return common.no_result(spark, "high_variance_days")
-    return common.exported(spark, workspace, "high_variance_days")
+    return report.exports.read("high_variance_days")
+
+
+def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aim each recorded run at the gaps of a copy of the history; return what was filled."""
+    workspace, _ = common.workspace_with_history(spark, data_dir)
+    locations, service = common.locations(spark, data_dir), common.recorded_service(spark, data_dir)
+    reports = scratch_folder(spark, "reports")
+    # What a run asks for depends on what the one before it loaded, so they go in turn.
+    for run_at in service.run_times():
+        report = fill_gaps(locations, workspace, service.during(run_at), run_at)
+        report.write.parquet(reports, mode="append")
+    return spark.read.schema(GAP_REPORT).parquet(reports)
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:

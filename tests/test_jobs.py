@@ -15,16 +15,17 @@ from skyledger import cli, schemas
 from skyledger.operators.analyses import standard_analyses
 from skyledger.operators.fetching import build_requests
 from skyledger.plans.extract import extract, fetch, list_archive
+from skyledger.plans.gaps import fill_gaps
 from skyledger.plans.recovery import rebuild_history, resume_from_snapshots, validate_files
 from skyledger.plans.run import RunAborted, run_job
 from skyledger.plans.transform import MalformedInput
-from skyledger.settings import RetryPolicy, Settings, Workspace
+from skyledger.settings import RequestSettings, RetryPolicy, Settings, Workspace
 from skyledger.sources.archive import Archive
 from skyledger.sources.history import HistoryTable
 from skyledger.sources.service import HttpService, RecordedService, http_get
 from skyledger.sources.snapshots import read_snapshot_files
 from skyledger.sources.tables import default_locations
-from tests.builders import at, bag, frame, payload, quarantined, rows
+from tests.builders import at, bag, executed_plans, frame, history, payload, quarantined, rows
 
 ONE_BAD_TIME = payload(None, {0: 1.0, 1: 1.0}).replace("T01", "x")
 
@@ -239,10 +240,74 @@ def test_the_command_line_replays_a_folder_of_loose_files(spark, workspace, tmp_
     assert len(list(Path(workspace.exports).glob("*.json"))) == 6
 
 
-def test_a_loose_file_that_spark_cannot_list_draws_a_warning(spark, tmp_path, caplog):
-    (tmp_path / "_a_20240201.json").write_text(payload(" A", {0: 1.0}))
-    assert Archive(spark, str(tmp_path)).payloads().isEmpty()
-    assert "such as _a_20240201.json" in caplog.text
+@pytest.mark.parametrize("command", ["run --no-fetch --no-analyse --day=2024-02-01", "rebuild"])
+def test_loose_files_that_spark_cannot_list_are_loaded_too(spark, workspace, tmp_path, command):
+    Path(workspace.archive).mkdir()
+    cities = {"a": "A", "_b": " B", ".c": ".C", "": ""}
+    for slug, city in cities.items():
+        Path(workspace.archive, f"{slug}_20240201.json").write_text(payload(city, {0: 1.0}))
+    assert cli.main([*command.split(), str(tmp_path)]) == 0
+    assert {row[0] for row in readings(spark, workspace)} == set(cities.values())
+    names = bag(Archive(spark, workspace.archive).payloads(), "file_name")
+    assert names == {(f"{slug}_20240201.json",): 1 for slug in cities}
+
+
+def test_the_default_job_fetches_over_http_and_hands_back_its_results(spark, workspace):
+    script = {1: [(503, "down"), (200, payload(None, {0: 1.0, 1: 2.0}))], 2: [None] * 3}
+    service = HttpService(get=Script(script), sleep=float)
+    report = run_job(spark, workspace, locations=places(spark, "A", "B"), service=service)
+    assert [(run.requested, run.fetched, run.inserted) for run in report.runs] == [(2, 1, 2)]
+    assert rows(report.exports.read("avg_daily_temp")) == [("A", date(2024, 2, 1), 1.5, 1.0, 2.0)]
+
+
+def test_the_command_line_sets_the_fetch_range(spark, workspace, tmp_path, monkeypatch):
+    def echo(url, timeout):
+        asked = dict(parse_qsl(urlsplit(url).query))
+        variables = len(asked["hourly"].split(","))
+        return 200, payload(None, {0: asked["past_days"], 1: asked["forecast_days"], 2: variables})
+
+    def with_echo(*arguments, **options):
+        return run_job(*arguments, **options | {"service": HttpService(get=echo)})
+
+    monkeypatch.setattr(cli, "run_job", with_echo)
+    options = "--past-days 30 --forecast-days 3 --variables temperature_2m wind_speed_10m"
+    assert cli.main(["run", str(tmp_path), "--no-analyse", *options.split()]) == 0
+    assert {row[2] for row in readings(spark, workspace)} == {30.0, 3.0, 2.0}
+
+
+def test_the_plan_does_not_grow_with_the_number_of_runs(spark, tmp_path):
+    def longest_plan(runs: int) -> int:
+        bodies = {(run, 1): payload(None, {run / 60: 1, (run + 1) / 60: 1}) for run in range(runs)}
+        service, workspace = recorded(spark, bodies), Workspace.under(f"{tmp_path}/{runs}")
+        job = {"locations": places(spark, "A"), "service": service, "analyse": False}
+        with executed_plans(spark) as plans:
+            report = run_job(spark, workspace, run_times=service.run_times(), **job)
+        assert [run.inserted for run in report.runs] == [2] + [1] * (runs - 1)
+        return max(map(len, plans))
+
+    assert longest_plan(1_000) < 1.2 * longest_plan(3)
+
+
+def test_gaps_are_fetched_only_as_far_back_as_needed(spark, workspace):
+    settings = Settings(request=RequestSettings(past_days=1))
+    hours = {"Whole": range(48), "Recent": range(46), "Down": range(1, 48)}
+    stored = [(city, hour, 1.0) for city, held in hours.items() for hour in held]
+    HistoryTable(spark, workspace.history).adopt(history(spark, stored))
+
+    def answer(url, timeout):
+        asked = dict(parse_qsl(urlsplit(url).query))
+        body = payload(None, dict.fromkeys([0.5, 45, 45.5, 46, 48], 2.0))
+        return (200 if asked["past_days"] == "0" else 503), body
+
+    locations = places(spark, "Whole", "Recent", "Down", None, "Recent")
+    service = HttpService(get=answer, sleep=float)
+    assert sorted(rows(fill_gaps(locations, workspace, service, at(30), settings))) == [
+        (at(30), 2, "Recent", 0, True, 2, 2, 1),
+        (at(30), 3, "Down", 1, False, 1, 0, 1),
+        (at(30), 5, "Recent", 0, True, 2, 0, 1),
+    ]
+    assert fill_gaps(places(spark, "Whole"), workspace, service, at(30), settings).isEmpty()
+    assert readings(spark, workspace).total() == len(stored) + 2
 
 
 def test_the_command_line_exports_a_named_query(spark, test_data, tmp_path):
