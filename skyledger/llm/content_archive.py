@@ -34,10 +34,8 @@ class ContentArchive:
         that name them, so a call that stopped halfway is completed by making it again.
         """
         with Steps() as steps:
-            parts = steps.keep(
-                split_records(records)
-                .selectExpr(f"if(length(payload) > 0, {_DIGEST}, NULL) AS digest", "*")
-            )
+            digest = f"if(length(payload) > 0, {_DIGEST}, NULL) AS digest"
+            parts = steps.keep(split_records(records).selectExpr(digest, "*"))
             payloads = parts.where("digest IS NOT NULL").select("digest", "payload")
             # Equal digests are merged only if the bytes are equal too.
             new = payloads.distinct().join(self._table("payloads"), "digest", "left_anti")
@@ -50,7 +48,8 @@ class ContentArchive:
 
     def records(self) -> DataFrame:
         """Every stored ``record``. A payload that is missing or not its digest's fails the job."""
-        joined = salted_join(self._table("heads"), self._table("payloads"), ["digest"], "head", "left")
+        heads, payloads = self._table("heads"), self._table("payloads")
+        joined = salted_join(heads, payloads, ["digest"], "head", "left")
         damage = F.concat(F.lit("The archived payload is missing or damaged: "), F.hex("digest"))
         return joined.select(
             F.when(F.col("digest").isNull(), F.col("head"))
@@ -69,8 +68,8 @@ class ContentArchive:
         named = self._table("heads").select("digest").dropna().distinct()
         fault = """CASE WHEN copies IS NULL THEN 'missing' WHEN NOT sound THEN 'damaged'
             WHEN copies > 1 THEN 'ambiguous' END AS fault"""
-        found = named.join(stored, "digest", "full").selectExpr("lower(hex(digest)) AS digest", fault)
-        return found.dropna()
+        found = named.join(stored, "digest", "full")
+        return found.selectExpr("lower(hex(digest)) AS digest", fault).dropna()
 
     def _table(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"

@@ -86,12 +86,13 @@ def drop_contaminated(
 
 def longest_matches(report: DataFrame) -> DataFrame:
     """For each item found, the rows it was found in and its longest match in the whole corpus."""
-    best = F.expr("min(struct(-length, doc_id, start, item_start, length))").alias("best")
+    best = F.expr("min(struct(-length AS rank, doc_id, start, item_start, length))").alias("best")
     return (
         report.selectExpr("doc_id", "inline(matches)")
         .groupBy("item_id")
         .agg(F.count("*").alias("n_documents"), best)
-        .select("item_id", "n_documents", "best.doc_id", "best.start", "best.item_start", "best.length")
+        .select("item_id", "n_documents", "best.*")
+        .drop("rank")
     )
 
 
@@ -108,8 +109,8 @@ def _report(
 
     found = search(0)
     if blocks > 1:
-        further = [materialize(search(block).where("size(spans) > 0")) for block in range(1, blocks)]
-        found = _combine(found, reduce(DataFrame.union, further))
+        further = (search(block).where("size(spans) > 0") for block in range(1, blocks))
+        found = _combine(found, reduce(DataFrame.union, map(materialize, further)))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return found.withColumn("n_hit", n_hit).selectExpr(
         *("key", "key.doc_id", "n_words", "n_hit"),
@@ -166,7 +167,7 @@ def _search_block(docs: DataFrame, block: _Benchmark) -> DataFrame:
             known = pc.index_in(benchmark.words.dictionary, words.dictionary).fill_null(-2)
             wanted = known.take(benchmark.words.indices).to_numpy()
             hits = _maximal_matches(words.indices.to_numpy(), counts, wanted, benchmark)
-            spans, matches = _by_document(*hits, counts, benchmark)
+            spans, matches = _by_document(hits, counts, benchmark)
             yield pa.record_batch(
                 {"key": shard["key"], "n_words": counts, "spans": spans, "matches": matches}
             )
@@ -217,9 +218,10 @@ def _maximal_matches(
 
 
 def _by_document(
-    suffix: np.ndarray, at: np.ndarray, length: np.ndarray, counts: np.ndarray, benchmark: _Benchmark
+    hits: np.ndarray, counts: np.ndarray, benchmark: _Benchmark
 ) -> tuple[pa.Array, pa.Array]:
     """Each document's covered spans, and the longest match of each item in it."""
+    suffix, at, length = hits
     offsets = offsets_of(counts)
     doc, item = np.searchsorted(offsets, at, "right") - 1, benchmark.items[suffix]
     start = at - offsets[doc]

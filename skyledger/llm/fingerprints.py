@@ -36,7 +36,7 @@ _DIFFERENCE = pa.struct(
 
 
 class Level(NamedTuple):
-    """Node ``i`` covers ``bounds[i]`` up to ``bounds[i + 1]`` of the level below, or of the bytes."""
+    """Node ``i`` covers ``bounds[i]`` up to ``bounds[i + 1]`` of the level below, or the text."""
 
     digests: list[bytes]
     bounds: list[int]
@@ -66,14 +66,13 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def changed_documents(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two results of ``fingerprint_documents``, without the texts.
 
-    Returns ``doc_id, likeness, removed, added`` for the ids in both whose roots differ, as described
-    at ``compare_texts``. Of several trees for one id, that with the least root counts.
+    Returns ``doc_id, likeness, removed, added`` for the ids in both whose roots differ, as
+    described at ``compare_texts``. Of several trees for one id, that with the least root counts.
     """
 
     @F.arrow_udf(from_arrow_type(_DIFFERENCE))
     def differences(old: pa.Array, new: pa.Array) -> pa.Array:
-        trees = (([Level(**level) for level in tree.as_py()] for tree in side) for side in (old, new))
-        return pa.array(map(_difference, *trees), _DIFFERENCE)
+        return pa.array(map(_difference, map(_as_tree, old), map(_as_tree, new)), _DIFFERENCE)
 
     old, new = (
         side.groupBy("doc_id").agg(F.min(F.struct("fingerprint", "tree")).alias(name))
@@ -137,6 +136,10 @@ def _parents(children: Level, bounds: list[int], level: bytes) -> Level:
     return Level(_digests(contents, level), bounds)
 
 
+def _as_tree(stored: pa.ListScalar) -> Tree:
+    return [Level(**level) for level in stored.as_py()]
+
+
 def _root(tree: Tree) -> str:
     return tree[0].digests[0].hex()
 
@@ -154,7 +157,7 @@ def _difference(old: Tree, new: Tree) -> tuple:
 def _unmatched(
     level: Level, spans: list[tuple[int, int]], other: Level, other_spans: list[tuple[int, int]]
 ) -> list[tuple[int, int]]:
-    """The spans one level down that the nodes in ``spans`` cover, unless the other side has them."""
+    """The spans one level down of those nodes in ``spans`` that the other side lacks."""
     spare = Counter(digest for start, end in other_spans for digest in other.digests[start:end])
     edges: list[int] = []
     for start, end in spans:

@@ -43,9 +43,9 @@ def train_language_filters(
 ) -> LanguageFilters:
     """Learn from ``text`` and ``lang``. Rows with a null in either are ignored.
 
-    Each language contributes about ``sample_bytes`` of distinct whole texts at most, chosen by their
-    hash. An n-gram enters a language's filter unless another language uses it over ``rarer_by``
-    times as often, which keeps out quoted passages and wrongly labelled texts.
+    Each language contributes about ``sample_bytes`` of distinct whole texts at most, chosen by
+    their hash. An n-gram enters a language's filter unless another language uses it over
+    ``rarer_by`` times as often, which keeps out quoted passages and wrongly labelled texts.
     """
     labelled = labelled.select("lang", "text").dropna()
     totals = (

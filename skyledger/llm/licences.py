@@ -59,9 +59,9 @@ def canonical_lines(text: Column) -> Column:
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Report ``doc_id, licences, findings`` for every row.
 
-    ``known`` has ``licence, text`` and defaults to ``builtin_licences``. ``licences`` are the sorted
-    distinct names found. ``findings`` lists each as ``licence, scope``, with the widest scope in
-    which it was found: ``document``, ``paragraph`` or ``line``.
+    ``known`` has ``licence, text`` and defaults to ``builtin_licences``. ``licences`` are the
+    sorted distinct names found. ``findings`` lists each as ``licence, scope``, with the widest
+    scope in which it was found: ``document``, ``paragraph`` or ``line``.
 
     Both arrays are empty where nothing is found, as in a null or empty text. A text that several
     licences share is reported for each. Repeated rows are reported alike.

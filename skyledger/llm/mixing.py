@@ -65,8 +65,8 @@ def plan_mix(
 
     A size is a number of whitespace-separated words, 0 for a null text. The sources, of which null
     is one, share ``budget`` times the corpus size by weight. A target stops at ``max_epochs`` times
-    its source's size, and the excess is shared again. ``taken`` is ``copies * size``; a source's sum
-    is off its target by at most half of one document.
+    its source's size, and the excess is shared again. ``taken`` is ``copies * size``; a source's
+    sum is off its target by at most half of one document.
 
     Repeated rows and rows without an id are documents like any other. The result depends on the
     rows and ``seed`` alone, not on their order or partitioning.

@@ -1,9 +1,10 @@
 """Prefix-free parsing (Boucher et al., 2019), and the suffix order that follows from it.
 
 A trigger is a run of eight bytes whose rolling hash falls below a bound. Triggers cut a text into
-phrases that overlap in them. No phrase suffix that holds a trigger begins another, so two suffixes of
-the text compare as the rests of their phrases do, and if those are equal, as the following suffixes
-of the parse do. Repetitive text has few distinct phrases, which are all that is sorted bytewise.
+phrases that overlap in them. No phrase suffix that holds a trigger begins another, so two suffixes
+of the text compare as the rests of their phrases do, and if those are equal, as the following
+suffixes of the parse do. Repetitive text has few distinct phrases, which are all that is sorted
+bytewise.
 
 Only the first ``length`` bytes of a suffix matter here, so the text is held as contexts. A context
 stands for a band of consecutive suffixes of one phrase, the last of which starts at its anchor:
@@ -44,7 +45,7 @@ def cut_contexts(text: bytes, length: int) -> tuple[list[int], list[int]]:
     phrase_starts = np.append(0, ends[:-1] + 1)
     # A window that starts earlier than this does not reach the trigger, and is its own anchor.
     reaching = np.maximum(phrase_starts, ends + TRIGGER_BYTES - length)
-    alone = ranges(phrase_starts, np.minimum(reaching, last + 1).clip(phrase_starts) - phrase_starts)
+    alone = ranges(phrase_starts, np.maximum(np.minimum(reaching, last + 1) - phrase_starts, 0))
 
     band = band_width(length)
     bands = (ends - reaching) // band + 1
@@ -106,7 +107,9 @@ def _parse_ranks(core: np.ndarray, tails: pa.Array, length: int) -> np.ndarray:
     return sort_suffixes(parse, phrase_counts + 1)[1][offsets_of(phrase_counts + 1)[:-1]]
 
 
-def _common_prefixes(tails: pa.Array, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
+def _common_prefixes(
+    tails: pa.Array, left: np.ndarray, right: np.ndarray, width: int
+) -> np.ndarray:
     """How many leading bytes each pair of tails shares. Each distinct pair is compared once."""
     data, offsets = flat_bytes(tails)
     sizes = np.diff(offsets)

@@ -59,7 +59,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the lines that ten or more documents have."""
     cleaned = dedup_lines(read_corpus_table(spark, data_dir))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

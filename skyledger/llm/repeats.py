@@ -60,15 +60,12 @@ def remove_repeats(
         )
         repeats = steps.keep(_repeats(contexts, length, bucket_contexts, steps))
         # A context's windows start less than ``length`` apart, so its repeats cover a single span.
+        span = F.expr(f"struct(anchor - farthest AS start, anchor - nearest + {length} AS end)")
         spans = materialize(
             salted_join(occurrences, repeats, ["context"], "key", sizes=contexts)
             .selectExpr("key", "nearest", "farthest", "explode(anchors) AS anchor")
             .groupBy("key")
-            .agg(
-                F.collect_set(
-                    F.expr(f"struct(anchor - farthest AS start, anchor - nearest + {length} AS end)")
-                ).alias("spans")
-            )
+            .agg(F.collect_set(span).alias("spans"))
         )
     return _cut(docs.join(spans, "key", "left"))
 
@@ -90,11 +87,14 @@ def _shared_cores(docs: DataFrame, length: int, steps: Steps) -> DataFrame:
             ]
             rows = np.repeat(np.arange(len(batch)), [len(one.values) for one in found])
             hashes, copies = map(np.concatenate, zip(*found))
-            yield pa.record_batch({"key": batch["key"].take(rows), "hash": hashes, "copies": copies})
+            keys = batch["key"].take(rows)
+            yield pa.record_batch({"key": keys, "hash": hashes, "copies": copies})
 
     schema = "key struct<doc_id: bigint, content: bigint>, hash bigint, copies bigint"
     cores = steps.keep(docs.mapInArrow(parse, schema))
-    shared = steps.keep(cores.groupBy("hash").agg(F.sum("copies").alias("count")).where("count > 1"))
+    shared = steps.keep(
+        cores.groupBy("hash").agg(F.sum("copies").alias("count")).where("count > 1")
+    )
     suspects = steps.keep(
         salted_join(cores, shared, ["hash"], "key", "left_semi", sizes=shared)
         .groupBy("key")
@@ -145,7 +145,7 @@ def _repeats(contexts: DataFrame, length: int, bucket_contexts: int, steps: Step
         by_row = pa.table({"row": rows, "back": back}).group_by("row", use_threads=False)
         ends = by_row.aggregate([("back", "min"), ("back", "max")])
         context = bucket["context"].take(ends["row"])
-        return pa.table({"context": context, "nearest": ends["back_min"], "farthest": ends["back_max"]})
+        return pa.table([context, *ends.columns[1:]], ["context", "nearest", "farthest"])
 
     crowded = steps.keep(contexts.groupBy("core").count().where(F.col("count") > bucket_contexts))
     contexts = contexts.drop("count")
@@ -209,9 +209,6 @@ def _cut(marked: DataFrame) -> DataFrame:
                 .append_column("kept", pa.array(kept, pa.binary()))
             )
 
-    return marked.selectExpr(
-        "key.doc_id", "bigint(length(text)) AS n_bytes", "text", "spans"
-    ).mapInArrow(
-        cut,
-        "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary",
-    )
+    marked = marked.selectExpr("key.doc_id", "bigint(length(text)) AS n_bytes", "text", "spans")
+    schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>"
+    return marked.mapInArrow(cut, f"{schema}, kept binary")

@@ -2,9 +2,9 @@
 
 An Aho-Corasick automaton lists the pieces that end at each character, and the Viterbi recurrence
 carries just the best score and its number of pieces; there are no back pointers. The rules are
-those of SentencePiece's unigram encoder: among equal scores the longest last piece wins, a character
-that is no piece scores 10 below the worst piece, and it counts as its UTF-8 bytes if the vocabulary
-has byte pieces, or else fuses with unknown neighbours into one token.
+those of SentencePiece's unigram encoder: among equal scores the longest last piece wins, a
+character that is no piece scores 10 below the worst piece, and it counts as its UTF-8 bytes if the
+vocabulary has byte pieces, or else fuses with unknown neighbours into one token.
 
 Scores are summed in double precision, as the ``tokenizers`` library does. SentencePiece's own
 single-precision sums can round a close choice the other way far into a long text.

@@ -2,6 +2,7 @@
 
 import random
 from hashlib import sha256
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -63,7 +64,7 @@ def numbered(texts, start=10_000):
 
 def words(count, seed):
     rng = random.Random(seed)
-    return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 11))) for _ in range(count)]
+    return ["".join(rng.choices(ascii_lowercase, k=rng.randint(3, 11))) for _ in range(count)]
 
 
 def prose(count, seed):

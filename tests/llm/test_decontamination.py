@@ -75,7 +75,7 @@ def test_a_benchmark_in_several_blocks_gives_the_same_report(spark):
 
 def test_the_longest_match_is_located(spark):
     item = words(50, "item")
-    rows = [(1, " ".join(item[:14])), (2, " ".join([*item[:15], "gap", *item[20:45]])), (3, "clean")]
+    rows = [(1, " ".join(item[:14])), (2, " ".join([*item[:15], "gap", *item[20:45]])), (3, "own")]
     docs, items = with_clashes(frame(spark, rows)), frame(spark, [(7, " ".join(item))], BENCHMARK)
     report = find_contamination(docs, items)
     assert rows_of(longest_matches(report)) == [("7", 2, 2, 16, 20, 25)]

@@ -30,8 +30,8 @@ def test_every_row_gets_the_root_of_its_text(spark):
 def test_edits_are_located_from_stored_trees(spark):
     paragraphs = [f"{prose(6, at)}. {prose(6, -at)}.\n" for at in range(1, 100)]
     start, end = "".join(paragraphs[:40]), "".join(paragraphs[40:])
-    old = [(1, start + end), (2, f"{start}Old. Same.\n{end}"), (3, start + end), (4, None)]
-    new = [(1, f"{start}Née.\n{end}"), (2, f"{start}Newer. Same.\n{end}"), (3, start + end), (4, "")]
+    old = [(1, start + end), (2, f"{start}Old. Same.\n{end}"), (3, end), (4, None)]
+    new = [(1, f"{start}Née.\n{end}"), (2, f"{start}Newer. Same.\n{end}"), (3, end), (4, "")]
     before, after = (fingerprint_documents(frame(spark, rows * 2)) for rows in (old, new))
     at = len(start)
     assert rows_of(changed_documents(before, after), "doc_id", "removed", "added") == [
@@ -41,8 +41,9 @@ def test_edits_are_located_from_stored_trees(spark):
 
 
 def test_likeness_is_the_share_of_matching_bytes(spark):
-    pairs = [(None, ""), ("aa.\nbb.\n", "bb.\naa.\n"), ("aa. bb.\n", "aa. cc.\n"), ("a\n" * 3, "a\n")]
-    rows = spark.createDataFrame([*pairs, ("a", None)], "text string, other string")
+    pairs = [(None, ""), ("aa.\nbb.\n", "bb.\naa.\n"), ("aa. bb.\n", "aa. cc.\n")]
+    pairs += [("a\n" * 3, "a\n"), ("a", None)]
+    rows = spark.createDataFrame(pairs, "text string, other string")
     compared = compare_texts(rows, ["other"]).collect()
     assert [row.other.likeness for row in compared] == pytest.approx([1, 1, 0.5, 0.5, 0])
     assert [row.text == row.other.fingerprint for row in compared] == [True] + [False] * 4

@@ -19,7 +19,8 @@ from tests.llm.corpora import (
 
 def in_script(number, count, seed):
     """Made-up words, written in one of several stretches of CJK characters."""
-    return prose(count, seed).translate({code: 0x4E00 + 30 * number + code for code in range(97, 123)})
+    script = {code: 0x4E00 + 30 * number + code for code in range(ord("a"), ord("z") + 1)}
+    return prose(count, seed).translate(script)
 
 
 @pytest.fixture(scope="module")

@@ -44,10 +44,11 @@ def test_variants_match_and_changed_terms_do_not(spark):
     # The copyright holders are made up.
     mit, bsd = text_of("MIT"), text_of("BSD-3-Clause")
     rewrapped = textwrap.fill(mit.replace("sublicense", "sub-licence").replace('"', "”"), 25)
+    commented = textwrap.indent(f"© Nobody\n{mit.upper()}", " * ").replace("\n", "\r\n")
     bulleted = bsd.replace("1.", "*").replace("2.", "*").replace("3.", "*")
     cases = [
         (f"MIT Licence\n\nCopyright (c) 2031 A. Nobody, Inc.\n\n{rewrapped}", "MIT", "document"),
-        (textwrap.indent(f"© Nobody\n{mit.upper()}", " * ").replace("\n", "\r\n"), "MIT", "document"),
+        (commented, "MIT", "document"),
         (f"Copyright 2031 Nobody\nAll rights reserved.\n\n{bulleted}", "BSD-3-Clause", "document"),
         (text_of("BSD-2-Clause").replace("HOLDER OR", "OWNER OR"), "BSD-2-Clause", "document"),
         (f"Intro\n\n{text_of('MPL-2.0').replace('https', 'http')}\ncode()", "MPL-2.0", "paragraph"),

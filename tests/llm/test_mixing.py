@@ -14,7 +14,9 @@ def sized(doc_id, size, source):
     return doc_id, "word\t" * size, None, source
 
 
-@pytest.mark.parametrize("sizes", [np.arange(300.0) ** 2, np.full(300, 7.0), np.arange(300.0) // 299])
+@pytest.mark.parametrize(
+    "sizes", [np.arange(300.0) ** 2, np.full(300, 7.0), np.arange(300.0) // 299]
+)
 def test_the_flight_keeps_both_totals(sizes):
     chances, rng = np.full(300, 0.37), np.random.default_rng(1)
     fly(sizes, chances, 40, rng)

@@ -63,7 +63,8 @@ def test_groups_equal_brute_force(spark, tmp_path, test_data):
     ]
     random.Random(0).shuffle(texts)
     odd_ids = [(None, prose(30, "copied")), (None, None), (-5, prose(9, 1)), (-5, prose(9, 1))]
-    one_id = [(90_000, prose(9, 2)), (90_000, prose(9, 3)), (-7, prose(9, 2)), (90_001, prose(9, 3))]
+    one_id = [(90_000, prose(9, 2)), (90_000, prose(9, 3))]
+    one_id += [(-7, prose(9, 2)), (90_001, prose(9, 3))]
     rows = sample_rows(test_data) + numbered(texts) + odd_ids + one_id
     assert rows_of(queries.near_duplicates(spark, data_folder(tmp_path, rows))) == brute_force(rows)
 

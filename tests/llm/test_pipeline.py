@@ -26,7 +26,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, test_data)
     assert all(any(map(str.isalpha, text)) for _, text, _ in after["language_id"])
     assert set(ids["language_id"]) >= {row[0] for row in sample} | {None, 20_000}
     assert ids["line_dedup"] == ids["language_id"]
-    assert all("On every" not in text and size == len(text) for _, text, size in after["line_dedup"])
+    assert all("On every" not in text and n == len(text) for _, text, n in after["line_dedup"])
     assert ids["near_dedup"] == Counter({row[0] for row in groups(after["line_dedup"]) if row[-1]})
     clean = Counter(row[0] for row in contamination(after["near_dedup"], items) if not row[-1])
     assert ids["decontamination"] == clean and 20_000 not in clean

@@ -27,7 +27,8 @@ ODD_PAGES = [
 
 
 def record(kind, block):
-    return b"WARC/1.0\r\ncontent-type:  %b\r\nCONTENT-LENGTH: %d\r\n\r\n%b" % (kind, len(block), block)
+    header = b"WARC/1.0\r\ncontent-type:  %b\r\nCONTENT-LENGTH: %d\r\n\r\n" % (kind, len(block))
+    return header + block
 
 
 # Made-up records of other writers, with bytes that are not UTF-8.
