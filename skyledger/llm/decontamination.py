@@ -212,7 +212,10 @@ def _maximal_matches(
                 sizes = stop[left] - start[left]
                 at = order[ranges(start[left], sizes)]
                 hits.append([np.repeat(suffix[left], sizes), at, np.full_like(at, depth)])
+        # A suffix is done once all its matches just continue those of the suffix before it.
+        continued = (np.diff(suffix) == 1) & ((high - low)[1:] == (inner_high - inner_low)[:-1])
         alive = inner_low < inner_high
+        alive[1:] &= ~(continued & (benchmark.item_starts[suffix[1:]] > 0))
         suffix, low, high, depth = suffix[alive], inner_low[alive], inner_high[alive], depth + 1
     return np.concatenate(hits, axis=1)
 

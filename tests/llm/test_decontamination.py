@@ -51,6 +51,7 @@ def test_hits_equal_brute_force(spark, tmp_path, test_data):
     item = words(40, "item")
     window, short = " ".join(item[:13]), "Two Words"
     items = sample_rows(test_data, "benchmark") + [(900, short), (900, short), (None, "no id")]
+    items.append((901, prose(10_000, "long")))
     items += numbered([" ".join(item), window, *ODD_TEXTS, "z " * 300, *repetitive(20, 0)], 995)
     texts = [
         *ODD_TEXTS,
