@@ -11,6 +11,7 @@ from itertools import product
 import numpy as np
 
 _TOLERANCE = 1e-9
+_CAREFUL_MOVES = 64
 
 
 def undecided(chances: np.ndarray) -> np.ndarray:
@@ -18,8 +19,20 @@ def undecided(chances: np.ndarray) -> np.ndarray:
 
 
 def fly(sizes: np.ndarray, chances: np.ndarray, leave: int, rng: np.random.Generator) -> None:
-    """Decide all but ``leave`` chances in place, moving many disjoint triples at once."""
-    while len(pending := undecided(chances)) > max(leave, 2):
+    """Decide all but ``leave`` chances in place, or all but two.
+
+    The largest documents go first, while many others can still make up for them, and again at the
+    end, so that small ones are left. In between, cheaper moves decide most of the block.
+    """
+    _fly_largest_first(sizes, chances, max(leave, len(undecided(chances)) - _CAREFUL_MOVES), rng)
+    _fly_in_triples(sizes, chances, max(leave, _CAREFUL_MOVES), rng)
+    _fly_largest_first(sizes, chances, leave, rng)
+
+
+def _fly_in_triples(
+    sizes: np.ndarray, chances: np.ndarray, leave: int, rng: np.random.Generator
+) -> None:
+    while len(pending := undecided(chances)) > leave:
         count = max(1, min(len(pending) // 3, (len(pending) - leave) // 2))
         triples = pending[: 3 * count].reshape(-1, 3)
         # The cross product is at right angles to both constraints, unless the sizes are equal.
@@ -28,20 +41,21 @@ def fly(sizes: np.ndarray, chances: np.ndarray, leave: int, rng: np.random.Gener
         chances[triples] = _move(chances[triples], directions, rng)
 
 
-def fly_largest_first(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator) -> None:
-    """Decide all but two chances in place, so that small documents are left for the landing.
+def _fly_largest_first(
+    sizes: np.ndarray, chances: np.ndarray, leave: int, rng: np.random.Generator
+) -> None:
+    """Move along the largest document's axis, projected onto the null space of the constraints.
 
-    Each direction is that of the largest undecided document, projected onto the null space of the
-    constraints. Documents near a decision are moved least.
+    The projection is weighted so that documents near a decision are moved least.
     """
-    while len(pending := undecided(chances)) > 3:
+    while len(pending := undecided(chances)) > max(leave, 2):
         size, slack = sizes[pending], np.sqrt(chances[pending] * (1 - chances[pending]))
-        basis, _ = np.linalg.qr(np.column_stack([slack, slack * size]), mode="complete")
-        free = basis[:, 2:]
-        movable = np.linalg.norm(free, axis=1) > _TOLERANCE
-        direction = slack * (free @ free[np.argmax(np.where(movable, size, -1))])
-        chances[pending] = _move(chances[pending][None], direction[None], rng)[0]
-    fly(sizes, chances, 2, rng)
+        constraints, _ = np.linalg.qr(np.column_stack([slack, slack * size]))
+        movable = (constraints**2).sum(axis=1) < 1 - 1e-6
+        largest = np.argmax(np.where(movable, size, -1))
+        direction = -constraints @ constraints[largest]
+        direction[largest] += 1
+        chances[pending] = _move(chances[pending][None], (slack * direction)[None], rng)[0]
 
 
 def land(sizes: np.ndarray, chances: np.ndarray) -> None:

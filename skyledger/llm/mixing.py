@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.cube import fly, fly_largest_first, land
+from skyledger.llm.cube import fly, land
 from skyledger.llm.documents import WHITESPACE, document_key, keyed, one_row_per_key
 from skyledger.operators.skew import salted_join
 from skyledger.sources.scratch import Steps, materialize
@@ -150,9 +150,10 @@ def _round_copies(pending: DataFrame, seed: int, block_documents: int, steps: St
         sizes = block["size"].to_numpy().astype(float)
         chances, whole = np.modf(block["copies"].to_numpy())
         rng = np.random.default_rng(abs(block["draw"][0].as_py()))
-        fly(sizes, chances, block_documents // _SHRINK_PER_LEVEL, rng)
-        if block["count"][0].as_py() <= block_documents:
-            fly_largest_first(sizes, chances, rng)
+        if block["count"][0].as_py() > block_documents:
+            fly(sizes, chances, block_documents // _SHRINK_PER_LEVEL, rng)
+        else:
+            fly(sizes, chances, 0, rng)
             land(sizes, chances)
         return block.set_column(block.column_names.index("copies"), "copies", [whole + chances])
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from skyledger.llm import queries
-from skyledger.llm.cube import fly, fly_largest_first, land, undecided
+from skyledger.llm.cube import fly, land, undecided
 from skyledger.llm.mixing import fixed_weights, mix_sources, plan_mix
 from tests.llm.corpora import data_folder, frame, rows_of, with_clashes
 
@@ -19,19 +19,18 @@ def sized(doc_id, size, source):
 )
 def test_the_flight_keeps_both_totals(sizes):
     chances, rng = np.full(300, 0.37), np.random.default_rng(1)
-    fly(sizes, chances, 40, rng)
-    fly_largest_first(sizes, chances, rng)
+    fly(sizes, chances, 0, rng)
     assert len(undecided(chances)) <= 2
     assert chances.sum() == pytest.approx(0.37 * 300)
     assert chances @ sizes == pytest.approx(0.37 * sizes.sum())
 
 
-def test_every_document_keeps_its_chance():
+def test_every_document_keeps_its_chance(monkeypatch):
+    monkeypatch.setattr("skyledger.llm.cube._CAREFUL_MOVES", 8)
     sizes, start, taken = np.arange(30.0, 0, -1) ** 2, np.linspace(0.1, 0.9, 30), np.zeros(30)
     for seed in range(1000):
         chances, rng = start.copy(), np.random.default_rng(seed)
-        fly(sizes, chances, 15, rng)
-        fly_largest_first(sizes, chances, rng)
+        fly(sizes, chances, 0, rng)
         taken += chances
         land(sizes, chances)
         assert set(chances) == {0, 1}
