@@ -38,7 +38,7 @@ def triggers(data: np.ndarray, length: int) -> np.ndarray:
     return np.flatnonzero((octets(data)[: 1 - TRIGGER_BYTES] ^ GOLDEN) * GOLDEN < bound)
 
 
-def cut_contexts(text: bytes, length: int) -> tuple[list[int], list[int]]:
+def cut_contexts(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Where each context's head starts, and its anchor. Every window lies in exactly one."""
     last = len(text) - length
     ends = np.append(triggers(np.frombuffer(text, np.uint8), length), len(text) + length)
@@ -52,7 +52,7 @@ def cut_contexts(text: bytes, length: int) -> tuple[list[int], list[int]]:
     anchors = np.repeat(ends, bands) - band * ranges(0, bands)
     heads = np.maximum(np.repeat(reaching, bands), anchors - band + 1)
     whole = heads <= last
-    return np.append(alone, heads[whole]).tolist(), np.append(alone, anchors[whole]).tolist()
+    return np.append(alone, heads[whole]), np.append(alone, anchors[whole])
 
 
 def repeated_windows(contexts: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:

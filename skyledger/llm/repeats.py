@@ -12,7 +12,6 @@ Cores and contexts go by 128-bit hashes; the bytes around a core are compared as
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,25 +54,24 @@ def remove_repeats(
         occurrences = steps.keep(_occurrences(long_enough.join(suspects, "key"), length))
         contexts = steps.keep(
             occurrences.groupBy("context", "core", "head", "tail").agg(
-                F.sum(F.size("anchors")).alias("copies"), F.count("*").alias("count")
+                F.sum("copies").alias("copies"), F.count("*").alias("count")
             )
         )
         repeats = steps.keep(_repeats(contexts, length, bucket_contexts, steps))
         # A context's windows start less than ``length`` apart, so its repeats cover a single span.
-        span = F.expr(f"struct(anchor - farthest AS start, anchor - nearest + {length} AS end)")
+        span = F.expr(f"struct(first - farthest AS start, last - nearest + {length} AS end)")
         spans = materialize(
             salted_join(occurrences, repeats, ["context"], "key", sizes=contexts)
-            .selectExpr("key", "nearest", "farthest", "explode(anchors) AS anchor")
             .groupBy("key")
             .agg(F.collect_set(span).alias("spans"))
         )
     return _cut(docs.join(spans, "key", "left"))
 
 
-def _core_hashes(text: bytes, anchors: list[int], length: int) -> np.ndarray:
+def _core_hashes(text: bytes, anchors: np.ndarray, length: int) -> np.ndarray:
     size = length - band_width(length) + 1
-    hashes = [xxh3_64_intdigest(text[anchor : anchor + size]) for anchor in anchors]
-    return np.array(hashes, np.uint64).view(np.int64)
+    hashes = (xxh3_64_intdigest(text[anchor : anchor + size]) for anchor in anchors.data)
+    return np.fromiter(hashes, np.uint64, len(anchors)).view(np.int64)
 
 
 def _shared_cores(docs: DataFrame, length: int, steps: Steps) -> DataFrame:
@@ -105,20 +103,28 @@ def _shared_cores(docs: DataFrame, length: int, steps: Steps) -> DataFrame:
 
 
 def _occurrences(suspects: DataFrame, length: int) -> DataFrame:
-    """Each document's distinct contexts around shared cores, with the anchors where they occur."""
+    """Each document's contexts around shared cores, with their ``first`` and ``last`` anchor.
+
+    The ``copies`` of a context that overlap, as in a periodic stretch of any length, share a row.
+    """
     core_size = length - band_width(length) + 1
-    names = ["context", "core", "head", "tail", "anchors"]
+    names = ["context", "core", "head", "tail", "copies", "first", "last"]
 
     def contexts_of(text: bytes, shared: np.ndarray) -> Iterator[tuple]:
         starts, anchors = cut_contexts(text, length)
-        places = defaultdict(list)
-        for index in np.flatnonzero(np.isin(_core_hashes(text, anchors, length), shared)).tolist():
-            anchor = anchors[index]
+        wanted = np.isin(_core_hashes(text, anchors, length), shared)
+        runs = {}
+        for start, anchor in zip(starts[wanted].data, anchors[wanted].data):
             core = xxh3_128_digest(text[anchor : anchor + core_size])
-            head, tail = text[starts[index] : anchor], text[anchor + core_size : anchor + length]
-            places[core, head, tail].append(anchor)
-        for (core, head, tail), at in places.items():
-            yield xxh3_128_digest(core + head + tail, seed=len(head)), core, head, tail, at
+            head, tail = text[start:anchor], text[anchor + core_size : anchor + length]
+            context = xxh3_128_digest(core + head + tail, len(head)), core, head, tail
+            copies, first, last = runs.get(context, (0, anchor, anchor))
+            if not last <= anchor <= last + length:
+                yield *context, copies, first, last
+                copies, first = 0, anchor
+            runs[context] = copies + 1, first, anchor
+        for context, run in runs.items():
+            yield *context, *run
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
@@ -132,8 +138,8 @@ def _occurrences(suspects: DataFrame, length: int) -> DataFrame:
 
     return suspects.mapInArrow(
         cut_out,
-        """key struct<doc_id: bigint, content: bigint>,
-        context binary, core binary, head binary, tail binary, anchors array<bigint>""",
+        """key struct<doc_id: bigint, content: bigint>, context binary, core binary,
+        head binary, tail binary, copies bigint, first bigint, last bigint""",
     )
 
 

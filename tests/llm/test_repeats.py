@@ -96,3 +96,8 @@ def test_the_edges_of_a_common_passage_are_split_without_loss(spark):
     rows = numbered(texts + patchwork(40, 60, 1))
     result = remove_repeats(frame(spark, rows), length=60, bucket_contexts=16)
     assert rows_of(result) == unordered(brute_force(rows, 60))
+
+
+def test_a_long_periodic_text_is_one_span(spark):
+    result = remove_repeats(frame(spark, [(1, f"<{'na ' * 1_000_000}>")]))
+    assert rows_of(result) == [(1, 3_000_002, [(1, 3_000_001)], b"<>")]
