@@ -88,7 +88,12 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def drop_unidentified(
     docs: DataFrame, filters: LanguageFilters, min_score: float = 0.25
 ) -> DataFrame:
-    """Keep the documents that are in a learned language with at least ``min_score``."""
+    """Keep the documents that are in a learned language with at least ``min_score``.
+
+    If no language was learned there is nothing to judge by, and every text with a letter stays.
+    """
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     guess = _guess(docs.sparkSession, filters).alias("guess")
     known = (F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score)
     return docs.select(F.struct("*").alias("row"), guess).where(known).select("row.*")

@@ -72,3 +72,4 @@ def test_ties_small_samples_and_no_labels(spark):
     assert rows_of(identify_languages(docs, tied), "lang_pred", "score") == [("a", 1.0)] * 2
     unlearned = train_language_filters(docs.limit(0))
     assert rows_of(identify_languages(docs, unlearned)) == [(1, "und", 0.0), (2, "und", 0.0)]
+    assert drop_unidentified(frame(spark, numbered(ODD_TEXTS)), unlearned).count() == 2

@@ -6,7 +6,8 @@ import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.cube import fly, land, undecided
-from skyledger.llm.mixing import fixed_weights, mix_sources, plan_mix
+from skyledger.llm.mixing import cyclic_weights, fixed_weights, mix_sources, plan_mix
+from skyledger.session import setting
 from tests.llm.corpora import data_folder, frame, rows_of, with_clashes
 
 
@@ -53,6 +54,13 @@ def test_targets_are_capped_and_the_excess_is_shared_again(spark, tmp_path):
     assert all(0 <= row.taken <= 3 * row.size for row in plan)
 
 
+def test_weights_are_dealt_in_order_across_partitions(spark):
+    sources = spark.range(100).selectExpr("string(id) AS source")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        weighted = rows_of(cyclic_weights([5, 2, 1])(sources))
+    assert [weight for _, weight in sorted(weighted)] == [5, 2, 1] * 33 + [5]
+
+
 def test_a_large_source_is_balanced_across_levels_however_it_is_partitioned(spark):
     rng = random.Random(0)
     rows = [sized(at, int(rng.lognormvariate(4, 1)), "ab"[at % 10 == 0]) for at in range(3000)]
