@@ -3,6 +3,8 @@
 Each stage takes all that the one before it kept, and returns documents with the same columns.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from skyledger.llm.lines import drop_common_lines
 from skyledger.llm.mixing import cyclic_weights, mix_sources
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.queries import SOURCE_WEIGHTS, read_corpus_table
+from skyledger.session import build_session
 from skyledger.sources.scratch import Steps
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         superseded, docs = docs, steps.keep(stage(spark, docs, sf_dir))
         steps.release(superseded)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mixed corpus")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
