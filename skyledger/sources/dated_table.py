@@ -3,14 +3,14 @@
 import json
 import secrets
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from skyledger.functions.utc import EPOCH, utc_date
+from skyledger.functions.utc import utc_date
 from skyledger.session import cached
 from skyledger.sources.files import Folder
 from skyledger.sources.partitions import Partitions
@@ -94,8 +94,9 @@ class DatedTable:
 
     def on_days(self, days: Iterable[str]) -> Column:
         """Whether a row belongs to one of the days."""
-        numbers = [(date.fromisoformat(day) - EPOCH.date()).days for day in days]
-        return F.unix_date(self.date).isin(numbers)
+        # Unlike ``datetime``, NumPy has the years 0 and 10000, which an offset can reach.
+        numbers = np.array(list(days), "datetime64[D]").astype(int)
+        return F.unix_date(self.date).isin(numbers.tolist())
 
     def unseen(self, rows: DataFrame, days: Days, key: Sequence[str] | None = None) -> DataFrame:
         """The rows whose key is not stored."""

@@ -160,6 +160,12 @@ def test_compaction_merges_only_fragmented_days(spark, table):
     assert (bag(table.read()), len(data_files(table.path))) == (before, 5)
 
 
+def test_instants_beyond_the_ends_of_the_calendar_load_once(spark, table):
+    ends = "if(reading_id = 1, '0001-01-01T00:00+05:00', '9999-12-31T23:00-05:00')"
+    records = feed(spark, [(1, "A", 0, 1.0), (2, "A", 0, 1.0)]).withColumn("time", F.expr(ends))
+    assert [table.load(clean_feed(records)).inserted for _ in range(2)] == [2, 0]
+
+
 def test_a_table_refuses_another_schema(spark, workspace):
     HistoryTable(spark, workspace.history).create()
     with pytest.raises(ValueError, match="holds"):
