@@ -68,8 +68,10 @@ def plan_mix(
     its source's size, and the excess is shared again. ``taken`` is ``copies * size``; a source's
     sum is off its target by at most half of one document.
 
-    Repeated rows and rows without an id are documents like any other. The result depends on the
-    rows and ``seed`` alone, not on their order or partitioning.
+    A document without words is never taken. Repeated rows and rows without an id are documents like
+    any other. The result depends on the rows and ``seed`` alone, not on their order or
+    partitioning. A long text is taken whole or not at all. Other columns are ignored, and an empty
+    table gives no rows.
     """
     plan = _plan(docs, weighting, budget, max_epochs, seed, block_documents)
     return (
@@ -119,7 +121,7 @@ def _plan(
         targets = _targets(sources, budget, max_epochs)
         pending = salted_join(units, targets, ["stratum"], "key", sizes=sources).selectExpr(
             *("key", "stratum", "size", "repeats", "source_size", "target", "count"),
-            "repeats * coalesce(try_divide(target, source_size), 0) AS copies",
+            "if(size > 0, repeats * (target / source_size), 0) AS copies",
         )
         rounded = _round_copies(pending, seed, block_documents, steps)
         return materialize(rounded.withColumn("copies", F.col("copies").cast("long")))

@@ -78,6 +78,6 @@ def test_a_large_source_is_balanced_across_levels_however_it_is_partitioned(spar
 
 def test_the_mix_repeats_whole_documents(spark):
     rows = [sized(1, 10, "rare"), sized(1, 10, "rare"), sized(2, 500, "unwanted")]
-    docs = with_clashes(frame(spark, rows))
+    docs = with_clashes(frame(spark, [*rows, sized(3, 0, "rare")]))
     mixed = mix_sources(docs, fixed_weights({"rare": 1}))
     assert rows_of(mixed) == rows_of(docs.where("doc_id = 1")) * 3
