@@ -70,7 +70,8 @@ def find_contamination(
     ``item_id`` (a string), ``item_start, start, length``.
 
     Null texts have no words. Repeated rows are reported alike, and repeated items change nothing.
-    An item without an id matches like any other.
+    An item without an id matches like any other. A text longer than a shard is a shard of its own.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return _report(docs, benchmark, window, min_percent, block_bytes).drop("key")
 

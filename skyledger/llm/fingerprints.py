@@ -49,7 +49,8 @@ Tree = list[Level]
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Report ``doc_id``, the root as a hexadecimal ``fingerprint``, and the ``tree`` for every row.
 
-    A null text is the empty text. Repeated rows are reported alike.
+    A null text is the empty text, and a tree grows in proportion to its text. Repeated rows and
+    null ids are reported as they come. Other columns are ignored, and an empty table gives no rows.
     """
     columns = pa.schema({"fingerprint": pa.string(), "tree": pa.list_(_LEVEL)})
 
@@ -109,7 +110,9 @@ def compare_texts(rows: DataFrame, others: Sequence[str]) -> DataFrame:
             replaced = dict(zip(types, pa.array(results, pa.struct(types)).flatten()))
             yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | replaced)
 
-    return rows.mapInArrow(compare, rows.withColumns(empty).schema)
+    # The other columns pass through under their positions, so their names cannot matter.
+    plain = rows.toDF(*(name if name in types else str(at) for at, name in enumerate(rows.columns)))
+    return plain.mapInArrow(compare, plain.withColumns(empty).schema).toDF(*rows.columns)
 
 
 def merkle_tree(text: str | None) -> Tree:

@@ -79,7 +79,9 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     ``score`` is the share of the text's n-grams that the language's filter truly holds. A tie goes
     to the language that sorts first. A text that is null or has no letter is ``und`` with score 0,
-    as is every text if nothing was learned. Long texts are read in pieces of bounded size.
+    as is every text if nothing was learned. Long texts are read in pieces of bounded size. Repeated
+    rows and null ids are reported as they come. Other columns are ignored, and an empty table gives
+    no rows.
     """
     guess = _guess(docs.sparkSession, filters).alias("guess")
     return docs.select("doc_id", guess).select("doc_id", "guess.*")

@@ -64,7 +64,8 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     scope in which it was found: ``document``, ``paragraph`` or ``line``.
 
     Both arrays are empty where nothing is found, as in a null or empty text. A text that several
-    licences share is reported for each. Repeated rows are reported alike.
+    licences share is reported for each. Long texts are scanned whole, and repeated rows and null
+    ids are reported as they come. Other columns are ignored, and an empty table gives no rows.
     """
     known = builtin_licences(docs.sparkSession) if known is None else known
     entire = F.replace(canonical_lines(F.col("text")), F.lit("\n"))

@@ -18,7 +18,8 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1) ->
     ``min_documents`` documents is dropped everywhere; the others keep their order and spelling.
 
     A null or empty text is one empty line. Rows with the same id, null included, and the same text
-    count as one document, and each is reported. Time is linear in a text's length.
+    count as one document, and each is reported. Time is linear in a text's length. Other columns
+    are ignored, and an empty table gives no rows.
     """
     cleaned = _clean(docs.select("doc_id", "text"), min_documents, min_chars)
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", "text")

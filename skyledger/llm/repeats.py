@@ -41,7 +41,8 @@ def remove_repeats(
     inside a character.
 
     A null text is empty. Repeated rows are copies of each other, whatever their id. Memory is
-    bounded by ``bucket_contexts`` and the longest text.
+    bounded by ``bucket_contexts`` and the longest text. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if length < 2 * TRIGGER_BYTES:
         raise ValueError(f"Repeats must be at least {2 * TRIGGER_BYTES} bytes long.")

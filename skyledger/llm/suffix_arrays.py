@@ -9,7 +9,7 @@ def sort_suffixes(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     """Sort all suffixes of some strings of non-negative symbols, which are given end to end.
 
     A suffix stops where its own string does. Returns the positions in suffix order, and each
-    position's rank; equal suffixes share the rank of the first of them. Every round sorts only
+    position's rank; equal suffixes share the rank of the first of them. Every pass sorts only
     the suffixes that are still tied.
     """
     size = len(symbols)

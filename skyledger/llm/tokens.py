@@ -1,13 +1,13 @@
 """Token counts under a unigram vocabulary, without ever building the tokens.
 
 An Aho-Corasick automaton lists the pieces that end at each character, and the Viterbi recurrence
-carries just the best score and its number of pieces; there are no back pointers. The rules are
-those of SentencePiece's unigram encoder: among equal scores the longest last piece wins, a
-character that is no piece scores 10 below the worst piece, and it counts as its UTF-8 bytes if the
-vocabulary has byte pieces, or else fuses with unknown neighbours into one token.
+carries just the best score and its number of pieces; there are no back pointers. The counts equal
+those of the ``tokenizers`` library's unigram model, whose rules these are: among equal scores the
+longest last piece wins, a character that is no piece scores 10 below the worst piece, and it counts
+as its UTF-8 bytes if the vocabulary has byte pieces, or else fuses with unknown neighbours.
 
-Scores are summed in double precision, as the ``tokenizers`` library does. SentencePiece's own
-single-precision sums can round a close choice the other way far into a long text.
+SentencePiece has the same rules but adds scores in single precision. It chooses differently once a
+text's running score is so large that rounding hides the difference between two paths.
 """
 
 import math
@@ -39,7 +39,8 @@ def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 
     ``model_file`` is a local SentencePiece model, by default one in ``TOKENIZER_DIR``. Its pieces,
     scores and normalisation are used as a unigram model, however it was trained. A null or empty
-    text has no tokens. Time and memory are linear in a text's length.
+    text has no tokens. Time and memory are linear in a text's length. Repeated rows and null ids
+    are reported as they come. Other columns are ignored, and an empty table gives no rows.
     """
     path = Path(model_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     if path.stat().st_size > MAX_MODEL_BYTES:

@@ -33,7 +33,8 @@ def capture_pages(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a
     response, and the others are revisits of it, without a payload. A null html is empty, a null or
     empty url is ``about:blank``, and spaces and control characters in a url are percent-encoded.
-    Repeated rows give repeated records. A page without an id is always a response.
+    Repeated rows give repeated records. A page without an id is always a response. Long pages are
+    kept whole. Other columns are ignored, and an empty table gives no rows.
     """
     pages = pages.select(
         "page_id",
@@ -57,7 +58,7 @@ def capture_pages(
         {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")},
     )
     body = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
-    reference = {
+    pointer = {
         "WARC-Profile": F.lit(_REVISIT_PROFILE),
         "WARC-Refers-To": _record_id("original.page_id", "original.uri"),
         "WARC-Refers-To-Target-URI": F.col("original.uri"),
@@ -72,7 +73,7 @@ def capture_pages(
             "WARC-Target-URI": F.col("uri"),
             "WARC-Page-ID": F.col("page_id"),
             "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
-            **{name: F.when(revisit, value) for name, value in reference.items()},
+            **{name: F.when(revisit, value) for name, value in pointer.items()},
             "Content-Type": F.lit("application/http; msgtype=response"),
             "Content-Length": F.length(http_header) + F.length(body),
         },

@@ -44,6 +44,6 @@ def test_likeness_is_the_share_of_matching_bytes(spark):
     pairs = [(None, ""), ("aa.\nbb.\n", "bb.\naa.\n"), ("aa. bb.\n", "aa. cc.\n")]
     pairs += [("a\n" * 3, "a\n"), ("a", None)]
     rows = spark.createDataFrame(pairs, "text string, other string")
-    compared = compare_texts(rows, ["other"]).collect()
+    compared = compare_texts(with_clashes(rows), ["other"]).collect()
     assert [row.other.likeness for row in compared] == pytest.approx([1, 1, 0.5, 0.5, 0])
     assert [row.text == row.other.fingerprint for row in compared] == [True] + [False] * 4
