@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from skyledger.functions.utc import utc_date
+from skyledger.functions.utc import DAY, utc_date
 from skyledger.session import cached
 from skyledger.sources.files import Folder
 from skyledger.sources.partitions import Partitions
@@ -47,6 +47,9 @@ class DatedTable:
         self.key = list(key)
         is_date = self.schema[dated_by].dataType == DateType()
         self.date = F.col(dated_by) if is_date else utc_date(dated_by)
+        self._day_number = (
+            f"unix_date({dated_by})" if is_date else f"floor(unix_seconds({dated_by}) / {DAY})"
+        )
         self._folder = Folder(spark, path)
         self._partitions = Partitions(spark, path, PARTITION)
         if self._folder.has_match("utc_month=*"):
@@ -95,8 +98,8 @@ class DatedTable:
     def on_days(self, days: Iterable[str]) -> Column:
         """Whether a row belongs to one of the days."""
         # Unlike ``datetime``, NumPy has the years 0 and 10000, which an offset can reach.
-        numbers = np.array(list(days), "datetime64[D]").astype(int)
-        return F.unix_date(self.date).isin(numbers.tolist())
+        numbers = ", ".join(map(str, np.array(list(days), "datetime64[D]").astype(int)))
+        return F.expr(f"{self._day_number} IN ({numbers})" if numbers else "false")
 
     def unseen(self, rows: DataFrame, days: Days, key: Sequence[str] | None = None) -> DataFrame:
         """The rows whose key is not stored."""

@@ -2,9 +2,12 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+_FILE_UTIL = "org.apache.hadoop.fs.FileUtil"
+
 
 class Folder:
     """A folder that may not exist yet. Meant for listings, renames and small files."""
@@ -13,8 +16,8 @@ class Folder:
         if set(path) & set("*?[]{}"):
             raise ValueError(f"Spark would read {path} as a glob; choose a plain name.")
         self.path = path
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._hadoop_path = self._hadoop.Path
+        self._java_class = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -26,9 +29,14 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The paths, relative to this folder, of the entries that match a glob."""
-        depth = pattern.count("/") + 1
-        paths = self._hadoop.FileUtil.stat2Paths(self._fs.globStatus(self._entry(pattern))) or []
-        return ["/".join(path.toString().split("/")[-depth:]) for path in paths]
+        matches = self._matches(pattern)
+        if not len(matches):
+            return []
+        # Every call into the JVM is a round trip, so all paths come as one text: {uri,uri,...}.
+        as_text = self._java_class("org.apache.commons.lang3.ArrayUtils").toString
+        listing = as_text(self._java_class(_FILE_UTIL).stat2Paths(matches))[1:-1]
+        paths = listing.split(f",{listing.partition(':')[0]}:/")
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
     def sizes(self, pattern: str) -> dict[str, int]:
         """The bytes of each file that matches a glob, by name."""
@@ -63,9 +71,10 @@ class Folder:
 
     def copy(self, name: str, target: "Folder", new_name: str) -> None:
         """Copy a file with its modification time. The copy appears whole or not at all."""
-        source, partial = self._entry(name), target._entry("_copying")
-        self._hadoop.FileUtil.copy(self._fs, source, target._fs, partial, False, self._fs.getConf())
-        target._fs.setTimes(partial, self._fs.getFileStatus(source).getModificationTime(), -1)
+        source, unfinished = self._entry(name), target._entry("_copying")
+        copy = self._java_class(_FILE_UTIL).copy
+        copy(self._fs, source, target._fs, unfinished, False, self._fs.getConf())
+        target._fs.setTimes(unfinished, self._fs.getFileStatus(source).getModificationTime(), -1)
         target.move("_copying", target, new_name)
 
     def _entry(self, name: str):
