@@ -3,72 +3,96 @@
 Every pass gives the nodes random priorities and merges each into the best node it is seen to be
 connected with. That shrinks any graph, long chains included, by a constant share on average
 (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Following whole
-paths within each Arrow batch of edges makes it shrink much faster in practice.
+paths within each bounded chunk of edges makes it shrink much faster in practice, and settles what
+remains once that is a single chunk.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import GROUP_LIMIT, salted_join
+from skyledger.operators.skew import salted_join
 from skyledger.sources.scratch import Steps, materialize
 
+EDGES_PER_CHUNK = 500_000
 
-def connected_components(edges: DataFrame, limit: int = GROUP_LIMIT) -> DataFrame:
-    """Map each ``node`` on an edge ``a, b`` to its ``component``, named by one of its nodes.
 
-    Joins on a node or component with more than ``limit`` rows are salted.
-    """
+def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
+    """Map each ``node`` on an edge ``a, b`` to its ``component``, named by its smallest node."""
     with Steps() as steps:
         merges = []
-        while not merges or not edges.isEmpty():
-            merges.append(steps.keep(_merge_nodes(edges, seed=len(merges))))
-            superseded, edges = edges, steps.keep(_contract(edges, merges[-1], limit))
+        while (chunks := ceil(edges.count() / chunk_size)) > 1:
+            seen = _best_nodes(edges.coalesce(chunks), f"xxhash64({{}}, {len(merges)})", chunk_size)
+            best = F.min_by("component", "priority").alias("component")
+            merges.append(steps.keep(seen.groupBy("node").agg(best)))
+            superseded, edges = edges, steps.keep(_contract(edges, merges[-1]))
             steps.release(superseded)
-        return materialize(reduce(partial(_follow, limit=limit), reversed(merges)))
+        labels = _best_nodes(edges.coalesce(1), "{}", chunk_size).drop("priority")
+        if merges:
+            labels = _named_by_smallest(steps.keep(reduce(_follow, reversed(merges), labels)))
+        return materialize(labels)
 
 
-def _contract(edges: DataFrame, merged: DataFrame, limit: int) -> DataFrame:
+def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges that remain between the merged nodes."""
     degrees = edges.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
     for end, other in ("ab", "ba"):
         ends = edges.withColumnRenamed(end, "node")
-        joined = salted_join(ends, merged, ["node"], other, sizes=degrees, limit=limit)
+        joined = salted_join(ends, merged, ["node"], other, sizes=degrees)
         edges = joined.selectExpr(other, f"component AS {end}")
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _follow(later: DataFrame, earlier: DataFrame, limit: int) -> DataFrame:
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Carry the nodes of one pass on to where the later passes took them."""
     onward = later.selectExpr("node AS component", "component AS final")
-    joined = salted_join(earlier, onward, ["component"], "node", "left", limit=limit)
+    joined = salted_join(earlier, onward, ["component"], "node", "left")
     return joined.selectExpr("node", "coalesce(final, component) AS component")
 
 
-def _merge_nodes(edges: DataFrame, seed: int) -> DataFrame:
-    def best_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, a_priority, b_priority = (column.to_numpy() for column in batch.columns)
-            ends = np.column_stack([np.r_[a_priority, b_priority], np.r_[a, b]])
-            nodes, index = np.unique(ends, axis=0, return_inverse=True)
-            left, right = index.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[left] != root[right]).any():
-                pair = root[left], root[right]
-                np.minimum.at(root, np.maximum(*pair), np.minimum(*pair))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pa.record_batch(
-                {"node": nodes[:, 1], "best": nodes[root, 1], "priority": nodes[root, 0]}
-            )
-
-    return (
-        edges.selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
-        .mapInArrow(best_in_batch, "node bigint, best bigint, priority bigint")
-        .groupBy("node")
-        .agg(F.min_by("best", "priority").alias("component"))
+def _named_by_smallest(labels: DataFrame) -> DataFrame:
+    names = labels.groupBy("component").agg(
+        F.min("node").alias("name"), F.count("*").alias("count")
     )
+    joined = salted_join(labels, names, ["component"], "node", sizes=names)
+    return joined.selectExpr("node", "name AS component")
+
+
+def _best_nodes(edges: DataFrame, priority: str, chunk_size: int) -> DataFrame:
+    """For each node of each chunk, the node of least priority that it reaches within the chunk."""
+
+    def settle(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b, a_priority, b_priority = map(np.asarray, pa.Table.from_batches(chunk).columns)
+        nodes, first, index = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+        priorities = np.r_[a_priority, b_priority][first]
+        order = np.argsort(priorities, stable=True)
+        left, right = np.argsort(order)[index].reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[left] != root[right]).any():
+            pair = root[left], root[right]
+            np.minimum.at(root, np.maximum(*pair), np.minimum(*pair))
+            while (root != root[root]).any():
+                root = root[root]
+        best = order[root]
+        return pa.record_batch(
+            {"node": nodes[order], "component": nodes[best], "priority": priorities[best]}
+        )
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_size:
+                yield settle(chunk)
+                chunk = []
+        if chunk:
+            yield settle(chunk)
+
+    priorities = (f"{priority.format(end)} AS {end}_priority" for end in ("a", "b"))
+    ends = edges.selectExpr("a", "b", *priorities)
+    return ends.mapInArrow(in_chunks, "node bigint, component bigint, priority bigint")

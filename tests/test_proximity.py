@@ -94,5 +94,6 @@ def test_components_of_a_chain_and_a_star_seen_a_few_edges_at_a_time(spark):
     random.Random(1).shuffle(edges)
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 8)
-    labels = rows(connected_components(frame(session, edges, "a bigint, b bigint")))
+    labels = rows(connected_components(frame(session, edges, "a bigint, b bigint"), chunk_size=8))
+    assert {component for _, component in labels} == {-59, 0, 900}
     assert groups_of(labels) == connect([node for edge in edges for node in edge], edges)
