@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from skyledger.llm.forest import Forest
 from skyledger.operators.skew import salted_join
 from skyledger.sources.scratch import Steps
+from skyledger.sources.tables import empty_table
 
 # One side of a tile holds about this many shingles, and no document counts for fewer than 256.
 TILE_SHINGLES = 1 << 18
 _LEAST_WEIGHT = 256
 _MATRIX_COLUMNS = 4096
+_LINKS = "a bigint, b bigint"
 
 
 def hidden_links(
@@ -35,12 +37,22 @@ def hidden_links(
     """Links ``a, b`` that join all components with linked ``members`` in a common region."""
     crowds = steps.keep(_unsettled_crowds(members.join(labels, "doc_id"), steps))
     if crowds.isEmpty():
-        return crowds.selectExpr("component AS a", "component AS b")
+        return empty_table(sets.sparkSession, _LINKS)
     sets = steps.keep(sets.join(crowds.select("doc_id", "component").distinct(), "doc_id"))
     hopeful = steps.keep(crowds.join(_shared_counts(sets, forest, steps), "doc_id"))
-    smallest = steps.keep(hopeful.groupBy("crowd").agg(F.min("size").alias("smallest")))
+    smallest = steps.keep(
+        hopeful.groupBy("crowd")
+        .agg(
+            F.min("size").alias("smallest"),
+            F.count("*").alias("count"),
+            F.expr("min(component) < max(component) AS divided"),
+        )
+        .where("divided")
+    )
+    if smallest.isEmpty():
+        return empty_table(sets.sparkSession, _LINKS)
     contenders = steps.keep(
-        salted_join(hopeful, smallest, ["crowd"], "doc_id").where(
+        salted_join(hopeful, smallest, ["crowd"], "doc_id", sizes=smallest).where(
             forest.links(F.col("shared"), F.col("size"), F.col("smallest"))
         )
     )
@@ -53,7 +65,7 @@ def hidden_links(
         .join(sets, "doc_id")
         .selectExpr("crowd", "inline(tiles)", "component", "size", "shingles")
         .groupBy("crowd", "anchor_block", "probe_block")
-        .applyInArrow(compare, "a bigint, b bigint")
+        .applyInArrow(compare, _LINKS)
     )
 
 

@@ -32,7 +32,8 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that links reach, and that document is ``kept``.
 
     Rows that share an id share a component. A row without an id cannot be linked to: it has no
-    component and is kept.
+    component and is kept. Long texts are shingled whole. Other columns are ignored, and an empty
+    table gives no rows.
     """
     return _groups(docs, forest, tile_shingles).drop("key")
 
@@ -67,27 +68,29 @@ def _groups(docs: DataFrame, forest: Forest, tile_shingles: int) -> DataFrame:
         found = steps.keep(walk_trees(classes, forest))
         steps.release(sketches, classes)
 
-        labels = _link(docs, found, steps.keep(_shared_ids(rows)), forest, steps, tile_shingles)
-        least = steps.keep(labels.groupBy("component").agg(F.min("doc_id").alias("least")))
-        named = salted_join(labels, least, ["component"], "doc_id")
-        named = steps.keep(named.selectExpr("doc_id AS node", "least"))
+        labels = _link(docs, found, _shared_ids(rows, steps), forest, steps, tile_shingles)
+        labels = labels.withColumnRenamed("doc_id", "node")
         return materialize(
-            salted_join(rows, named, ["node"], "key", "left").selectExpr(
+            salted_join(rows, labels, ["node"], "key", "left").selectExpr(
                 "key",
                 "doc_id",
                 "size AS n_shingles",
-                "coalesce(least, node) AS component_id",
-                "doc_id <=> coalesce(least, node) AS kept",
+                "coalesce(component, node) AS component_id",
+                "doc_id <=> coalesce(component, node) AS kept",
             )
         )
 
 
-def _shared_ids(rows: DataFrame) -> DataFrame:
+def _shared_ids(rows: DataFrame, steps: Steps) -> DataFrame:
     """Links between the different texts of one id."""
-    versions = rows.where("doc_id IS NOT NULL").select("doc_id", "node").distinct()
-    ends = versions.groupBy("doc_id").agg(F.min("node").alias("a"), F.count("*").alias("count"))
-    joined = salted_join(versions, ends.where("count > 1"), ["doc_id"], "node", sizes=ends)
-    return joined.selectExpr("a", "node AS b")
+    shared = steps.keep(
+        rows.groupBy("doc_id")
+        .agg(F.min("node").alias("a"), F.max("node").alias("last"), F.count("*").alias("count"))
+        .where("a < last")
+    )
+    if shared.isEmpty():
+        return shared.selectExpr("a", "last AS b")
+    return salted_join(rows, shared, ["doc_id"], "node", sizes=shared).selectExpr("a", "node AS b")
 
 
 def _link(
@@ -107,14 +110,12 @@ def _link(
     involved = docs.join(broadcast_if_few(labels.select("doc_id")), "doc_id", "left_semi")
     sets = steps.keep(shingle_sets(involved.distinct(), forest.shingle_words))
 
-    strongest = steps.keep(_strongest(candidates))
-    first = _confirmed(strongest, sets, forest).select("a", "b").union(given)
+    first = _confirmed(_strongest(candidates), sets, forest).select("a", "b").union(given)
     labels = _merge(labels, first, steps)
 
-    others = candidates.join(strongest, ["a", "b"], "left_anti")
     for end in ("a", "b"):
-        others = others.join(labels.toDF(end, f"component_{end}"), end)
-    crossing = _confirmed(others.where("component_a <> component_b"), sets, forest)
+        candidates = candidates.join(labels.toDF(end, f"component_{end}"), end)
+    crossing = _confirmed(candidates.where("component_a <> component_b"), sets, forest)
     labels = _merge(labels, crossing.select("component_a", "component_b").toDF("a", "b"), steps)
 
     members = found.where("b IS NULL").selectExpr("region", "a AS doc_id")
@@ -140,7 +141,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _merge(labels: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
-    """Give components that ``links`` connect a common label."""
+    """Give components that ``links`` connect the smallest of their labels."""
     links = steps.keep(links)
     if links.isEmpty():
         return labels
