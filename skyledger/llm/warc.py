@@ -9,6 +9,8 @@ import gzip
 import io
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -146,26 +148,50 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``record`` rows of WARC files: plain, or gzipped as a whole or record by record.
 
-    A task holds one file as it is stored, and a few megabytes of its records. A file that is cut
-    off or malformed fails the job.
+    A file named ``*.gz`` streams through its task, so memory follows its largest record and not its
+    size. Any other file is held whole, and must be under 2 GB. An empty file has no records, and
+    one that is cut off or malformed fails the job.
     """
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"]):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                if stream.peek(2).startswith(_GZIP_MAGIC):
-                    stream = gzip.GzipFile(fileobj=stream)
-                for record in _records_in(stream, name.as_py()):
-                    pending.append(record)
-                    if (size := size + len(record)) >= _BATCH_BYTES:
-                        yield pa.record_batch({"record": pending})
-                        pending, size = [], 0
-        yield pa.record_batch({"record": pa.array(pending, pa.binary())})
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(read, "record binary")
+    gzipped = F.col("_metadata.file_name").endswith(".gz")
+    name = F.col("_metadata.file_path").alias("path")
+    # Spark never splits a gzipped file, so its pieces reach one task in their order.
+    pieces = spark.read.text(path, lineSep=_HEADER_END).where(gzipped)
+    pieces = pieces.select(name, F.col("value").cast("binary").alias("content"))
+    whole = spark.read.format("binaryFile").load(path).where(~gzipped).select(name, "content")
+    return pieces.union(whole).mapInArrow(_parse_files, "record binary")
+
+
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that was cut into pieces at its blank lines."""
+
+    def __init__(self, pieces: Iterator[pa.Buffer]):
+        parts = (part for piece in pieces for part in (_HEADER_END.encode(), piece))
+        self._parts = filter(len, islice(parts, 1, None))
+        self._rest = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        self._rest = self._rest or memoryview(next(self._parts, b"")).cast("B")
+        size = min(len(target), len(self._rest))
+        target[:size], self._rest = self._rest[:size], self._rest[size:]
+        return size
+
+
+def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+    pending, size = [], 0
+    for name, pieces in groupby(rows, itemgetter(0)):
+        stream = io.BufferedReader(_Rejoined(content.as_buffer() for _, content in pieces))
+        if stream.peek(2).startswith(_GZIP_MAGIC):
+            stream = gzip.GzipFile(fileobj=stream)
+        for record in _records_in(stream, name):
+            pending.append(record)
+            if (size := size + len(record)) >= _BATCH_BYTES:
+                yield pa.record_batch({"record": pending})
+                pending, size = [], 0
+    yield pa.record_batch({"record": pa.array(pending, pa.binary())})
 
 
 def _records_in(stream: BinaryIO, name: str) -> Iterator[bytes]:

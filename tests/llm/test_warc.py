@@ -98,7 +98,20 @@ def test_a_damaged_payload_is_never_returned(spark, tmp_path):
         damaged.records().collect()
 
 
-def test_a_cut_off_file_fails(spark, tmp_path):
-    (tmp_path / "cut.warc").write_bytes(FOREIGN[0][:-1])
+def test_every_kind_of_file_gives_its_exact_records(spark, tmp_path):
+    blocks = [b"", b"\r\n", b"\r\n" * 5, b"\r\r\n\r\n\r", b"\xef\xbb\xbf\xff", BINARY]
+    records = [record(b"text/plain", block) for block in (*blocks, b"x\r\n\r\n" * 30_000)]
+    content = b"".join(one + b"\r\n\r\n" for one in records)
+    packed = gzip.compress(content)
+    files = {"a.warc": content, "b.warc.gz": packed, "c.warc.gz": packed, "unnamed": packed}
+    for name, stored in {**files, "empty.warc.gz": gzip.compress(b""), "empty.warc": b""}.items():
+        (tmp_path / name).write_bytes(stored)
+    read = read_warc_files(spark, str(tmp_path))
+    assert rows_of(read) == unordered(zip(records * len(files)))
+
+
+@pytest.mark.parametrize("name, pack", [("cut.warc", bytes), ("cut.warc.gz", gzip.compress)])
+def test_a_cut_off_file_fails(spark, tmp_path, name, pack):
+    (tmp_path / name).write_bytes(pack(FOREIGN[0][:-1]))
     with pytest.raises(Exception, match="ends inside a record"):
         read_warc_files(spark, str(tmp_path)).collect()
