@@ -1,4 +1,4 @@
-"""Tables of ``licence, text`` to scan for: a built-in one, or a folder of your own."""
+"""The licences to scan for: the built-in ones, or a folder of your own."""
 
 import json
 from importlib.resources import files
@@ -71,6 +71,13 @@ def builtin_licences(spark: SparkSession) -> DataFrame:
     return _table(spark, texts).union(notices)
 
 
+def long_licence_digests(spark: SparkSession) -> DataFrame:
+    """``licence, digest`` of the long licences, such as the GPL, whose texts are not shipped."""
+    lines = files("skyledger.llm").joinpath("long_licences.sha256").read_text("utf-8").splitlines()
+    rows = [tuple(line.split()[:2]) for line in lines if not line.startswith("#")]
+    return _table(spark, rows).toDF("licence", "digest")
+
+
 def read_licence_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read files named ``<licence>.txt``, such as the texts of the SPDX licence list."""
     return spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt").select(

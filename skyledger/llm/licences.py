@@ -10,16 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import broadcast_if_few, document_key
-from skyledger.llm.known_licences import builtin_licences
+from skyledger.llm.known_licences import builtin_licences, long_licence_digests
 from skyledger.sources.scratch import materialize
 
-# Spellings that mean the same, as they read once spaces and punctuation are gone.
+# Spellings that mean the same, within a word.
 EQUIVALENTS = {
     "&": "and",
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
     "behaviour": "behavior",
-    "copyrightowner": "copyrightholder",
     "favour": "favor",
     "https": "http",
     "judgement": "judgment",
@@ -33,6 +32,9 @@ EQUIVALENTS = {
     "wilful": "willful",
 }
 
+# Phrases that mean the same, as they read once spaces and punctuation are gone.
+_PHRASES = {"copyrightowner": "copyrightholder", "copyright\nowner": "copyright\nholder"}
+
 _SCOPES = ["document", "paragraph", "line"]
 
 # After any comment marks at the start of a line: a list number, or a copyright statement. The
@@ -44,22 +46,38 @@ _COPYRIGHT = (
     r".*?(?=(?:this \w+ is )?(?:licen[cs]ed|released|distributed|available) under|$)"
     rf"(?:\n{_LEAD}all rights reserved)?"
 )
-_IGNORED = rf"(?md)\n{_LEAD}(?:{_COPYRIGHT}|{_LIST_NUMBER})"
+# A number after one of these ends a cross-reference, even where a line break comes between them.
+_REFERRING = r"(?:sections?|clauses?|paragraphs?|exhibit|version|through|\d,? (?:and|or))\r?\n"
+_IGNORED = rf"(?md)\n(?:{_LEAD}{_COPYRIGHT}|(?<!{_REFERRING}){_LEAD}{_LIST_NUMBER})"
+
+# Punctuation, and list marks such as "(b)", which count for nothing wherever the lines break.
+_MARKS = r"[^a-z\n&(\p{L}\p{N}]+|\((?:(?:\d{1,2}|[a-z])\))?"
 
 
 def canonical_lines(text: Column) -> Column:
     """Only the lower-cased letters, digits and line feeds of a text, in one spelling."""
     text = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _IGNORED, "\n")
-    text = F.regexp_replace(F.replace(text, F.lit(" ")), r"[^a-z\n&\p{L}\p{N}]+", "")
-    for variant, usual in EQUIVALENTS.items():
+    text = F.replace(_respelled(text, EQUIVALENTS), F.lit(" "))
+    return _respelled(F.regexp_replace(text, _MARKS, ""), _PHRASES)
+
+
+def _respelled(text: Column, spellings: dict[str, str]) -> Column:
+    for variant, usual in spellings.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
     return text
 
 
+def licence_digests(texts: DataFrame) -> DataFrame:
+    """The distinct ``licence, digest`` of a table of ``licence, text``. Blank texts have none."""
+    entire = F.replace(canonical_lines(F.col("text")), F.lit("\n"))
+    digest = F.sha2(F.nullif(entire, F.lit("")), 256).alias("digest")
+    return materialize(texts.select("licence", digest).distinct()).dropna()
+
+
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Report ``doc_id, licences, findings`` for every row.
 
-    ``known`` has ``licence, text`` and defaults to ``builtin_licences``. ``licences`` are the
+    ``known`` has ``licence, text`` and defaults to the built-in licences. ``licences`` are the
     sorted distinct names found. ``findings`` lists each as ``licence, scope``, with the widest
     scope in which it was found: ``document``, ``paragraph`` or ``line``.
 
@@ -67,11 +85,11 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     licences share is reported for each. Long texts are scanned whole, and repeated rows and null
     ids are reported as they come. Other columns are ignored, and an empty table gives no rows.
     """
-    known = builtin_licences(docs.sparkSession) if known is None else known
-    entire = F.replace(canonical_lines(F.col("text")), F.lit("\n"))
-    digests = materialize(
-        known.select("licence", F.sha2(F.nullif(entire, F.lit("")), 256).alias("digest")).distinct()
-    ).dropna()
+    spark = docs.sparkSession
+    if known is None:
+        digests = licence_digests(builtin_licences(spark)).union(long_licence_digests(spark))
+    else:
+        digests = licence_digests(known)
 
     canonical = F.btrim(canonical_lines(F.col("text")), F.lit("\n")).alias("canonical")
     findings = F.sort_array(F.collect_list(F.struct("licence", "scope"))).alias("findings")

@@ -1,5 +1,8 @@
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.known_licences import RESERVED, read_licence_folder
@@ -23,6 +26,9 @@ NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
 }
 
+# Where Debian and its relatives keep the published texts.
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 
 def text_of(licence):
     return files("skyledger.llm").joinpath(f"licence_texts/{licence}.txt").read_text()
@@ -61,6 +67,35 @@ def test_variants_match_and_changed_terms_do_not(spark):
     assert rows_of(scanned, "doc_id", "findings") == numbered(expected)
 
 
+def test_line_breaks_do_not_change_a_digest(spark):
+    # A made-up licence.
+    text = (
+        "You may (1) use it and (2) share it, if the copyright owner agrees under section 7. "
+        "Keep (a) this text, or (b) a link to it, as in sections 10 and 11. Program means it."
+    )
+    known = spark.createDataFrame([("Own", text)], "licence string, text string")
+    wrapped = [textwrap.fill(text, width) for width in range(12, 120)]
+    changed = [one.replace("7.", "8.") for one in wrapped]
+    scanned = scan_licences(frame(spark, numbered(wrapped + changed)), known)
+    expected = [["Own"]] * len(wrapped) + [[]] * len(changed)
+    assert rows_of(scanned, "doc_id", "licences") == numbered(expected)
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="This system has no licence texts.")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    cases = []
+    for file in (*names, "Apache-2.0", "CC0-1.0", "GFDL-1.3", "LGPL-2.1", "MPL-2.0"):
+        text, found = (SYSTEM_LICENCES / file).read_text("utf-8"), [names.get(file, file)]
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(text.replace("icense", "icence"), "# ").replace("\n", "\r\n")
+        cases += [(text, found), (terms, found), (commented, found)]
+        cases.append((text.replace(" any ", " no ", 1), []))
+    scanned = scan_licences(frame(spark, numbered(text for text, _ in cases)))
+    whole = scanned.selectExpr("doc_id", "filter(findings, one -> one.scope = 'document').licence")
+    assert rows_of(whole) == numbered(found for _, found in cases)
+
+
 def test_own_licence_texts(spark, tmp_path):
     for name, text in {"Own-1.0": "Use it well.", "Twin": "use it, well", "Blank": "..."}.items():
         (tmp_path / f"{name}.txt").write_text(text)
