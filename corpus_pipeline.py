@@ -14,6 +14,7 @@ from skyledger.llm.lines import drop_common_lines
 from skyledger.llm.mixing import cyclic_weights, mix_sources
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.queries import SOURCE_WEIGHTS, read_corpus_table
+from skyledger.llm.stages import resume_stages
 from skyledger.session import build_session
 from skyledger.sources.scratch import Steps
 
@@ -64,12 +65,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(argv: list[str] | None = None) -> None:
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the mixed corpus")
-    args = parser.parse_args()
-    run(build_session(), args.data_dir).write.parquet(args.output)
+    parser.add_argument("--work-dir", help="keep each stage's result here, and go on from those")
+    args, spark = parser.parse_args(argv), build_session()
+    if args.work_dir:
+        docs = read_corpus_table(spark, args.data_dir)
+        results = resume_stages(docs, STAGES, args.data_dir, args.work_dir)
+        for name, kept, reused in results:
+            print(f"{name}: {kept.count()} documents{', from an earlier run' if reused else ''}")
+        mixed = results[-1].docs
+    else:
+        mixed = run(spark, args.data_dir)
+    mixed.write.parquet(args.output)
 
 
 if __name__ == "__main__":
