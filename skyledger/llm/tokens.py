@@ -6,14 +6,17 @@ those of the ``tokenizers`` library's unigram model, whose rules these are: amon
 longest last piece wins, a character that is no piece scores 10 below the worst piece, and it counts
 as its UTF-8 bytes if the vocabulary has byte pieces, or else fuses with unknown neighbours.
 
-SentencePiece has the same rules but adds scores in single precision. It chooses differently once a
-text's running score is so large that rounding hides the difference between two paths.
+SentencePiece has the same rules, but adds scores in single precision and counts on from zero when
+the running score passes 100,000. It chooses differently where rounding hides the difference between
+two paths; ``single_precision`` reproduces that.
 """
 
+import json
 import math
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -22,11 +25,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
+Count = Callable[[str], int]
+
+# The place of a piece's last character, then its length and score.
+Match = tuple[int, tuple[int, float]]
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 << 20
 
 _UNKNOWN_PENALTY = 10.0
+_RESTART_BEYOND = 100_000.0
 _CACHED_WORDS = 1 << 18
 _LONGEST_CACHED = 64
 
@@ -34,29 +44,40 @@ _LONGEST_CACHED = 64
 _WORD = re.compile("▁*[^▁]+|▁+")
 
 
-def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, model_file: str | None = None, single_precision: bool = False
+) -> DataFrame:
     """Report ``doc_id, n_tokens`` for every row, without begin and end markers.
 
-    ``model_file`` is a local SentencePiece model, by default one in ``TOKENIZER_DIR``. Its pieces,
-    scores and normalisation are used as a unigram model, however it was trained. A null or empty
-    text has no tokens. Time and memory are linear in a text's length. Repeated rows and null ids
-    are reported as they come. Other columns are ignored, and an empty table gives no rows.
+    ``model_file`` is a local file, by default one in ``TOKENIZER_DIR``: the ``.json`` of a unigram
+    tokenizer, or a SentencePiece model, whose pieces, scores and normalisation are used as a
+    unigram model however it was trained. The names of special tokens are ordinary text. With
+    ``single_precision`` a word's count depends on what precedes it and cannot be cached, which is
+    several times slower.
+
+    A null or empty text has no tokens. Time and memory are linear in a text's length. Repeated rows
+    and null ids are reported as they come. Other columns are ignored, and an empty table gives no
+    rows.
     """
     path = Path(model_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     if path.stat().st_size > MAX_MODEL_BYTES:
         raise ValueError(f"{path} is too large to send to every executor.")
-    model = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+    counter = _json_counter if path.suffix == ".json" else _sentencepiece_counter
+    content = path.read_bytes()
+    counter(content, single_precision)  # An unusable file fails here rather than in every task.
+    model = docs.sparkSession.sparkContext.broadcast(content)
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = _counter(SentencePieceProcessor(model_proto=model.value))
+        count = counter(model.value, single_precision)
         for texts in batches:
             yield pa.array([count(text.as_py() or "") for text in texts], pa.int64())
 
     return docs.select("doc_id", n_tokens("text").alias("n_tokens"))
 
 
-def _counter(model: SentencePieceProcessor) -> Callable[[str], int]:
+def _sentencepiece_counter(content: bytes, single_precision: bool) -> Count:
+    model = SentencePieceProcessor(model_proto=content)
     ids = range(model.vocab_size())
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     scores = {
@@ -64,19 +85,39 @@ def _counter(model: SentencePieceProcessor) -> Callable[[str], int]:
         for piece in ids
         if not any(is_kind(piece) for is_kind in special)
     }
-    viterbi = piece_counter(scores, byte_fallback=any(map(model.is_byte, ids)))
-    if not all(map(_WORD.fullmatch, scores)):
+    viterbi = piece_counter(scores, any(map(model.is_byte, ids)), single_precision)
+    if single_precision or not all(map(_WORD.fullmatch, scores)):
         return lambda text: viterbi(model.normalize(text))
-
     # No piece spans two words, so every path passes through each word boundary.
+    return _word_by_word(viterbi, lambda text: _WORD.findall(model.normalize(text)))
+
+
+def _json_counter(content: bytes, single_precision: bool) -> Count:
+    config = json.loads(content)
+    model = config["model"]
+    if model.get("type") != "Unigram" or not all(one["special"] for one in config["added_tokens"]):
+        raise ValueError("The tokenizer must be a unigram model that adds only special tokens.")
+    tokenizer = Tokenizer.from_buffer(content)
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def words(text: str) -> list[str]:
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    scores, byte_fallback = dict(model["vocab"]), model.get("byte_fallback", False)
+    return _word_by_word(piece_counter(scores, byte_fallback, single_precision), words)
+
+
+def _word_by_word(viterbi: Count, words: Callable[[str], list[str]]) -> Count:
     cached = lru_cache(_CACHED_WORDS)(viterbi)
     return lambda text: sum(
-        cached(word) if len(word) <= _LONGEST_CACHED else viterbi(word)
-        for word in _WORD.findall(model.normalize(text))
+        cached(word) if len(word) <= _LONGEST_CACHED else viterbi(word) for word in words(text)
     )
 
 
-def piece_counter(scores: dict[str, float], byte_fallback: bool) -> Callable[[str], int]:
+def piece_counter(
+    scores: dict[str, float], byte_fallback: bool, single_precision: bool = False
+) -> Count:
     """A function that counts the pieces of a normalised text's best segmentation."""
     automaton = ahocorasick.Automaton()
     for piece, score in scores.items():
@@ -84,6 +125,7 @@ def piece_counter(scores: dict[str, float], byte_fallback: bool) -> Callable[[st
     automaton.make_automaton()
     alphabet = frozenset(piece for piece in scores if len(piece) == 1)
     unknown = (1, min(scores.values()) - _UNKNOWN_PENALTY)
+    longest, rounded = max(map(len, scores)), array("f", [0])
 
     def count(text: str) -> int:
         # Matches come in order of their ends, the longest first, so only a better one may replace.
@@ -92,11 +134,18 @@ def piece_counter(scores: dict[str, float], byte_fallback: bool) -> Callable[[st
             gaps = [(end, unknown) for end, char in enumerate(text) if char not in alphabet]
             matches = sorted([*matches, *gaps], key=lambda match: match[0])
         best = [0.0] + [-math.inf] * len(text)
+        if single_precision:
+            best = array("f", best)
+            matches = _with_restarts(matches, best, longest)
         pieces, unknown_at = [0] * len(best), -1
         for last, match in matches:
             end = last + 1
             start = end - match[0]
-            if (score := best[start] + match[1]) > best[end]:
+            score = best[start] + match[1]
+            if single_precision:
+                rounded[0] = score
+                score = rounded[0]
+            if score > best[end]:
                 best[end], pieces[end] = score, pieces[start] + 1
                 if match is unknown:
                     added = len(text[last].encode()) if byte_fallback else unknown_at != start
@@ -104,3 +153,13 @@ def piece_counter(scores: dict[str, float], byte_fallback: bool) -> Callable[[st
         return pieces[-1]
 
     return count
+
+
+def _with_restarts(matches: Iterable[Match], best: array, longest: int) -> Iterator[Match]:
+    """The matches in order of their starts. Open paths are shifted where a score grew too large."""
+    for last, match in sorted(matches, key=lambda found: found[0] - found[1][0]):
+        start = last + 1 - match[0]
+        if abs(offset := best[start]) > _RESTART_BEYOND:
+            for at in range(start, min(start + longest, len(best))):
+                best[at] -= offset
+        yield last, match

@@ -1,11 +1,14 @@
 import os
+import random
+import struct
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers.models import Unigram
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers.models import BPE, Unigram
 
 from skyledger.llm import queries
 from skyledger.llm.tokens import DEFAULT_MODEL, count_tokens, piece_counter
@@ -55,3 +58,45 @@ def test_counts_of_short_texts_equal_sentencepiece(spark, unigram):
     rows = numbered(prose(20, seed) for seed in range(200))
     expected = [(doc_id, len(unigram.encode(text))) for doc_id, text in rows]
     assert rows_of(count_tokens(frame(spark, rows))) == unordered(expected)
+
+
+def test_single_precision_equals_sentencepiece_on_whole_texts(spark, test_data, unigram):
+    rows = sample_rows(test_data) + numbered([*ODD_TEXTS, "a   b " * 50, prose(20_000, 0)])
+    expected = [(row[0], len(unigram.encode(row[1] or ""))) for row in rows]
+    assert rows_of(count_tokens(frame(spark, rows), single_precision=True)) == unordered(expected)
+
+
+def test_single_precision_rounds_close_scores_as_sentencepiece_does(spark, tmp_path):
+    def entry(piece, score, kind):
+        """One piece in the protobuf form of a model file."""
+        name = piece.encode()
+        fields = struct.pack(f"<BB{len(name)}sBfBB", 0x0A, len(name), name, 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    # A made-up vocabulary in which all paths score nearly the same.
+    rng, file = random.Random(1), tmp_path / "close.model"
+    pieces = sorted({"".join(rng.choices("abc", k=rng.randint(1, 5))) for _ in range(300)} | {"▁"})
+    entries = [entry(piece, rng.uniform(-0.05, 0.05) - 3 * len(piece), 1) for piece in pieces]
+    file.write_bytes(b"".join([entry("<unk>", 0, 2), *entries]))
+    model = SentencePieceProcessor(model_file=str(file))
+    rows = numbered("".join(rng.choices("abc z", [9, 9, 9, 1, 0.2], k=50_000)) for _ in range(5))
+    expected = [(doc_id, len(model.encode(text))) for doc_id, text in rows]
+    assert rows_of(count_tokens(frame(spark, rows), str(file), single_precision=True)) == expected
+
+
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_counts_equal_a_tokenizer_file(spark, tmp_path, test_data, unigram, byte_fallback):
+    pieces = [(unigram.id_to_piece(at), unigram.get_score(at)) for at in range(len(unigram))]
+    tokenizer, file = Tokenizer(Unigram(pieces, 0, byte_fallback)), str(tmp_path / "model.json")
+    tokenizer.normalizer = normalizers.NFKC()
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
+    tokenizer.save(file)
+    rows = sample_rows(test_data) + numbered([*ODD_TEXTS, "a <s> 😀😀 b"])
+    expected = [(row[0], len(tokenizer.encode(row[1] or ""))) for row in rows]
+    assert rows_of(count_tokens(frame(spark, rows), file)) == unordered(expected)
+
+
+def test_a_tokenizer_file_without_scores_is_refused(spark, tmp_path):
+    Tokenizer(BPE()).save(file := str(tmp_path / "model.json"))
+    with pytest.raises(ValueError, match="unigram"):
+        count_tokens(frame(spark, []), file)
