@@ -65,12 +65,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the mixed corpus")
     parser.add_argument("--work-dir", help="keep each stage's result here, and go on from those")
-    args, spark = parser.parse_args(argv), build_session()
+    args, spark = parser.parse_args(argv), spark or build_session()
     if args.work_dir:
         docs = read_corpus_table(spark, args.data_dir)
         results = resume_stages(docs, STAGES, args.data_dir, args.work_dir)
