@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from skyledger.llm import queries
-from tests.llm.corpora import ODD_TEXTS, data_folder, numbered, rows_of, sample_rows
+from tests.llm.corpora import ODD_TEXTS, data_folder, numbered, prose, rows_of, sample_rows
 from tests.llm.test_decontamination import brute_force as contamination
 from tests.llm.test_near_duplicates import brute_force as groups
 
@@ -33,6 +33,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, test_data)
     assert set(ids["source_mix"]) < set(clean) and max(ids["source_mix"].values()) in (2, 3)
 
 
+def test_the_command_line_goes_on_from_its_work_folder(spark, tmp_path, capsys):
+    rows = [(at, prose(60, at % 5), "en", f"source {at % 2}") for at in range(8)]
+    folder = data_folder(tmp_path, rows)
+    for output in ("first", "second"):
+        corpus_pipeline.main([folder, f"{folder}/{output}", "--work-dir", f"{folder}/work"], spark)
+    report = capsys.readouterr().out.splitlines()
+    assert report[2] == "near_dedup: 5 documents"
+    assert report[5:] == [f"{line}, from an earlier run" for line in report[:5]]
+    first, second = (rows_of(spark.read.parquet(f"{folder}/{out}")) for out in ("first", "second"))
+    assert first and first == second
+
+
 @pytest.mark.parametrize(
     "query",
     [
