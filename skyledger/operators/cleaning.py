@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.parsing import parse_code, parse_instant, parse_number, with_parsed
 from skyledger.functions.utc import HOUR, period_start
-from skyledger.operators.skew import salted_join
+from skyledger.operators.skew import GROUP_LIMIT, largest_keys, task_count
 from skyledger.schemas import KEY, READING_COLUMNS
 from skyledger.settings import Bounds
 from skyledger.sources.scratch import materialize
@@ -92,25 +92,45 @@ def latest_readings(feed: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
     return latest.select(*READING_COLUMNS, "fetched_at")
 
 
-def rejected_records(feed: DataFrame) -> DataFrame:
+def rejected_records(feed: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Each record that :func:`clean_feed` discards, with its raw values and a ``reason``.
 
-    For a duplicate, ``kept_reading_id`` is the record that won.
+    For a duplicate, ``kept_reading_id`` is the record that won. Rows that share a ``reading_id``
+    are copies of one record, and count once.
+
+    The records are shuffled once, city by city, so that those of a fetch stay side by side and
+    compress well. A city with over ``group_limit`` records is split by instant. An instant with
+    that many is split by record, and its winner is found beforehand.
     """
-    winners = materialize(
-        usable_records(feed)
+    cities = materialize(feed.groupBy("city").count())
+    crowded = largest_keys(cities, ["city"], group_limit).selectExpr("city", "true AS _crowded")
+    winners = (
+        usable_records(feed.join(crowded, "city", "left_semi"))
         .groupBy(KEY)
-        .agg(F.min("reading_id").alias("kept_reading_id"), F.count("*").alias("count"))
-    )
-    records = (
-        type_records(keep_first(feed, ["fetch_id"], ["reading_id"]))
-        .withColumn("fault", F.expr(FAULT))
-        .withColumn("timestamp", F.expr("if(fault IS NULL, timestamp, NULL)"))
+        .agg(F.min("reading_id").alias("_winner"), F.count("*").alias("count"))
     )
+    share = """
+        CASE WHEN city IS NOT NULL AND _crowded IS NULL THEN 0
+             WHEN timestamp IS NOT NULL AND _winner IS NULL THEN unix_seconds(timestamp)
+             ELSE reading_id
+        END"""
+    rivals = Window.partitionBy("city", "_share", "timestamp").orderBy("reading_id", "fetch_id")
+    first = F.first("reading_id").over(rivals.rowsBetween(Window.unboundedPreceding, 0))
+    verdict = {
+        "kept_reading_id": F.when(F.col("_fault").isNull(), F.coalesce("_winner", first)),
+        "_previous": F.lag("reading_id").over(rivals),
+    }
     return (
-        salted_join(records, winners, KEY, "reading_id", "left", sizes=winners)
-        .where("NOT reading_id <=> kept_reading_id")
-        .selectExpr(*feed.columns, "coalesce(fault, 'duplicate') AS reason", "kept_reading_id")
+        type_records(feed)
+        .withColumn("_fault", F.expr(FAULT))
+        .withColumn("timestamp", F.expr("if(_fault IS NULL, timestamp, NULL)"))
+        .join(crowded, "city", "left")
+        .join(largest_keys(winners, KEY, group_limit).drop("count"), KEY, "left")
+        .withColumn("_share", F.expr(share))
+        .repartition(task_count(feed), "city", "_share")
+        .withColumns(verdict)
+        .where("NOT reading_id <=> kept_reading_id AND NOT reading_id <=> _previous")
+        .selectExpr(*feed.columns, "coalesce(_fault, 'duplicate') AS reason", "kept_reading_id")
     )
 
 

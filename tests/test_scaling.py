@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import skew
+from skyledger.operators.cleaning import rejected_records
 from skyledger.operators.revisions import reading_versions
 from skyledger.queries import analyses, climate, intake, quality
 from skyledger.session import cached, spread
 from skyledger.sources.scratch import Steps, materialize, shared_folder
 from skyledger.sources.tables import read_table
-from tests.builders import bag, rows
+from tests.builders import bag, feed, rows
 
 
 @pytest.fixture
@@ -71,6 +73,34 @@ def test_cleaning_parses_once_and_drops_repeats_before_the_shuffle(plan_of):
     assert re.search(r"Exchange hashpartitioning\(city.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_rejecting_shuffles_the_raw_values_once(plan_of):
+    def rejected(spark, data_dir):
+        return rejected_records(read_table(spark, data_dir, "raw_readings"))
+
+    plan = plan_of(rejected)
+    above_the_full_scan, _ = re.split(r"FileScan parquet \[reading_id#\w+,fetch_id", plan)
+    assert above_the_full_scan.count("Exchange") == 1
+    assert "Exchange hashpartitioning(city" in above_the_full_scan
+
+
+@pytest.mark.parametrize("group_limit", [1, 30, 10_000])
+def test_rejections_are_the_same_when_cities_and_instants_are_split(spark, group_limit):
+    records = [(n, "A", n % 4, 1.0) for n in range(4, 44)]
+    records += [(n, "A", 0, 2.0) for n in range(50, 90)]
+    records += [(0, "A", 0, "n/a"), (1, None, 0, 1.0), (2, "B", 0, 1.0), (3, "B", 0, 1.0)]
+    expected = [(0, "no_temperature", None), (1, "no_city", None), (3, "duplicate", 2)]
+    expected += [(n, "duplicate", 4 + hour) for n, _, hour, _ in records if n >= 8]
+    rejected = rejected_records(feed(spark, records[::-1] + records), group_limit)
+    assert bag(rejected, "reading_id", "reason", "kept_reading_id") == Counter(expected)
+
+
+@pytest.mark.parametrize("city, temperature", [("A", 1.0), ("A", "n/a"), (None, 1.0)])
+def test_the_rejections_of_one_key_are_shared_out(spark, monkeypatch, city, temperature):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    rejected = rejected_records(feed(spark, [(n, city, 0, temperature) for n in range(2_000)]), 50)
+    assert max(bag(rejected.select(F.spark_partition_id())).values()) < 150
+
+
 def test_a_salted_join_shares_out_hot_and_null_keys(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
