@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import skew
+from skyledger.operators.analyses import hourly_temp_rank
 from skyledger.operators.cleaning import rejected_records
 from skyledger.operators.revisions import reading_versions
 from skyledger.queries import analyses, climate, intake, quality
 from skyledger.session import cached, spread
 from skyledger.sources.scratch import Steps, materialize, shared_folder
 from skyledger.sources.tables import read_table
-from tests.builders import bag, feed, rows
+from tests.builders import bag, feed, history, rows
 
 
 @pytest.fixture
@@ -56,6 +57,20 @@ def test_ranking_ordinary_cities_takes_one_shuffle(plan_of):
     assert plan_of(analyses.hourly_temp_rank).count("Exchange") == 1
 
 
+def test_ranking_ordinary_cities_takes_one_sort(plan_of):
+    assert plan_of(analyses.hourly_temp_rank).count("Sort [") == 1
+
+
+@pytest.mark.parametrize("cities", [1, 400])
+def test_more_readings_are_ranked_by_more_tasks_and_stay_in_order(spark, monkeypatch, cities):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    stored = history(spark, [(str(n % cities), n, float(n % 7)) for n in range(4_000, 0, -1)])
+    ranked = rows(hourly_temp_rank(stored, 50).withColumn("task", F.spark_partition_id()))
+    assert len(ranked) == 4_000
+    assert ranked == sorted(ranked, key=lambda row: (row[0], row[3], row[1]))
+    assert max(Counter(row[-1] for row in ranked).values()) < 400
+
+
 def test_versions_of_ordinary_readings_take_one_shuffle_however_large_their_city(plan_of):
     def versions(spark, data_dir):
         return reading_versions(read_table(spark, data_dir, "raw_readings"), group_limit=400)
