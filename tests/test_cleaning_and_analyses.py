@@ -113,6 +113,24 @@ def test_ranks_are_the_same_when_cities_are_split(spark, group_limit):
     assert rows(ranked) == sorted(expected, key=lambda row: (row[0], row[3], row[1]))
 
 
+def test_extremes_are_exact_for_any_temperature_and_time(spark):
+    rng = random.Random(3)
+    temperatures = [0.0, 0.3, 0.1 + 0.2, 0.001, -0.001, -0.0011, 999.999, -999.999, 1e36, -1e36]
+    hours = [-600_000, -1, 0, 0.0001, 1, 719, 720, 721, 9_000]
+    cities = {
+        f"{number:03d}": [(hour, rng.choice(choice)) for hour in rng.sample(hours, 6)]
+        for number, choice in enumerate(rng.sample(temperatures, 3) for _ in range(100))
+    }
+    expected = []
+    for city, readings in cities.items():
+        coldest, hottest = (min(readings, key=lambda r: (sign * r[1], r[0])) for sign in (1, -1))
+        for (hour, temperature), label in {coldest: "coldest", hottest: "hottest"}.items():
+            expected.append((city, at(hour), temperature, label))
+    stored = history(spark, [(city, *one) for city, readings in cities.items() for one in readings])
+    unflagged = stored.withColumn("anomaly_flag", F.lit(0))
+    assert rows(analyses.hottest_coldest_hours(unflagged)) == expected
+
+
 def test_sql_analysis_binds_values_and_leaves_no_view(spark, stored):
     text = "SELECT DISTINCT date FROM weather WHERE city = :city ORDER BY date DESC -- newest\n;"
     # The second value is a made-up attempt at injection.

@@ -53,6 +53,11 @@ def test_one_pruned_scan_and_nothing_in_python_or_a_single_task(plan_of, query):
     assert "anomaly_flag" not in columns or "EqualTo(anomaly_flag,0)" in plan
 
 
+def test_extremes_are_found_without_sorting_the_readings(plan_of):
+    below_the_last_shuffle = plan_of(analyses.hottest_coldest_hours).rpartition("Exchange")[2]
+    assert "HashAggregate" in below_the_last_shuffle and "Sort" not in below_the_last_shuffle
+
+
 def test_ranking_ordinary_cities_takes_one_shuffle(plan_of):
     assert plan_of(analyses.hourly_temp_rank).count("Exchange") == 1
 
