@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.utc import from_micros, to_micros
 from skyledger.operators.analyses import Analysis
-from skyledger.operators.cleaning import keep_first
 from skyledger.plans.analyse import Results, export_analyses
 from skyledger.plans.extract import extract
 from skyledger.plans.reports import RunCounts, RunReport, combine_counts, counts_by_run
@@ -94,10 +93,13 @@ def run_job(
 
 def _load_runs(batch: CleanBatch, history: HistoryTable) -> RunCounts:
     """Load all runs at once, and credit each new reading to the oldest run that brought it."""
-    runs = [run_at for run_at, counts in batch.counts.items() if counts.get("kept")]
-    if not runs:
+    if not any(counts.get("kept") for counts in batch.counts.values()):
         return {}
-    readings = keep_first(batch.readings, ["run_at"]) if len(runs) > 1 else batch.readings
     inserted, counted = {}, [F.count("*").alias("inserted")]
-    history.load(readings, inspect=lambda fresh: inserted.update(counts_by_run(fresh, counted)))
+    # A key has one row per run at most, so the join with the stored keys can bring them together.
+    history.load(
+        batch.readings,
+        inspect=lambda fresh: inserted.update(counts_by_run(fresh, counted)),
+        order=["run_at"],
+    )
     return inserted

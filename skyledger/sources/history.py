@@ -1,7 +1,7 @@
 """The history table: every reading ever loaded, one per city and instant."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.cleaning import keep_first
 from skyledger.schemas import HISTORY, KEY, MEASURES
 from skyledger.session import cached
 from skyledger.sources.dated_table import DatedTable, Days
@@ -63,19 +64,22 @@ class HistoryTable(DatedTable):
         batch: DataFrame,
         loaded_at: datetime | None = None,
         inspect: Callable[[DataFrame], None] | None = None,
+        order: Sequence[str] = (),
     ) -> Load:
         """Insert the readings of a clean batch that are not stored yet, however old they are.
 
         Stored rows win, so overlapping batches are harmless and a rerun completes a stopped load.
-        The key holds for any batch: a row without one is ignored, and of rows that share one an
-        arbitrary one is stored. ``inspect`` is shown the rows to insert, which are cached for it.
+        The key holds for any batch: a row without one is ignored, and of rows that share one the
+        first in ``order`` is stored, or else an arbitrary one. ``inspect`` is shown the rows to
+        insert, which are cached for it.
         """
         self.create()
         loaded_at = loaded_at or datetime.now(UTC)
         with cached(batch):
             keyed = batch.dropna(subset=KEY)
             days = self.days_of(keyed)
-            fresh = self.unseen(keyed, days).dropDuplicates(KEY)
+            unseen = self.unseen(keyed, days)
+            fresh = keep_first(unseen, order) if order else unseen.dropDuplicates(KEY)
             with cached(fresh) if inspect else nullcontext():
                 if inspect:
                     inspect(fresh)

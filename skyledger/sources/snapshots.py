@@ -16,7 +16,11 @@ _ROWS_PER_FILE = 200_000
 def write_snapshots(clean: DataFrame, root: str) -> None:
     """Write each run's rows to ``<root>/cleaned=<yyyyMMdd_HHmmss>``, by their ``run_at``."""
     flag = F.expr("if(anomaly_flag, 'True', 'False')").alias("anomaly_flag")
-    lines = clean.select(*KEY, *MEASURES, flag, run_stamp().alias("cleaned"))
+    # A job has a bounded number of runs, and each name is formatted once instead of for every row.
+    runs = clean.select(F.col("run_at").alias("run")).distinct()
+    names = F.broadcast(runs.withColumn("cleaned", run_stamp("run")))
+    named = clean.join(names, F.expr("run_at = run"), "left")
+    lines = named.select(*KEY, *MEASURES, flag, "cleaned")
     writer = csv_writer(lines, _ROWS_PER_FILE).partitionBy("cleaned")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(root)
 

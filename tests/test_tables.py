@@ -138,6 +138,16 @@ def test_a_load_joins_and_writes_once(spark, table):
     assert not any("Scan parquet" in plan for plan in plans if plan is not joining)
 
 
+def test_a_load_picks_the_first_of_each_key_in_the_shuffle_of_its_join(spark, table):
+    table.adopt(history(spark, [("A", 0, 1.0)]))
+    offers = batch(spark, [("A", hour, run) for run in (4.0, 2.0, 3.0) for hour in (0, 1)])
+    with executed_plans(spark) as plans:
+        table.load(offers.withColumn("run", F.col("temperature_c")), order=["run"])
+    assert temperatures(table) == {at(0): 1.0, at(1): 2.0}
+    (joining,) = (plan for plan in plans if "LeftAnti" in plan)
+    assert "Exchange" not in joining[joining.index("Window") : joining.index("LeftAnti")]
+
+
 def test_a_writer_removes_only_the_files_that_it_published_itself(spark, table):
     table.adopt(history(spark, [("A", 0, 1.0)]))
     (earlier,) = data_files(table.path)
