@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.operators import skew
 from skyledger.operators.analyses import sql_analysis, standard_analyses
 from skyledger.plans.analyse import ExportFailed, export_analyses, read_result
 from skyledger.queries.analyses import export_history_csv
@@ -49,6 +50,22 @@ def test_other_programs_can_read_the_exports(spark, workspace):
     assert footer.row_group(0).column(0).compression == "SNAPPY"
 
 
+@pytest.fixture
+def long_history(spark, monkeypatch):
+    """Ten readings of each of 200 cities, which are many times the share of one task."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    return history(spark, [(f"{n % 200:03d}", n // 200, float(n // 200)) for n in range(2_000)])
+
+
+def test_ranks_are_exported_as_json_in_small_ordered_parts(long_history, workspace):
+    export_analyses(long_history, workspace.exports, Settings(export_formats=("json",)))
+    files = sorted(Path(workspace.exports, "hourly_temp_rank.json").glob("part-*"))
+    parts = [list(map(json.loads, file.read_text().splitlines())) for file in files]
+    assert max(map(len, parts)) < 200
+    ranks = [(row["city"], row["temp_rank_in_city"]) for part in parts for row in part]
+    assert ranks == [(f"{city:03d}", rank) for city in range(200) for rank in range(1, 11)]
+
+
 def test_failures_are_reported_and_stop_nothing_else(spark, workspace):
     stored = history(spark, [("A", 0, 1.0), ("A", 1, 2.0)]).repartition(2)
     export_analyses(stored, workspace.exports, analyses={"flaky": sql_analysis("SELECT 1 AS one")})
