@@ -12,6 +12,7 @@ import pytest
 
 from skyledger.operators import skew
 from skyledger.operators.analyses import sql_analysis, standard_analyses
+from skyledger.operators.findings import city_findings
 from skyledger.plans.analyse import ExportFailed, export_analyses, read_result
 from skyledger.queries.analyses import export_history_csv
 from skyledger.settings import Settings
@@ -66,6 +67,14 @@ def test_ranks_are_exported_as_json_in_small_ordered_parts(long_history, workspa
     assert ranks == [(f"{city:03d}", rank) for city in range(200) for rank in range(1, 11)]
 
 
+def test_findings_cover_ranks_that_many_small_tasks_wrote(long_history, workspace):
+    results = export_analyses(long_history, workspace.exports)
+    files = Path(workspace.exports, "hourly_temp_rank.parquet").glob("part-*")
+    assert max(pq.ParquetFile(file).metadata.num_rows for file in files) < 200
+    found = bag(city_findings(results.read), "readings", "hottest_hours", "hottest_c", "coldest_c")
+    assert found == {(10, 1, 9.0, 0.0): 200}
+
+
 def test_failures_are_reported_and_stop_nothing_else(spark, workspace):
     stored = history(spark, [("A", 0, 1.0), ("A", 1, 2.0)]).repartition(2)
     export_analyses(stored, workspace.exports, analyses={"flaky": sql_analysis("SELECT 1 AS one")})
