@@ -106,6 +106,13 @@ def test_calendar_parts_ignore_the_session_zone(spark):
         assert_maps(spark, column, {moment: expected(moment) for moment in moments}, "timestamp")
 
 
+def test_whole_hours_are_written_like_other_instants_in_any_year(spark):
+    hours = spark.range(-17_259_900, 70_389_600, 87_649).union(spark.range(70_389_520, 70_389_540))
+    instants = hours.selectExpr("timestamp_seconds(id * 3600) AS x", "x + INTERVAL 1 SECOND AS y")
+    for whole, later in instants.select(utc.utc_text("x"), utc.utc_text("y")).collect():
+        assert whole == later.replace(":00:01+", ":00:00+")
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_sums_and_means_equal_rational_arithmetic(spark, partitions):
     rng = random.Random(5)
