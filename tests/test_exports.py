@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,11 +16,16 @@ from skyledger.operators.analyses import sql_analysis, standard_analyses
 from skyledger.operators.findings import city_findings
 from skyledger.plans.analyse import ExportFailed, export_analyses, read_result
 from skyledger.queries.analyses import export_history_csv
+from skyledger.session import setting
 from skyledger.settings import Settings
 from skyledger.sources.exports import FORMATS, export_path, read_export, write_export
 from tests.awkward_data import ODD_NAMES, awkward_tables, write_tables
 from tests.builders import at, bag, frame, history
 
+READINGS_PER_TASK = sql_analysis(
+    "SELECT count(*) AS n FROM (SELECT spark_partition_id() AS task FROM weather) GROUP BY task"
+)
+
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_round_trip_replaces_the_earlier_export(spark, workspace, file_format):
@@ -75,6 +81,29 @@ def test_findings_cover_ranks_that_many_small_tasks_wrote(long_history, workspac
     assert found == {(10, 1, 9.0, 0.0): 200}
 
 
+@pytest.fixture
+def large_file(spark, tmp_path):
+    """400 readings of each of two cities, padded with made-up bytes to a file of 80 MB."""
+    table = history(spark, [("AB"[n % 2], n // 2, n // 2 / 10) for n in range(800)]).toArrow()
+    padded = table.append_column("padding", pa.array([bytes(100_000)] * 800))
+    path = str(tmp_path / "large.parquet")
+    pq.write_table(padded, path, row_group_size=10, compression="none", use_dictionary=False)
+    # As in a history with a file for every core, Spark has no need to split this one.
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield spark.read.parquet(path).drop("padding")
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+@pytest.mark.parametrize("split, most", [("134217728b", 340), ("1g", 340), ("8MB", 90)])
+def test_an_export_scans_a_large_file_in_small_tasks(spark, large_file, workspace, split, most):
+    key, as_json = "spark.sql.files.maxPartitionBytes", Settings(export_formats=("json",))
+    with setting(spark, key, split):
+        results = export_analyses(large_file, workspace.exports, as_json, {"n": READINGS_PER_TASK})
+        assert spark.conf.get(key) == split
+    shares = [row.n for row in results.read("n", "json").collect()]
+    assert sum(shares) == 800 and max(shares) <= most
+
+
 def test_failures_are_reported_and_stop_nothing_else(spark, workspace):
     stored = history(spark, [("A", 0, 1.0), ("A", 1, 2.0)]).repartition(2)
     export_analyses(stored, workspace.exports, analyses={"flaky": sql_analysis("SELECT 1 AS one")})
