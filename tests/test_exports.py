@@ -104,6 +104,14 @@ def test_an_export_scans_a_large_file_in_small_tasks(spark, large_file, workspac
     assert sum(shares) == 800 and max(shares) <= most
 
 
+def test_findings_cover_cities_that_several_scan_tasks_share(large_file, workspace):
+    analyses = standard_analyses() | {"n": READINGS_PER_TASK}
+    results = export_analyses(large_file, workspace.exports, analyses=analyses)
+    assert results.read("n").count() == 3
+    columns = "readings", "days", "hottest_hours", "hottest_c", "coldest_c"
+    assert bag(city_findings(results.read), *columns) == {(400, 17, 1, 39.9, 0.0): 2}
+
+
 def test_failures_are_reported_and_stop_nothing_else(spark, workspace):
     stored = history(spark, [("A", 0, 1.0), ("A", 1, 2.0)]).repartition(2)
     export_analyses(stored, workspace.exports, analyses={"flaky": sql_analysis("SELECT 1 AS one")})
